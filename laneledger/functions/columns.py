@@ -1,4 +1,4 @@
-"""Column-or-name arguments."""
+"""Naming columns, and passing them by name or as expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,12 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**columns: ColumnOrName) -> list[Column]:
     """The columns under the given names, for ``select``, ``agg`` and ``struct``."""
     return [as_column(column).alias(name) for name, column in columns.items()]
+
+
+def evaluated_once(record: Column) -> Column:
+    """The fields of a costly record as columns of a ``select``, each worked out once per row.
+
+    Spark copies an ordinary column's expression into every filter on it, and enough copies make the
+    generated code too long for the JVM to compile. It does not look inside a generator.
+    """
+    return F.inline(F.array(record))

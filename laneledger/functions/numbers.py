@@ -69,9 +69,14 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum of an amount, over the rows that meet ``where``; 0 if there are none."""
-    counted = amount if where is None else F.when(where, as_column(amount))
-    return or_zero(F.sum(counted)).cast(AMOUNT)
+    """Aggregate: the exact sum of an ``AMOUNT`` over the rows that meet ``where``; 0 if there are none.
+
+    It adds whole ten-thousandths, which is several times faster than Spark's sum of wide decimals. Their
+    range is nine times that of the result.
+    """
+    units = (as_column(amount) * 10_000).cast("bigint")
+    counted = units if where is None else F.when(where, units)
+    return (or_zero(F.sum(counted)) * Decimal("0.0001")).cast(AMOUNT)
 
 
 def bucket_sum(amount: ColumnOrName, where: Column) -> Column:

@@ -5,42 +5,64 @@ there: ``kept`` from the full build, ``inserted`` with a new or changed load rec
 because of something that was reported about the load later.
 """
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.rules import first_label
-from laneledger.operators.joins import look_up
-from laneledger.operators.master import MASTER_SOURCES, PER_LOAD_SOURCES, shipment_master
-from laneledger.session import checkpoint
+from laneledger.operators.master import master_of, shipment_master
+from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.store import StoredTable
 from laneledger.sources.tables import Tables
 
+# The sources whose rows say when they reached the warehouse.
+TIMED_SOURCES = ("loads", "status_events")
 
-def store_master(stored: StoredTable, tables: Tables) -> DataFrame:
+
+def store_master(stored: StoredTable, tables: Tables, stamp: str | None = None) -> DataFrame:
     """Build the master in full, in place of whatever was stored, and return the stored rows."""
-    rows = shipment_master(tables.require(*MASTER_SOURCES)).withColumn("change_kind", F.lit("kept"))
-    return stored.replace(rows, partition_by=["fiscal_year"])
+    rows = shipment_master(tables).withColumn("change_kind", F.lit("kept"))
+    return stored.replace(rows, partition_by=["fiscal_year"], stamp=stamp)
 
 
-def apply_changes(stored: StoredTable, tables: Tables, new_loads: DataFrame, *new_rows: DataFrame) -> DataFrame:
+def apply_changes(
+    stored: StoredTable, tables: Tables, new_loads: DataFrame, *new_rows: DataFrame, stamp: str | None = None
+) -> DataFrame:
     """Rebuild the loads that a batch touches, swap all their rows in one step, and return the stored rows.
 
     :param tables: the sources as they are now, with the batch in them.
     :param new_loads: the batch's rows of ``loads``.
     :param new_rows: its rows of any other table that names loads, such as status messages.
     """
-    named_loads = [
-        rows.select(LOAD_ID, F.lit(position == 0).alias("is_new")) for position, rows in enumerate((new_loads, *new_rows))
-    ]
-    change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced").alias("change_kind")
-    touched = checkpoint(reduce(DataFrame.union, named_loads).groupBy(LOAD_ID).agg(change_kind))
-
-    tables.require(*MASTER_SOURCES)
-    touched_ids = touched.select(LOAD_ID)
-    narrowed = {name: look_up(getattr(tables, name), touched_ids, LOAD_ID, "left_semi") for name in PER_LOAD_SOURCES}
-    rebuilt = shipment_master(tables.replace(**narrowed)).join(touched, LOAD_ID)
-    stored.upsert(rebuilt, [LOAD_ID], clear=touched_ids)
+    mentions = reduce(
+        DataFrame.union,
+        (rows.select(LOAD_ID, F.lit(False)) for rows in new_rows),
+        new_loads.select(LOAD_ID, F.lit(True).alias("is_new")),
+    )
+    change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
+    touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
+    stored.upsert(master_of(tables, touched), [LOAD_ID], clear=touched, stamp=stamp)
     return stored.read()
+
+
+def update_master(stored: StoredTable, tables: Tables) -> DataFrame:
+    """Apply the loads and status messages that have arrived since the last call; the first builds in full.
+
+    The newest arrival of each source is published together with the rows, so a stop cannot leave the two
+    out of step. Rows of that very moment are applied again next time, in case more of them were on the way.
+    """
+    sources = {name: getattr(tables, name) for name in TIMED_SOURCES}
+    newest = {name: rows.agg(F.unix_micros(F.max("last_updated"))).first()[0] for name, rows in sources.items()}
+    stamp, earlier_stamp = json.dumps(newest), stored.stamp()
+    if earlier_stamp is None:
+        return store_master(stored, tables, stamp)
+
+    def arrived_since(name: str) -> DataFrame:
+        mark = json.loads(earlier_stamp)[name]
+        is_new = F.lit(True) if mark is None else F.col("last_updated") >= F.timestamp_micros(F.lit(mark))
+        return sources[name].where(is_new)
+
+    return apply_changes(stored, tables, *map(arrived_since, TIMED_SOURCES), stamp=stamp)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.operators.tracking import ACCEPTED, load_outcome_summary, with_load_outcome, with_message_times
-from laneledger.session import checkpoint
 from laneledger.sources.csv_files import read_status_extract
 from laneledger.sources.store import Store
 
@@ -14,12 +13,12 @@ from laneledger.sources.store import Store
 def load_status_files(store: Store, csv_dir: str, headings: Mapping[str, str] | None = None) -> DataFrame:
     """Load the extracts in ``csv_dir`` and return what became of their rows, per outcome and status code.
 
-    Sound rows replace the typed table ``status_events``. The others go to ``status_quarantine`` as
+    Sound rows replace the typed table ``status_accepted``. The others go to ``status_quarantine`` as
     they were written, with their ``outcome``. ``headings`` maps the files' own headings to column names.
     """
-    judged = checkpoint(with_load_outcome(read_status_extract(store.spark, csv_dir, headings)))
+    judged = with_load_outcome(read_status_extract(store.spark, csv_dir, headings))
     is_sound = F.col("outcome") == ACCEPTED
-    accepted = store.publish("status_events", with_message_times(judged.where(is_sound).drop("outcome")))
+    accepted = store.publish("status_accepted", with_message_times(judged.where(is_sound).drop("outcome")))
     quarantined = store.publish("status_quarantine", judged.where(~is_sound))
     stored = accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(with_message_times(quarantined))
     return load_outcome_summary(stored)

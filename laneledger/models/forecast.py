@@ -1,6 +1,10 @@
-"""Weekly trailers per lane for the coming quarter."""
+"""Weekly trailers per lane for the coming quarter.
 
-from pyspark.sql import DataFrame
+A single lane is too noisy to show a season, and the whole network says little about one lane. So each
+lane's level comes from its own last two quarters, and the season from all regular lanes a year earlier.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
@@ -8,39 +12,55 @@ from laneledger.functions.numbers import or_zero
 from laneledger.operators.calendar import WEEKS_PER_QUARTER
 from laneledger.session import checkpoint
 
+# How much the quarter before the last one counts toward a lane's level.
+EARLIER_QUARTER_WEIGHT = 0.5
+
+# Trailers added to both sides of a ratio of quarters, so that thin traffic suggests no season.
+SEASON_PRIOR_TRAILERS = 100
+
 
 def forecast_lane_trailers(
-    weekly_costs: DataFrame,
-    fiscal_year: int,
-    last_known_week: int,
-    weeks_ahead: int = WEEKS_PER_QUARTER,
-    min_active_weeks: int = 8,
-    half_life_weeks: float = 26,
+    weekly_costs: DataFrame, fiscal_year: int, last_known_week: int, min_active_weeks: int = 8
 ) -> DataFrame:
-    """Forecast the weeks after ``last_known_week`` for each lane that ran in enough weeks up to it."""
-    week, trailers = F.col("fiscal_week"), F.col("trailers")
-    history = checkpoint(
-        weekly_costs.where(F.col("ship_lane").isNotNull() & F.col("fiscal_year").isin(fiscal_year - 1, fiscal_year))
-        .groupBy("ship_lane", "fiscal_year", week)
-        .agg(F.sum("total_trailers").alias("trailers"))
-    )
-    this_year = history.where(F.col("fiscal_year") == fiscal_year)
-    decay = 0.5 ** (1 / half_life_weeks)
-    all_weights = sum(decay**age for age in range(last_known_week))
-    levels = (
-        this_year.where(week.between(1, last_known_week))
+    """Forecast and actual trailers of the 13 weeks after ``last_known_week``, per regular lane.
+
+    A lane is regular if it ran in ``min_active_weeks`` of the year's weeks so far. Nothing after
+    ``last_known_week`` enters the forecast.
+    """
+    if not 2 * WEEKS_PER_QUARTER <= last_known_week <= 3 * WEEKS_PER_QUARTER:
+        raise ValueError("The forecast needs two quarters of the year behind it and one ahead")
+    week, trailers = F.col("fiscal_week"), F.col("total_trailers")
+    this_year, last_year = (F.col("fiscal_year") == year for year in (fiscal_year, fiscal_year - 1))
+
+    def quarter(year: Column, quarters_ahead: int) -> Column:
+        end = last_known_week + quarters_ahead * WEEKS_PER_QUARTER
+        return or_zero(F.sum(F.when(year & week.between(end - WEEKS_PER_QUARTER + 1, end), trailers)))
+
+    quarters = {
+        "recent": quarter(this_year, 0),
+        "earlier": quarter(this_year, -1),
+        "recent_last_year": quarter(last_year, 0),
+        "coming_last_year": quarter(last_year, 1),
+    }
+    coming_weeks = range(last_known_week + 1, last_known_week + WEEKS_PER_QUARTER + 1)
+    actuals = F.array(*(F.sum(F.when(this_year & (week == number), trailers)) for number in coming_weeks))
+    active_weeks = F.count_if(this_year & week.between(1, last_known_week) & (trailers > 0))
+    lanes = checkpoint(
+        weekly_costs.where(F.isnotnull("ship_lane") & (this_year | last_year))
         .groupBy("ship_lane")
-        .agg(
-            *named(
-                active_weeks=F.count_if(trailers > 0),
-                level=F.sum(trailers * F.pow(decay, last_known_week - week)) / all_weights,
-            )
-        )
+        .agg(*named(active_weeks=active_weeks, actuals=actuals, **quarters))
         .where(F.col("active_weeks") >= min_active_weeks)
     )
-    ahead = F.sequence(F.lit(last_known_week + 1), F.lit(last_known_week + weeks_ahead))
-    return (
-        levels.withColumn("fiscal_week", F.explode(ahead))
-        .join(this_year, ["ship_lane", "fiscal_week"], "left")
-        .select("ship_lane", week, *named(actual_trailers=or_zero(trailers), forecast_trailers="level"))
+
+    network = lanes.agg(*((or_zero(F.sum(name)) + SEASON_PRIOR_TRAILERS).alias(name) for name in quarters)).first()
+    weeks_seen = WEEKS_PER_QUARTER * (1 + EARLIER_QUARTER_WEIGHT * network.earlier / network.recent)
+    level = (F.col("recent") + EARLIER_QUARTER_WEIGHT * F.col("earlier")) / weeks_seen
+    season = network.coming_last_year / network.recent_last_year
+    return lanes.select("*", F.posexplode("actuals").alias("position", "actual")).select(
+        "ship_lane",
+        *named(
+            fiscal_week=F.col("position") + coming_weeks.start,
+            actual_trailers=or_zero("actual"),
+            forecast_trailers=level * season,
+        ),
     )

@@ -1,120 +1,131 @@
 """What a load should cost and how likely it is to be late, from what is known when it is booked.
 
-Both models learn from the loads reported before a cut-off and score those from then on. They are
-linear, so training is a few passes of sums over the data, whatever its size.
+Both models learn from the loads reported before a cut-off and score those from then on. Each is a
+regression on some twenty terms, followed by an adjustment per carrier that is a plain aggregate. So
+there may be any number of carriers, a rare one is adjusted only a little, and an unseen one not at all.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.columns import named
-from laneledger.functions.rules import first_label
+from laneledger.functions.columns import ColumnOrName, named
+from laneledger.functions.numbers import or_zero
+from laneledger.functions.rules import first_label, flag
 from laneledger.functions.text import ascii_upper
 from laneledger.functions.times import day_literal
+from laneledger.operators.joins import join_per_key
 from laneledger.session import checkpoint
 from laneledger.sources.schemas import LOAD_ID
 
-# Categories are hashed into this many slots, which needs no vocabulary and has room for unseen values.
-CATEGORY_SLOTS = 1024
+MODES = ("TRUCKLOAD", "INTERMODAL", "LTL", "SMALL PACKAGE")
+
+# The heaviest load of the two lighter modes, for telling the mode of a load that states none.
+PARCEL_LIMIT_LB, LTL_LIMIT_LB = 300, 15_000
 
-# Distances and weights beyond these are typing errors, and must not pull a linear model with them.
+# Distances and weights beyond these are typing errors, and must not pull a regression with them.
 MAX_MILES, MAX_POUNDS = 5_000, 80_000
 
-# The heaviest load of the lighter modes, for telling the mode of a load that states none.
-PARCEL_LIMIT_LB, LTL_LIMIT_LB = 300, 15_000
+# How many ordinary loads every carrier is credited with before its own count.
+CARRIER_PRIOR_LOADS = 12
 
-MODES = ("TRUCKLOAD", "INTERMODAL", "LTL", "SMALL PACKAGE")
 
+def _clipped(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value held within bounds; ``low`` if it is unknown."""
+    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
 
-def _mode() -> Column:
-    """The stated mode in any case, or else the one that the load's weight suggests."""
+
+def _split_bookings(facts: DataFrame, cutoff: str | date, label: Column) -> tuple[DataFrame, DataFrame]:
+    """The loads before and from the cut-off, with nothing but their booking and the ``label`` to learn."""
     stated, pounds = ascii_upper(F.trim("carrier_mode")), F.col("total_weight")
-    by_weight = first_label({"SMALL PACKAGE": pounds <= PARCEL_LIMIT_LB, "LTL": pounds <= LTL_LIMIT_LB}, "TRUCKLOAD")
-    return F.when(stated.isin(*MODES), stated).otherwise(by_weight)
+    light_modes = {"SMALL PACKAGE": pounds <= PARCEL_LIMIT_LB, "LTL": pounds <= LTL_LIMIT_LB}
+    booking = named(
+        carrier=F.coalesce("scac", F.lit("")),
+        mode=F.when(stated.isin(*MODES), stated).otherwise(first_label(light_modes, "TRUCKLOAD")),
+        distance=_clipped("distance_miles", 0, MAX_MILES) / MAX_MILES,
+        weight=_clipped(pounds, 0, MAX_POUNDS) / MAX_POUNDS,
+        label=label,
+    )
+    bookings = checkpoint(facts.select(LOAD_ID, "report_dt", "is_spot", *booking))
+    is_earlier = F.col("report_dt") < day_literal(cutoff)
+    return bookings.where(is_earlier), bookings.where(~is_earlier)
 
 
-def _within(value: str, limit: int) -> Column:
-    """The value held between 0 and the limit; 0 if it is unknown."""
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(float(limit)))
+def _fit(regression: LinearRegression | LogisticRegression, rows: DataFrame, terms: Sequence[Column]) -> Column:
+    """Fit the regression on the terms, and return its linear predictor as a column expression."""
+    model = regression.fit(rows.select("label", array_to_vector(F.array(*terms)).alias("features")))
+    weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients))
+    return sum(weighted, F.lit(model.intercept))
 
 
-def _split(
-    facts: DataFrame, cutoff: str | date, label: Column, numbers: dict[str, Column], categories: dict[str, Column]
-) -> tuple[DataFrame, DataFrame]:
-    """The loads before and from the cut-off, each with ``label`` and ``features``."""
-    is_earlier = F.col("report_dt") < day_literal(cutoff)
-    categories = {name: category.cast("string") for name, category in categories.items()}
-    rows = checkpoint(facts.select(LOAD_ID, *named(is_earlier=is_earlier, label=label, **numbers, **categories)))
-    stages = [
-        FeatureHasher(inputCols=list(categories), outputCol="categories", numFeatures=CATEGORY_SLOTS),
-        VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"),
-    ]
-    rows = Pipeline(stages=stages).fit(rows).transform(rows)
-    return rows.where(F.col("is_earlier")), rows.where(~F.col("is_earlier"))
+def _with_carrier_adjustment(later: DataFrame, earlier: DataFrame, adjustment: Column) -> DataFrame:
+    carriers = earlier.groupBy("carrier").agg(adjustment.alias("adjustment"))
+    return join_per_key(later, carriers, ["carrier"], "left").withColumn("adjustment", or_zero("adjustment"))
 
 
 def predict_freight_rates(facts: DataFrame, cutoff: str | date) -> DataFrame:
     """Each invoiced load from the cut-off on, with its amount and the amount that earlier loads suggest.
 
-    The model has the form of a tariff: per mode a base charge and a price per mile, per pound and per
-    pound-mile, with premiums per mile for the spot market and adjustments by carrier and direction.
+    The model has the form of a tariff. Each mode has a base charge and prices for distance, weight and
+    their product; the spot market adds a premium by distance; each carrier lies some percent above or below.
     """
-    miles, pounds = _within("distance_miles", MAX_MILES), _within("total_weight", MAX_POUNDS)
-    terms = {"base": F.lit(1.0), "miles": miles, "pounds": pounds, "pound_miles": miles * pounds}
-    numbers = {
-        f"{name}_{position}": F.when(F.col("mode") == mode, term).otherwise(0.0)
-        for position, mode in enumerate(MODES)
-        for name, term in terms.items()
-    }
-    numbers["spot_miles"] = F.when(F.col("is_spot"), miles).otherwise(0.0)
+    amount, distance, weight = F.col("label"), F.col("distance"), F.col("weight")
     priced = facts.where(
-        F.col("report_dt").isNotNull()
+        F.isnotnull("report_dt")
         & (F.col("total_invoice_amount") > 0)
         & (F.col("distance_miles") > 0)
         & (F.col("total_weight") > 0)
-    ).withColumn("mode", _mode())
-    categories = {name: F.col(name) for name in ("scac", "direction", "is_spot")}
-    earlier, later = _split(priced, cutoff, F.col("total_invoice_amount"), numbers, categories)
-
-    # An invoice with a few digits too many is learned as one of the dearest ordinary ones.
-    cheapest, ceiling = earlier.agg(F.min("label"), 3 * F.percentile_approx("label", 0.95)).first()
+    )
+    earlier, later = _split_bookings(priced, cutoff, F.col("total_invoice_amount"))
+    cheapest, dear = earlier.agg(F.min(amount), F.percentile_approx(amount, 0.95, 1000)).first()
     if cheapest is None:
-        scored = later.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(solver="normal", regParam=0.001 * ceiling)
-        scored = regression.fit(earlier.withColumn("label", F.least("label", F.lit(ceiling)))).transform(later)
-    predicted = F.greatest("prediction", F.lit(cheapest))
-    return scored.select(LOAD_ID, *named(actual_amount="label", predicted_amount=predicted))
+        return later.select(LOAD_ID, *named(actual_amount=amount, predicted_amount=F.lit(0.0)))
+
+    sizes = (1.0, distance, weight, distance * weight)
+    terms = [flag(F.col("mode") == mode) * size for mode in MODES for size in sizes]
+    terms = [*terms[1:], flag(F.col("is_spot")) * distance]
+    # An invoice with a few digits too many is learned as a merely very dear one.
+    plausible = earlier.withColumn("label", F.least(amount, F.lit(3 * dear)))
+    tariff = F.greatest(_fit(LinearRegression(solver="normal", regParam=1e-4 * dear), plausible, terms), F.lit(cheapest))
+
+    markup = F.sum(_clipped(amount / tariff - 1, -0.5, 0.5)) / (F.count("*") + CARRIER_PRIOR_LOADS)
+    return _with_carrier_adjustment(later, earlier, markup).select(
+        LOAD_ID, *named(actual_amount=amount, predicted_amount=tariff * (1 + F.col("adjustment")))
+    )
 
 
 def predict_late_deliveries(facts: DataFrame, cutoff: str | date) -> DataFrame:
-    """Each delivered load from the cut-off on, with whether it was late and the chance of that at booking."""
-    numbers = {"miles": _within("distance_miles", MAX_MILES) / 1_000}
-    categories = {
-        "scac": F.col("scac"),
-        "mode": _mode(),
-        "is_spot": F.col("is_spot"),
-        "direction": F.col("direction"),
-        "month": F.month("report_dt"),
-        "miles_unknown": ~(F.col("distance_miles") > 0).eqNullSafe(True),
-    }
+    """Each delivered load from the cut-off on, with whether it was late and the chance of that at booking.
+
+    The odds depend on mode, distance, season and the spot market, and then on the carrier's own record.
+    """
+
+    def chance(log_odds: Column) -> Column:
+        return 1 / (1 + F.exp(-log_odds))
+
+    late, distance = F.col("label"), F.col("distance")
     delivered = facts.dropna(subset=["report_dt", "delivery_appt", "actual_delivery"])
-    was_late = (F.col("actual_delivery") > F.col("delivery_appt")).cast("double")
-    earlier, later = _split(delivered, cutoff, was_late, numbers, categories)
-
-    loads, late = earlier.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < late < loads:
-        # The penalty is a fixed prior on each effect, so it fades as the evidence grows.
-        regression = LogisticRegression(regParam=3 / loads, standardization=False, maxIter=30, tol=1e-4)
-        scored = regression.fit(earlier).transform(later)
-        chance = vector_to_array(F.col("probability"))[1]
-    else:
-        scored, chance = later, F.lit((late + 1) / (loads + 2))
-    return scored.select(LOAD_ID, *named(was_late=F.col("label") == 1, late_probability=chance))
+    earlier, later = _split_bookings(delivered, cutoff, flag(F.col("actual_delivery") > F.col("delivery_appt")))
+    loads, late_loads = earlier.agg(F.count("*"), F.count_if(late == 1)).first()
+    usual_chance = (late_loads + 1) / (loads + 2)
+    if late_loads in (0, loads):
+        return later.select(LOAD_ID, *named(was_late=late == 1, late_probability=F.lit(usual_chance)))
+
+    season = F.radians(F.dayofyear("report_dt") * 360 / 365)
+    terms = [
+        *(flag(F.col("mode") == mode) for mode in MODES[1:]),
+        *(distance, flag(distance == 0), flag(F.col("is_spot")), F.sin(season), F.cos(season)),
+    ]
+    # The penalty is a fixed prior on each effect, so it fades as the evidence grows.
+    log_odds = _fit(LogisticRegression(regParam=10 / loads, maxIter=25, tol=1e-4), earlier, terms)
+
+    expected = chance(log_odds)
+    evidence = F.sum(expected * (1 - expected)) + CARRIER_PRIOR_LOADS * usual_chance * (1 - usual_chance)
+    return _with_carrier_adjustment(later, earlier, F.sum(late - expected) / evidence).select(
+        LOAD_ID, *named(was_late=late == 1, late_probability=chance(log_odds + F.col("adjustment")))
+    )

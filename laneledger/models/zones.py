@@ -35,11 +35,14 @@ def pickup_points(endpoints: DataFrame) -> DataFrame:
 
 
 def cluster_points(points: DataFrame, zones: int, seed: int = 1) -> DataFrame:
-    """Add to each point the nearest of at most ``zones`` centres, found by k-means weighted by loads."""
+    """Add to each point the nearest of at most ``zones`` centres, found by k-means weighted by loads.
+
+    With no more points than zones, each point is a centre.
+    """
     points = checkpoint(points)
     latitude, longitude = F.col("lat_micro") / MICRO, F.col("lng_micro") / MICRO
-    centers = [(0.0, 0.0)]
-    if not points.isEmpty():
+    centers = sorted(points.select(latitude, longitude).take(zones + 1)) or [(0.0, 0.0)]
+    if len(centers) > zones:
         k_means = KMeans(k=zones, weightCol="load_count", seed=seed, maxIter=100, tol=0.05)
         located = points.withColumn("features", array_to_vector(F.array(latitude, longitude)))
         centers = sorted({tuple(center.tolist()) for center in k_means.fit(located).clusterCenters()})

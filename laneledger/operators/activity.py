@@ -7,6 +7,7 @@ from laneledger.functions.columns import ColumnOrName, as_column, named
 from laneledger.functions.text import before_dash, lane_name, mentions
 from laneledger.operators import feeds
 from laneledger.operators.feeds import LINE_HAUL, STOCK_TRANSFER, from_feeds
+from laneledger.operators.grouping import distinct_wide_rows
 from laneledger.operators.joins import look_up
 
 LANE_COLUMNS = (
@@ -97,7 +98,7 @@ def place_bills(bills: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def sto_activity(placed_bills: DataFrame) -> DataFrame:
     """The stock-transfer activity. Rows that agree in all its columns are one, whatever their invoice."""
-    return placed_bills.where(from_feeds(family=STOCK_TRANSFER)).select(*STO_ACTIVITY_COLUMNS).distinct()
+    return distinct_wide_rows(placed_bills.where(from_feeds(family=STOCK_TRANSFER)).select(*STO_ACTIVITY_COLUMNS))
 
 
 def linehaul_activity(placed_bills: DataFrame) -> DataFrame:

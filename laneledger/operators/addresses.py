@@ -43,9 +43,9 @@ def load_endpoints(addresses: DataFrame) -> DataFrame:
     )
 
 
-def with_plant(endpoints: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Add the plant of every facility that has the address's site name, whatever its zip code."""
-    return look_up(endpoints, facilities.select("site_name", *NO_PLANT), "site_name").fillna(NO_PLANT)
+def plants_by_name(facilities: DataFrame) -> DataFrame:
+    """The distinct plants that each ``site_name`` stands for, whatever the zip code."""
+    return facilities.select("site_name", *NO_PLANT).fillna(NO_PLANT).distinct()
 
 
 def with_region(rows: DataFrame, state_regions: DataFrame, state: str) -> DataFrame:
@@ -58,16 +58,17 @@ def with_cost_center(endpoints: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add the ``cost_center`` record of every facility with the address's location code, or null."""
     record = F.struct(*named(reporting_dc="dc_report", reporting_cc="cc_report"))
     centers = facilities.select(*named(location_code="loc_code", cost_center=record))
-    return look_up(endpoints, centers, "location_code")
+    return look_up(endpoints, centers.distinct(), "location_code")
 
 
 def truckload_plants(loads: DataFrame, addresses: DataFrame, facilities: DataFrame) -> DataFrame:
     """The distinct addresses of truckload shipments, each with its plant, market and business."""
     truckloads = loads.where(goes_by_truckload()).select(LOAD_ID)
+    sites = load_endpoints(addresses).select(LOAD_ID, "side", "site_name", "zip").distinct()
     return (
-        with_plant(load_endpoints(addresses).join(truckloads, LOAD_ID, "left_semi"), facilities)
+        look_up(sites.join(truckloads, LOAD_ID), plants_by_name(facilities), "site_name")
         .select(LOAD_ID, "side", *named(address_name="site_name", postal_code="zip"), *NO_PLANT)
-        .distinct()
+        .fillna(NO_PLANT)
     )
 
 

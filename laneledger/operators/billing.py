@@ -7,6 +7,7 @@ from laneledger.functions.columns import named
 from laneledger.functions.numbers import AMOUNT, or_zero, read_number, total
 from laneledger.functions.rules import first_label
 from laneledger.operators.feeds import ACCRUAL, from_feeds, is_eligible, is_open_accrual
+from laneledger.operators.grouping import distinct_wide_rows
 from laneledger.operators.joins import assemble
 
 
@@ -74,8 +75,7 @@ def settlement_reconciliation(price_charges: DataFrame, bills: DataFrame) -> Dat
         .agg(*named(sheet_amount=F.max(read_number("settlement_total", AMOUNT)), on_sheet=F.lit(True)))
     )
     billed = (
-        bills.where(numbered)
-        .distinct()
+        distinct_wide_rows(bills.where(numbered))
         .groupBy("invoice_number")
         .agg(*named(billed_amount=F.sum("settlement_total").cast(AMOUNT), on_bill=F.lit(True)))
     )

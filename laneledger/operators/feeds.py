@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.functions.columns import evaluated_once, named
 from laneledger.functions.rules import first_label, flag
 from laneledger.functions.text import mentions
 from laneledger.operators.calendar import YEARS
@@ -77,17 +78,40 @@ def is_eligible() -> Column:
     )
 
 
+def with_markings(bills: DataFrame) -> DataFrame:
+    """Add what a bill's feed and the words typed into its numbers say about it, for the rules to use.
+
+    A marking is null where the number that would carry it is, so rules that ask for it or for its absence
+    both fail. A balance-due bill tops up an earlier one; the current stock-transfer feeds mark it in the
+    carrier code, all others in the PRO number.
+    """
+    marked_in_scac = from_feeds(family=STOCK_TRANSFER, year=CURRENT_YEAR)
+    markings = named(
+        is_invoice=from_feeds(kind=INVOICE),
+        is_edi=from_feeds(kind=EDI),
+        is_open_accrual=is_open_accrual(),
+        is_current=from_feeds(year=CURRENT_YEAR),
+        says_return=mentions("po_number", "RTN"),
+        says_yard=mentions("po_number", "yard"),
+        says_shuttle=mentions("po_number", "shuttle"),
+        says_overflow=mentions("po_number", "Overflow"),
+        says_cancelled=mentions("bol", "Cancelled"),
+        says_balance_due=mentions(F.when(marked_in_scac, F.col("scac")).otherwise(F.col("pro_number")), "BD"),
+    )
+    return bills.select("*", evaluated_once(F.struct(*markings)))
+
+
 def stock_transfer_rules() -> dict[str, Column]:
-    """The expense and trailer flags of a bill from a stock-transfer feed.
+    """The expense and trailer flags of a marked bill from a stock-transfer feed.
 
     The kinds of feed tell a transfer, a yard move and a returned trailer apart in their own ways.
-    A balance-due bill tops up an earlier one, so it is an expense but not another trailer.
+    A balance due is an expense, but as a rule not another trailer.
     """
-    returned, yard, shuttle = (mentions("po_number", word) for word in ("RTN", "yard", "shuttle"))
+    returned, yard, shuttle = F.col("says_return"), F.col("says_yard"), F.col("says_shuttle")
+    edi, accrual, current = F.col("is_edi"), F.col("is_open_accrual"), F.col("is_current")
     account = F.col("gl_account_match")
-    invoice = from_feeds(kind=INVOICE) & (account == "Transfer")
-    edi = from_feeds(kind=EDI)
-    accrual = is_open_accrual()
+    invoice = F.col("is_invoice") & (account == "Transfer")
+    first_bill = ~F.col("says_balance_due")
 
     is_transfer = (
         (invoice & ~(returned | yard | shuttle))
@@ -100,38 +124,33 @@ def stock_transfer_rules() -> dict[str, Column]:
         | (accrual & yard & ~returned)
     )
     is_return = (invoice & returned) | (accrual & returned & ~yard)
-    transfer_of = {unit: (F.col("bu") == unit) & is_transfer for unit in BUSINESS_UNITS}
-
-    current = from_feeds(year=CURRENT_YEAR)
-    first_bill = ~mentions(F.when(current, F.col("scac")).otherwise(F.col("pro_number")), "BD")
-    expenses = {f"{unit} TRANSFER": test for unit, test in transfer_of.items()}
+    transfers = {unit: (F.col("bu") == unit) & is_transfer for unit in BUSINESS_UNITS}
+    expenses = {f"{unit} TRANSFER": test for unit, test in transfers.items()}
+    expenses |= {"Yard/ Shuttle Moves": is_yard_move, "Return Trailer": is_return}
+    counts_transfer, counts_other = accrual | first_bill, current | first_bill
     return {
-        "sto_expense": first_label({**expenses, "Yard/ Shuttle Moves": is_yard_move, "Return Trailer": is_return}),
-        **{f"{unit.lower()}_transfer_trl": flag(test & (accrual | first_bill)) for unit, test in transfer_of.items()},
-        "yard_shuttle_moves_trl": flag(is_yard_move & (current | first_bill)),
-        "return_trl": flag(is_return & (current | first_bill)),
+        "sto_expense": first_label(expenses),
+        **{f"{unit.lower()}_transfer_trl": flag(test & counts_transfer) for unit, test in transfers.items()},
+        "yard_shuttle_moves_trl": flag(is_yard_move & counts_other),
+        "return_trl": flag(is_return & counts_other),
     }
 
 
 def linehaul_rules() -> dict[str, Column]:
-    """The expense and trailer flags of a bill from a line-haul feed.
+    """The expense and trailer flags of a marked bill from a line-haul feed.
 
     The two invoice feeds overlap at the turn of the year, so each is an expense only on its own side
     of it. Trailers are told apart by kind in the current year only.
     """
-    overflow, returned = mentions("po_number", "Overflow"), mentions("po_number", "RTN")
-    accrual = is_open_accrual()
-    closed_invoice, current_invoice = (from_feeds(kind=INVOICE, year=year) for year in YEARS)
-    in_closed_year = F.col("ship_year") == CLOSED_YEAR
+    overflow, returned = F.col("says_overflow"), F.col("says_return")
+    accrual, current = F.col("is_open_accrual"), F.col("is_current")
 
-    is_trailer = (
-        (from_feeds(kind=INVOICE) | accrual) & F.col("po_number").isNotNull() & ~mentions("bol", "Cancelled")
-    )
-    in_own_year = accrual | (closed_invoice & in_closed_year) | (current_invoice & ~in_closed_year)
-    counted = is_trailer & (accrual | (current_invoice & ~mentions("pro_number", "BD")))
+    is_trailer = (F.col("is_invoice") | accrual) & F.isnotnull("po_number") & ~F.col("says_cancelled")
+    in_own_year = accrual | (current == (F.col("ship_year") != CLOSED_YEAR))
+    counted = is_trailer & (accrual | (current & ~F.col("says_balance_due")))
     expense = first_label({"Overflow": overflow, "Return": returned}, default="Contract")
     return {
-        "lh_expense": F.when(in_own_year & is_trailer, expense),
+        "lh_expense": F.when(is_trailer & in_own_year, expense),
         "contract_trl": flag(counted & ~overflow & ~returned),
         "overflow_trl": flag(counted & overflow & in_own_year),
         "return_trl": flag(counted & returned),
@@ -147,19 +166,17 @@ def classify_bills(bills: DataFrame) -> DataFrame:
         name: F.when(is_transfer, transfer.get(name)).when(is_linehaul, linehaul.get(name))
         for name in transfer | linehaul
     }
+    expenses = F.struct(*(by_family.pop(name).alias(name) for name in ("sto_expense", "lh_expense")))
     has_expense = {STOCK_TRANSFER: F.isnotnull("sto_expense"), LINE_HAUL: F.isnotnull("lh_expense")}
-    return bills.withColumns(by_family).withColumns(
-        {"sto_trl": flag(has_expense[STOCK_TRANSFER]), "mode_group": first_label(has_expense)}
+    return (
+        with_markings(bills)
+        .select(*bills.columns, evaluated_once(expenses), *named(**by_family))
+        .withColumns({"sto_trl": flag(has_expense[STOCK_TRANSFER]), "mode_group": first_label(has_expense)})
     )
 
 
-def sto_expense_rules(bills: DataFrame) -> DataFrame:
-    """Every staged stock-transfer bill, eligible or not, with what the rules make of it."""
-    transfers = bills.where(from_feeds(family=STOCK_TRANSFER)).withColumns(stock_transfer_rules())
-    return transfers.select("feed", "bol", "po_number", "bu", "settlement_total", *STO_RULE_COLUMNS)
-
-
-def linehaul_expense_rules(bills: DataFrame) -> DataFrame:
-    """Every staged line-haul bill, eligible or not, with what the rules make of it."""
-    linehauls = bills.where(from_feeds(family=LINE_HAUL)).withColumns(linehaul_rules())
-    return linehauls.select("feed", "bol", "po_number", "bu", "settlement_total", *LINEHAUL_RULE_COLUMNS)
+def expense_rules(bills: DataFrame, family: str) -> DataFrame:
+    """Every staged bill of one family of feeds, eligible or not, with what the rules make of it."""
+    rules = stock_transfer_rules() if family == STOCK_TRANSFER else linehaul_rules()
+    marked = with_markings(bills.where(from_feeds(family=family)))
+    return marked.select("feed", "bol", "po_number", "bu", "settlement_total", *named(**rules))

@@ -3,22 +3,19 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import or_zero
-from laneledger.operators.joins import join_per_key
-from laneledger.session import checkpoint
+from laneledger.operators.joins import fits_broadcast, join_per_key, look_up
+from laneledger.session import checkpoint, materialize
 
+# The most edges that one task holds in memory at a time, give or take an Arrow batch.
 EDGES_PER_BLOCK = 1_000_000
 
-
-def _checkpoint_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows``, and take aggregates of them in the same pass."""
-    observation = Observation()
-    return checkpoint(rows.observe(observation, *named(**figures))), observation.get
+LEGS_PER_CHECKPOINT = 4
 
 
 def _contract_blocks(edges: DataFrame, level: int, edges_per_block: int) -> DataFrame:
@@ -28,32 +25,39 @@ def _contract_blocks(edges: DataFrame, level: int, edges_per_block: int) -> Data
     a long chain shrink slowly.
     """
 
-    def contract(block: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()]))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{level:016d}", categorize=False))
+    def contract(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        ends = pa.chunked_array(block["a"].chunks + block["b"].chunks).combine_chunks().dictionary_encode()
+        codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        hashes[codes] = np.concatenate([block["a_hash"].to_numpy(), block["b_hash"].to_numpy()])
+        by_hash = np.argsort(hashes)
         left, right = np.argsort(by_hash)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
+        root = np.arange(len(hashes))
         while len(left):
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(root, hopped := root[root]):
                 root = hopped
             apart = root[left] != root[right]
             left, right = root[left[apart]], root[right[apart]]
-        nodes = nodes[by_hash]
-        return pd.DataFrame({"node": nodes, "root": nodes[root]})
+        nodes = ends.dictionary.take(by_hash)
+        return pa.table({"node": nodes, "root": nodes.take(root)}).to_batches()
 
-    def contract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = []
         for batch in batches:
             block.append(batch)
             if sum(map(len, block)) >= edges_per_block:
-                yield contract(pd.concat(block))
+                yield from contract(block)
                 block = []
         if block:
-            yield contract(pd.concat(block))
+            yield from contract(block)
 
     # Ranges keep neighbouring ids together, and still split a node that has very many edges.
-    return edges.repartitionByRange("a", "b").mapInPandas(contract_partition, "node string, root string")
+    return (
+        edges.repartitionByRange("a", "b")
+        .withColumns({f"{end}_hash": F.xxhash64(F.lit(level), end) for end in ("a", "b")})
+        .mapInArrow(contract_partition, "node string, root string")
+    )
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -64,14 +68,13 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     component is not specified.
     """
     levels = []
-    edges, size = _checkpoint_and_measure(edges.select("a", "b"), edges=F.count("*"))
-    while size["edges"] or not levels:
+    edges = checkpoint(edges.select("a", "b"))
+    while not levels or not edges.isEmpty():
         roots = checkpoint(_contract_blocks(edges, len(levels), edges_per_block))
         parents = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(parents)
         ties = roots.join(parents, "node").where(F.col("root") != F.col("component"))
-        ties = ties.select(*named(a="component", b="root")).distinct()
-        edges, size = _checkpoint_and_measure(ties, edges=F.count("*"))
+        edges = checkpoint(ties.select(*named(a="component", b="root")).distinct())
 
     labels = levels.pop()
     for parents in reversed(levels):
@@ -94,7 +97,7 @@ def group_by_shared_tags(tagged: DataFrame, item: str, tag: str) -> DataFrame:
         .drop("items")
     )
     edges = join_per_key(tagged, anchors, [tag]).where(F.col("anchor") != F.col(item))
-    return connected_components(edges.select(*named(a="anchor", b=item))).withColumnRenamed("node", item)
+    return connected_components(edges.select(*named(a="anchor", b=item)).distinct()).withColumnRenamed("node", item)
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -108,12 +111,12 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         F.struct(*named(node="target", weight_in="weight", weight_out=F.lit(0))),
         F.struct(*named(node="source", weight_in=F.lit(0), weight_out="weight")),
     ]
-    nodes, graph = _checkpoint_and_measure(
+    nodes = checkpoint(
         edges.select(F.inline(F.array(*ends)))
         .groupBy("node")
-        .agg(*named(weight_in=F.sum("weight_in"), weight_out=F.sum("weight_out"))),
-        nodes=F.count("*"),
+        .agg(*named(weight_in=F.sum("weight_in"), weight_out=F.sum("weight_out")))
     )
+    count, score_bytes = nodes.agg(F.count("*"), or_zero(F.sum(F.octet_length("node") + 8))).first()
     senders = nodes.select(F.col("node").alias("source"), "weight_out")
     shares = checkpoint(
         join_per_key(edges, senders, ["source"]).select(
@@ -122,44 +125,56 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     )
 
     # A score is what came along edges plus an even share of the rest, as scores always add up to 1.
-    count = max(graph["nodes"], 1)
-    even_share = 1 / count
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations):
-        passed_on = (or_zero("received") + even_share) * F.col("share")
-        received, flow = _checkpoint_and_measure(
-            join_per_key(shares, received, ["node"], "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(passed_on).alias("received")),
-            total=or_zero(F.sum("received")),
-        )
-        even_share = (1 - flow["total"]) / count
+    even_share = 1 / max(count, 1)
+    for _ in range(iterations if count else 0):
+        if fits_broadcast(score_bytes):
+            sending = shares.join(F.broadcast(received), "node", "left")
+        else:
+            sending = join_per_key(shares, received, ["node"], "left")
+        passed_on = F.sum((or_zero("received") + even_share) * F.col("share")).alias("received")
+        received = checkpoint(sending.rollup("target").agg(passed_on).withColumnRenamed("target", "node"))
+        (grand_total,) = received.where(F.isnull("node")).collect()
+        even_share = (1 - grand_total.received) / count
     score = (or_zero("received") + even_share).alias("score")
     return nodes.join(received, "node", "left").select("node", "weight_in", "weight_out", score)
 
 
+def _extend_paths(paths: DataFrame, edges: DataFrame, legs: int) -> DataFrame:
+    """The best paths of up to ``legs + 1`` legs, from the best of up to ``legs``.
+
+    Only a path of exactly that many legs is new, so only those are tried with one more edge.
+    """
+    cost, extended = F.col("cost"), F.col("extended")
+    choices = F.when(F.col("legs") == legs, F.lit([False, True])).otherwise(F.lit([False]))
+    onward = edges.select(*named(target="source", extended=F.lit(True), next_target="target", next_cost="cost"))
+    tried = look_up(paths.withColumn("extended", F.explode(choices)), onward, ["target", "extended"]).withColumns(
+        {
+            "target": F.coalesce("next_target", "target"),
+            "cost": (cost + or_zero("next_cost")).cast(edges.schema["cost"].dataType),
+        }
+    )
+    is_unbeaten = F.min(F.when(~extended, cost)) == F.min(cost)
+    return (
+        tried.where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
+        .agg(*named(cost=F.min(cost), legs=F.when(is_unbeaten, F.min(F.when(~extended, F.col("legs")))).otherwise(legs + 1)))
+    )
+
+
 def cheapest_paths(edges: DataFrame) -> DataFrame:
-    """The lowest ``cost``, and the fewest ``legs`` at that cost, from each ``source`` to each ``target``.
+    """The lowest ``cost`` from each ``source`` to each ``target`` it reaches, over any number of edges.
 
-    ``edges`` are distinct, with decimal costs that are not negative. Every pass extends only the paths
-    that the pass before improved, by one edge, until none improves.
+    ``edges`` are distinct, join different nodes and have exact costs that are not negative. ``legs`` is the
+    fewest edges at the lowest cost, and ``direct_cost`` that of the single edge, if there is one. Paths
+    are partitioned by source, so while the edges can be broadcast, extending them needs no shuffle.
     """
-    edges = checkpoint(edges)
-    cost_type = edges.schema["cost"].dataType
-    onward = edges.select(*named(target="source", next_target="target", next_cost="cost"))
-    paths = edges.select("source", "target", "cost", F.lit(1).alias("legs"))
-    legs, improved = 1, True
-    while improved:
-        longer = (
-            paths.where(F.col("legs") == legs)
-            .join(onward, "target")
-            .where(F.col("next_target") != F.col("source"))
-            .select("source", "next_target", (F.col("cost") + F.col("next_cost")).cast(cost_type), F.col("legs") + 1)
-        )
-        legs += 1
-        best = paths.union(longer).groupBy("source", "target").agg(F.min(F.struct("cost", "legs")).alias("best"))
-        paths, found = _checkpoint_and_measure(
-            best.select("source", "target", "best.*"), improved=F.count_if(F.col("legs") == legs)
-        )
-        improved = found["improved"] > 0
-    return paths
+    edges = materialize(edges.select("source", "target", "cost"))
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    paths, legs = edges.withColumn("legs", F.lit(1)), 1
+    while not paths.where(F.col("legs") == legs).isEmpty():
+        paths = paths.repartition(tasks, "source")
+        for _ in range(LEGS_PER_CHECKPOINT):
+            paths, legs = _extend_paths(paths, edges, legs), legs + 1
+        paths = checkpoint(paths)
+    return look_up(paths, edges.withColumnRenamed("cost", "direct_cost"), ["source", "target"])

@@ -11,6 +11,11 @@ from laneledger.session import checkpoint
 BANDS_PER_DOUBLING = 256
 
 
+def distinct_wide_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for rows of many columns. Packed into one record, they are copied in one piece."""
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def greatest_row(rows: DataFrame, keys: Sequence[str], first_by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One whole row per key: the greatest by ``first_by`` and then by the other columns, nulls last.
 

@@ -10,18 +10,19 @@ from laneledger.sources.schemas import LOAD_ID
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast only if Spark's statistics put ``rows`` under the limit.
+def fits_broadcast(size_bytes: int) -> bool:
+    return size_bytes <= BROADCAST_LIMIT_BYTES
 
-    Anything larger, or of unknown size, is joined by a shuffle.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= limit_bytes else rows
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files or cache behind ``rows`` put them under the broadcast limit. Unknown is not small."""
+    return fits_broadcast(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join a hand-kept list such as the calendar or the facilities, without moving ``rows`` if it is small."""
-    return rows.join(broadcast_if_small(lookup), [on] if isinstance(on, str) else list(on), how)
+    """Join a list such as the calendar or the facilities: by broadcast if it is small, else by a shuffle."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, keys, how)
 
 
 def assemble(base: DataFrame, *parts: DataFrame, key: str = LOAD_ID) -> DataFrame:

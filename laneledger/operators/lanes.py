@@ -67,17 +67,18 @@ def weekly_lane_costs(activity: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     )
 
 
-def _goods_moved(lane_volumes: DataFrame) -> DataFrame:
-    """The lines of goods whose mode group fits their feed, on their lanes."""
-    linehaul, transfer = (_of_mode(mode) & (F.col("feed") == feed) for mode, feed in VOLUME_FEEDS.items())
-    lane = lane_name("origin_plant_id", "dest_plant_id")
-    return lane_volumes.where(linehaul | transfer).withColumn("ship_lane", lane)
-
-
 def weekly_lane_volume(lane_volumes: DataFrame) -> DataFrame:
-    """Cube, goods value and weight per mode group, lane and fiscal week as the lines state it."""
-    sums = [F.sum(measure).cast(AMOUNT).alias(measure) for measure in GOODS.values()]
-    return _goods_moved(lane_volumes).groupBy("mode_group", *LANE_WEEK).agg(*sums)
+    """Cube, goods value and weight per mode group, lane and fiscal week as the lines state it.
+
+    Only lines whose mode group fits their feed count.
+    """
+    linehaul, transfer = (_of_mode(mode) & (F.col("feed") == feed) for mode, feed in VOLUME_FEEDS.items())
+    return (
+        lane_volumes.where(linehaul | transfer)
+        .withColumn("ship_lane", lane_name("origin_plant_id", "dest_plant_id"))
+        .groupBy("mode_group", *LANE_WEEK)
+        .agg(*(F.sum(measure).cast(AMOUNT).alias(measure) for measure in GOODS.values()))
+    )
 
 
 def lane_schedule(lane_rollouts: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def lane_schedule(lane_rollouts: DataFrame) -> DataFrame:
 
 
 def interfacility_weekly(
-    weekly_costs: DataFrame, lane_volumes: DataFrame, lane_rollouts: DataFrame, as_of: str | date
+    weekly_costs: DataFrame, weekly_volume: DataFrame, lane_rollouts: DataFrame, as_of: str | date
 ) -> DataFrame:
     """The weekly lane fact: each lane-week with a cost, the goods it moved and its go-live schedule.
 
@@ -99,7 +100,7 @@ def interfacility_weekly(
         for mode, prefix in MODE_PREFIXES.items()
         for name, measure in GOODS.items()
     }
-    goods = _goods_moved(lane_volumes).groupBy(*LANE_WEEK).agg(*named(**by_mode))
+    goods = weekly_volume.groupBy(*LANE_WEEK).agg(*named(**by_mode))
     both_modes = {f"total_{name}": or_zero(f"lh_{name}") + or_zero(f"sto_{name}") for name in GOODS}
     is_live = F.coalesce(F.col("coload_act_go_live_dt") <= day_literal(as_of), F.lit(False))
     return (

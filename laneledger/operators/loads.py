@@ -106,9 +106,9 @@ def _is_weighed(package: Column) -> Column:
     return package["actual_weight"] != "0"
 
 
-def measured_packages() -> Column:
-    """A load's packages, without placeholders, with their weights and sides as numbers."""
-    fields = ("actual_weight", "planned_weight", "width_in", "length_in", "height_in")
+def measured_packages(*more_fields: str) -> Column:
+    """A load's packages, without placeholders, with their weight, sides and ``more_fields`` as numbers."""
+    fields = ("actual_weight", "width_in", "length_in", "height_in", *more_fields)
     return F.transform(
         F.filter("packages", _is_weighed),
         lambda package: F.struct(*(read_number(package[field]).alias(field) for field in fields)),
@@ -131,7 +131,7 @@ def package_summary(loads: DataFrame) -> DataFrame:
     totals = package_totals(packages)
     return (
         loads.where(F.exists(packages, _is_weighed))
-        .select(LOAD_ID, measured_packages().alias("packages"))
+        .select(LOAD_ID, measured_packages("planned_weight").alias("packages"))
         .select(
             LOAD_ID,
             *named(

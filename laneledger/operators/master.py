@@ -2,23 +2,20 @@
 
 A load has one row for each combination of its shipments, responsible carriers, addresses, plants,
 regions, cost centres and late reasons. That suits searches and extracts, but sums over the master
-count such a load several times. ``fanout_audit`` shows where, and ``facts.load_facts`` has exactly
+count such a load several times. ``fanout.fanout_audit`` shows where, and ``facts.load_facts`` has exactly
 one row per load.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.numbers import or_zero, positive_ratio
+from laneledger.functions.numbers import positive_ratio
 from laneledger.functions.text import lane_name
 from laneledger.operators import addresses, invoices, loads, references, tracking
 from laneledger.operators.addresses import SIDES, at_end
 from laneledger.operators.calendar import with_fiscal_day
-from laneledger.operators.joins import assemble
+from laneledger.operators.joins import assemble, is_small, look_up
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.tables import Tables
 
@@ -63,31 +60,50 @@ MASTER_COLUMNS = (*CORE_COLUMNS, *DETAIL_COLUMNS)
 
 def shipment_master(tables: Tables) -> DataFrame:
     """All columns of the master, for loads with a state at either end."""
+    tables.require(*MASTER_SOURCES)
     endpoints = addresses.load_endpoints(tables.load_addresses)
-    joined = assemble(
+    rows = assemble(
         _load_rows(tables),
         references.reference_pivot(tables.load_references),
-        *(_end_rows(endpoints, end) for end in SIDES),
-        _reason_rows(tables),
+        *(end_rows(endpoints, end) for end in SIDES),
+        _spread(_reason_sets(tables), "pickup_reasons", "delivery_reasons"),
         tracking.reported_milestones(tables.status_events),
         invoices.latest_invoice(tables.price_charges),
         invoices.load_gl_account(tables.price_charges, tables.freight_bills),
-        _spread(_site_sets(tables), "regions", "cost_centers"),
-    )
-    plants = {f"{end}_plants": F.when(F.col("by_truckload"), F.col(f"{end}_plants")) for end in SIDES}
-    placed = joined.where(F.col("origin_state").isNotNull() | F.col("dest_state").isNotNull())
+        _delivery_rows(_site_sets(endpoints, tables.facilities), tables.state_regions),
+    ).where(F.isnotnull("origin_state") | F.isnotnull("dest_state"))
+
+    plants = addresses.plants_by_name(tables.facilities)
+    for end in SIDES:
+        rows = _with_plants(rows, plants, end)
     origin, destination = (F.concat(f"{end}_city", F.lit(", "), f"{end}_state") for end in SIDES)
-    return (
-        _spread(placed.withColumns(plants), *plants)
-        .withColumns(
-            {
-                "lane_state_to_state": lane_name("origin_state", "dest_state"),
-                "lane_description": F.concat(origin, F.lit(" to "), destination),
-                "cost_per_mile": positive_ratio("total_invoice_amount", "distance_miles"),
-            }
+    derived = {
+        "lane_state_to_state": lane_name("origin_state", "dest_state"),
+        "lane_description": F.concat(origin, F.lit(" to "), destination),
+        "cost_per_mile": positive_ratio("total_invoice_amount", "distance_miles"),
+    }
+    return rows.withColumns(derived).selectExpr(*MASTER_COLUMNS)
+
+
+def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
+    """The master rows of the loads in ``chosen``, a written table of one row per load, with its columns.
+
+    A short list is sent to the tasks that read the sources, so that no other load's rows are shuffled.
+    A long one is joined afterwards, when the sources have been reduced and no load is hot any more.
+    """
+    tables.require(*MASTER_SOURCES)
+    if is_small(chosen):
+        ids = chosen.select(LOAD_ID)
+        tables = tables.replace(
+            **{name: look_up(getattr(tables, name), ids, LOAD_ID, "left_semi") for name in PER_LOAD_SOURCES}
         )
-        .selectExpr(*MASTER_COLUMNS)
-    )
+    return shipment_master(tables).join(chosen, LOAD_ID)
+
+
+def end_rows(endpoints: DataFrame, end: str) -> DataFrame:
+    """The addresses at one end of loads, under the master's column names."""
+    fields = {f"{end}_{name}": name for name in END_COLUMNS if name in endpoints.columns}
+    return endpoints.where(at_end(end)).select(LOAD_ID, *named(**fields))
 
 
 def core_view(rows: DataFrame) -> DataFrame:
@@ -100,68 +116,6 @@ def newest_first(master: DataFrame) -> DataFrame:
     return master.orderBy(F.desc_nulls_last("shipment_created_date"), LOAD_ID)
 
 
-def fanout_audit(tables: Tables) -> DataFrame:
-    """The loads that have several master rows, the sources that cause it, and the spend overstated.
-
-    The rows are counted, not built, so the audit also runs where the master would be enormous.
-    """
-    counts = assemble(
-        tables.loads.select(
-            LOAD_ID,
-            *named(
-                shipments=F.array_size(F.array_compact("shipments")),
-                carriers=F.array_size(loads.responsible_list()),
-                by_truckload=loads.goes_by_truckload(),
-            ),
-        ),
-        _address_counts(addresses.load_endpoints(tables.load_addresses)),
-        _site_sets(tables),
-        _reason_sets(tables),
-        invoices.latest_invoice(tables.price_charges),
-    )
-    by_truckload = F.col("by_truckload")
-    sources = {
-        "shipment_rows": F.col("shipments"),
-        "carrier_rows": F.col("carriers"),
-        "shipper_rows": F.col("origin_addresses"),
-        "consignee_rows": F.col("dest_addresses"),
-        "origin_plant_rows": F.when(by_truckload, F.array_size("origin_plants")),
-        "dest_plant_rows": F.when(by_truckload, F.array_size("dest_plants")),
-        "region_rows": F.array_size("regions"),
-        "cost_center_rows": F.array_size("cost_centers"),
-        "pickup_reason_rows": F.array_size("pickup_reasons"),
-        "delivery_reason_rows": F.array_size("delivery_reasons"),
-    }
-    factors = [_at_least_one(name) for name in sources if name not in ("shipper_rows", "consignee_rows")]
-    master_rows = F.col("master_rows")
-    return (
-        counts.withColumns({name: or_zero(count).cast("bigint") for name, count in sources.items()})
-        .withColumn("master_rows", reduce(operator.mul, factors, F.col("address_pairs")))
-        .where(master_rows > 1)
-        .select(
-            LOAD_ID,
-            master_rows,
-            *sources,
-            (F.col("total_invoice_amount") * (master_rows - 1)).alias("overstated_amount"),
-        )
-    )
-
-
-def _at_least_one(count: Column | str) -> Column:
-    return F.greatest(count, F.lit(1))
-
-
-def _address_counts(endpoints: DataFrame) -> DataFrame:
-    """Per load, the addresses at each end, and the pairs of them that have a state and so are kept."""
-    listed = {end: F.count_if(at_end(end)) for end in SIDES}
-    placed = {end: F.count_if(at_end(end) & F.col("state").isNotNull()) for end in SIDES}
-    origins, destinations = (_at_least_one(listed[end]) for end in SIDES)
-    pairs = origins * destinations - (origins - placed["origin"]) * (destinations - placed["dest"])
-    return endpoints.groupBy(LOAD_ID).agg(
-        *named(origin_addresses=listed["origin"], dest_addresses=listed["dest"], address_pairs=pairs)
-    )
-
-
 def _spread(rows: DataFrame, *lists: str) -> DataFrame:
     """One row per element of each list of records, with its fields as columns; nulls if it is empty."""
     for name in lists:
@@ -190,11 +144,6 @@ def _load_rows(tables: Tables) -> DataFrame:
     )
 
 
-def _end_rows(endpoints: DataFrame, end: str) -> DataFrame:
-    fields = {f"{end}_{name}": name for name in END_COLUMNS if name in endpoints.columns}
-    return endpoints.where(at_end(end)).select(LOAD_ID, *named(**fields))
-
-
 def _distinct_records(where: Column, **fields: str) -> Column:
     """Aggregate: a load's distinct values of the fields.
 
@@ -204,28 +153,35 @@ def _distinct_records(where: Column, **fields: str) -> Column:
     return F.collect_set(F.when(where, F.struct(*named(**fields))))
 
 
-def _site_sets(tables: Tables) -> DataFrame:
-    """Per load, the plants at both ends and the regions and cost centres, from one pass over addresses."""
-    sites = (
-        addresses.load_endpoints(tables.load_addresses)
-        .select(LOAD_ID, "side", "site_name", "zip", "state", "location_code")
-        .transform(addresses.with_plant, tables.facilities)
-        .transform(addresses.with_region, tables.state_regions, "state")
-        .transform(addresses.with_cost_center, tables.facilities)
-    )
-
-    def plants(end: str) -> Column:
-        fields = {"address_name": "site_name", "postal_code": "zip", **{name: name for name in addresses.NO_PLANT}}
-        return _distinct_records(at_end(end), **{f"{end}_{name}": source for name, source in fields.items()})
-
-    return sites.groupBy(LOAD_ID).agg(
-        *named(
-            origin_plants=plants("origin"),
-            dest_plants=plants("dest"),
-            regions=_distinct_records(at_end("dest"), state="state", rp_region="rp_region", rp_div="rp_div"),
-            cost_centers=F.collect_set(F.when(at_end("dest"), F.col("cost_center"))),
-        )
-    )
+def _site_sets(endpoints: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Per load, the sites at both ends and the states and cost centres delivered to, in one pass."""
+    sites = {
+        f"{end}_sites": _distinct_records(at_end(end), site_name="site_name", zip="zip") for end in SIDES
+    }
+    states = _distinct_records(at_end("dest"), state="state")
+    cost_centers = F.collect_set(F.when(at_end("dest"), F.col("cost_center")))
+    by_load = addresses.with_cost_center(endpoints, facilities).groupBy(LOAD_ID)
+    return by_load.agg(*named(**sites, states=states, cost_centers=cost_centers))
+
+
+def _delivery_rows(site_sets: DataFrame, state_regions: DataFrame) -> DataFrame:
+    """One row per load, region and cost centre. A load without a consignee has not even ``No Region``."""
+    delivered = site_sets.withColumn("has_consignee", F.array_size("states") > 0)
+    rows = addresses.with_region(_spread(delivered, "states", "cost_centers"), state_regions, "state")
+    return rows.withColumns({name: F.when(F.col("has_consignee"), F.col(name)) for name in addresses.NO_REGION})
+
+
+def _with_plants(rows: DataFrame, plants: DataFrame, end: str) -> DataFrame:
+    """One row per site at this end of a truckload and plant of that name. Other loads get nulls."""
+    site = F.col("site")
+    sites = rows.withColumn("site", F.explode_outer(F.when(F.col("by_truckload"), F.col(f"{end}_sites"))))
+    shown = {
+        f"{end}_{name}": F.when(site.isNotNull(), F.coalesce(name, F.lit(default)))
+        for name, default in addresses.NO_PLANT.items()
+        if name in END_COLUMNS
+    }
+    matched = look_up(sites.withColumn("site_name", site["site_name"]), plants, "site_name")
+    return matched.withColumns(shown).drop("site", *plants.columns)
 
 
 def _reason_sets(tables: Tables) -> DataFrame:
@@ -240,7 +196,3 @@ def _reason_sets(tables: Tables) -> DataFrame:
             )
         )
     )
-
-
-def _reason_rows(tables: Tables) -> DataFrame:
-    return _spread(_reason_sets(tables), "pickup_reasons", "delivery_reasons")

@@ -34,17 +34,13 @@ def cheapest_relay_routes(expenses: DataFrame) -> DataFrame:
     A leg costs its mean bill. ``direct_cost`` is null where no lane joins the two plants.
     """
     amount = F.col("settlement_total")
-    legs = checkpoint(
+    legs = (
         expenses.where(is_truckload() & (amount > 0) & between_two_plants())
         .groupBy(*named(source="origin_plant_id", target="dest_plant_id"))
         .agg(rounded_quotient(F.sum(amount), F.count("*"), 2).cast("decimal(18,2)").alias("cost"))
     )
-    direct = legs.withColumnRenamed("cost", "direct_cost")
-    return (
-        graph.cheapest_paths(legs)
-        .join(direct, ["source", "target"], "left")
-        .select(*named(origin_plant_id="source", dest_plant_id="target", best_cost="cost"), "legs", "direct_cost")
-    )
+    names = {"source": "origin_plant_id", "target": "dest_plant_id", "cost": "best_cost"}
+    return graph.cheapest_paths(legs).withColumnsRenamed(names)
 
 
 def po_linked_loads(load_orders: DataFrame) -> DataFrame:

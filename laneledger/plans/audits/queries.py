@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.operators import activity, addresses, billing, compliance, loads, master, spelling, tracking
+from laneledger.operators import activity, addresses, billing, compliance, fanout, loads, spelling, tracking
 from laneledger.sources.tables import Source, open_tables
 
 
 def master_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Loads that the shipment master multiplies, the sources that cause it, and the spend overstated."""
-    return master.fanout_audit(open_tables(spark, source))
+    return fanout.fanout_audit(open_tables(spark, source))
 
 
 def date_compliance(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,14 +23,15 @@ def placed_bills(tables: Tables) -> DataFrame:
     return activity.place_bills(tables.freight_bills, tables.facilities)
 
 
-def _weekly(tables: Tables, placed: DataFrame, as_of: str) -> DataFrame:
-    costs = lanes.weekly_lane_costs(placed, tables.fiscal_days)
-    return lanes.interfacility_weekly(costs, tables.lane_volumes, tables.lane_rollouts, as_of)
+def weekly_facts(tables: Tables, classified_bills: DataFrame, as_of: str) -> DataFrame:
+    costs = lanes.weekly_lane_costs(classified_bills, tables.fiscal_days)
+    volume = lanes.weekly_lane_volume(tables.lane_volumes)
+    return lanes.interfacility_weekly(costs, volume, tables.lane_rollouts, as_of)
 
 
 def _weekly_from(spark: SparkSession, source: Source, as_of: str) -> DataFrame:
     tables = open_tables(spark, source).require(*COSTING_SOURCES)
-    return _weekly(tables, placed_bills(tables), as_of)
+    return weekly_facts(tables, placed_bills(tables), as_of)
 
 
 def bill_lanes(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,12 +42,12 @@ def bill_lanes(spark: SparkSession, source: Source) -> DataFrame:
 
 def sto_expense_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Every staged stock-transfer bill with its expense and trailer flags."""
-    return feeds.sto_expense_rules(open_tables(spark, source).freight_bills)
+    return feeds.expense_rules(open_tables(spark, source).freight_bills, feeds.STOCK_TRANSFER)
 
 
 def linehaul_expense_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Every staged line-haul bill with its expense and trailer flags."""
-    return feeds.linehaul_expense_rules(open_tables(spark, source).freight_bills)
+    return feeds.expense_rules(open_tables(spark, source).freight_bills, feeds.LINE_HAUL)
 
 
 def sto_activity(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def cost_volume_match(spark: SparkSession, source: Source, *, as_of: str = AS_OF
     """Freight cost against goods moved per lane and period, marking what only one side knows."""
     tables = open_tables(spark, source).require(*COSTING_SOURCES)
     placed = placed_bills(tables)
-    volume = lanes.lane_period_volume(_weekly(tables, placed, as_of))
+    volume = lanes.lane_period_volume(weekly_facts(tables, placed, as_of))
     return lanes.cost_volume_match(volume, lanes.lane_period_costs(activity.expenses_of(placed)))
 
 

@@ -14,7 +14,7 @@ from laneledger.functions.columns import named
 from laneledger.functions.numbers import AMOUNT, total
 from laneledger.operators import activity, lanes, master, mix, waterfall
 from laneledger.operators.calendar import YEARS
-from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, SUMMARY_PERIODS
+from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, SUMMARY_PERIODS, weekly_facts
 from laneledger.plans.reports.queries import ReportSettings
 from laneledger.session import concurrently
 from laneledger.sources.store import Store
@@ -64,12 +64,12 @@ def interfacility_refresh(
     )
     linehaul = store.publish_once("linehaul_activity", lambda: activity.linehaul_activity(placed), stamp=of_input)
     expenses = activity.expenses(linehaul, transfers)
-
-    def build_weekly() -> DataFrame:
-        costs = lanes.weekly_lane_costs(expenses, tables.fiscal_days)
-        return lanes.interfacility_weekly(costs, tables.lane_volumes, tables.lane_rollouts, as_of)
-
-    weekly = store.publish_once("interfacility_weekly", build_weekly, stamp=of_day, partition_by=["fiscal_year"])
+    weekly = store.publish_once(
+        "interfacility_weekly",
+        lambda: weekly_facts(tables, expenses, as_of),
+        stamp=of_day,
+        partition_by=["fiscal_year"],
+    )
 
     def build_cost_waterfall() -> DataFrame:
         match = lanes.cost_volume_match(lanes.lane_period_volume(weekly), lanes.lane_period_costs(expenses))

@@ -10,7 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.operators import master, reports
+from laneledger.functions.text import starts_with_any_case
+from laneledger.operators import addresses, master, references, reports
+from laneledger.session import materialize
+from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.store import as_view
 from laneledger.sources.tables import Source, open_tables
 
@@ -58,16 +61,23 @@ class ReportSettings:
 
 
 def _master(spark: SparkSession, source: Source) -> DataFrame:
-    return master.shipment_master(open_tables(spark, source).require(*master.MASTER_SOURCES))
+    return master.shipment_master(open_tables(spark, source))
 
 
 def _report(name: str, spark: SparkSession, source: Source, settings: dict) -> DataFrame:
     return ReportSettings(**settings).reports()[name](_master(spark, source))
 
 
-def _extract(name: str, spark: SparkSession, source: Source, settings: dict) -> DataFrame:
-    """The core columns of the rows found; the view ``name`` has them with all columns."""
-    return master.core_view(as_view(_report(name, spark, source, settings), name))
+def _extract(name: str, rows: DataFrame, settings: dict) -> DataFrame:
+    """The core columns of what is found among master rows; the view ``name`` has it with all columns."""
+    return master.core_view(as_view(ReportSettings(**settings).reports()[name](rows), name))
+
+
+def _extract_by_reference(name: str, spark: SparkSession, source: Source, settings: dict) -> DataFrame:
+    """Search the references alone, and build the master only for the loads found."""
+    tables = open_tables(spark, source).require(*master.MASTER_SOURCES)
+    found = ReportSettings(**settings).reports()[name](references.reference_pivot(tables.load_references))
+    return _extract(name, master.master_of(tables, materialize(found.select(LOAD_ID))), settings)
 
 
 def top_lanes(spark: SparkSession, source: Source, **settings) -> DataFrame:
@@ -112,22 +122,27 @@ def master_freshness(spark: SparkSession, source: Source) -> DataFrame:
 
 def dc_pair_extract(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """The truckload shipments of ``fiscal_year`` whose plant pair starts with ``plant_pair_prefix``."""
-    return _extract("dc_pair_extract", spark, source, settings)
+    tables = open_tables(spark, source).require(*master.MASTER_SOURCES)
+    origin_prefix = ReportSettings(**settings).plant_pair_prefix.partition("-")[0]
+    plants = addresses.truckload_plants(tables.loads, tables.load_addresses, tables.facilities)
+    leaving = plants.where(addresses.at_end("origin") & starts_with_any_case("plant_id", origin_prefix))
+    candidates = materialize(leaving.select(LOAD_ID).distinct())
+    return _extract("dc_pair_extract", master.master_of(tables, candidates), settings)
 
 
 def direction_extract(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """All shipments in ``directions``; by default line haul and stock transfer."""
-    return _extract("direction_extract", spark, source, settings)
+    return _extract("direction_extract", _master(spark, source), settings)
 
 
 def bol_number_search(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """The shipments whose BOL number matches ``bol_pattern`` or one of ``bol_wildcards``."""
-    return _extract("bol_number_search", spark, source, settings)
+    return _extract_by_reference("bol_number_search", spark, source, settings)
 
 
 def reference_search(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """The shipments with ``reference_fragment`` in their PRO, PO, SAP BOL or order number."""
-    return _extract("reference_search", spark, source, settings)
+    return _extract_by_reference("reference_search", spark, source, settings)
 
 
 def origin_search(spark: SparkSession, source: Source, **settings) -> DataFrame:
@@ -135,14 +150,17 @@ def origin_search(spark: SparkSession, source: Source, **settings) -> DataFrame:
 
     Returns who shipped what to where; the view ``origin_search`` has the rows with all columns.
     """
+    tables = open_tables(spark, source).require(*master.MASTER_SOURCES)
     fragment = ReportSettings(**settings).origin_fragment
-    found = reports.fragment_search(_master(spark, source), reports.ORIGIN_IDENTIFIERS, fragment)
-    return as_view(found, "origin_search").select(
-        "master_bol_id", "shipment_id", "bol_number", *reports.ORIGIN_IDENTIFIERS,
+    search = partial(reports.fragment_search, columns=reports.ORIGIN_IDENTIFIERS, text=fragment)
+    shippers = master.end_rows(addresses.load_endpoints(tables.load_addresses), "origin")
+    candidates = materialize(search(shippers).select(LOAD_ID).distinct())
+    return as_view(search(master.master_of(tables, candidates)), "origin_search").select(
+        LOAD_ID, "shipment_id", "bol_number", *reports.ORIGIN_IDENTIFIERS,
         "lane_description", "master_bol_status", "load_owner",
     )
 
 
 def load_lookup(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Everything the master knows about the load ``load_id``."""
-    return _extract("load_lookup", spark, source, settings)
+    return _extract("load_lookup", _master(spark, source), settings)

@@ -59,6 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: slower to set up, smaller, and of a size that Spark knows."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:

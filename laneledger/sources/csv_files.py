@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from laneledger.functions.columns import named
+from laneledger.functions.columns import evaluated_once, named
 from laneledger.sources import schemas
 
 DOUBLED_QUOTES = {"escape": '"'}
@@ -112,6 +112,5 @@ def split_lane_lines(lane_file_lines: DataFrame) -> DataFrame:
         lane_file_lines.where(F.col("line_no") != 1)
         .select(F.regexp_replace("line_text", r"\r\z", "").alias("line"))
         .where(line != "")
-        # Going through a generator parses each line once, however many of its fields are used.
-        .select(F.inline(F.array(F.from_csv(line, schemas.LANE_FILE_FIELDS.simpleString(), LANE_FILE_FORMAT))))
+        .select(evaluated_once(F.from_csv(line, schemas.LANE_FILE_FIELDS.simpleString(), LANE_FILE_FORMAT)))
     )

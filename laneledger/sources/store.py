@@ -55,6 +55,11 @@ class StoredTable:
         current = self._current()
         return current and current.stamp
 
+    def version(self) -> str | None:
+        """A name for the table's present content that no other write has or will have."""
+        current = self._current()
+        return current and [current.full_copy, *current.upserts][-1]
+
     def read(self) -> DataFrame:
         current = self._current()
         if current is None:
@@ -159,6 +164,10 @@ class Store:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
+    def names(self) -> list[str]:
+        """The tables that have been published here."""
+        return [name for name in Folder(self.spark, self.folder).names() if self.table(name).exists()]
+
     def open(self, name: str) -> DataFrame:
         """The table's current rows, which SQL in this session can then query under its name."""
         return as_view(self.table(name).read(), name)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from laneledger.session import concurrently
 from laneledger.sources.schemas import SCHEMAS, SchemaError, conform
+from laneledger.sources.store import Store
 
 
 def table_path(folder: str, table: str) -> str:
@@ -37,8 +38,14 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Tables stored as ``<folder>/<table>.parquet``."""
-        return cls(spark, lambda table: spark.read.parquet(table_path(folder, table)))
+        """Tables that lie in ``<folder>/<table>.parquet``, or that a job has published in ``<folder>``."""
+        store = Store(spark, folder)
+
+        def open_table(table: str) -> DataFrame:
+            stored = store.table(table)
+            return stored.read() if stored.exists() else spark.read.parquet(table_path(folder, table))
+
+        return cls(spark, open_table)
 
     @classmethod
     def in_catalog(
@@ -62,7 +69,7 @@ class Tables:
             return {}
 
         missing = {}
-        for found in concurrently(self.spark, missing_in, tables):
+        for found in concurrently(self.spark, missing_in, [name for name in tables if name not in vars(self)]):
             missing |= found
         if missing:
             raise SchemaError(missing)
@@ -98,11 +105,12 @@ def stream_table(
 def input_fingerprint(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
     """A text that changes when a file of these tables is added, removed or rewritten.
 
-    It is taken from the listing alone; no file is opened.
+    It is taken from the listing alone; no data is read.
     """
-    paths = [table_path(folder, table) for table in tables]
+    versions = {table: Store(spark, folder).table(table).version() for table in tables}
+    paths = [table_path(folder, table) for table, version in versions.items() if version is None]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     count, digest = files.agg(
         F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     ).first()
-    return f"{count} files {digest}"
+    return " ".join([f"{count} files {digest}", *filter(None, versions.values())])
