@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.loading.master import update_master
-from laneledger.loading.staging import reload_current_feeds
+from laneledger.loading.staging import reload_current_feeds, stage_bills
 from laneledger.loading.status_files import load_status_files
 from laneledger.plans.catalog import AREAS, Query, all_queries, queries_in
 from laneledger.plans.reports.queries import ReportSettings
 from laneledger.session import build_session
 from laneledger.sources.store import Store
-from laneledger.sources.tables import Tables
+from laneledger.sources.tables import Tables, staging_store
 
 
 def parameters_of(query: Query) -> dict:
@@ -71,9 +71,9 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _reload_staging(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    staging = Store(spark, arguments.data).table("freight_bills")
-    if not staging.exists():
-        staging.replace(Tables.in_folder(spark, arguments.data).freight_bills)
+    staging = staging_store(spark, arguments.data, "freight_bills")
+    if not staging.names():
+        stage_bills(staging, Tables.in_folder(spark, arguments.data).freight_bills)
     return reload_current_feeds(staging, arguments.delivery)
 
 

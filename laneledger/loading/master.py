@@ -44,7 +44,8 @@ def apply_changes(
     )
     change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
     touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
-    stored.upsert(master_of(tables, touched), [LOAD_ID], clear=touched, stamp=stamp)
+    rebuilt = master_of(tables, touched).join(touched, LOAD_ID)
+    stored.upsert(rebuilt, [LOAD_ID], clear=touched, stamp=stamp)
     return stored.read()
 
 

@@ -1,43 +1,49 @@
-"""Reloading the staged freight bills of the current year from a new delivery of files."""
+"""The staged freight bills, and reloading their current year from a new delivery of files.
+
+The staging store has two tables, one for the current year's feeds and one for all others. A reload
+replaces the first and does not touch the second.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import or_zero, total
-from laneledger.operators.feeds import CURRENT_YEAR, feed_names, from_feeds
+from laneledger.operators.feeds import CURRENT_YEAR, from_feeds
 from laneledger.sources.csv_files import read_bill_delivery
-from laneledger.sources.store import StoredTable
+from laneledger.sources.store import Store
+
+CLOSED_FEEDS, CURRENT_FEEDS = "closed_feeds", "current_feeds"
+
+
+def stage_bills(staging: Store, bills: DataFrame) -> None:
+    """Fill the staging store with ``bills``: for the first time, or anew when a year has closed."""
+    is_current = from_feeds(year=CURRENT_YEAR)
+    staging.table(CLOSED_FEEDS).replace(bills.where(~is_current))
+    staging.table(CURRENT_FEEDS).replace(bills.where(is_current))
 
 
-def reload_current_feeds(staging: StoredTable, delivery_dir: str) -> DataFrame:
+def reload_current_feeds(staging: Store, delivery_dir: str, line_end: str | None = None) -> DataFrame:
     """Replace all current-year feeds with the CSV files in ``delivery_dir``, in one step.
 
-    A current feed that the delivery lacks ends up empty. The closed year is not even rewritten, and a
-    delivery that lacks columns, cannot be read or holds rows of other feeds changes nothing.
+    A current feed that the delivery lacks ends up empty. A delivery that lacks columns, cannot be read
+    or holds rows of other feeds changes nothing. For ``line_end`` see ``csv_files.read_extract``.
 
     Returns one row per stored feed with its rows before and after, its spend and its rows without a PO.
     """
-    spark = staging.spark
     is_current = from_feeds(year=CURRENT_YEAR)
-    refusal = F.concat(F.lit("The delivery holds rows of a feed that is not current: "), F.quote("feed"))
-    delivery = read_bill_delivery(spark, delivery_dir)
+    refusal = F.format_string("The delivery holds rows of the feed %s, which is not current", "feed")
+    delivery = read_bill_delivery(staging.spark, delivery_dir, line_end)
     delivery = delivery.withColumn("feed", F.when(is_current, F.col("feed")).otherwise(F.raise_error(refusal)))
-    current_feeds = spark.range(1).select(F.explode(F.lit(feed_names(year=CURRENT_YEAR))).alias("feed"))
-
-    before = staging.read() if staging.exists() else delivery.limit(0)
-    staging.upsert(delivery, ["feed"], clear=current_feeds)
-    after = staging.read().groupBy("feed").agg(
-        *named(
-            rows_after=F.count("*"),
-            spend_after=total("settlement_total"),
-            null_po_rows=F.count_if(F.isnull("po_number")),
-        )
+
+    before = staging.read_all() if staging.names() else delivery.limit(0)
+    staging.table(CURRENT_FEEDS).replace(delivery)
+    figures = named(
+        rows_after=F.count("*"),
+        spend_after=total("settlement_total"),
+        null_po_rows=F.count_if(F.isnull("po_number")),
     )
+    after = staging.read_all().groupBy("feed").agg(*figures)
     return after.join(before.groupBy("feed").count(), "feed", "left").select(
-        "feed",
-        *named(reloaded=is_current, rows_before=or_zero("count")),
-        "rows_after",
-        "spend_after",
-        "null_po_rows",
+        "feed", *named(reloaded=is_current, rows_before=or_zero("count")), *after.columns[1:]
     )

@@ -91,7 +91,8 @@ def predict_freight_rates(facts: DataFrame, cutoff: str | date) -> DataFrame:
     terms = [*terms[1:], flag(F.col("is_spot")) * distance]
     # An invoice with a few digits too many is learned as a merely very dear one.
     plausible = earlier.withColumn("label", F.least(amount, F.lit(3 * dear)))
-    tariff = F.greatest(_fit(LinearRegression(solver="normal", regParam=1e-4 * dear), plausible, terms), F.lit(cheapest))
+    regression = LinearRegression(solver="normal", regParam=1e-4 * dear)
+    tariff = F.greatest(_fit(regression, plausible, terms), F.lit(cheapest))
 
     markup = F.sum(_clipped(amount / tariff - 1, -0.5, 0.5)) / (F.count("*") + CARRIER_PRIOR_LOADS)
     return _with_carrier_adjustment(later, earlier, markup).select(

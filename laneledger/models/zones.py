@@ -43,7 +43,7 @@ def cluster_points(points: DataFrame, zones: int, seed: int = 1) -> DataFrame:
     latitude, longitude = F.col("lat_micro") / MICRO, F.col("lng_micro") / MICRO
     centers = sorted(points.select(latitude, longitude).take(zones + 1)) or [(0.0, 0.0)]
     if len(centers) > zones:
-        k_means = KMeans(k=zones, weightCol="load_count", seed=seed, maxIter=100, tol=0.05)
+        k_means = KMeans(k=zones, weightCol="load_count", seed=seed, maxIter=200, tol=0.002)
         located = points.withColumn("features", array_to_vector(F.array(latitude, longitude)))
         centers = sorted({tuple(center.tolist()) for center in k_means.fit(located).clusterCenters()})
 

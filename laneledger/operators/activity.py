@@ -44,6 +44,12 @@ def plant_id_from_name(dc_name: ColumnOrName) -> Column:
     return F.when(dc_name.startswith("PRO"), after_prefix).otherwise(before_dash(dc_name))
 
 
+def bill_ends(bills: DataFrame) -> DataFrame:
+    """Each bill twice, with the ``site_name`` and ``zip_5`` of its origin and of its destination."""
+    ends = [F.struct(*named(site_name=f"{end}_name", zip_5=before_dash(f"{end}_zip"))) for end in ("origin", "dest")]
+    return bills.select("*", F.inline(F.array(*ends)))
+
+
 def with_lane(bills: DataFrame, facilities: DataFrame, is_linehaul: Column) -> DataFrame:
     """Add the plants at both ends of each bill, found by site name and five-digit zip, and its lane.
 

@@ -22,6 +22,12 @@ def at_end(end: str) -> Column:
     return F.col("side") == SIDES[end]
 
 
+def is_on_earth() -> Column:
+    """Whether a row of ``load_endpoints`` has a possible position. Both at 0 stands for none."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+
+
 def load_endpoints(addresses: DataFrame) -> DataFrame:
     """The shipper and consignee addresses of loads, with signed coordinates in degrees."""
     return addresses.where(F.col("shipment_addr_type").isin(*SIDES.values())).select(

@@ -1,14 +1,19 @@
 """Controls on freight billing: stale accruals, double billing, unreconciled invoices and lost spend."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import AMOUNT, or_zero, read_number, total
 from laneledger.functions.rules import first_label
+from laneledger.functions.times import read_date
 from laneledger.operators.feeds import ACCRUAL, from_feeds, is_eligible, is_open_accrual
 from laneledger.operators.grouping import distinct_wide_rows
+from laneledger.operators.invoices import SHEET_FIELDS
 from laneledger.operators.joins import assemble
+from laneledger.sources.schemas import LOAD_ID
 
 
 def accrual_invoice_match(bills: DataFrame) -> DataFrame:
@@ -94,6 +99,27 @@ def settlement_reconciliation(price_charges: DataFrame, bills: DataFrame) -> Dat
     )
 
 
+def invoice_total_audit(price_charges: DataFrame) -> DataFrame:
+    """The invoices and quotes whose stated total is a cent or more away from the sum of their lines."""
+    amount = F.col("amount")
+    return (
+        price_charges.withColumn("amount", read_number("charge_amount", AMOUNT))
+        .groupBy(*SHEET_FIELDS)
+        .agg(*named(line_count=F.count("*"), unreadable_lines=F.count_if(amount.isNull()), lines_total=total(amount)))
+        .select(
+            LOAD_ID,
+            "invoice_number",
+            read_date("invoice_date").alias("invoice_date"),
+            "line_count",
+            "unreadable_lines",
+            read_number("total_amount", AMOUNT).alias("stated_total"),
+            "lines_total",
+        )
+        .withColumn("difference", F.col("stated_total") - F.col("lines_total"))
+        .where(F.abs("difference") >= Decimal("0.01"))
+    )
+
+
 def spend_bridge(bills: DataFrame, linehaul: DataFrame, transfers: DataFrame) -> DataFrame:
     """Each feed's rows and spend at five stages from staging to a lane, and what each stage changes."""
 

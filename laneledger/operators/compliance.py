@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.columns import named
 from laneledger.functions.rules import all_labels
 from laneledger.functions.text import matches_whole
-from laneledger.operators.addresses import SIDES
+from laneledger.operators.addresses import SIDES, is_on_earth
 from laneledger.operators.joins import assemble, look_up
 from laneledger.operators.loads import TARGET_WINDOWS
 from laneledger.sources.schemas import LOAD_ID
@@ -39,13 +39,11 @@ def location_compliance(loads: DataFrame, endpoints: DataFrame, state_regions: D
     def any_fails(test: Column) -> Column:
         return F.bool_or(~test.eqNullSafe(True))
 
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    on_earth = latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
     rules = {
         "ambiguous": F.count("*") > 1,
         "unknown_state": any_fails(F.col("state_is_listed")),
         "bad_zip": any_fails(matches_whole("zip", ZIP_CODE)),
-        "bad_position": any_fails(on_earth),
+        "bad_position": any_fails(is_on_earth()),
     }
     states = state_regions.select(*named(state="state_code", state_is_listed=F.lit(True)))
     judged = (

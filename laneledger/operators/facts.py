@@ -47,7 +47,12 @@ def booking(facts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def cost(facts: DataFrame, tables: Tables) -> DataFrame:
-    """The latest invoice and its charges."""
+    """The amount of the latest invoice."""
+    return assemble(facts, invoices.latest_invoice_amount(tables.price_charges))
+
+
+def charges(facts: DataFrame, tables: Tables) -> DataFrame:
+    """The latest invoice with all its amounts and charges; takes the place of ``cost``."""
     invoiced = assemble(facts, invoices.latest_invoice(tables.price_charges))
     return invoiced.withColumn("cost_per_pound", positive_ratio("total_invoice_amount", "total_weight"))
 
@@ -80,6 +85,6 @@ def facts_with(tables: Tables, *parts: Part) -> DataFrame:
 
 def load_facts(tables: Tables) -> DataFrame:
     """One row per load with all parts."""
-    facts = facts_with(tables, calendar, ends, booking, cost, milestones)
+    facts = facts_with(tables, calendar, ends, booking, charges, milestones)
     per_mile = positive_ratio("total_weight", "distance_miles")
     return facts.withColumn("pounds_per_mile", per_mile).select(*FACT_COLUMNS)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.columns import ColumnOrName, named
+from laneledger.functions.columns import ColumnOrName
 from laneledger.functions.numbers import or_zero
 from laneledger.operators import addresses, invoices, loads, tracking
 from laneledger.operators.addresses import SIDES, at_end
@@ -81,5 +81,5 @@ def fanout_audit(tables: Tables) -> DataFrame:
         .where(master_rows > 1)
     )
     overstated = (F.col("total_invoice_amount") * (master_rows - 1)).alias("overstated_amount")
-    invoiced = assemble(multiplied, invoices.latest_invoice(tables.price_charges))
+    invoiced = assemble(multiplied, invoices.latest_invoice_amount(tables.price_charges))
     return invoiced.select(LOAD_ID, master_rows, *SOURCE_COUNTS, overstated)

@@ -154,11 +154,11 @@ def _extend_paths(paths: DataFrame, edges: DataFrame, legs: int) -> DataFrame:
             "cost": (cost + or_zero("next_cost")).cast(edges.schema["cost"].dataType),
         }
     )
-    is_unbeaten = F.min(F.when(~extended, cost)) == F.min(cost)
+    known_cost, known_legs = (F.min(F.when(~extended, F.col(name))) for name in ("cost", "legs"))
     return (
         tried.where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
-        .agg(*named(cost=F.min(cost), legs=F.when(is_unbeaten, F.min(F.when(~extended, F.col("legs")))).otherwise(legs + 1)))
+        .agg(*named(cost=F.min(cost), legs=F.when(known_cost == F.min(cost), known_legs).otherwise(legs + 1)))
     )
 
 

@@ -32,11 +32,28 @@ def charge_kinds() -> dict[str, Column]:
     }
 
 
+def _priced_lines(price_charges: DataFrame) -> DataFrame:
+    return price_charges.where(F.isnotnull("total_amount"))
+
+
+def _typed_sheet_fields() -> list[Column]:
+    """An invoice's own fields, in the order in which they decide which invoice is the latest."""
+    return named(
+        invoice_date=read_date("invoice_date"),
+        invoice_number="invoice_number",
+        total_invoice_amount=read_number("total_amount"),
+        settlement_amount=read_number("settlement_total"),
+        invoice_weight=read_number("invoice_weight"),
+        invoice_queue="invoice_queue",
+        settlement_reason="reason_code",
+    )
+
+
 def invoice_charges(price_charges: DataFrame) -> DataFrame:
     """One row per priced invoice or quote of a load, with its charges summed by kind."""
     kinds = charge_kinds()
     return (
-        price_charges.where(F.col("total_amount").isNotNull())
+        _priced_lines(price_charges)
         .withColumn("amount", read_number("charge_amount"))
         .groupBy(*SHEET_FIELDS)
         .agg(
@@ -44,21 +61,7 @@ def invoice_charges(price_charges: DataFrame) -> DataFrame:
             *(bucket_sum("amount", belongs).alias(kind) for kind, belongs in kinds.items()),
             F.when(F.bool_or(mentions("charge_description", "yard")), True).alias("yard_pull_charge"),
         )
-        .select(
-            LOAD_ID,
-            *named(
-                invoice_date=read_date("invoice_date"),
-                invoice_number="invoice_number",
-                total_invoice_amount=read_number("total_amount"),
-                settlement_amount=read_number("settlement_total"),
-                invoice_weight=read_number("invoice_weight"),
-                invoice_queue="invoice_queue",
-                settlement_reason="reason_code",
-            ),
-            "extract_date",
-            *kinds,
-            "yard_pull_charge",
-        )
+        .select(LOAD_ID, *_typed_sheet_fields(), "extract_date", *kinds, "yard_pull_charge")
     )
 
 
@@ -71,6 +74,15 @@ def latest_invoice(price_charges: DataFrame, undated_first: bool = False) -> Dat
     return greatest_row(invoices, [LOAD_ID], first_by=[F.isnull("invoice_date")] if undated_first else [])
 
 
+def latest_invoice_amount(price_charges: DataFrame) -> DataFrame:
+    """The ``total_invoice_amount`` of ``latest_invoice``, in one shuffle and without reading any charge.
+
+    The charges only break ties between invoices of the same amount.
+    """
+    sheets = _priced_lines(price_charges).select(LOAD_ID, *_typed_sheet_fields())
+    return greatest_row(sheets.select(LOAD_ID, "invoice_date", "invoice_number", "total_invoice_amount"), [LOAD_ID])
+
+
 def load_gl_account(price_charges: DataFrame, freight_bills: DataFrame) -> DataFrame:
     """One row per invoiced load, with the greatest ledger account that any of its invoices went to."""
     numbered = F.col("invoice_number").isNotNull()

@@ -86,18 +86,18 @@ def shipment_master(tables: Tables) -> DataFrame:
 
 
 def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
-    """The master rows of the loads in ``chosen``, a written table of one row per load, with its columns.
+    """The master rows of the loads that ``chosen``, a written table, names.
 
     A short list is sent to the tasks that read the sources, so that no other load's rows are shuffled.
-    A long one is joined afterwards, when the sources have been reduced and no load is hot any more.
+    A long one picks only the load records: the other sources are cheaper to reduce than to shuffle raw.
     """
     tables.require(*MASTER_SOURCES)
-    if is_small(chosen):
-        ids = chosen.select(LOAD_ID)
-        tables = tables.replace(
-            **{name: look_up(getattr(tables, name), ids, LOAD_ID, "left_semi") for name in PER_LOAD_SOURCES}
-        )
-    return shipment_master(tables).join(chosen, LOAD_ID)
+    ids = chosen.select(LOAD_ID)
+    narrowed = {
+        name: look_up(getattr(tables, name), ids, LOAD_ID, "left_semi")
+        for name in (PER_LOAD_SOURCES if is_small(ids) else ["loads"])
+    }
+    return shipment_master(tables.replace(**narrowed))
 
 
 def end_rows(endpoints: DataFrame, end: str) -> DataFrame:

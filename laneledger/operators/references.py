@@ -26,7 +26,7 @@ def _value_of(reference_type: str) -> Column:
 def reference_pivot(references: DataFrame) -> DataFrame:
     """One row per load, with the greatest value of each kind of reference and all its orders in a list."""
     bol, orders = _value_of("BOL"), _value_of("PO Number")
-    order_lists = F.collect_list(F.regexp_replace(orders, ORDER_SEPARATORS, ","))
+    tidied = F.collect_list(F.regexp_replace(orders, ORDER_SEPARATORS, ","))
     return (
         references.where(F.col("ref_level") == "load")
         .groupBy(LOAD_ID)
@@ -34,7 +34,7 @@ def reference_pivot(references: DataFrame) -> DataFrame:
             *named(
                 bol_number=F.max(bol),
                 pro_number=F.max(_value_of("PRO")),
-                po_number=F.array_join(F.sort_array(order_lists), ", "),
+                po_number=F.array_join(F.sort_array(tidied), ", "),
                 sap_bol_number=F.max(_value_of("SAP BOL")),
                 shipment_number=F.max(_value_of("Shipment Number")),
                 order_number=F.max(_value_of("Order Number")),
@@ -47,6 +47,11 @@ def reference_pivot(references: DataFrame) -> DataFrame:
     )
 
 
+def load_directions(references: DataFrame) -> DataFrame:
+    """The ``direction`` of each load that has a BOL reference."""
+    return reference_pivot(references.where(F.col("reference_type") == "BOL")).select(LOAD_ID, "direction")
+
+
 def order_lists(references: DataFrame) -> DataFrame:
     """One row per hand-typed purchase-order list of a load's shipments, split into ``orders``."""
     typed = references.where((F.col("ref_level") == "shipment") & (F.col("reference_type") == "PO Number"))

@@ -55,7 +55,7 @@ def top_lanes(master: DataFrame, fiscal_year: int, count: int) -> DataFrame:
 
 
 def carrier_performance(master: DataFrame, year: int) -> DataFrame:
-    """Per carrier, the invoiced shipments created in a calendar year and what they cost."""
+    """Per carrier, the invoiced shipments created in a calendar year and what they cost, dearest first."""
     return (
         master.where(_created_in(year) & (F.col("total_invoice_amount") > 0))
         .groupBy("carrier_name", "scac")
@@ -67,6 +67,7 @@ def carrier_performance(master: DataFrame, year: int) -> DataFrame:
                 total_spend=F.sum("total_invoice_amount"),
             )
         )
+        .orderBy(F.desc("total_spend"))
     )
 
 
@@ -83,6 +84,7 @@ def monthly_spend(master: DataFrame, year: int) -> DataFrame:
                 total_weight=F.sum("actual_weight"),
             )
         )
+        .orderBy("created_month")
     )
 
 
@@ -120,6 +122,7 @@ def spot_usage(master: DataFrame, since: str | date) -> DataFrame:
                 non_spot_total=dollars(bucket_sum(amount, ~spot)),
             )
         )
+        .orderBy(F.asc_nulls_last("fiscal_year"), "fiscal_period")
     )
 
 
@@ -131,6 +134,7 @@ def origin_monthly_shipments(master: DataFrame, cities: Sequence[str]) -> DataFr
         master.where(F.col("actual_shipped").isNotNull() & mentions("origin_city", *cities))
         .groupBy(month.alias("month_year"), "origin_site_name")
         .agg(F.count("*").alias("shipments"))
+        .orderBy("month_year", F.asc_nulls_last("origin_site_name"))
     )
 
 
@@ -144,6 +148,7 @@ def linehaul_yearly_shipments(master: DataFrame, mode: str | None) -> DataFrame:
         )
         .groupBy(F.year(utc_day("actual_shipped")).alias("shipped_year"), "origin_state", "carrier_mode")
         .agg(F.count("*").alias("shipments"))
+        .orderBy("shipped_year")
     )
 
 

@@ -1,10 +1,11 @@
 """Site names on bills that match no facility, and the known names they were probably meant to be."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.text import ascii_upper, before_dash
+from laneledger.functions.text import ascii_upper
+from laneledger.operators.activity import bill_ends
 from laneledger.operators.joins import join_per_key, look_up
 from laneledger.session import checkpoint
 
@@ -55,13 +56,9 @@ def closest_names(names: DataFrame, known_names: DataFrame, max_edits: int) -> D
 
 def unmatched_site_suggestions(bills: DataFrame, facilities: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each name and zip on bills that is no facility, how often it occurs, and the closest facility name."""
-
-    def site(end: str) -> Column:
-        return F.struct(*named(site_name=f"{end}_name", zip_5=before_dash(f"{end}_zip")))
-
     sites = facilities.select("site_name", "zip_5").distinct()
     unmatched = checkpoint(
-        bills.select(F.inline(F.array(site("origin"), site("dest"))))
+        bill_ends(bills)
         .where(F.col("site_name").isNotNull())
         .groupBy("site_name", "zip_5")
         .agg(F.count("*").alias("mentions"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import service, spend, tracking
-from laneledger.operators.facts import booking, calendar, cost, ends, facts_with, milestones
+from laneledger.operators.facts import booking, calendar, charges, cost, ends, facts_with, milestones
 from laneledger.sources.tables import Source, open_tables
 
 
@@ -54,7 +54,7 @@ def spot_premium(spark: SparkSession, source: Source) -> DataFrame:
 def regional_spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Freight spend and its charges by reporting region, with division and company totals."""
     tables = open_tables(spark, source)
-    return spend.regional_spend_rollup(facts_with(tables, calendar, ends, cost), tables.state_regions)
+    return spend.regional_spend_rollup(facts_with(tables, calendar, ends, charges), tables.state_regions)
 
 
 def coload_candidates(

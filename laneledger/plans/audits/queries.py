@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.operators import activity, addresses, billing, compliance, fanout, loads, spelling, tracking
+from laneledger.operators import (
+    activity,
+    addresses,
+    billing,
+    compliance,
+    costing_gaps,
+    fanout,
+    loads,
+    spelling,
+    tracking,
+)
+from laneledger.plans.costing.queries import placed_bills, weekly_lane_costs, weekly_lane_volume
 from laneledger.sources.tables import Source, open_tables
 
 
@@ -44,7 +55,7 @@ def settlement_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def spend_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Each feed's rows and spend from staging to a lane, showing what each step drops or multiplies."""
     tables = open_tables(spark, source)
-    placed = activity.place_bills(tables.freight_bills, tables.facilities)
+    placed = placed_bills(tables)
     linehaul, transfers = activity.linehaul_activity(placed), activity.sto_activity(placed)
     return billing.spend_bridge(tables.freight_bills, linehaul, transfers)
 
@@ -53,3 +64,27 @@ def unmatched_site_suggestions(spark: SparkSession, source: Source, *, max_edits
     """Site names on bills that match no facility, each with the closest known spelling."""
     tables = open_tables(spark, source)
     return spelling.unmatched_site_suggestions(tables.freight_bills, tables.facilities, max_edits)
+
+
+def invoice_total_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Invoices whose stated total is not the sum of their charge lines."""
+    return billing.invoice_total_audit(open_tables(spark, source).price_charges)
+
+
+def ambiguous_facilities(spark: SparkSession, source: Source) -> DataFrame:
+    """Sites that the facility list has more than once, and the spend that this adds to the activity."""
+    tables = open_tables(spark, source)
+    return costing_gaps.ambiguous_facilities(tables.freight_bills, tables.facilities)
+
+
+def mislabelled_periods(spark: SparkSession, source: Source) -> DataFrame:
+    """Spend whose named fiscal month contradicts its week, which parts it from its goods."""
+    tables = open_tables(spark, source)
+    return costing_gaps.mislabelled_periods(activity.expenses_of(placed_bills(tables)), tables.fiscal_days)
+
+
+def unbilled_goods(spark: SparkSession, source: Source) -> DataFrame:
+    """Goods that the waterfalls leave out because their lane and week have no cost, with the likely cause."""
+    tables = open_tables(spark, source)
+    volume, costs = weekly_lane_volume(spark, tables), weekly_lane_costs(spark, tables)
+    return costing_gaps.unbilled_goods(volume, costs, tables.fiscal_days)

@@ -1,11 +1,12 @@
 """The lane map and its files.
 
-Each query reads the lines landed in ``lane_file_lines``, or the CSV files in ``csv_dir`` if given.
+The queries on lane files read the lines landed in ``lane_file_lines``, or the CSV files in ``csv_dir`` if given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laneledger.operators import lane_map
+from laneledger.operators import addresses, lane_map, plant_lanes, references
 from laneledger.session import checkpoint
 from laneledger.sources.csv_files import read_lane_files, split_lane_lines
 from laneledger.sources.geojson import write_map
@@ -19,6 +20,12 @@ def _fields(spark: SparkSession, source: Source, csv_dir: str | None) -> DataFra
     return split_lane_lines(open_tables(spark, source).lane_file_lines)
 
 
+def _draw(lanes: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    features = lane_map.lane_map_features(lanes)
+    write_map(features, lane_map.map_center(lanes), f"{Store(lanes.sparkSession, output_dir).folder}/{name}")
+    return features
+
+
 def lane_file_load(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
@@ -39,9 +46,17 @@ def lane_map_features(
 ) -> DataFrame:
     """The lines and markers of the lane map. They are also written, with the map's centre, as GeoJSON."""
     lanes = checkpoint(lane_map.typed_lanes(_fields(spark, source, csv_dir)))
-    features = lane_map.lane_map_features(lanes)
-    write_map(features, lane_map.map_center(lanes), f"{Store(spark, output_dir).folder}/lane_map")
-    return features
+    return _draw(lanes, output_dir, "lane_map")
+
+
+def plant_lane_map(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """The lanes that leave plants, from the transport tables in place of lane files; also drawn as GeoJSON."""
+    tables = open_tables(spark, source)
+    endpoints = addresses.load_endpoints(tables.load_addresses)
+    directions = references.load_directions(tables.load_references)
+    lanes = checkpoint(plant_lanes.plant_lanes(endpoints, directions, tables.facilities))
+    _draw(lanes.withColumn("usable", F.lit(True)), output_dir, "plant_lane_map")
+    return lanes
 
 
 def map_center(spark: SparkSession, source: Source, *, csv_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,11 @@ Run one again with the same ``output_dir`` and it reads only what has arrived si
 keeps running, start the job in ``laneledger.streaming.jobs`` with ``every``.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.plans.costing.queries import AS_OF
 from laneledger.sources.store import Store
@@ -12,42 +16,40 @@ from laneledger.sources.tables import Tables, stream_table
 from laneledger.streaming import jobs
 
 
+def _catch_up(start: Callable[..., StreamingQuery], stream: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    store = Store(stream.sparkSession, output_dir)
+    start(stream, table=store.table(name)).awaitTermination()
+    return store.open(name)
+
+
 def status_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest version of each status message, with the number of times it was received."""
-    table = Store(spark, output_dir).table("status_messages")
-    jobs.ingest_status_messages(stream_table(spark, data_dir, "status_events"), table).awaitTermination()
-    return table.read()
+    events = stream_table(spark, data_dir, "status_events")
+    return _catch_up(jobs.ingest_status_messages, events, output_dir, "status_messages")
 
 
 def milestones_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each load's milestones and transit hours, kept current as status messages come in."""
-    table = Store(spark, output_dir).table("load_milestones")
-    events, loads = stream_table(spark, data_dir, "status_events"), Tables.in_folder(spark, data_dir).loads
-    jobs.track_milestones(events, loads, table).awaitTermination()
-    return table.read()
+    start = partial(jobs.track_milestones, loads=Tables.in_folder(spark, data_dir).loads)
+    return _catch_up(start, stream_table(spark, data_dir, "status_events"), output_dir, "load_milestones")
 
 
 def daily_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each carrier's status messages per day, and how many of them were reported late."""
-    table = Store(spark, output_dir).table("daily_status")
-    events, loads = stream_table(spark, data_dir, "status_events"), Tables.in_folder(spark, data_dir).loads
-    jobs.count_daily_status(events, loads, table).awaitTermination()
-    return table.read()
+    start = partial(jobs.count_daily_status, loads=Tables.in_folder(spark, data_dir).loads)
+    return _catch_up(start, stream_table(spark, data_dir, "status_events"), output_dir, "daily_status")
 
 
 def late_delivery_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str = AS_OF
 ) -> DataFrame:
     """The live list of loads that missed their delivery appointment or are overdue."""
-    table = Store(spark, output_dir).table("delivery_alerts")
-    events, loads = stream_table(spark, data_dir, "status_events"), Tables.in_folder(spark, data_dir).loads
-    jobs.alert_late_deliveries(events, loads, table, as_of).awaitTermination()
-    return table.read()
+    start = partial(jobs.alert_late_deliveries, loads=Tables.in_folder(spark, data_dir).loads, as_of=as_of)
+    return _catch_up(start, stream_table(spark, data_dir, "status_events"), output_dir, "delivery_alerts")
 
 
 def weekly_lane_costs_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weekly lane trailers and spend, kept current as bill files arrive."""
-    table = Store(spark, output_dir).table("weekly_lane_costs")
-    bills, fixed = stream_table(spark, data_dir, "freight_bills"), Tables.in_folder(spark, data_dir)
-    jobs.cost_lane_weeks(bills, fixed.facilities, fixed.fiscal_days, table).awaitTermination()
-    return table.read()
+    fixed = Tables.in_folder(spark, data_dir)
+    start = partial(jobs.cost_lane_weeks, facilities=fixed.facilities, fiscal_days=fixed.fiscal_days)
+    return _catch_up(start, stream_table(spark, data_dir, "freight_bills"), output_dir, "current_lane_costs")

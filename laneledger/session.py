@@ -1,9 +1,11 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A hot key is worth splitting even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column doubles the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,14 +38,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which lasts until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="laneledger-")
+        temporary = tempfile.TemporaryDirectory(prefix="laneledger-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = Path(temporary.name).as_uri()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -168,6 +168,10 @@ class Store:
         """The tables that have been published here."""
         return [name for name in Folder(self.spark, self.folder).names() if self.table(name).exists()]
 
+    def read_all(self) -> DataFrame:
+        """The rows of all tables together, for a store whose tables are the parts of one source."""
+        return reduce(DataFrame.unionByName, (self.table(name).read() for name in self.names()))
+
     def open(self, name: str) -> DataFrame:
         """The table's current rows, which SQL in this session can then query under its name."""
         return as_view(self.table(name).read(), name)

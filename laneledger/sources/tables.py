@@ -16,6 +16,11 @@ def table_path(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.parquet"
 
 
+def staging_store(spark: SparkSession, folder: str, table: str) -> Store:
+    """Where an input folder keeps a table that is reloaded part by part."""
+    return Store(spark, f"{str(folder).rstrip('/')}/{table}")
+
+
 class Tables:
     """The source tables as attributes, wherever they come from."""
 
@@ -38,12 +43,11 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Tables that lie in ``<folder>/<table>.parquet``, or that a job has published in ``<folder>``."""
-        store = Store(spark, folder)
+        """Tables that lie in ``<folder>/<table>.parquet``, unless they have a ``staging_store`` there."""
 
         def open_table(table: str) -> DataFrame:
-            stored = store.table(table)
-            return stored.read() if stored.exists() else spark.read.parquet(table_path(folder, table))
+            staged = staging_store(spark, folder, table)
+            return staged.read_all() if staged.names() else spark.read.parquet(table_path(folder, table))
 
         return cls(spark, open_table)
 
@@ -94,7 +98,11 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table's Parquet files, present and future, as a stream with the declared schema."""
+    """The table's Parquet files, present and future, as a stream with the declared schema.
+
+    The files that are there already are checked first, as a stream reads a missing column as nulls.
+    """
+    conform(spark.read.parquet(table_path(folder, table)), table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -107,10 +115,15 @@ def input_fingerprint(spark: SparkSession, folder: str, tables: Sequence[str]) -
 
     It is taken from the listing alone; no data is read.
     """
-    versions = {table: Store(spark, folder).table(table).version() for table in tables}
-    paths = [table_path(folder, table) for table, version in versions.items() if version is None]
+    paths, versions = [], []
+    for table in tables:
+        staged = staging_store(spark, folder, table)
+        if parts := staged.names():
+            versions += [staged.table(part).version() for part in parts]
+        else:
+            paths.append(table_path(folder, table))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     count, digest = files.agg(
         F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     ).first()
-    return " ".join([f"{count} files {digest}", *filter(None, versions.values())])
+    return " ".join([f"{count} files {digest}", *versions])

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from laneledger.operators.feeds import feed_names
 from laneledger.sources.schemas import GO_LIVE_DATES
-from tests.builders import at, fiscal_week
+from tests.builders import address, at, carrier, event, fiscal_week, reference
 
 NUMBERS = [
     "12", " 7.5 ", "+300", "-4", "0", "0.0", "2.5", "-2.5", "0.49", "22000", "44000", "0012", "1500.125",
@@ -98,7 +98,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             shipment_addr_type=["shipper", "consignee"] * 4 + ["billto", "Shipper"],
             location_code=["L1", "L1", "L2", "L2", "V1", "l1", ""],
             site_name=SITES[:2] * 4 + SITES + MISSPELT_SITES + ["Paper Co"],
-            address_1=["1 Main St"], city=["St Orlen", "EAST ST ORLEN", "veskamoor", "Ves\N{KELVIN SIGN}amoor", "Elsewhere"],
+            address_1=["1 Main St"],
+            city=["St Orlen", "EAST ST ORLEN", "veskamoor", "Ves\N{KELVIN SIGN}amoor", "Elsewhere"],
             state_province=STATES, postal_code=["01000", "01000-1234", "1000", "01000-", "01000\n"],
             lat_degrees=degrees, lat_direction=["N", "S", "s"], long_degrees=degrees, long_direction=["W", "E", "w"],
             addr_type=["DC", "Vendor"],
@@ -189,7 +190,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         facilities[1] | {"zip_5": None, "market": None},
         facilities[2] | {"sto_transactional_id": "S9", "lh_transactional_id": "L9"},
     ]
-    return {
+    tables = {
         "loads": [a_load(load_id) for load_id in known_ids],
         "load_addresses": table(560, an_address),
         "load_references": table(1500, a_reference),
@@ -212,3 +213,15 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             40, lambda: row(ship_dc=plant_ids, dest_dc=plant_ids, **dict.fromkeys(GO_LIVE_DATES[2:4], days))
         ),
     }
+
+    # Analyses need many things to be right in one load, which chance alone would seldom bring about.
+    for load_id in map(str, range(800, 860)):
+        hauler = row(carrier_mode=["Truckload", "LTL"], scac=["AAAA", "BBBB"], distance=NUMBERS[:5])
+        weights = [row(actual_weight=["22000", "0.1", "21999.9", "0"])]
+        tables["loads"].append(a_load(load_id) | {"carriers": [carrier(**hauler)], "shipments": weights})
+        for side in ("shipper", "consignee"):
+            tables["load_addresses"].append(address(load_id, side, **row(location_code=[side], state_province=["AA"])))
+        tables["load_references"].append(reference(load_id, "Spot Quote Carrier", chance.choice(["On", "Acme"])))
+        tables["status_events"].append(event(load_id, "AF", chance.choice(moments)))
+        tables["price_charges"] += [line | {"master_bol_id": load_id} for line in a_sheet()]
+    return tables

@@ -1,10 +1,11 @@
 """Analyses and audits on rows whose right answers can be worked out by hand."""
 
 from datetime import date
+from decimal import Decimal
 
 from laneledger.plans.analyses import queries as analyses
 from laneledger.plans.audits import queries as audits
-from tests.builders import address, at, bag, bill, carrier, event, load, make_tables, plants, reference
+from tests.builders import address, at, bag, bill, carrier, event, goods, load, make_tables, plants, reference
 
 
 def test_arriving_on_the_minute_is_on_time(spark):
@@ -69,10 +70,15 @@ def test_loads_that_exactly_fill_a_trailer_need_one(spark):
 
 
 def test_spot_premium_and_regional_totals(spark):
-    tables = shipped_together(spark, "Truckload", ["1"] * 3, load_references=[reference("2", "Spot Quote Carrier", "t")])
+    spot = [reference("2", "Spot Quote Carrier", "t")]
+    tables = shipped_together(spark, "Truckload", ["1"] * 3, load_references=spot)
     assert bag(analyses.spot_premium(spark, tables)) == bag([("AA", "AA", 2025, 1, 2, 3.0, 1.5, 2.0)])
     assert bag(analyses.regional_spend_rollup(spark, tables), "grain", "rp_div", "rp_region", "total_spend") == bag(
-        [("region", "No Division", "No Region", 600), ("division", "No Division", None, 600), ("company", None, None, 600)]
+        [
+            ("region", "No Division", "No Region", 600),
+            ("division", "No Division", None, 600),
+            ("company", None, None, 600),
+        ]
     )
 
 
@@ -100,7 +106,8 @@ def test_location_compliance(spark):
         address("2", "shipper", **sound, city=""),
         address("2", "consignee", state_province="aa", postal_code="1000", lat_degrees="0", long_degrees="0"),
     ]
-    tables = make_tables(spark, loads=[*map(load, "12")], load_addresses=addresses, state_regions=[{"state_code": "AA"}])
+    regions = [{"state_code": "AA"}]
+    tables = make_tables(spark, loads=[*map(load, "12")], load_addresses=addresses, state_regions=regions)
     assert bag(audits.location_compliance(spark, tables).drop("load_owner")) == bag(
         [
             ("1", "consignee", "missing"),
@@ -119,39 +126,83 @@ def test_accruals_match_bills_of_their_own_family_only(spark):
         bill(None, 6),
     ]
     found = audits.accrual_invoice_match(spark, make_tables(spark, freight_bills=bills))
-    assert bag(found, "accrued", "billed", "finding") == bag([(9, 10, "counted_twice"), (8, 0, "agrees"), (7, 0, "not_counted")])
+    assert bag(found, "accrued", "billed", "finding") == bag(
+        [(9, 10, "counted_twice"), (8, 0, "agrees"), (7, 0, "not_counted")]
+    )
 
 
 def test_duplicate_bills(spark):
     bills = [bill("1", 10, invoice_number="A"), bill("1", 10, year=2024, invoice_number="B"), bill("1", 10)]
-    bills += [bill("2", 5), bill("2", 5), bill("3", -5), bill("3", -5), bill("4", 5), bill("4", 5, feed="lh_accrual_2025")]
+    bills += [bill("2", 5), bill("2", 5), bill("3", -5), bill("3", -5)]
+    bills += [bill("4", 5), bill("4", 5, feed="lh_accrual_2025")]
     found = audits.duplicate_bills(spark, make_tables(spark, freight_bills=bills))
-    assert bag(found, "bol", "feeds", "finding", "excess_amount") == bag([("1", 2, "rebilled", 20), ("2", 1, "repeated", 5)])
+    assert bag(found, "bol", "feeds", "finding", "excess_amount") == bag(
+        [("1", 2, "rebilled", 20), ("2", 1, "repeated", 5)]
+    )
 
 
 def test_settlement_reconciliation(spark):
     settled = {"agrees": "9.99995", "differs": "9", "no_amount": "N/A", "sheet_only": "1"}
-    sheets = [{"master_bol_id": "1", "invoice_number": name, "settlement_total": text} for name, text in settled.items()]
+    sheets = [dict(master_bol_id="1", invoice_number=name, settlement_total=text) for name, text in settled.items()]
     bills = [bill("1", 10, invoice_number=name) for name in ("agrees", "agrees", "differs", "no_amount", "bill_only")]
     found = audits.settlement_reconciliation(spark, make_tables(spark, price_charges=sheets, freight_bills=bills))
     assert bag(found, "invoice_number", "finding") == bag([(name, name) for name in [*settled, "bill_only"]])
 
 
 def test_the_spend_bridge_shows_what_each_stage_drops_or_multiplies(spark):
-    bills = [bill("1", 1), bill("2", 20, bu="other"), bill("3", 300, "A-C"), bill("Cancelled", 4000), bill("5", 50_000, "A-X")]
+    bills = [bill("1", 1), bill("2", 20, bu="other"), bill("3", 300, "A-C")]
+    bills += [bill("Cancelled", 4000), bill("5", 50_000, "A-X")]
     tables = make_tables(spark, freight_bills=bills, facilities=plants("A", "B", "C", "C"))
     assert bag(audits.spend_bridge(spark, tables), "stage", "row_count", "spend_change") == bag(
-        [("staged", 5, None), ("eligible", 4, -20), ("activity", 5, 300), ("classified", 4, -4000), ("on_lane", 3, -50_000)]
+        [
+            ("staged", 5, None),
+            ("eligible", 4, -20),
+            ("activity", 5, 300),
+            ("classified", 4, -4000),
+            ("on_lane", 3, -50_000),
+        ]
     )
 
 
 def test_site_suggestions(spark):
-    bills = [bill("1", 1, "North DC-Notrh DC"), bill("2", 1, "Far away-Notrh DC"), bill("3", 1, "North DC-North DC", dest_zip=None)]
-    found = audits.unmatched_site_suggestions(spark, make_tables(spark, freight_bills=bills, facilities=plants("North DC")))
-    assert bag(found) == bag(
+    bills = [bill("1", 1, "North DC-Notrh DC"), bill("2", 1, "Far away-Notrh DC")]
+    bills.append(bill("3", 1, "North DC-North DC", dest_zip=None))
+    tables = make_tables(spark, freight_bills=bills, facilities=plants("North DC"))
+    assert bag(audits.unmatched_site_suggestions(spark, tables)) == bag(
         [
             ("Notrh DC", "01000", 2, "North DC", 2, True),
             ("North DC", None, 1, "North DC", 0, False),
             ("Far away", "01000", 1, None, None, False),
         ]
     )
+
+
+def test_invoice_totals_may_be_less_than_a_cent_off(spark):
+    lines = [("fine", "0.1"), ("fine", "0.209"), ("off", "0.29"), ("off", "N/A")]
+    charges = [dict(master_bol_id=load_id, total_amount="0.3", charge_amount=amount) for load_id, amount in lines]
+    found = audits.invoice_total_audit(spark, make_tables(spark, price_charges=charges))
+    assert bag(found, "master_bol_id", "unreadable_lines", "difference") == bag([("off", 1, Decimal("0.01"))])
+
+
+def test_ambiguous_facilities(spark):
+    facilities = [*plants("A", "B", "B", "B", "C"), plants("C")[0] | {"lh_transactional_id": "L9"}]
+    tables = make_tables(spark, facilities=facilities, freight_bills=[bill("1", 10), bill("2", 5, "B-C")])
+    assert bag(audits.ambiguous_facilities(spark, tables).drop("zip_5")) == bag(
+        [("B", 3, "repeated", 2, 30), ("C", 2, "rival", 1, 5)]
+    )
+
+
+def test_mislabelled_periods(spark):
+    bills = [bill("1", 1), bill("2", 2, ship_period="MAR"), bill("3", 3, ship_period="Feb"), bill("4", 4, week=54)]
+    found = audits.mislabelled_periods(spark, make_tables(spark, freight_bills=bills))
+    assert bag(found, "finding", "spend") == bag([("other_period", 2), ("unknown_month", 3), ("unknown_week", 4)])
+
+
+def test_unbilled_goods_look_back_across_the_turn_of_the_year(spark):
+    volumes = [goods(1, year=2024, week=53), goods(2), goods(3, week=2), goods(4, fiscal_half=2)]
+    volumes.append(goods(5, origin_plant_id=None))
+    bills = [bill("1", 1, year=2024, week=53)]
+    tables = make_tables(spark, facilities=plants("A", "B"), freight_bills=bills, lane_volumes=volumes)
+    assert bag(audits.unbilled_goods(spark, tables), "cogs", "finding") == bag(
+        [(2, "billed_week_before"), (3, "no_bill"), (4, "off_calendar"), (5, "unknown_lane")]
+    )

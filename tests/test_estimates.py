@@ -75,13 +75,15 @@ def test_the_rate_model_halves_the_error_of_the_mean(spark, data_dir):
     )
     earlier, later = priced[priced.report_dt < "2025-08-01"], priced[priced.report_dt >= "2025-08-01"]
     found = as_pandas(predictions.freight_rate_model(spark, data_dir))
-    assert sorted(zip(found.master_bol_id, found.actual_amount)) == sorted(zip(later.master_bol_id, later.total_invoice_amount))
+    expected = sorted(zip(later.master_bol_id, later.total_invoice_amount))
+    assert sorted(zip(found.master_bol_id, found.actual_amount)) == expected
     error_of_mean = abs(found.actual_amount - earlier.total_invoice_amount.mean()).mean()
     assert abs(found.actual_amount - found.predicted_amount).mean() <= 0.5 * error_of_mean
 
 
 def test_the_late_model_ranks_well_and_is_calibrated(spark, data_dir):
-    later = exact(data_dir, "load_facts", "WHERE report_dt >= '2025-08-01' AND actual_delivery - delivery_appt IS NOT NULL")
+    later = exact(data_dir, "load_facts", "WHERE report_dt >= '2025-08-01'")
+    later = later.dropna(subset=["actual_delivery", "delivery_appt"])
     found = as_pandas(predictions.late_delivery_model(spark, data_dir))
     was_late = later.actual_delivery > later.delivery_appt
     assert sorted(zip(found.master_bol_id, found.was_late)) == sorted(zip(later.master_bol_id, was_late))
@@ -136,7 +138,8 @@ def test_the_forecast_beats_the_last_quarters_mean(spark, data_dir):
     weeks = weeks.pivot(index="ship_lane", columns="fiscal_week", values="total_trailers")
     weeks = weeks.reindex(columns=range(1, 53)).fillna(0)
     regular = weeks[(weeks.loc[:, 1:39] > 0).sum(axis=1) >= 8]
-    found = as_pandas(predictions.lane_trailer_forecast(spark, data_dir)).pivot(index="ship_lane", columns="fiscal_week")
+    found = as_pandas(predictions.lane_trailer_forecast(spark, data_dir))
+    found = found.pivot(index="ship_lane", columns="fiscal_week")
     actual = regular.loc[:, 40:52]
     assert found.actual_trailers.to_dict() == actual.to_dict()
     baseline_error = (actual.sub(regular.loc[:, 27:39].mean(axis=1), axis=0) ** 2).to_numpy().sum()
@@ -154,7 +157,8 @@ def test_the_forecast_ignores_the_weeks_that_it_is_for(spark, small_dir):
 def test_a_steady_lane_without_a_past_year_stays_steady(spark):
     bills = [bill(f"{week}", 1, week=week) for week in range(1, 40)]
     bills += [bill(f"rare {week}", 1, "B-A", week=week) for week in range(1, 8)] + [bill("cancel", 1, "B-A", week=8)]
-    found = predictions.lane_trailer_forecast(spark, make_tables(spark, facilities=plants("A", "B"), freight_bills=bills))
+    tables = make_tables(spark, facilities=plants("A", "B"), freight_bills=bills)
+    found = predictions.lane_trailer_forecast(spark, tables)
     assert bag(found) == bag([("A-B", week, 0, 1.0) for week in range(40, 53)])
 
 
@@ -184,6 +188,6 @@ def test_zones_are_tight_and_each_point_has_its_nearest(spark, data_dir):
 def test_fewer_points_than_zones_are_their_own_centres(spark, count):
     latitudes = random.Random(count).sample(range(25, 50), count)
     point = {"addr_type": "Vendor", "long_degrees": "90000000", "long_direction": "W"}
-    addresses = [address("1", "shipper", lat_degrees=f"{degrees}000000", **point) for degrees in [*latitudes * 2, 0, 91]]
+    addresses = [address("1", "shipper", lat_degrees=f"{north}000000", **point) for north in [*latitudes * 2, 0, 91]]
     found = predictions.pickup_zone_clusters(spark, make_tables(spark, load_addresses=addresses))
     assert bag(found, "center_lat", "load_count") == bag([(degrees, 1) for degrees in latitudes])

@@ -165,7 +165,8 @@ def test_vendors_are_united_by_code_name_and_site_and_by_nothing_else(spark):
     addresses = [address(load_id, "shipper", **dict(zip(written, values))) for load_id, values in shippers.items()]
     addresses += [addresses[0], address("b1", "shipper"), address("outbound", "shipper", location_code="V1")]
     references = [reference(load_id, "BOL", "IB1") for load_id in [*shippers, "?2"]]
-    tables = make_tables(spark, load_addresses=addresses, load_references=[*references, reference("outbound", "BOL", "LH1")])
+    references.append(reference("outbound", "BOL", "LH1"))
+    tables = make_tables(spark, load_addresses=addresses, load_references=references)
 
     found = {row["master_bol_id"]: row for row in records(vendor_resolution(spark, tables))}
     truth = {load_id: load_id[0] for load_id in [*shippers, "?2"]}

@@ -67,7 +67,9 @@ def test_new_input_or_another_day_rebuilds_what_depends_on_it(spark, tmp_path, p
     assert {("linehaul_activity", 2, 15.0), ("lane_cost_waterfall", 1, 15.0), ("sto_activity", 0, 0.0)} <= set(totals)
 
 
-@pytest.mark.parametrize("job, table", [(interfacility_refresh, "lane_rollouts"), (shipment_reports_run, "state_regions")])
+@pytest.mark.parametrize(
+    "job, table", [(interfacility_refresh, "lane_rollouts"), (shipment_reports_run, "state_regions")]
+)
 def test_all_schemas_are_checked_before_anything_is_written(spark, tmp_path, job, table):
     folder = write_tables(tmp_path / "in")
     pq.write_table(arrow_table(table, []).remove_column(0), f"{folder}/{table}.parquet/part-000.parquet")

@@ -7,7 +7,7 @@ from pytest import approx
 
 from laneledger.plans.lane_map import queries
 from laneledger.sources.store import Store
-from tests.builders import bag, make_tables, only
+from tests.builders import address, bag, make_tables, only, plants, reference
 from tests.compare import assert_same_rows
 
 # A made-up lane file with what spreadsheets leave behind.
@@ -79,3 +79,16 @@ def test_lane_quality(spark):
     assert bag(queries.lane_quality(spark, landed(spark, LINES))) == bag(
         [("ok", 1, 1, 55, 0), ("no_destination", 1, 1, 10, 1), ("no_dash", 1, 1, 100, 1), ("no_origin", 1, 1, 0, 0)]
     )
+
+
+def test_lanes_from_the_transport_tables_count_each_load_once(spark, tmp_path):
+    def site(load_id, side, name, latitude):
+        return address(load_id, side, site_name=name, lat_degrees=f"{latitude}000000", long_degrees="0")
+
+    addresses = [site(load_id, "shipper", "A", latitude) for load_id, latitude in zip("11234", (30, 30, 45, 0, 30))]
+    addresses += [site(load_id, "consignee", name, 40) for load_id, name in zip("1234", ("B", "B", "Shop", "B"))]
+    references = [reference(load_id, "BOL", bol) for load_id, bol in zip("1234", ("LH1", "LH2", "STO3", "IB4"))]
+    tables = make_tables(spark, load_addresses=addresses, load_references=references, facilities=plants("A", "B", "B"))
+    lanes = queries.plant_lane_map(spark, tables, tmp_path)
+    assert bag(lanes, "lane", "from_lat", "to_lat", "total_trl") == bag([("A-B", 30, 40, 2), ("A--", 30, None, 1)])
+    assert spark.read.text(f"{tmp_path}/plant_lane_map/000001").count() == 5

@@ -8,8 +8,7 @@ from laneledger.plans.shipments.queries import consignee_regions, late_reasons
 from laneledger.session import shared_folder
 from laneledger.sources.csv_files import read_bill_delivery, read_state_regions, write_extract
 from laneledger.sources.schemas import STATE_REGIONS, SchemaError
-from laneledger.sources.store import Store
-from laneledger.sources.tables import Tables, input_fingerprint
+from laneledger.sources.tables import Tables, input_fingerprint, staging_store
 from tests.builders import add_file, address, bag, bill, event, make_tables, write_tables
 from tests.compare import assert_same_rows
 
@@ -31,13 +30,14 @@ def test_columns_are_found_in_any_order_and_case_and_given_their_types(spark):
     assert bag(conformed) == bag(regions)
 
 
-def test_a_published_table_takes_the_place_of_the_plain_one(spark, tmp_path):
+def test_a_staged_table_takes_the_place_of_the_plain_one(spark, tmp_path):
     folder = write_tables(tmp_path, freight_bills=[bill("old", 1)])
     fingerprints = [input_fingerprint(spark, folder, ["freight_bills"]) for _ in range(2)]
     add_file(tmp_path, "freight_bills", [bill("more", 1)])
     fingerprints.append(input_fingerprint(spark, folder, ["freight_bills"]))
+    new_bills = make_tables(spark, freight_bills=[bill("new", 1)]).freight_bills
     for _ in range(2):
-        Store(spark, folder).table("freight_bills").replace(make_tables(spark, freight_bills=[bill("new", 1)]).freight_bills)
+        staging_store(spark, folder, "freight_bills").table("part").replace(new_bills)
         fingerprints.append(input_fingerprint(spark, folder, ["freight_bills"]))
     assert bag(Tables.in_folder(spark, folder).freight_bills, "bol") == bag([("new",)])
     assert fingerprints[0] == fingerprints[1]
@@ -54,14 +54,16 @@ def test_bills_survive_a_round_trip_through_csv(spark, hostile_dir, tmp_path):
     "text",
     [
         "STATE,ORIGIN_ST,REGION,DIVISION,RP_REGION,RP_DIV,reg_seq,div_seq\r\nAland,AA,North,N,\"N, far\",,1,2\r\n",
-        "\ufeffstate_code,state_name,region_name,division,rp_region,rp_div,reg_seq,div_seq,note\nAA,,North,,\"N, far\",,,,x",
+        "\ufeffstate_code,state_name,region_name,division,rp_region,rp_div,reg_seq,div_seq,note\n"
+        "AA,,North,,\"N, far\",,,,x",
     ],
 )
 def test_the_region_lookup_may_be_a_csv_file(spark, tmp_path, text):
     path = tmp_path / "regions.csv"
     path.write_bytes(text.encode())
     tables = make_tables(spark, load_addresses=[address("1", "consignee", state_province="AA")])
-    assert bag(consignee_regions(spark, tables, regions_csv=path)) == bag([("1", "AA", "North", "N, far", "No Division")])
+    found = consignee_regions(spark, tables, regions_csv=path)
+    assert bag(found) == bag([("1", "AA", "North", "N, far", "No Division")])
 
 
 def test_a_csv_file_without_a_declared_column_is_refused(spark, tmp_path):

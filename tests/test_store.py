@@ -15,8 +15,8 @@ from tests.builders import bag
 @pytest.fixture
 def rows(spark):
     def build(*pairs):
-        columns = {"key": pa.array([key for key, _ in pairs], "string"), "value": pa.array([v for _, v in pairs], "int32")}
-        return spark.createDataFrame(pa.table(columns))
+        schema = pa.schema({"key": pa.string(), "value": pa.int32()})
+        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema))
 
     return build
 
