@@ -79,6 +79,14 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return (or_zero(F.sum(counted)) * Decimal("0.0001")).cast(AMOUNT)
 
 
+def grand_total(amount: ColumnOrName) -> Column:
+    """Aggregate: like ``total``, for sums over a whole table that may outgrow an ``AMOUNT``.
+
+    An amount that was published as a double counts with the four decimals that it had.
+    """
+    return or_zero(F.sum(as_column(amount).cast(AMOUNT)))
+
+
 def bucket_sum(amount: ColumnOrName, where: Column) -> Column:
     """Aggregate: the sum of an amount in which rows that fail ``where`` count as 0.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.rules import first_label
 from laneledger.operators.master import master_of, shipment_master
 from laneledger.session import materialize
-from laneledger.sources.schemas import LOAD_ID
+from laneledger.sources.schemas import LOAD_ID, PARTITION_COLUMNS
 from laneledger.sources.store import StoredTable
 from laneledger.sources.tables import Tables
 
@@ -25,7 +25,7 @@ TIMED_SOURCES = ("loads", "status_events")
 def store_master(stored: StoredTable, tables: Tables, stamp: str | None = None) -> DataFrame:
     """Build the master in full, in place of whatever was stored, and return the stored rows."""
     rows = shipment_master(tables).withColumn("change_kind", F.lit("kept"))
-    return stored.replace(rows, partition_by=["fiscal_year"], stamp=stamp)
+    return stored.replace(rows, partition_by=PARTITION_COLUMNS["shipment_master"], stamp=stamp)
 
 
 def apply_changes(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.numbers import AMOUNT, or_zero, ratio, ratio_or_zero, rounded_quotient, total
+from laneledger.functions.numbers import grand_total, or_zero, ratio, ratio_or_zero, rounded_quotient, total
 from laneledger.operators.calendar import WEEKS_PER_QUARTER, YEARS, YearPair, in_first_weeks
 from laneledger.operators.joins import join_per_key
 from laneledger.operators.waterfall import LOW, Confidence, as_doubles, pct_changes, trend_labels, year_ratios
@@ -111,7 +111,7 @@ def lane_mix_waterfall(mix: DataFrame, years: YearPair = YEARS, confidence: Conf
     )
 
 
-def golive_period_summary(mix_waterfall: DataFrame, periods: int, years: YearPair = YEARS) -> DataFrame:
+def golive_period_summary(mix_waterfall: DataFrame, periods: int = 10, years: YearPair = YEARS) -> DataFrame:
     """Live lanes beside the other lanes for the first ``periods`` periods: goods, cost and effects."""
     effects = {
         "volume_effect": "cogs_volume_effect",
@@ -122,7 +122,7 @@ def golive_period_summary(mix_waterfall: DataFrame, periods: int, years: YearPai
     def figures(group: str, member: Column) -> list[Column]:
         columns = {}
         for measure in ("cogs", "cost"):
-            before, after = (total(amount.cast(AMOUNT), member) for amount in years.columns(measure))
+            before, after = (grand_total(F.when(member, amount)) for amount in years.columns(measure))
             columns |= dict(zip(years.names(measure), (before, after))) | {f"{measure}_change": after - before}
         for year in years:
             columns[f"freight_pct_{year}"] = ratio(columns[f"cost_{year}"], columns[f"cogs_{year}"])

@@ -3,8 +3,8 @@
 Two shipper addresses are the same vendor if a chain of these ties leads from one to the other:
 
 * the same location code;
-* the same name, once case, accents, punctuation, spacing and the legal form are set aside;
-* the same street address and zip, with names made of the same letters (two were swapped in typing).
+* the same name, once case, accents, punctuation, spacing, notes in brackets and the legal form are set aside;
+* the same street address and zip, with names that are one slip of the finger apart.
 
 A street address alone ties nothing, since firms share buildings, and neither do stand-ins like ``TBD``.
 """
@@ -20,10 +20,13 @@ from laneledger.functions.text import before_dash
 from laneledger.operators.addresses import at_end
 from laneledger.operators.graph import group_by_shared_tags
 from laneledger.operators.grouping import greatest_row
-from laneledger.operators.joins import join_per_key
+from laneledger.operators.joins import assemble, join_per_key
 from laneledger.session import checkpoint
 from laneledger.sources.schemas import LOAD_ID
 
+SHIPPER_COLUMNS = ("location_code", "site_name", "address_1", "zip")
+
+# Endings that say nothing about which firm it is, and entries that people type when they do not know.
 LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LP", "LTD")
 STAND_INS = ("", "0", "NA", "NONE", "NULL", "TBD", "UNKNOWN", "VARIOUS", "VENDOR")
 
@@ -47,71 +50,80 @@ def text_key(text: ColumnOrName) -> Column:
 
 
 def name_key(name: ColumnOrName) -> Column:
-    """The ``text_key`` of a firm's name without the legal form at its end."""
+    """The ``text_key`` of a firm's name without notes like ``(rear gate)`` and the legal form at its end."""
     legal_form = rf"(?:{_NOT_A_WORD}(?:{'|'.join(LEGAL_FORMS)}))+(?:{_NOT_A_WORD})?\z"
-    return text_key(F.regexp_replace(_plain_capitals(name), legal_form, ""))
+    without_notes = F.regexp_replace(_plain_capitals(name), r"\([^()]*\)", " ")
+    return text_key(F.regexp_replace(without_notes, legal_form, ""))
+
 
+def _distinct_shippers(shipped: DataFrame) -> DataFrame:
+    """Each way in which a ``shipper`` is written, with its loads and the ``tags`` that tie it to others.
 
-def _identifying_tags() -> Column:
-    name = name_key("site_name")
-    letters = F.array_join(F.sort_array(F.split(name, "")), "")
+    Two names are one slip apart if leaving at most one letter out of each makes them equal. A site tag
+    stands for one such shortening at one address, so no two names are ever compared.
+    """
     zip_5 = F.lpad(F.trim(before_dash("zip")), 5, "0")
-    tags = [
-        F.concat(F.lit("code "), text_key("location_code")),
-        F.concat(F.lit("name "), name),
-        F.concat(F.lit("site "), text_key("address_1"), F.lit(" "), zip_5, F.lit(" "), letters),
-    ]
-    return F.array_compact(F.array(*tags))
-
-
-def _most_used(shippers: DataFrame, value: Column, name: str) -> DataFrame:
-    """Per component, the value on most loads (the lowest if tied) and how many values there are."""
-    counted = shippers.groupBy("component", value.alias("value")).agg(F.sum("loads").alias("loads")).dropna()
-    favourite = F.min(F.struct(-F.col("loads"), "value"))["value"]
+    keys = {
+        "code_key": text_key("location_code"),
+        "name_key": name_key("site_name"),
+        "site_key": F.concat(text_key("address_1"), F.lit(" "), zip_5),
+    }
+    code, name, site = map(F.col, keys)
+    site_tags = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(name) + 1, F.lit(1))),
+        lambda position: F.md5(F.concat(site, F.overlay(name, F.lit(""), position, 1))),
+    )
+    tags = F.concat(F.array(F.concat(F.lit("code "), code), F.concat(F.lit("name "), name)), site_tags)
+    return (
+        shipped.groupBy("shipper", *SHIPPER_COLUMNS)
+        .agg(F.count("*").alias("loads"))
+        .withColumns(keys)
+        .withColumn("tags", F.array_compact(tags))
+    )
+
+
+def _most_used(shippers: DataFrame, column: str, name: str) -> DataFrame:
+    """Per component, the column's value on most loads (the lowest if tied) and how many values it has."""
+    counted = shippers.groupBy("component", column).agg(F.sum("loads").alias("loads"))
+    favourite = F.min(F.struct(-F.col("loads"), column))[column]
     return counted.groupBy("component").agg(favourite.alias(name), F.count("*").alias(f"{name}s"))
 
 
+def _name_vendors(shippers: DataFrame) -> DataFrame:
+    """One row per component of shippers, with the code and name that the vendor goes by."""
+    codes = _most_used(shippers.where(F.isnotnull("code_key")), "location_code", "vendor_code")
+    names = _most_used(shippers.where(F.isnotnull("name_key")), "site_name", "vendor_name")
+    loads = shippers.groupBy("component").agg(F.sum("loads").alias("vendor_loads"))
+    code_from_name = F.format_string("X%016X", F.xxhash64(name_key("vendor_name")))
+    return (
+        assemble(loads, codes, names, key="component")
+        .withColumn("vendor_code", F.coalesce("vendor_code", code_from_name))
+        .fillna({"vendor_codes": 0, "vendor_names": 0})
+    )
+
+
 def resolve_vendors(endpoints: DataFrame, inbound_loads: DataFrame) -> DataFrame:
     """One row per inbound load, with its shipper as written and the vendor that this shipper is.
 
     ``vendor_code`` and ``vendor_name`` are the code and spelling on most of the vendor's loads. A vendor
     that never has a code gets one from its name, starting with ``X``. ``vendor_codes`` and
-    ``vendor_names`` count what was united, for review. Of several shipper addresses of a load the most
-    complete counts, and a load without an identifiable one has no vendor.
+    ``vendor_names`` count what was united, so that a buyer can check it. Of several shipper addresses of
+    a load the most complete counts, and a load without an identifiable one has no vendor.
     """
-    written = ["location_code", "site_name", "address_1", "zip"]
-    completeness = [F.col("addr_type").eqNullSafe("Vendor"), *map(F.isnotnull, written)]
-    candidates = endpoints.where(at_end("origin")).select(LOAD_ID, *written, "addr_type")
+    completeness = [F.col("addr_type").eqNullSafe("Vendor"), *map(F.isnotnull, SHIPPER_COLUMNS)]
+    candidates = endpoints.where(at_end("origin")).select(LOAD_ID, *SHIPPER_COLUMNS, "addr_type")
     shipped = checkpoint(
-        inbound_loads.select(LOAD_ID)
-        .join(greatest_row(candidates, [LOAD_ID], first_by=completeness), LOAD_ID, "left")
-        .select(LOAD_ID, *written)
-    )
-    shipper = F.to_json(F.struct(*written))
-    shippers = checkpoint(
-        shipped.groupBy(*written)
-        .agg(F.count("*").alias("loads"))
-        .withColumns({"shipper": shipper, "tags": _identifying_tags()})
+        assemble(inbound_loads.select(LOAD_ID), greatest_row(candidates, [LOAD_ID], first_by=completeness))
+        .withColumn("shipper", F.md5(F.to_json(F.struct(*SHIPPER_COLUMNS))))
     )
+    shippers = checkpoint(_distinct_shippers(shipped)).where(F.size("tags") > 0)
     components = group_by_shared_tags(shippers.select("shipper", F.explode("tags").alias("tag")), "shipper", "tag")
-    shippers = checkpoint(
-        shippers.where(F.size("tags") > 0)
-        .join(components, "shipper", "left")
-        .select("shipper", "location_code", "site_name", "loads", F.coalesce("component", "shipper").alias("component"))
-    )
-
-    real_code, real_name = (F.when(text_key(name).isNotNull(), F.col(name)) for name in ("location_code", "site_name"))
-    made_up_code = F.concat(F.lit("X"), F.lpad(F.hex(F.xxhash64(name_key("vendor_name"))), 16, "0"))
-    vendors = (
-        shippers.groupBy("component")
-        .agg(F.sum("loads").alias("vendor_loads"))
-        .join(_most_used(shippers, real_code, "vendor_code"), "component", "left")
-        .join(_most_used(shippers, real_name, "vendor_name"), "component", "left")
-        .withColumn("vendor_code", F.coalesce("vendor_code", made_up_code))
-        .fillna({"vendor_codes": 0, "vendor_names": 0})
+    united = checkpoint(
+        shippers.drop("tags").join(components, "shipper", "left")
+        .withColumn("component", F.coalesce("component", "shipper"))
     )
-    vendor_of = join_per_key(shippers.select("shipper", "component"), vendors, ["component"])
-    return join_per_key(shipped.withColumn("shipper", shipper), vendor_of, ["shipper"], "left").select(
+    vendor_of = join_per_key(united.select("shipper", "component"), _name_vendors(united), ["component"])
+    return join_per_key(shipped, vendor_of, ["shipper"], "left").select(
         LOAD_ID, "location_code", "site_name",
         "vendor_code", "vendor_name", "vendor_loads", "vendor_codes", "vendor_names",
     )

@@ -14,8 +14,6 @@ from laneledger.sources.tables import Source, Tables, open_tables
 # The day by which a lane must share trailers to count as live, unless a run names another.
 AS_OF = "2026-02-01"
 
-SUMMARY_PERIODS = 10
-
 COSTING_SOURCES = ("freight_bills", "facilities", "fiscal_days", "lane_volumes", "lane_rollouts")
 
 
@@ -53,7 +51,7 @@ def linehaul_expense_rules(spark: SparkSession, source: Source) -> DataFrame:
 def sto_activity(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Rebuild the stock-transfer activity table from its five feeds and return the stored rows."""
     rows = activity.sto_activity(placed_bills(open_tables(spark, source)))
-    return Store(spark, output_dir).publish("sto_activity", rows, partition_by=["ship_year"])
+    return Store(spark, output_dir).publish("sto_activity", rows)
 
 
 def linehaul_activity(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +82,7 @@ def interfacility_weekly(
 ) -> DataFrame:
     """Rebuild the weekly lane fact table and return the stored rows."""
     rows = _weekly_from(spark, source, as_of)
-    return Store(spark, output_dir).publish("interfacility_weekly", rows, partition_by=["fiscal_year"])
+    return Store(spark, output_dir).publish("interfacility_weekly", rows)
 
 
 def lane_period_costs(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,12 +131,10 @@ def lane_mix_waterfall(spark: SparkSession, source: Source, *, as_of: str = AS_O
     return as_view(mix.lane_mix_waterfall(lane_shares), "lane_mix_waterfall")
 
 
-def golive_period_summary(
-    spark: SparkSession, source: Source, *, as_of: str = AS_OF, periods: int = SUMMARY_PERIODS
-) -> DataFrame:
+def golive_period_summary(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
     """Lanes that went live beside the other lanes, per period: goods value, cost and effects."""
     lane_shares = mix.lane_mix(_weekly_from(spark, source, as_of))
-    return mix.golive_period_summary(mix.lane_mix_waterfall(lane_shares), periods)
+    return mix.golive_period_summary(mix.lane_mix_waterfall(lane_shares))
 
 
 def aligned_period_spend(spark: SparkSession, source: Source, *, alignment_csv: str | None = None) -> DataFrame:

@@ -5,21 +5,38 @@ own stamp, so a restart does only what is left, while new input or other paramet
 To rebuild from unchanged input, say after a change to the rules, give the run a new ``run_id``.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.numbers import AMOUNT, total
+from laneledger.functions.numbers import grand_total
 from laneledger.operators import activity, lanes, master, mix, waterfall
 from laneledger.operators.calendar import YEARS
-from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, SUMMARY_PERIODS, weekly_facts
+from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, placed_bills, weekly_facts
 from laneledger.plans.reports.queries import ReportSettings
 from laneledger.session import concurrently
 from laneledger.sources.store import Store
 from laneledger.sources.tables import Tables, input_fingerprint
 
+# The columns that make up each costing output's spend in the control totals.
+SPEND_COLUMNS = {
+    "sto_activity": ["settlement_total"],
+    "linehaul_activity": ["settlement_total"],
+    "interfacility_weekly": ["total_spend"],
+    "lane_cost_waterfall": YEARS.names("cost"),
+    "lane_mix_waterfall": YEARS.names("cost"),
+    "golive_period_summary": YEARS.names("golive_cost", "nongolive_cost"),
+}
+
+
+def _publish_all(store: Store, stamp: str, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Publish side by side those outputs that lack the stamp, and return all as read back."""
+    stored = concurrently(store.spark, lambda name: store.publish_once(name, builds[name], stamp=stamp), builds)
+    return dict(zip(builds, stored))
+
 
 def _control_row(name: str, rows: DataFrame, **figures: Column) -> DataFrame:
     return rows.agg(*named(output_name=F.lit(name), row_count=F.count("*"), **figures))
@@ -37,16 +54,10 @@ def shipment_reports_run(
     stamp = f"{input_fingerprint(spark, data_dir, master.MASTER_SOURCES)} {run_id}"
     store = Store(spark, output_dir)
 
-    stored = store.publish_once(
-        "shipment_master", lambda: master.shipment_master(tables), stamp=stamp, partition_by=["fiscal_year"]
-    )
-    reports = chosen.reports()
-
-    def write_report(name: str) -> DataFrame:
-        return _control_row(name, store.publish_once(name, lambda: reports[name](stored), stamp=f"{stamp} {chosen}"))
-
-    sizes = concurrently(spark, write_report, reports)
-    return reduce(DataFrame.union, sizes, _control_row("shipment_master", stored))
+    stored = _publish_all(store, stamp, shipment_master=lambda: master.shipment_master(tables))
+    reports = {name: partial(report, stored["shipment_master"]) for name, report in chosen.reports().items()}
+    stored |= _publish_all(store, f"{stamp} {chosen}", **reports)
+    return reduce(DataFrame.union, (_control_row(name, rows) for name, rows in stored.items()))
 
 
 def interfacility_refresh(
@@ -58,41 +69,28 @@ def interfacility_refresh(
     of_day = f"{of_input} as of {as_of}"
     store = Store(spark, output_dir)
 
-    placed = activity.place_bills(tables.freight_bills, tables.facilities)
-    transfers = store.publish_once(
-        "sto_activity", lambda: activity.sto_activity(placed), stamp=of_input, partition_by=["ship_year"]
+    placed = placed_bills(tables)
+    stored = _publish_all(
+        store,
+        of_input,
+        sto_activity=lambda: activity.sto_activity(placed),
+        linehaul_activity=lambda: activity.linehaul_activity(placed),
     )
-    linehaul = store.publish_once("linehaul_activity", lambda: activity.linehaul_activity(placed), stamp=of_input)
-    expenses = activity.expenses(linehaul, transfers)
-    weekly = store.publish_once(
-        "interfacility_weekly",
-        lambda: weekly_facts(tables, expenses, as_of),
-        stamp=of_day,
-        partition_by=["fiscal_year"],
+    expenses = activity.expenses(stored["linehaul_activity"], stored["sto_activity"])
+    stored |= _publish_all(store, of_day, interfacility_weekly=lambda: weekly_facts(tables, expenses, as_of))
+    weekly = stored["interfacility_weekly"]
+    match = lanes.cost_volume_match(lanes.lane_period_volume(weekly), lanes.lane_period_costs(expenses))
+    stored |= _publish_all(
+        store,
+        of_day,
+        lane_cost_waterfall=lambda: waterfall.lane_cost_waterfall(waterfall.pair_years(match)),
+        lane_mix_waterfall=lambda: mix.lane_mix_waterfall(mix.lane_mix(weekly)),
     )
-
-    def build_cost_waterfall() -> DataFrame:
-        match = lanes.cost_volume_match(lanes.lane_period_volume(weekly), lanes.lane_period_costs(expenses))
-        return waterfall.lane_cost_waterfall(waterfall.pair_years(match))
-
-    by_cost = store.publish_once("lane_cost_waterfall", build_cost_waterfall, stamp=of_day)
-    by_mix = store.publish_once(
-        "lane_mix_waterfall", lambda: mix.lane_mix_waterfall(mix.lane_mix(weekly)), stamp=of_day
-    )
-    summary = store.publish_once(
-        "golive_period_summary", lambda: mix.golive_period_summary(by_mix, SUMMARY_PERIODS), stamp=of_day
-    )
-
-    def control_row(name: str, rows: DataFrame, *amounts: str) -> DataFrame:
-        spend = sum(total(F.col(amount).cast(AMOUNT)) for amount in amounts)
-        return _control_row(name, rows, spend=spend.cast("double"))
+    by_mix = stored["lane_mix_waterfall"]
+    stored |= _publish_all(store, of_day, golive_period_summary=lambda: mix.golive_period_summary(by_mix))
 
     totals = [
-        control_row("sto_activity", transfers, "settlement_total"),
-        control_row("linehaul_activity", linehaul, "settlement_total"),
-        control_row("interfacility_weekly", weekly, "total_spend"),
-        control_row("lane_cost_waterfall", by_cost, *YEARS.names("cost")),
-        control_row("lane_mix_waterfall", by_mix, *YEARS.names("cost")),
-        control_row("golive_period_summary", summary, *YEARS.names("golive_cost", "nongolive_cost")),
+        _control_row(name, stored[name], spend=sum(map(grand_total, amounts)).cast("double"))
+        for name, amounts in SPEND_COLUMNS.items()
     ]
     return reduce(DataFrame.union, totals)

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import addresses, facts, invoices, loads, master, references, tracking
 from laneledger.sources.csv_files import read_state_regions
-from laneledger.sources.store import as_view
+from laneledger.sources.store import Store, as_view
 from laneledger.sources.tables import Source, open_tables
 
 
-def shipment_master(spark: SparkSession, source: Source) -> DataFrame:
-    """The core columns of the shipment master; all 103 are published as the view ``shipment_master``."""
-    rows = master.shipment_master(open_tables(spark, source).require(*master.MASTER_SOURCES))
+def shipment_master(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """The core columns of the shipment master; all 103 are published as the view ``shipment_master``.
+
+    With ``output_dir`` the master is stored there first, and the view reads the stored rows.
+    """
+    rows = master.shipment_master(open_tables(spark, source))
+    if output_dir:
+        return master.core_view(Store(spark, output_dir).publish("shipment_master", rows))
     return master.core_view(as_view(rows, "shipment_master"))
 
 

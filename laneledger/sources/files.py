@@ -1,6 +1,7 @@
 """Small text files on whichever file system a path names: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +10,7 @@ class Folder:
     """A folder, reached through the Hadoop client that Spark itself reads and writes with."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -24,6 +24,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._path_class(self._path, name))
 
+    def sizes(self, names: Iterable[str]) -> list[int]:
+        """The bytes in each of the named entries."""
+        return [self._file_system.getContentSummary(self._path_class(self._path, name)).getLength() for name in names]
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path_class(self._path, name))
         try:

@@ -159,6 +159,14 @@ SCHEMAS = {
     "lane_rollouts": LANE_ROLLOUTS,
 }
 
+# The large published tables are laid out by the year that their readers filter on.
+PARTITION_COLUMNS = {
+    "shipment_master": ("fiscal_year",),
+    "sto_activity": ("ship_year",),
+    "linehaul_activity": ("ship_year",),
+    "interfacility_weekly": ("fiscal_year",),
+}
+
 
 def missing_columns(found: StructType, declared: StructType) -> Iterator[str]:
     """The declared columns, and fields of lists of records, that ``found`` lacks in any case."""

@@ -5,10 +5,11 @@ Parquet folder instead, and a small numbered manifest, written last, says which
 Nothing is ever deleted: ``StoredTable.superseded`` lists what a retention policy may expire.
 """
 
+import dataclasses
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,33 @@ from pyspark.sql.types import StructType
 
 from laneledger.session import scratch_folder
 from laneledger.sources.files import Folder
+from laneledger.sources.schemas import PARTITION_COLUMNS
 
 _BATCH, _REMOVED = "_batch", "_removed"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Manifest:
     """One state of a table: a full copy and the upserts since, oldest first."""
 
-    version: int
+    number: int
     stamp: str | None
     schema: dict
     partition_by: list[str]
     full_copy: str
-    keys: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    keys: Sequence[str] = ()
+    upserts: Sequence[str] = ()
+
+    @property
+    def folders(self) -> list[str]:
+        return [self.full_copy, *self.upserts]
 
 
 class StoredTable:
     """A table in a folder of its own, with one writer at a time and any number of readers.
 
-    An upsert writes only its own rows, and readers lay them over the last full copy. After
-    ``max_upserts`` of them the table is written in full again, so that reads stay cheap.
+    An upsert writes only its own rows, and readers lay them over the last full copy. There are never
+    more than ``max_upserts`` such folders to read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_upserts: int = 16):
@@ -46,9 +52,10 @@ class StoredTable:
         self.folder = str(folder).rstrip("/")
         self.max_upserts = max_upserts
         self._manifests = Folder(spark, f"{self.folder}/_manifests")
+        self._last_seen = max((int(name.removesuffix(".json")) for name in self._manifests.names()), default=0)
 
     def exists(self) -> bool:
-        return bool(self._manifests.names())
+        return self._current() is not None
 
     def stamp(self) -> str | None:
         """The note left by the last complete write, by which a restarted job knows its own work."""
@@ -58,32 +65,30 @@ class StoredTable:
     def version(self) -> str | None:
         """A name for the table's present content that no other write has or will have."""
         current = self._current()
-        return current and [current.full_copy, *current.upserts][-1]
+        return current and current.folders[-1]
 
     def read(self) -> DataFrame:
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"No table has been published in {self.folder}")
-        return self._rows(current)
+        schema = StructType.fromJson(current.schema)
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{current.full_copy}")
+        if current.upserts:
+            changes = self._changes(current, current.upserts)
+            all_rows = rows.unionByName(changes.where(~F.col(_REMOVED)), allowMissingColumns=True)
+            rows = _not_replaced(all_rows, changes, current.keys)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def replace(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         current = self._current()
-        version = current.version + 1 if current else 1
-        written = self._write(rows, version, partition_by)
-        manifest = Manifest(version, stamp, rows.schema.jsonValue(), list(partition_by), written)
-        self._publish(manifest)
-        return self._rows(manifest)
+        number = current.number + 1 if current else 1
+        written = self._write(rows, number, partition_by)
+        self._publish(Manifest(number, stamp, rows.schema.jsonValue(), list(partition_by), written))
+        return self.read()
 
     def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        *,
-        clear: DataFrame | None = None,
-        stamp: str | None = None,
+        self, rows: DataFrame, keys: Sequence[str], *, clear: DataFrame | None = None, stamp: str | None = None
     ) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys, null equal to null.
 
@@ -94,61 +99,70 @@ class StoredTable:
         if current is None:
             self.replace(rows, stamp=stamp)
             return
-        if current.upserts and (len(current.upserts) >= self.max_upserts or current.keys != list(keys)):
-            self.replace(self._rows(current), partition_by=current.partition_by, stamp=current.stamp)
+        if current.upserts and current.keys != list(keys):
+            raise ValueError(f"The table in {self.folder} is keyed by {', '.join(current.keys)}")
+        if len(current.upserts) >= self.max_upserts:
+            self._merge_newest(current)
             current = self._current()
 
-        version = current.version + 1
+        number = current.number + 1
         stored_as = StructType.fromJson(current.schema)
         changes = rows.select(*stored_as.names).to(stored_as.toNullable()).withColumn(_REMOVED, F.lit(False))
         if clear is not None:
-            removals = clear.select(*keys, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._write(changes.withColumn(_BATCH, F.lit(version)), version)
-        upserts = [*current.upserts, written]
-        self._publish(replace(current, version=version, stamp=stamp, keys=list(keys), upserts=upserts))
+            changes = changes.unionByName(clear.select(*keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
+        upserts = [*current.upserts, self._write(changes.withColumn(_BATCH, F.lit(number)), number)]
+        self._publish(dataclasses.replace(current, number=number, stamp=stamp, keys=list(keys), upserts=upserts))
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions and of writes that never finished."""
         current = self._current()
         if current is None:
             return []
-        return [
-            f"{self.folder}/{name}"
-            for name in Folder(self.spark, self.folder).names()
-            if name not in (current.full_copy, *current.upserts)
-            and name[:10].isdigit()
-            and int(name[:10]) <= current.version
-        ]
+        written = filter(re.compile("[0-9]{10}-[0-9a-f]{12}").fullmatch, Folder(self.spark, self.folder).names())
+        unused = (name for name in written if name not in current.folders and int(name[:10]) <= current.number)
+        return [f"{self.folder}/{name}" for name in unused]
+
+    def _merge_newest(self, current: Manifest) -> None:
+        """Merge the newest folders into one, as far back as they outweigh the folder before them.
+
+        A large table is thus rewritten only once its changes have grown as large as itself.
+        """
+        sizes = Folder(self.spark, self.folder).sizes(current.folders)
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outweighed, len(sizes) - 2)
+        if first == 0:
+            self.replace(self.read(), partition_by=current.partition_by, stamp=current.stamp)
+            return
+        number, changes = current.number + 1, self._changes(current, current.folders[first:])
+        merged = self._write(_not_replaced(changes, changes, current.keys), number)
+        self._publish(dataclasses.replace(current, number=number, upserts=[*current.folders[1:first], merged]))
+
+    def _changes(self, current: Manifest, upserts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(current.schema).add(_REMOVED, "boolean").add(_BATCH, "integer")
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in upserts))
 
     def _current(self) -> Manifest | None:
-        names = self._manifests.names()
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else None
+        while self._manifests.has(f"{self._last_seen + 1:010d}.json"):
+            self._last_seen += 1
+        if not self._last_seen:
+            return None
+        return Manifest(**json.loads(self._manifests.read_text(f"{self._last_seen:010d}.json")))
 
     def _publish(self, manifest: Manifest) -> None:
-        self._manifests.create_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        self._manifests.create_text(f"{manifest.number:010d}.json", json.dumps(dataclasses.asdict(manifest)))
 
-    def _write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
-        name = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> str:
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.folder}/{name}", partitionBy=list(partition_by))
         return name
 
-    def _rows(self, manifest: Manifest) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{manifest.full_copy}")
-        if manifest.upserts:
-            marked = StructType(list(schema)).add(_REMOVED, "boolean").add(_BATCH, "integer")
-            paths = [f"{self.folder}/{name}" for name in manifest.upserts]
-            rows = _overlay(rows, self.spark.read.schema(marked).parquet(*paths), manifest.keys)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
-
 
-def _overlay(full_copy: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's rows from the last batch that names it, or from the full copy if none does."""
+def _not_replaced(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last batch of ``changes`` that names it, or all of them if none does."""
     key = F.struct(*keys)
     last = changes.groupBy(*keys).agg(F.max(_BATCH).alias("_last")).select(key.alias("_key"), "_last")
-    rows = full_copy.unionByName(changes.where(~F.col(_REMOVED)), allowMissingColumns=True)
-    return rows.join(last, key == F.col("_key"), "left").where(F.col(_BATCH).eqNullSafe(F.col("_last")))
+    is_last = F.col(_BATCH).eqNullSafe(F.col("_last"))
+    return rows.join(last, key == F.col("_key"), "left").where(is_last).drop("_key", "_last")
 
 
 class Store:
@@ -176,19 +190,14 @@ class Store:
         """The table's current rows, which SQL in this session can then query under its name."""
         return as_view(self.table(name).read(), name)
 
-    def publish(
-        self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None
-    ) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, *, stamp: str | None = None) -> DataFrame:
         """Replace the table in full, and return its rows as read back."""
-        return as_view(self.table(name).replace(rows, partition_by=partition_by, stamp=stamp), name)
+        stored = self.table(name).replace(rows, partition_by=PARTITION_COLUMNS.get(name, ()), stamp=stamp)
+        return as_view(stored, name)
 
-    def publish_once(
-        self, name: str, build: Callable[[], DataFrame], *, stamp: str, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def publish_once(self, name: str, build: Callable[[], DataFrame], *, stamp: str) -> DataFrame:
         """Like ``publish``, but keep a table that a run with the same stamp has finished."""
-        if self.table(name).stamp() == stamp:
-            return self.open(name)
-        return self.publish(name, build(), partition_by=partition_by, stamp=stamp)
+        return self.open(name) if self.table(name).stamp() == stamp else self.publish(name, build(), stamp=stamp)
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:

@@ -153,6 +153,8 @@ def test_vendors_are_united_by_code_name_and_site_and_by_nothing_else(spark):
         "a3": (" v1", "Brenn Tiles", None, None),
         "a4": ("V7", "BRENN\N{NO-BREAK SPACE}CERAMIQUE", "9 Far Rd", "99999"),
         "a5": (None, "Bernn Ceramique", "1 MAIN ST.", "1000-1234"),
+        "a6": (None, "Bren Ceramique (rear gate)", "1 Main St", "01000"),
+        "z1": (None, "Bran Ceramique", "2 Main St", "01000"),
         "b1": ("V2", "Next Door LLC", "1 Main St", "01000"),
         "c1": ("TBD", "Kelo Paper", None, None),
         "c2": (None, "kelo paper co", None, None),
@@ -171,6 +173,6 @@ def test_vendors_are_united_by_code_name_and_site_and_by_nothing_else(spark):
     found = {row["master_bol_id"]: row for row in records(vendor_resolution(spark, tables))}
     truth = {load_id: load_id[0] for load_id in [*shippers, "?2"]}
     assert groups({load_id: row["vendor_code"] for load_id, row in found.items()}) == groups(truth)
-    assert list(found["a5"].values())[3:] == ["V1", "Brenn Céramique, Inc.", 5, 3, 4]
+    assert list(found["a5"].values())[3:] == ["V1", "Brenn Céramique, Inc.", 6, 3, 5]
     assert found["c1"]["vendor_code"].startswith("X")
     assert found["?2"]["vendor_code"] is None

@@ -1,5 +1,6 @@
 """Stored tables: replacing, upserting, and what a write that fails leaves behind."""
 
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -59,6 +60,23 @@ def test_upserts_are_folded_into_a_full_copy(spark, tmp_path, rows):
     assert (len(in_use), len(superseded), in_use & superseded) == (3, 3, set())
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, rows):
+    chance, expected = random.Random(1), {str(number): number for number in range(5000)}
+    table = StoredTable(spark, tmp_path, max_upserts=3)
+    full_copy = set(table.replace(rows(*expected.items())).inputFiles())
+    for number in range(8):
+        changed, cleared = map(str, chance.sample(range(6), 2))
+        table.upsert(rows((changed, -number)), ["key"], clear=rows((cleared, 0)))
+        expected[changed] = -number
+        expected.pop(cleared, None)
+        assert bag(table.read()) == bag(list(expected.items()))
+    in_use = set(table.read().inputFiles())
+    assert full_copy < in_use
+    assert len({Path(file).parent for file in in_use}) <= 4
+    with pytest.raises(ValueError, match="keyed by key"):
+        table.upsert(rows(), ["value"])
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path)
     table.replace(rows(("a", 1)), stamp="first")

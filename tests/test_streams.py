@@ -61,6 +61,13 @@ def test_an_alert_is_raised_changed_and_withdrawn(spark, tmp_path):
         assert bag(late_delivery_stream(spark, folder, tmp_path / "out"), "alert", "hours_late") == bag(expected)
 
 
+def test_a_silent_load_falls_overdue_as_time_passes(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", loads=[load("1")], status_events=[event("1", "AB", "2026-02-01")])
+    for as_of, expected in [("2026-02-01", []), ("2026-02-02", [("overdue", 24.0)])]:
+        alerts = late_delivery_stream(spark, folder, tmp_path / "out", as_of=as_of)
+        assert bag(alerts, "alert", "hours_late") == bag(expected)
+
+
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
     folder = write_tables(tmp_path / "in", status_events=[event("1", "AF", None, last_updated="2025-03-02")])
     table = StoredTable(spark, tmp_path / "out")
