@@ -70,6 +70,12 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return spark.sql(arguments.statement)
 
 
+def _share(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    for name in arguments.tables:
+        Store(spark, arguments.output).share(name, arguments.database)
+    return spark.sql(f"SHOW VIEWS IN {arguments.database}")
+
+
 def _reload_staging(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     staging = staging_store(spark, arguments.data, "freight_bills")
     if not staging.names():
@@ -94,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     places = {
         "--data": "the folder of the source tables",
         "--output": "the folder in which results are published",
+        "--database": "the catalog database that holds the views",
         "--delivery": "the folder of the CSV files to load",
     }
 
@@ -110,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help=places["--output"])
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     command("sql", _sql, "query published results with Spark SQL", "--output").add_argument("statement")
+    share = command("share", _share, "point catalog views at published results", "--output", "--database")
+    share.add_argument("tables", nargs="+", metavar="TABLE")
     command("reload-staging", _reload_staging, "replace the current year's freight bills", "--data", "--delivery")
     load_status = command("load-status", _load_status, "load extracts of status messages", "--delivery", "--output")
     load_status.add_argument(

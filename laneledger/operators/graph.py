@@ -140,25 +140,23 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     return nodes.join(received, "node", "left").select("node", "weight_in", "weight_out", score)
 
 
-def _extend_paths(paths: DataFrame, edges: DataFrame, legs: int) -> DataFrame:
-    """The best paths of up to ``legs + 1`` legs, from the best of up to ``legs``.
-
-    Only a path of exactly that many legs is new, so only those are tried with one more edge.
-    """
+def _extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Try each path that ``is_new`` with one more edge, and keep per pair the cheapest, the known one if tied."""
     cost, extended = F.col("cost"), F.col("extended")
-    choices = F.when(F.col("legs") == legs, F.lit([False, True])).otherwise(F.lit([False]))
-    onward = edges.select(*named(target="source", extended=F.lit(True), next_target="target", next_cost="cost"))
+    choices = F.when(F.col("is_new"), F.lit([False, True])).otherwise(F.lit([False]))
     tried = look_up(paths.withColumn("extended", F.explode(choices)), onward, ["target", "extended"]).withColumns(
         {
             "target": F.coalesce("next_target", "target"),
-            "cost": (cost + or_zero("next_cost")).cast(edges.schema["cost"].dataType),
+            "cost": F.coalesce((cost + F.col("next_cost")).cast(paths.schema["cost"].dataType), cost),
         }
     )
-    known_cost, known_legs = (F.min(F.when(~extended, F.col(name))) for name in ("cost", "legs"))
+    is_new = ~F.min(cost).eqNullSafe(F.min(F.when(~extended, cost)))
+    # All paths that were new have the same number of legs, so any extended one tells it.
+    known_legs, new_legs = F.min(F.when(~extended, F.col("legs"))), F.min(F.when(extended, F.col("legs") + 1))
     return (
         tried.where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
-        .agg(*named(cost=F.min(cost), legs=F.when(known_cost == F.min(cost), known_legs).otherwise(legs + 1)))
+        .agg(*named(cost=F.min(cost), legs=F.when(is_new, new_legs).otherwise(known_legs), is_new=is_new))
     )
 
 
@@ -170,11 +168,12 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     are partitioned by source, so while the edges can be broadcast, extending them needs no shuffle.
     """
     edges = materialize(edges.select("source", "target", "cost"))
+    onward = edges.select(*named(target="source", extended=F.lit(True), next_target="target", next_cost="cost"))
     tasks = edges.sparkSession.sparkContext.defaultParallelism
-    paths, legs = edges.withColumn("legs", F.lit(1)), 1
-    while not paths.where(F.col("legs") == legs).isEmpty():
+    paths = edges.withColumns({"legs": F.lit(1), "is_new": F.lit(True)})
+    while not paths.where("is_new").isEmpty():
         paths = paths.repartition(tasks, "source")
         for _ in range(LEGS_PER_CHECKPOINT):
-            paths, legs = _extend_paths(paths, edges, legs), legs + 1
+            paths = _extend_paths(paths, onward)
         paths = checkpoint(paths)
-    return look_up(paths, edges.withColumnRenamed("cost", "direct_cost"), ["source", "target"])
+    return look_up(paths.drop("is_new"), edges.withColumnRenamed("cost", "direct_cost"), ["source", "target"])

@@ -24,7 +24,11 @@ def _value_of(reference_type: str) -> Column:
 
 
 def reference_pivot(references: DataFrame) -> DataFrame:
-    """One row per load, with the greatest value of each kind of reference and all its orders in a list."""
+    """One row per load, with the greatest value of each kind of reference and all its orders in a list.
+
+    That list is the only thing gathered per load, and only if ``po_number`` is read; ``po_explode`` has
+    orders as rows.
+    """
     bol, orders = _value_of("BOL"), _value_of("PO Number")
     tidied = F.collect_list(F.regexp_replace(orders, ORDER_SEPARATORS, ","))
     return (

@@ -37,7 +37,10 @@ def carrier_on_time(facts: DataFrame) -> DataFrame:
 
 
 def late_reason_ranking(late_reasons: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each carrier's reasons per stage, with their loads, share and place. Ties share a place."""
+    """Each carrier's reasons per stage, with their loads, share and place. Ties share a place.
+
+    Loads are counted first, so the window holds one row per reason code.
+    """
     of_carrier = Window.partitionBy("scac", "stage")
     return (
         late_reasons.where(F.col("reason_code").isNotNull())

@@ -4,6 +4,7 @@ Sums stay exact decimals until the last step, so thresholds and trend labels nev
 error. ``as_doubles`` gives a result its published types.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,8 +35,8 @@ class Confidence(NamedTuple):
     Below ``medium_from`` one odd bill can make the rate absurd, so it is capped at ``rate_cap``.
     """
 
-    medium_from: int = 10_000
-    high_from: int = 50_000
+    medium_from: float = 10_000
+    high_from: float = 50_000
     rate_cap: float = 0.5
 
     def label(self, years: YearPair) -> Column:
@@ -44,6 +45,10 @@ class Confidence(NamedTuple):
         return first_label(levels, default="High")
 
 
+# With this, no lane has low confidence, and the effects are the raw ones.
+UNCAPPED = Confidence(medium_from=-math.inf)
+
+
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Turn all decimal columns into doubles."""
     exact = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A hot key is worth splitting even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The shipment master alone generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column doubles the time it takes to build wide plans.

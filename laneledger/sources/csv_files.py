@@ -26,15 +26,17 @@ def read_extract(
     *,
     headings: Mapping[str, str] | None = None,
     keep_empty_text: bool = False,
+    keep_broken_lines: bool = False,
     line_end: str | None = None,
 ) -> DataFrame:
     """The declared columns of CSV files with headers, found by name in any order and case.
 
-    Missing columns are refused at once. A file whose header differs from the others', or a line
-    that does not fit the schema, fails the job that reads it.
+    Missing columns are refused at once, and a file whose header differs from the others' fails the job
+    that reads it. Quoted fields may span lines, so Spark reads each file in one task: deliver many.
 
     :param headings: declared names for headings that differ from them.
     :param keep_empty_text: read ``""`` as empty text; only a field with nothing in it is null.
+    :param keep_broken_lines: read what a line lacks as null, where otherwise it fails the job.
     :param line_end: what ends a line. By default it is detected in each file, and the same
         sequence inside a quoted field is then read as a line feed.
     """
@@ -53,7 +55,8 @@ def read_extract(
     in_file = StructType(
         [StructField(heading, types.get(name, schemas.TEXT)) for heading, name in zip(header, names)]
     )
-    rows = spark.read.schema(in_file).options(**options, enforceSchema=False, mode="FAILFAST").csv(str(path))
+    mode = "PERMISSIVE" if keep_broken_lines else "FAILFAST"
+    rows = spark.read.schema(in_file).options(**options, enforceSchema=False, mode=mode).csv(str(path))
     return rows.toDF(*names).select(*declared.names)
 
 
@@ -80,7 +83,7 @@ def read_status_extract(
 ) -> DataFrame:
     """Status messages with every field as text, so that damaged ids and times can be told apart."""
     as_text = StructType([StructField(name, schemas.TEXT) for name in schemas.STATUS_EVENTS.names])
-    return read_extract(spark, folder, as_text, headings=headings)
+    return read_extract(spark, folder, as_text, headings=headings, keep_broken_lines=True)
 
 
 def read_state_regions(spark: SparkSession, path: str) -> DataFrame:

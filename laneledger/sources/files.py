@@ -14,6 +14,10 @@ class Folder:
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, which does not depend on the working directory."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the entries in order, but for hidden ones; none if the folder is absent."""
         if not self._file_system.exists(self._path):
@@ -44,4 +48,4 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._path_class(self._path, name)):
-            raise FileExistsError(f"Another writer has created {self._path.toString()}/{name}")
+            raise FileExistsError(f"Another writer has created {self.uri()}/{name}")

@@ -79,6 +79,18 @@ class StoredTable:
             rows = _not_replaced(all_rows, changes, current.keys)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def as_sql(self) -> str:
+        """A statement that reads the present rows in any session. Pending upserts cannot be put that way."""
+        rows, current = self.read(), self._current()
+        if current.upserts:
+            raise ValueError(f"The table in {self.folder} has upserts, and can be read only through this class")
+        has_files = bool(rows.inputFiles())
+        columns = ", ".join(
+            f"CAST({f'`{name}`' if has_files else 'NULL'} AS {kind}) AS `{name}`" for name, kind in rows.dtypes
+        )
+        location = Folder(self.spark, f"{self.folder}/{current.full_copy}").uri()
+        return f"SELECT {columns} " + (f"FROM parquet.`{location}`" if has_files else "WHERE false")
+
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         current = self._current()
@@ -190,6 +202,10 @@ class Store:
         """The table's current rows, which SQL in this session can then query under its name."""
         return as_view(self.table(name).read(), name)
 
+    def share(self, name: str, database: str) -> None:
+        """Point the catalog view ``<database>.<name>`` at the table's present rows, for other sessions and tools."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {self.table(name).as_sql()}")
+
     def publish(self, name: str, rows: DataFrame, *, stamp: str | None = None) -> DataFrame:
         """Replace the table in full, and return its rows as read back."""
         stored = self.table(name).replace(rows, partition_by=PARTITION_COLUMNS.get(name, ()), stamp=stamp)

@@ -1,5 +1,6 @@
 """Starting a stream that feeds a stored table."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -15,6 +16,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -44,7 +47,8 @@ def feed_table(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    # A stream copies the session's settings as it starts, so they need not stay changed.
+    with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 

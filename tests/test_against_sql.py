@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB running the statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from laneledger.plans.catalog import all_queries
@@ -10,11 +12,27 @@ QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of each selected case, computed several at a time because one small query leaves cores idle."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 @pytest.mark.parametrize("data", ["small_dir", "hostile_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, data, name):
+def test_query_matches_its_sql(results, request, data, name):
     data_dir = request.getfixturevalue(data)
-    found = QUERIES[name](spark, data_dir).toArrow()
+    found = results[name, data].result()
     assert_matches_sql(found, equivalent_sql(name), data_dir)
     assert found.num_rows or data == "empty_dir", "two empty results prove nothing"
 

@@ -158,6 +158,15 @@ def test_years_and_thresholds_are_parameters(spark, growing_lane):
     assert only(mix.lane_mix_waterfall(shares, backwards, strict))["cogs_volume_effect"] == -2500
 
 
+def test_effects_without_the_cap_leave_nothing_unexplained(spark):
+    tables = lane_tables(spark, [bill("1", 90, year=2024), bill("2", 160)], [goods(100, year=2024), goods(200)])
+    pairs = waterfall.pair_years(costing.cost_volume_match(spark, tables))
+    effects = ("cogs_volume_effect", "fcogs_leverage", "waterfall_residual")
+    for confidence, expected in [(waterfall.Confidence(), [50, 0, 20]), (waterfall.UNCAPPED, [90, -20, 0])]:
+        row = only(waterfall.lane_cost_waterfall(pairs, confidence=confidence))
+        assert [row[name] for name in effects] == approx(expected)
+
+
 def test_confidence_thresholds_and_presentation_order(spark):
     values = {"A-B": "9999.9999", "A-C": 10_000, "B-A": "49999.9999", "B-C": 50_000}
     bills = [

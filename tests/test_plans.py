@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laneledger.operators import joins
+from laneledger.operators.master import PER_LOAD_SOURCES
 from laneledger.plans.catalog import all_queries, queries_in
 from laneledger.sources.tables import Tables
 
@@ -96,3 +97,11 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, spark_settings):
         joined = joins.join_per_key(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_sources_bucketed_by_load_are_joined_where_they_lie(spark, tiny_dir):
+    tables, bucketed = Tables.in_folder(spark, tiny_dir), {}
+    for name in PER_LOAD_SOURCES:
+        getattr(tables, name).write.bucketBy(8, "master_bol_id").saveAsTable(f"bucketed_{name}")
+        bucketed[name] = spark.table(f"bucketed_{name}")
+    assert "Exchange hashpartitioning" not in plan_of(QUERIES["load_facts"](spark, tables.replace(**bucketed)))

@@ -103,6 +103,18 @@ def test_a_store_builds_once_per_stamp_and_names_its_tables(spark, tmp_path, row
     assert store.names() == ["figures"]
 
 
+def test_a_shared_table_can_be_queried_by_name_from_another_session(spark, tmp_path, rows):
+    store = Store(spark, tmp_path)
+    for content in ([("a", 2024), ("b", None)], [("c", None)], []):
+        stored = store.table("by_year").replace(rows(*content), partition_by=["value"])
+        store.share("by_year", "default")
+        shared = spark.newSession().table("default.by_year")
+        assert (shared.dtypes, bag(shared)) == (stored.dtypes, bag(content))
+    store.table("by_year").upsert(rows(("d", 1)), ["key"])
+    with pytest.raises(ValueError, match="has upserts"):
+        store.share("by_year", "default")
+
+
 def test_without_a_folder_a_store_lies_in_the_shared_one(spark):
     assert Store(spark).folder.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert Store(spark).folder != Store(spark).folder
