@@ -11,7 +11,7 @@ from laneledger.loading.master import update_master
 from laneledger.loading.staging import reload_current_feeds, stage_bills
 from laneledger.loading.status_files import load_status_files
 from laneledger.plans.catalog import AREAS, Query, all_queries, queries_in
-from laneledger.plans.reports.queries import ReportSettings
+from laneledger.plans.reports.settings import ReportSettings
 from laneledger.session import build_session
 from laneledger.sources.store import Store
 from laneledger.sources.tables import Tables, staging_store

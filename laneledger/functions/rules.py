@@ -1,6 +1,8 @@
 """Business rules stated as data. A rule whose test is null does not hold."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ Rules = Mapping[str, Column]
 
 def first_label(rules: Rules, default: str | None = None) -> Column:
     """The label of the first rule that holds."""
-    chain = F
-    for label, test in rules.items():
+    (label, test), *later_rules = rules.items()
+    chain = F.when(test, label)
+    for label, test in later_rules:
         chain = chain.when(test, label)
     return chain.otherwise(default)
 
@@ -23,6 +26,15 @@ def all_labels(rules: Rules) -> Column:
     return F.array_compact(F.array(*(F.when(test, label) for label, test in rules.items())))
 
 
+def any_of(tests: Iterable[Column]) -> Column:
+    return reduce(operator.or_, tests, F.lit(False))
+
+
+def fails(test: Column) -> Column:
+    """Whether the test is false or null, where ``~test`` would be null too."""
+    return ~test.eqNullSafe(True)
+
+
 def flag(test: Column) -> Column:
     """1 if the test holds, else 0."""
     return F.when(test, 1).otherwise(0)

@@ -1,15 +1,14 @@
 """Text searches and keys. A search in null text is null, so it fails whether or not it is negated."""
 
-import operator
 import re
 import string
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import ColumnOrName, as_column
+from laneledger.functions.rules import any_of
 
 # The spellings of "true" in free-text flags.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
@@ -34,8 +33,7 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
 
 def matches_wildcard(text: ColumnOrName, patterns: Iterable[str]) -> Column:
     """Whether any pattern matches all of the text. Only ``%``, any run of characters, is special."""
-    tests = (as_column(text).like(re.sub(r"([\\_])", r"\\\1", pattern)) for pattern in patterns)
-    return reduce(operator.or_, tests, F.lit(False))
+    return any_of(as_column(text).like(re.sub(r"([\\_])", r"\\\1", pattern)) for pattern in patterns)
 
 
 def says_true(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import AMOUNT, or_zero, read_number, total
-from laneledger.functions.rules import first_label
+from laneledger.functions.rules import fails, first_label
 from laneledger.functions.times import read_date
 from laneledger.operators.feeds import ACCRUAL, from_feeds, is_eligible, is_open_accrual
 from laneledger.operators.grouping import distinct_wide_rows
@@ -34,8 +34,8 @@ def accrual_invoice_match(bills: DataFrame) -> DataFrame:
         .groupBy(family, "bol")
         .agg(*named(bill_rows=F.count("*"), billed=total("settlement_total")))
     )
-    is_open, is_billed = is_open_accrual().eqNullSafe(True), F.isnotnull("bill_rows")
-    findings = {"counted_twice": is_open & is_billed, "not_counted": ~is_open & ~is_billed}
+    is_open, is_billed = is_open_accrual(), F.isnotnull("bill_rows")
+    findings = {"counted_twice": is_open & is_billed, "not_counted": fails(is_open) & ~is_billed}
     return accruals.join(billed, ["family", "bol"], "left").select(
         "feed",
         "bol",

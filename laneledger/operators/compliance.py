@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.rules import all_labels
+from laneledger.functions.rules import all_labels, any_of, fails
 from laneledger.functions.text import matches_whole
 from laneledger.operators.addresses import SIDES, is_on_earth
 from laneledger.operators.joins import assemble, look_up
@@ -21,7 +21,7 @@ def date_compliance(headers: DataFrame, milestones: DataFrame) -> DataFrame:
         return F.col(first) < F.col(second)
 
     rules = {
-        "unreadable_time": F.greatest(*map(F.isnull, ("shipment_created_date", *TARGET_WINDOWS))),
+        "unreadable_time": any_of(map(F.isnull, ("shipment_created_date", *TARGET_WINDOWS))),
         "outside_calendar": F.isnotnull("report_dt") & F.isnull("fiscal_year"),
         "pickup_window_reversed": before("pickup_latest", "pickup_earliest"),
         "drop_window_reversed": before("drop_latest", "drop_earliest"),
@@ -37,7 +37,7 @@ def location_compliance(loads: DataFrame, endpoints: DataFrame, state_regions: D
     """One row per load, side and rule that the side's addresses break. Exact repeats break none."""
 
     def any_fails(test: Column) -> Column:
-        return F.bool_or(~test.eqNullSafe(True))
+        return F.bool_or(fails(test))
 
     rules = {
         "ambiguous": F.count("*") > 1,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import AMOUNT, or_zero, total
-from laneledger.functions.rules import first_label
+from laneledger.functions.rules import fails, first_label
 from laneledger.functions.text import lane_name
 from laneledger.functions.times import day_literal
 from laneledger.operators.activity import is_truckload, was_driven
@@ -126,7 +126,7 @@ def lane_period_costs(expenses: DataFrame, years: YearPair = YEARS) -> DataFrame
         "truckload_lh_cost": linehaul & truckload,
         "truckload_sto_cost": transfer & truckload,
         "total_truckload_cost": truckload,
-        "ltl_cost": linehaul & ~truckload.eqNullSafe(True),
+        "ltl_cost": linehaul & fails(truckload),
     }
     return (
         expenses.where(F.col("ship_year").isin(*years))

@@ -4,17 +4,15 @@ Reports count master rows, so a load with several rows counts several times. Sea
 master columns they are given.
 """
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import bucket_sum, dollars, positive_ratio, rounded_quotient
-from laneledger.functions.rules import first_label
+from laneledger.functions.rules import any_of, first_label
 from laneledger.functions.text import (
     lane_name,
     matches_whole,
@@ -195,7 +193,7 @@ def bol_number_search(master: DataFrame, listed: str, wildcards: Sequence[str])
 
 def fragment_search(master: DataFrame, columns: Sequence[str], text: str) -> DataFrame:
     """The rows in which any of the columns contains the literal text, in any case."""
-    return master.where(reduce(operator.or_, (mentions(column, text) for column in columns)))
+    return master.where(any_of(mentions(column, text) for column in columns))
 
 
 def load_lookup(master: DataFrame, load_id: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.rules import first_label
+from laneledger.functions.rules import fails, first_label
 from laneledger.functions.text import matches_whole
 from laneledger.functions.times import (
     MICROS_PER_HOUR,
@@ -210,7 +210,7 @@ def with_load_outcome(extract: DataFrame) -> DataFrame:
     """
     ids_intact = matches_whole(LOAD_ID, "[0-9]+") & matches_whole("event_id", "[0-9]+")
     faults = {
-        "damaged_id": ~ids_intact.eqNullSafe(True),
+        "damaged_id": fails(ids_intact),
         "no_code": F.isnull("detail_code"),
         "no_time": F.isnull(read_time("actual_date")),
     }

@@ -6,17 +6,17 @@ To rebuild from unchanged input, say after a change to the rules, give the run a
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import grand_total
-from laneledger.operators import activity, lanes, master, mix, waterfall
+from laneledger.operators import activity, lanes, master, mix, reports, waterfall
 from laneledger.operators.calendar import YEARS
 from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, placed_bills, weekly_facts
-from laneledger.plans.reports.queries import ReportSettings
+from laneledger.plans.reports.settings import ReportSettings
 from laneledger.session import concurrently
 from laneledger.sources.store import Store
 from laneledger.sources.tables import Tables, input_fingerprint
@@ -55,9 +55,24 @@ def shipment_reports_run(
     store = Store(spark, output_dir)
 
     stored = _publish_all(store, stamp, shipment_master=lambda: master.shipment_master(tables))
-    reports = {name: partial(report, stored["shipment_master"]) for name, report in chosen.reports().items()}
-    stored |= _publish_all(store, f"{stamp} {chosen}", **reports)
-    return reduce(DataFrame.union, (_control_row(name, rows) for name, rows in stored.items()))
+    rows = stored["shipment_master"]
+    stored |= _publish_all(
+        store,
+        f"{stamp} {chosen}",
+        top_lanes=lambda: reports.top_lanes(rows, chosen.fiscal_year, chosen.lane_count),
+        carrier_performance=lambda: reports.carrier_performance(rows, chosen.calendar_year),
+        monthly_spend=lambda: reports.monthly_spend(rows, chosen.calendar_year),
+        spot_usage=lambda: reports.spot_usage(rows, chosen.spot_since),
+        origin_monthly_shipments=lambda: reports.origin_monthly_shipments(rows, chosen.origin_cities),
+        linehaul_yearly_shipments=lambda: reports.linehaul_yearly_shipments(rows, chosen.linehaul_mode),
+        dc_pair_extract=lambda: reports.dc_pair_extract(rows, chosen.fiscal_year, chosen.plant_pair_prefix),
+        direction_extract=lambda: reports.direction_extract(rows, chosen.directions),
+        bol_number_search=lambda: reports.bol_number_search(rows, chosen.bol_pattern, chosen.bol_wildcards),
+        reference_search=lambda: reports.fragment_search(rows, reports.REFERENCE_NUMBERS, chosen.reference_fragment),
+        load_lookup=lambda: reports.load_lookup(rows, chosen.load_id),
+        master_freshness=lambda: reports.master_freshness(rows),
+    )
+    return reduce(DataFrame.union, (_control_row(name, stored[name]) for name in stored))
 
 
 def interfacility_refresh(

@@ -1,113 +1,70 @@
 """The standard reports and searches, each straight from the source tables.
 
-Spark works out only those parts of the master that a report reads. To run many of them, store the
-master once with ``shipment_reports_run``. Keyword arguments are fields of ``ReportSettings``.
+Spark works out only those parts of the master that a report reads. A search first finds its loads in the
+one source that can tell, and builds the master for these alone; it returns the core columns, and a view
+of its name has all of them. To run many reports, store the master once with ``shipment_reports_run``.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.functions.text import starts_with_any_case
 from laneledger.operators import addresses, master, references, reports
+from laneledger.plans.reports.settings import STANDARD
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.store import as_view
-from laneledger.sources.tables import Source, open_tables
-
-
-@dataclass(frozen=True)
-class ReportSettings:
-    """What the standard reports cover and what the standard searches look for."""
-
-    fiscal_year: int = 2025
-    calendar_year: int = 2025
-    lane_count: int = 20
-    spot_since: str = "2024-01-01"
-    origin_cities: Sequence[str] = ("St Orlen", "Veskamoor")
-    linehaul_mode: str | None = None
-    plant_pair_prefix: str = "qv11-"
-    directions: Sequence[str] = ("LH", "STO")
-    bol_pattern: str = "LH400000001|IB400000002|STO400000003|IB40000000"
-    bol_wildcards: Sequence[str] = ("%LH40000007%", "IB4000001%", "STO%77")
-    reference_fragment: str = "00012"
-    origin_fragment: str = "paper"
-    load_id: str = "710000000000"
-
-    def reports(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
-        """The outputs of a reporting run, each as a function of the master."""
-        return {
-            "top_lanes": partial(reports.top_lanes, fiscal_year=self.fiscal_year, count=self.lane_count),
-            "carrier_performance": partial(reports.carrier_performance, year=self.calendar_year),
-            "monthly_spend": partial(reports.monthly_spend, year=self.calendar_year),
-            "spot_usage": partial(reports.spot_usage, since=self.spot_since),
-            "origin_monthly_shipments": partial(reports.origin_monthly_shipments, cities=self.origin_cities),
-            "linehaul_yearly_shipments": partial(reports.linehaul_yearly_shipments, mode=self.linehaul_mode),
-            "dc_pair_extract": partial(
-                reports.dc_pair_extract, fiscal_year=self.fiscal_year, prefix=self.plant_pair_prefix
-            ),
-            "direction_extract": partial(reports.direction_extract, directions=self.directions),
-            "bol_number_search": partial(
-                reports.bol_number_search, listed=self.bol_pattern, wildcards=self.bol_wildcards
-            ),
-            "reference_search": partial(
-                reports.fragment_search, columns=reports.REFERENCE_NUMBERS, text=self.reference_fragment
-            ),
-            "load_lookup": partial(reports.load_lookup, load_id=self.load_id),
-            "master_freshness": reports.master_freshness,
-        }
+from laneledger.sources.tables import Source, Tables, open_tables
 
 
 def _master(spark: SparkSession, source: Source) -> DataFrame:
     return master.shipment_master(open_tables(spark, source))
 
 
-def _report(name: str, spark: SparkSession, source: Source, settings: dict) -> DataFrame:
-    return ReportSettings(**settings).reports()[name](_master(spark, source))
+def _master_of(tables: Tables, candidates: DataFrame) -> DataFrame:
+    return master.master_of(tables, materialize(candidates.select(LOAD_ID).distinct()))
 
 
-def _extract(name: str, rows: DataFrame, settings: dict) -> DataFrame:
-    """The core columns of what is found among master rows; the view ``name`` has it with all columns."""
-    return master.core_view(as_view(ReportSettings(**settings).reports()[name](rows), name))
+def _extract(name: str, found: DataFrame) -> DataFrame:
+    return master.core_view(as_view(found, name))
 
 
-def _extract_by_reference(name: str, spark: SparkSession, source: Source, settings: dict) -> DataFrame:
-    """Search the references alone, and build the master only for the loads found."""
-    tables = open_tables(spark, source).require(*master.MASTER_SOURCES)
-    found = ReportSettings(**settings).reports()[name](references.reference_pivot(tables.load_references))
-    return _extract(name, master.master_of(tables, materialize(found.select(LOAD_ID))), settings)
+def top_lanes(
+    spark: SparkSession, source: Source, *, fiscal_year: int = STANDARD.fiscal_year, count: int = STANDARD.lane_count
+) -> DataFrame:
+    """The busiest state-to-state lanes and modes of a fiscal year."""
+    return reports.top_lanes(_master(spark, source), fiscal_year, count)
 
 
-def top_lanes(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """The ``lane_count`` busiest state-to-state lanes and modes of ``fiscal_year``."""
-    return _report("top_lanes", spark, source, settings)
+def carrier_performance(spark: SparkSession, source: Source, *, year: int = STANDARD.calendar_year) -> DataFrame:
+    """Each carrier's shipments, cost per pound, service days and spend in a calendar year."""
+    return reports.carrier_performance(_master(spark, source), year)
 
 
-def carrier_performance(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """Each carrier's shipments, cost per pound, service days and spend in ``calendar_year``."""
-    return _report("carrier_performance", spark, source, settings)
+def monthly_spend(spark: SparkSession, source: Source, *, year: int = STANDARD.calendar_year) -> DataFrame:
+    """A calendar year's shipments, spend and weight by month of creation."""
+    return reports.monthly_spend(_master(spark, source), year)
 
 
-def monthly_spend(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """Shipments, spend and weight by the month of ``calendar_year`` in which they were created."""
-    return _report("monthly_spend", spark, source, settings)
+def spot_usage(spark: SparkSession, source: Source, *, since: str = STANDARD.spot_since) -> DataFrame:
+    """How often delivered inbound truckloads were bought on the spot market, and for how much."""
+    return reports.spot_usage(_master(spark, source), since)
 
 
-def spot_usage(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """How often inbound truckloads since ``spot_since`` were bought on the spot market, and for how much."""
-    return _report("spot_usage", spark, source, settings)
+def origin_monthly_shipments(
+    spark: SparkSession, source: Source, *, cities: Sequence[str] = STANDARD.origin_cities
+) -> DataFrame:
+    """Monthly shipments of each shipper in chosen cities."""
+    return reports.origin_monthly_shipments(_master(spark, source), cities)
 
 
-def origin_monthly_shipments(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """Monthly shipments of each shipper in ``origin_cities``."""
-    return _report("origin_monthly_shipments", spark, source, settings)
-
-
-def linehaul_yearly_shipments(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """Line-haul shipments per year and origin state in ``linehaul_mode``; by default those without a mode."""
-    return _report("linehaul_yearly_shipments", spark, source, settings)
+def linehaul_yearly_shipments(
+    spark: SparkSession, source: Source, *, mode: str | None = STANDARD.linehaul_mode
+) -> DataFrame:
+    """Line-haul shipments per year and origin state for one mode; by default those that lack a mode."""
+    return reports.linehaul_yearly_shipments(_master(spark, source), mode)
 
 
 def lane_type_loads(spark: SparkSession, source: Source) -> DataFrame:
@@ -120,47 +77,60 @@ def master_freshness(spark: SparkSession, source: Source) -> DataFrame:
     return reports.master_freshness(_master(spark, source))
 
 
-def dc_pair_extract(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """The truckload shipments of ``fiscal_year`` whose plant pair starts with ``plant_pair_prefix``."""
-    tables = open_tables(spark, source).require(*master.MASTER_SOURCES)
-    origin_prefix = ReportSettings(**settings).plant_pair_prefix.partition("-")[0]
+def dc_pair_extract(
+    spark: SparkSession,
+    source: Source,
+    *,
+    fiscal_year: int = STANDARD.fiscal_year,
+    prefix: str = STANDARD.plant_pair_prefix,
+) -> DataFrame:
+    """A fiscal year's truckload shipments whose plant pair, ``origin-destination``, starts with a prefix."""
+    tables = open_tables(spark, source)
     plants = addresses.truckload_plants(tables.loads, tables.load_addresses, tables.facilities)
-    leaving = plants.where(addresses.at_end("origin") & starts_with_any_case("plant_id", origin_prefix))
-    candidates = materialize(leaving.select(LOAD_ID).distinct())
-    return _extract("dc_pair_extract", master.master_of(tables, candidates), settings)
-
-
-def direction_extract(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """All shipments in ``directions``; by default line haul and stock transfer."""
-    return _extract("direction_extract", _master(spark, source), settings)
-
-
-def bol_number_search(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """The shipments whose BOL number matches ``bol_pattern`` or one of ``bol_wildcards``."""
-    return _extract_by_reference("bol_number_search", spark, source, settings)
-
-
-def reference_search(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """The shipments with ``reference_fragment`` in their PRO, PO, SAP BOL or order number."""
-    return _extract_by_reference("reference_search", spark, source, settings)
-
-
-def origin_search(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """The shipments with ``origin_fragment`` in their shipper's location code, name or zip.
-
-    Returns who shipped what to where; the view ``origin_search`` has the rows with all columns.
-    """
-    tables = open_tables(spark, source).require(*master.MASTER_SOURCES)
-    fragment = ReportSettings(**settings).origin_fragment
+    leaving = plants.where(addresses.at_end("origin") & starts_with_any_case("plant_id", prefix.partition("-")[0]))
+    return _extract("dc_pair_extract", reports.dc_pair_extract(_master_of(tables, leaving), fiscal_year, prefix))
+
+
+def direction_extract(
+    spark: SparkSession, source: Source, *, directions: Sequence[str] = STANDARD.directions
+) -> DataFrame:
+    """All shipments in chosen directions; by default line haul and stock transfer."""
+    return _extract("direction_extract", reports.direction_extract(_master(spark, source), directions))
+
+
+def bol_number_search(
+    spark: SparkSession,
+    source: Source,
+    *,
+    pattern: str = STANDARD.bol_pattern,
+    wildcards: Sequence[str] = STANDARD.bol_wildcards,
+) -> DataFrame:
+    """The shipments whose BOL number matches a regular expression, such as a list of numbers, or a wildcard."""
+    tables = open_tables(spark, source)
+    search = partial(reports.bol_number_search, listed=pattern, wildcards=wildcards)
+    candidates = search(references.reference_pivot(tables.load_references))
+    return _extract("bol_number_search", search(_master_of(tables, candidates)))
+
+
+def reference_search(spark: SparkSession, source: Source, *, fragment: str = STANDARD.reference_fragment) -> DataFrame:
+    """The shipments with a fragment in their PRO, PO, SAP BOL or order number."""
+    tables = open_tables(spark, source)
+    search = partial(reports.fragment_search, columns=reports.REFERENCE_NUMBERS, text=fragment)
+    candidates = search(references.reference_pivot(tables.load_references))
+    return _extract("reference_search", search(_master_of(tables, candidates)))
+
+
+def origin_search(spark: SparkSession, source: Source, *, fragment: str = "paper") -> DataFrame:
+    """Who shipped what to where, for shippers with a fragment in their location code, name or zip."""
+    tables = open_tables(spark, source)
     search = partial(reports.fragment_search, columns=reports.ORIGIN_IDENTIFIERS, text=fragment)
-    shippers = master.end_rows(addresses.load_endpoints(tables.load_addresses), "origin")
-    candidates = materialize(search(shippers).select(LOAD_ID).distinct())
-    return as_view(search(master.master_of(tables, candidates)), "origin_search").select(
+    candidates = search(master.end_rows(addresses.load_endpoints(tables.load_addresses), "origin"))
+    return as_view(search(_master_of(tables, candidates)), "origin_search").select(
         LOAD_ID, "shipment_id", "bol_number", *reports.ORIGIN_IDENTIFIERS,
         "lane_description", "master_bol_status", "load_owner",
     )
 
 
-def load_lookup(spark: SparkSession, source: Source, **settings) -> DataFrame:
-    """Everything the master knows about the load ``load_id``."""
-    return _extract("load_lookup", _master(spark, source), settings)
+def load_lookup(spark: SparkSession, source: Source, *, load_id: str = STANDARD.load_id) -> DataFrame:
+    """Everything the master knows about one load. Spark pushes its id down to the scan of every source."""
+    return _extract("load_lookup", reports.load_lookup(_master(spark, source), load_id))

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The shipment master alone generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Tables are partitioned by a handful of years; a file open for each spares sorting the wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column doubles the time it takes to build wide plans.

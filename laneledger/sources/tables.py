@@ -95,17 +95,14 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Tables) else Tables.in_folder(spark, source)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """The table's Parquet files, present and future, as a stream with the declared schema.
 
     The files that are there already are checked first, as a stream reads a missing column as nulls.
+    A long backlog is worked off in several batches, so that a stop loses the work of only one.
     """
     conform(spark.read.parquet(table_path(folder, table)), table)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder. A pattern may match a folder or a single file.
     return reader.parquet(re.sub(r"t$", "[t]", table_path(folder, table)))
 

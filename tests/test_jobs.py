@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from laneledger import cli
+from laneledger.operators.master import MASTER_COLUMNS, core_view
 from laneledger.plans.catalog import all_queries
 from laneledger.plans.refresh.queries import interfacility_refresh, shipment_reports_run
 from laneledger.plans.sql import equivalent_sql
@@ -56,6 +57,17 @@ def test_a_restarted_job_publishes_each_output_once(spark, tiny_dir, tmp_path, p
     assert sorted(published) == Store(spark, tmp_path).names()
 
 
+def test_every_stored_output_holds_the_rows_of_the_query_of_its_name(spark, small_dir, tmp_path):
+    shipment_reports_run(spark, small_dir, tmp_path)
+    interfacility_refresh(spark, small_dir, tmp_path)
+    store = Store(spark, tmp_path)
+    assert len(store.names()) == 13 + 6
+    for name in store.names():
+        rows = store.open(name)
+        is_extract = set(MASTER_COLUMNS) <= set(rows.columns)
+        assert_matches_sql(core_view(rows) if is_extract else rows, equivalent_sql(name), small_dir)
+
+
 def test_new_input_or_another_day_rebuilds_what_depends_on_it(spark, tmp_path, published):
     folder = write_tables(tmp_path / "in", facilities=plants("A", "B"), freight_bills=[bill("1", 10)])
     interfacility_refresh(spark, folder, tmp_path / "out")
@@ -87,7 +99,7 @@ def test_settings_take_the_types_of_their_defaults():
     queries = all_queries()
     assignments = ["lane_count=3", "directions=IB,LH", "load_id=007", "linehaul_mode=LTL"]
     expected = {"lane_count": 3, "directions": ("IB", "LH"), "load_id": "007", "linehaul_mode": "LTL"}
-    assert cli.read_settings(queries["top_lanes"], assignments) == expected
+    assert cli.read_settings(queries["shipment_reports_run"], assignments) == expected
     assert cli.read_settings(queries["latest_invoice"], ["undated_first=false"]) == {"undated_first": False}
     with pytest.raises(SystemExit, match="hours"):
         cli.read_settings(queries["tracking_gaps"], ["minutes=5"])

@@ -98,7 +98,7 @@ def test_all_missing_columns_are_named_at_once(spark, tables):
 
 
 def test_reports_count_master_rows(spark, tables):
-    assert bag(reports.top_lanes(spark, tables, lane_count=1)) == bag([(None, None, 4, None, 100.0, None)])
+    assert bag(reports.top_lanes(spark, tables, count=1)) == bag([(None, None, 4, None, 100.0, None)])
     assert bag(reports.monthly_spend(spark, tables)) == bag([(date(2025, 1, 1), 5, 500.0, 100.0, 400.0)])
     assert bag(reports.origin_monthly_shipments(spark, tables)) == bag([("2025/03", "Alpha", 1)])
     assert bag(reports.linehaul_yearly_shipments(spark, tables)) == bag([(2025, "", None, 4)])
@@ -108,12 +108,12 @@ def test_reports_count_master_rows(spark, tables):
 @pytest.mark.parametrize(
     "search, settings, expected",
     [
-        (reports.bol_number_search, {"bol_pattern": "IB7", "bol_wildcards": ["L%8"]}, "2222"),
-        (reports.reference_search, {"reference_fragment": "A, B,"}, "2222"),
-        (reports.dc_pair_extract, {"plant_pair_prefix": "qv11--"}, "1"),
-        (reports.dc_pair_extract, {"plant_pair_prefix": "qv11-9"}, ""),
+        (reports.bol_number_search, {"pattern": "IB7", "wildcards": ["L%8"]}, "2222"),
+        (reports.reference_search, {"fragment": "A, B,"}, "2222"),
+        (reports.dc_pair_extract, {"prefix": "qv11--"}, "1"),
+        (reports.dc_pair_extract, {"prefix": "qv11-9"}, ""),
         (reports.direction_extract, {"directions": ["IB"]}, "1"),
-        (reports.origin_search, {"origin_fragment": "LPH"}, "12222"),
+        (reports.origin_search, {"fragment": "LPH"}, "12222"),
     ],
 )
 def test_searches(spark, tables, search, settings, expected):
