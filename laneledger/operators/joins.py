@@ -1,4 +1,4 @@
-"""The three ways in which this library joins: to a lookup, to a load's other parts, and on a hot key."""
+"""The ways in which this library joins: to a short list, to a load's other parts, and on a hot key."""
 
 from collections.abc import Sequence
 
@@ -25,6 +25,14 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: st
     return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, keys, how)
 
 
+def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, as they are read, the rows that a short list of ``keys`` does not name; a long list drops none.
+
+    It only saves work ahead of a join that discards those rows anyway.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
 def assemble(base: DataFrame, *parts: DataFrame, key: str = LOAD_ID) -> DataFrame:
     """Attach each part to the base by one key; a part without a row for it gives nulls.
 

@@ -102,7 +102,7 @@ def responsible_carriers(loads: DataFrame) -> DataFrame:
 
 
 def _is_weighed(package: Column) -> Column:
-    # The transport system writes exactly "0" into the placeholder packages of a load.
+    # No weight at all, or exactly "0", marks a placeholder. "0.0" and unreadable weights do not.
     return package["actual_weight"] != "0"
 
 

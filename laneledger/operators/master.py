@@ -6,6 +6,8 @@ count such a load several times. ``fanout.fanout_audit`` shows where, and ``fact
 one row per load.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from laneledger.functions.text import lane_name
 from laneledger.operators import addresses, invoices, loads, references, tracking
 from laneledger.operators.addresses import SIDES, at_end
 from laneledger.operators.calendar import with_fiscal_day
-from laneledger.operators.joins import assemble, is_small, look_up
+from laneledger.operators.grouping import bundle_copies, unbundle_copies
+from laneledger.operators.joins import assemble, is_small, look_up, thin_out
+from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.tables import Tables
 
@@ -57,25 +61,25 @@ DETAIL_COLUMNS = (
 
 MASTER_COLUMNS = (*CORE_COLUMNS, *DETAIL_COLUMNS)
 
+# Beyond this many addresses of one load, its repeated ones are spread over several tasks.
+ADDRESSES_PER_BUNDLE = 5_000
+
 
 def shipment_master(tables: Tables) -> DataFrame:
-    """All columns of the master, for loads with a state at either end."""
+    """All columns of the master, for loads with a state at either end.
+
+    Addresses are the one source whose repeats stay, so they cannot be reduced for good. If a load has very
+    many, the repeats go through the joins in bundles and are restored afterwards, by all tasks together.
+    """
     tables.require(*MASTER_SOURCES)
     endpoints = addresses.load_endpoints(tables.load_addresses)
-    rows = assemble(
-        _load_rows(tables),
-        references.reference_pivot(tables.load_references),
-        *(end_rows(endpoints, end) for end in SIDES),
-        _spread(_reason_sets(tables), "pickup_reasons", "delivery_reasons"),
-        tracking.reported_milestones(tables.status_events),
-        invoices.latest_invoice(tables.price_charges),
-        invoices.load_gl_account(tables.price_charges, tables.freight_bills),
-        _delivery_rows(_site_sets(endpoints, tables.facilities), tables.state_regions),
-    ).where(F.isnotnull("origin_state") | F.isnotnull("dest_state"))
+    ends = {f"{end}_bundle": end_rows(endpoints, end) for end in SIDES}
+    if _has_crowded_load(tables.load_addresses):
+        bundled = [bundle_copies(rows, bundle, ADDRESSES_PER_BUNDLE) for bundle, rows in ends.items()]
+        rows = unbundle_copies(_join_parts(tables, endpoints, bundled), LOAD_ID, *ends)
+    else:
+        rows = _join_parts(tables, endpoints, ends.values())
 
-    plants = addresses.plants_by_name(tables.facilities)
-    for end in SIDES:
-        rows = _with_plants(rows, plants, end)
     origin, destination = (F.concat(f"{end}_city", F.lit(", "), f"{end}_state") for end in SIDES)
     derived = {
         "lane_state_to_state": lane_name("origin_state", "dest_state"),
@@ -93,11 +97,11 @@ def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
     """
     tables.require(*MASTER_SOURCES)
     ids = chosen.select(LOAD_ID)
-    narrowed = {
-        name: look_up(getattr(tables, name), ids, LOAD_ID, "left_semi")
-        for name in (PER_LOAD_SOURCES if is_small(ids) else ["loads"])
-    }
-    return shipment_master(tables.replace(**narrowed))
+    if not is_small(ids):
+        return shipment_master(tables.replace(loads=tables.loads.join(ids, LOAD_ID, "left_semi")))
+    narrowed = {name: thin_out(getattr(tables, name), ids) for name in PER_LOAD_SOURCES}
+    invoice_numbers = materialize(narrowed["price_charges"].select("invoice_number").distinct())
+    return shipment_master(tables.replace(**narrowed, freight_bills=thin_out(tables.freight_bills, invoice_numbers)))
 
 
 def end_rows(endpoints: DataFrame, end: str) -> DataFrame:
@@ -116,6 +120,29 @@ def newest_first(master: DataFrame) -> DataFrame:
     return master.orderBy(F.desc_nulls_last("shipment_created_date"), LOAD_ID)
 
 
+def _has_crowded_load(load_addresses: DataFrame) -> bool:
+    if is_small(load_addresses):
+        return False
+    return not load_addresses.groupBy(LOAD_ID).count().where(F.col("count") > ADDRESSES_PER_BUNDLE).isEmpty()
+
+
+def _join_parts(tables: Tables, endpoints: DataFrame, ends: Iterable[DataFrame]) -> DataFrame:
+    rows = assemble(
+        _load_rows(tables),
+        references.reference_pivot(tables.load_references),
+        *ends,
+        _spread(_reason_sets(tables), "pickup_reasons", "delivery_reasons"),
+        tracking.reported_milestones(tables.status_events),
+        invoices.latest_invoice(tables.price_charges),
+        invoices.load_gl_account(tables.price_charges, tables.freight_bills),
+        _delivery_rows(_site_sets(endpoints, tables.facilities), tables.state_regions),
+    ).where(F.isnotnull("origin_state") | F.isnotnull("dest_state"))
+    plants = addresses.plants_by_name(tables.facilities)
+    for end in SIDES:
+        rows = _with_plants(rows, plants, end)
+    return rows
+
+
 def _spread(rows: DataFrame, *lists: str) -> DataFrame:
     """One row per element of each list of records, with its fields as columns; nulls if it is empty."""
     for name in lists:
@@ -155,9 +182,7 @@ def _distinct_records(where: Column, **fields: str) -> Column:
 
 def _site_sets(endpoints: DataFrame, facilities: DataFrame) -> DataFrame:
     """Per load, the sites at both ends and the states and cost centres delivered to, in one pass."""
-    sites = {
-        f"{end}_sites": _distinct_records(at_end(end), site_name="site_name", zip="zip") for end in SIDES
-    }
+    sites = {f"{end}_sites": _distinct_records(at_end(end), site_name="site_name", zip="zip") for end in SIDES}
     states = _distinct_records(at_end("dest"), state="state")
     cost_centers = F.collect_set(F.when(at_end("dest"), F.col("cost_center")))
     by_load = addresses.with_cost_center(endpoints, facilities).groupBy(LOAD_ID)

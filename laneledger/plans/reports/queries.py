@@ -132,5 +132,7 @@ def origin_search(spark: SparkSession, source: Source, *, fragment: str = "paper
 
 
 def load_lookup(spark: SparkSession, source: Source, *, load_id: str = STANDARD.load_id) -> DataFrame:
-    """Everything the master knows about one load. Spark pushes its id down to the scan of every source."""
-    return _extract("load_lookup", reports.load_lookup(_master(spark, source), load_id))
+    """Everything the master knows about one load."""
+    tables = open_tables(spark, source)
+    search = partial(reports.load_lookup, load_id=load_id)
+    return _extract("load_lookup", search(_master_of(tables, search(tables.loads))))

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.operators import activity, lanes, tracking
-from laneledger.operators.joins import look_up
+from laneledger.operators.joins import thin_out
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.store import StoredTable
 from laneledger.streaming.sinks import computed_once, feed_table, upsert_changes
 
 
-def _loads_among(loads: DataFrame, changed: DataFrame) -> DataFrame:
-    """The loads that a batch names. A small batch is sent to the loads, which then stay where they are."""
-    return look_up(loads, changed.select(LOAD_ID), LOAD_ID, "left_semi")
+def _loads_for(loads: DataFrame, batch: DataFrame) -> DataFrame:
+    """The loads to join a batch with. A small batch must not cost a shuffle of all loads."""
+    return thin_out(loads, batch.select(LOAD_ID))
 
 
 def ingest_status_messages(events: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
@@ -32,7 +32,7 @@ def track_milestones(
 
     def write_batch(batch: DataFrame, _: int) -> None:
         with computed_once(batch) as changed:
-            table.upsert(tracking.of_known_loads(changed, _loads_among(loads, changed)), [LOAD_ID])
+            table.upsert(tracking.of_known_loads(changed, _loads_for(loads, changed)), [LOAD_ID])
 
     return feed_table(tracking.reported_milestones(events), table, write_batch, every)
 
@@ -52,7 +52,7 @@ def alert_late_deliveries(
     def write_batch(batch: DataFrame, _: int) -> None:
         with computed_once(batch) as changed:
             all_deliveries.upsert(changed, [LOAD_ID])
-            alerts = tracking.delivery_alerts(changed, _loads_among(loads, changed), as_of)
+            alerts = tracking.delivery_alerts(changed, _loads_for(loads, changed), as_of)
             table.upsert(alerts, [LOAD_ID], clear=changed, stamp=stamp)
 
     deliveries = tracking.reported_milestones(events).select(LOAD_ID, "delivery_appt", "actual_delivery")
@@ -72,7 +72,7 @@ def count_daily_status(
         stamp = f"batch {batch_id}"
         if table.stamp() == stamp:
             return
-        counts = tracking.daily_status(batch, loads)
+        counts = tracking.daily_status(batch, _loads_for(loads, batch))
         if table.exists():
             counts = tracking.add_up_daily_status(counts.unionByName(table.read()))
         table.replace(counts, stamp=stamp)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import itertools
 import re
 
 import pytest
@@ -53,11 +54,21 @@ def test_a_report_reads_only_what_it_needs_of_the_master(spark, tiny_dir):
 
 def test_a_lookup_reaches_the_scan_of_every_table_that_names_loads(spark, tiny_dir):
     plan = plan_of(QUERIES["load_lookup"](spark, tiny_dir, load_id="42"))
-    by_load = [line for line in plan.splitlines() if "FileScan parquet [master_bol_id" in line]
+    by_load = [line for line in plan.splitlines() if "FileScan parquet [master_bol_id" in line and tiny_dir in line]
     assert len(by_load) == 9
     assert all("EqualTo(master_bol_id,42)" in line for line in by_load)
 
 
+def test_a_search_thins_out_every_large_table_before_any_shuffle(spark, tiny_dir):
+    lines = plan_of(QUERIES["bol_number_search"](spark, tiny_dir)).splitlines()
+    large = [f"/{table}.parquet" for table in (*PER_LOAD_SOURCES, "freight_bills")]
+    large_scans = [number for number, line in enumerate(lines) if any(table in line for table in large)]
+    assert len(large_scans) == 10
+    for number in large_scans:
+        since_shuffle = itertools.takewhile(lambda line: "Exchange hash" not in line, reversed(lines[:number]))
+        assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in since_shuffle)
+
+
 def test_an_analysis_reads_only_the_list_fields_it_needs(spark, tiny_dir):
     (scan,) = scans(plan_of(QUERIES["carrier_on_time"](spark, tiny_dir)), "loads")
     assert "carriers:array<struct<carrier_type:string,scac:string>>" in scan

@@ -3,13 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from laneledger.operators import master
+from laneledger.operators import joins, master
 from laneledger.plans.audits.queries import master_fanout_audit
 from laneledger.plans.reports import queries as reports
 from laneledger.plans.shipments import queries as shipments
+from laneledger.plans.sql import equivalent_sql
 from laneledger.sources.schemas import SchemaError
 from tests.builders import address, at, bag, carrier, event, load, make_tables, only, records, reference
+from tests.compare import assert_matches_sql
 
 
 def charge(load_id: str, invoice: str | None, day: str | None, amount: str | None = "10", **columns) -> dict:
@@ -74,6 +77,22 @@ def test_parts_multiply_rows_and_rows_without_a_state_go(spark, tables):
     assert [row["master_bol_id"] for row in records(master.newest_first(rows))] == list("12222")
 
 
+def test_bundling_repeated_addresses_changes_no_row(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(master, "ADDRESSES_PER_BUNDLE", 2)
+    assert_matches_sql(shipments.shipment_master(spark, hostile_dir), equivalent_sql("shipment_master"), hostile_dir)
+
+
+def test_the_rows_of_a_load_with_very_many_equal_addresses_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(master, "ADDRESSES_PER_BUNDLE", 10)
+    copies = [address("1", "shipper", state_province="AA")] * 3 + [address("1", "consignee")] * 1001
+    rows = shipments.shipment_master(spark, make_tables(spark, loads=[load("1")], load_addresses=copies))
+    per_task = bag(rows.select(F.spark_partition_id()))
+    assert per_task.total() == 3003
+    assert max(per_task.values()) < 3003 / 4
+
+
 def test_the_fanout_audit_counts_only_address_pairs_that_the_master_keeps(spark, tables):
     expected = {
         "master_bol_id": "2", "master_rows": 4, "overstated_amount": 300.0,
