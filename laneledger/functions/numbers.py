@@ -54,10 +54,11 @@ def relative_change(before: ColumnOrName, after: ColumnOrName) -> Column:
 
 
 def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
-    """The exact quotient of two integers or decimals, rounded half away from zero; null for 0 below.
+    """The exact quotient of two integers or decimals, halves away from zero; null if the denominator is 0.
 
     Dividing first and rounding afterwards would round twice. Cutting the quotient off one digit
-    further on loses nothing, because that digit alone decides which way it rounds.
+    further on loses nothing, because that digit alone decides the direction. The quotient, with that digit,
+    must have at most 18 digits.
     """
     last_digit = F.lit(Decimal(1).scaleb(-places - 1))
     step = F.nullifzero(as_column(denominator)) * last_digit

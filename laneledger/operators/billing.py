@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.numbers import AMOUNT, or_zero, read_number, total
+from laneledger.functions.numbers import AMOUNT, grand_total, or_zero, read_number, total
 from laneledger.functions.rules import fails, first_label
 from laneledger.functions.times import read_date
 from laneledger.operators.feeds import ACCRUAL, from_feeds, is_eligible, is_open_accrual
@@ -101,11 +101,11 @@ def settlement_reconciliation(price_charges: DataFrame, bills: DataFrame) -> Dat
 
 def invoice_total_audit(price_charges: DataFrame) -> DataFrame:
     """The invoices and quotes whose stated total is a cent or more away from the sum of their lines."""
-    amount = F.col("amount")
+    amount, unreadable = F.col("amount"), F.isnull("amount")
     return (
         price_charges.withColumn("amount", read_number("charge_amount", AMOUNT))
         .groupBy(*SHEET_FIELDS)
-        .agg(*named(line_count=F.count("*"), unreadable_lines=F.count_if(amount.isNull()), lines_total=total(amount)))
+        .agg(*named(line_count=F.count("*"), unreadable_lines=F.count_if(unreadable), lines_total=grand_total(amount)))
         .select(
             LOAD_ID,
             "invoice_number",

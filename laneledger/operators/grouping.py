@@ -38,15 +38,22 @@ def unbundle_copies(rows: DataFrame, key: str, *bundles: str) -> DataFrame:
     return rows.drop(*bundles)
 
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], first_by: Sequence[ColumnOrName] = ()) -> DataFrame:
+def greatest_row(
+    rows: DataFrame, keys: Sequence[str], first_by: Sequence[ColumnOrName] = (), leading: int = 0
+) -> DataFrame:
     """One whole row per key: the greatest by ``first_by`` and then by the other columns, nulls last.
 
-    Every task reduces its own rows before the shuffle, and the pick does not depend on row order.
+    Every task reduces its own rows before the shuffle, and the pick does not depend on row order. Later
+    columns only break ties, so the first ``leading`` can be picked without them: whoever reads only
+    those does not pay for the rest.
     """
     values = [name for name in rows.columns if name not in keys]
     ranks = [as_column(rank).alias(f"_rank_{place}") for place, rank in enumerate(first_by)]
-    picked = rows.groupBy(*keys).agg(F.max(F.struct(*ranks, *values)).alias("_row"))
-    return picked.select(*keys, *(f"_row.{name}" for name in values))
+    picks = {"_all": values, "_leading": values[:leading]} if leading else {"_all": values}
+    picked = rows.groupBy(*keys).agg(*(F.max(F.struct(*ranks, *names)).alias(pick) for pick, names in picks.items()))
+    return picked.select(
+        *keys, *(f"_leading.{name}" for name in values[:leading]), *(f"_all.{name}" for name in values[leading:])
+    )
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: str, above: int) -> DataFrame:

@@ -32,10 +32,6 @@ def charge_kinds() -> dict[str, Column]:
     }
 
 
-def _priced_lines(price_charges: DataFrame) -> DataFrame:
-    return price_charges.where(F.isnotnull("total_amount"))
-
-
 def _typed_sheet_fields() -> list[Column]:
     """An invoice's own fields, in the order in which they decide which invoice is the latest."""
     return named(
@@ -53,7 +49,7 @@ def invoice_charges(price_charges: DataFrame) -> DataFrame:
     """One row per priced invoice or quote of a load, with its charges summed by kind."""
     kinds = charge_kinds()
     return (
-        _priced_lines(price_charges)
+        price_charges.where(F.isnotnull("total_amount"))
         .withColumn("amount", read_number("charge_amount"))
         .groupBy(*SHEET_FIELDS)
         .agg(
@@ -68,19 +64,11 @@ def invoice_charges(price_charges: DataFrame) -> DataFrame:
 def latest_invoice(price_charges: DataFrame, undated_first: bool = False) -> DataFrame:
     """Each load's most recent invoice. Ties are broken by the other columns, from left to right.
 
-    A quote has no date, so it wins only where nothing is dated, unless ``undated_first`` is set.
-    """
-    invoices = invoice_charges(price_charges)
-    return greatest_row(invoices, [LOAD_ID], first_by=[F.isnull("invoice_date")] if undated_first else [])
-
-
-def latest_invoice_amount(price_charges: DataFrame) -> DataFrame:
-    """The ``total_invoice_amount`` of ``latest_invoice``, in one shuffle and without reading any charge.
-
-    The charges only break ties between invoices of the same amount.
+    A quote has no date, so it wins only where nothing is dated, unless ``undated_first`` is set. Most
+    readers want only the four leading columns, date to settlement; for them no charge is even read.
     """
-    sheets = _priced_lines(price_charges).select(LOAD_ID, *_typed_sheet_fields())
-    return greatest_row(sheets.select(LOAD_ID, "invoice_date", "invoice_number", "total_invoice_amount"), [LOAD_ID])
+    first_by = [F.isnull("invoice_date")] if undated_first else []
+    return greatest_row(invoice_charges(price_charges), [LOAD_ID], first_by, leading=4)
 
 
 def load_gl_account(price_charges: DataFrame, freight_bills: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from laneledger.operators.joins import join_per_key
 from laneledger.operators.waterfall import LOW, Confidence, as_doubles, pct_changes, trend_labels, year_ratios
 from laneledger.session import checkpoint
 
-# Amounts are multiplied as whole millionths, because Spark rounds a wide product of fractions.
-_UNITS_PER_DOLLAR = 1_000_000
+# Amounts are multiplied as whole numbers, because Spark drops decimals from a wide product.
+_UNITS_PER_DOLLAR = 100_000
 
 
 def lane_mix(weekly: DataFrame, years: YearPair = YEARS, weeks: int = WEEKS_PER_QUARTER) -> DataFrame:
@@ -70,7 +70,7 @@ def lane_mix_waterfall(mix: DataFrame, years: YearPair = YEARS, confidence: Conf
     """
 
     def units(amount: Column) -> Column:
-        return (amount * _UNITS_PER_DOLLAR).cast("decimal(20,0)")
+        return (amount * _UNITS_PER_DOLLAR).cast("decimal(19,0)")
 
     def cost_at_rate(year: int) -> Column:
         """A year's goods value times its rate: its cost, unless the cap applies or there were no goods."""

@@ -8,7 +8,7 @@ from laneledger.functions.numbers import rounded_quotient
 from laneledger.functions.text import matches_whole
 from laneledger.operators import graph
 from laneledger.operators.activity import between_two_plants, is_truckload
-from laneledger.operators.joins import join_per_key
+from laneledger.operators.joins import assemble, join_per_key
 from laneledger.session import checkpoint
 from laneledger.sources.schemas import LOAD_ID
 
@@ -49,17 +49,11 @@ def po_linked_loads(load_orders: DataFrame) -> DataFrame:
         load_orders.where(matches_whole("po_number", ORDER_NUMBER)).select(LOAD_ID, "po_number").distinct()
     )
     components = graph.group_by_shared_tags(links, LOAD_ID, "po_number")
-    component = F.coalesce("component", LOAD_ID).alias("component")
     # An order lies in one group only, so crediting it to its lowest load counts it once.
-    credited = links.groupBy("po_number").agg(F.min(LOAD_ID).alias(LOAD_ID)).select(LOAD_ID, F.lit(1).alias("orders"))
-    members = checkpoint(
-        links.select(LOAD_ID, F.lit(0).alias("orders"))
-        .union(credited)
-        .groupBy(LOAD_ID)
-        .agg(F.sum("orders").alias("orders"))
-        .join(components, LOAD_ID, "left")
-        .select(LOAD_ID, "orders", component)
-    )
+    credited = links.groupBy("po_number").agg(F.min(LOAD_ID).alias(LOAD_ID))
+    orders = credited.groupBy(LOAD_ID).agg(F.count("*").alias("orders"))
+    loads = assemble(links.select(LOAD_ID).distinct(), components, orders)
+    members = checkpoint(loads.withColumn("component", F.coalesce("component", LOAD_ID)))
     groups = members.groupBy("component").agg(
         *named(group_id=F.min(LOAD_ID), group_loads=F.count("*"), group_orders=F.sum("orders"))
     )

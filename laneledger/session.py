@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         temporary = tempfile.TemporaryDirectory(prefix="laneledger-", ignore_cleanup_errors=True)
         atexit.register(temporary.cleanup)
-        folder = Path(temporary.name).as_uri()
+        folder = f"file:{temporary.name}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

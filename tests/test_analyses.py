@@ -165,6 +165,7 @@ def test_the_spend_bridge_shows_what_each_stage_drops_or_multiplies(spark):
 
 
 def test_site_suggestions(spark):
+    # The misspelling is made up for the test.
     bills = [bill("1", 1, "North DC-Notrh DC"), bill("2", 1, "Far away-Notrh DC")]
     bills.append(bill("3", 1, "North DC-North DC", dest_zip=None))
     tables = make_tables(spark, freight_bills=bills, facilities=plants("North DC"))

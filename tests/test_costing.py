@@ -202,6 +202,17 @@ def test_the_mix_waterfall_and_its_summary(spark):
     assert summary["nongolive_lane_mix_effect"] == approx(1 / 31 * 20_000 * 0.02 - 900)
 
 
+def test_both_waterfalls_stay_exact_up_to_the_largest_amounts(spark):
+    big = 10**13
+    bills = [bill(lane, 2 * big, lane, 2024) for lane in ("A-B", "B-A")] + [bill("3", big), bill("4", big, "B-A")]
+    volumes = [goods(big // 20, lane, year) for lane in ("A-B", "B-A") for year in (2024, 2025, 2025)] * 80
+    tables = lane_tables(spark, bills, volumes)
+    for query in (costing.lane_cost_waterfall, costing.lane_mix_waterfall):
+        found = bag(query(spark, tables), "cogs_volume_effect", "efficiency_trend")
+        assert found == bag([(2 * big, "Improved Efficiency")] * 2)
+    assert only(costing.golive_period_summary(spark, tables))["nongolive_cogs_2025"] == 16 * big
+
+
 def test_waterfall_invariants(spark, small_dir):
     rows = costing.lane_cost_waterfall(spark, small_dir).where("volume_confidence != 'Low'")
     assert {row["waterfall_residual"] for row in records(rows)} == {0}

@@ -147,6 +147,7 @@ def test_describe_is_exact(spark):
 
 
 def test_vendors_are_united_by_code_name_and_site_and_by_nothing_else(spark):
+    # The firms, addresses and typing slips are made up. Loads with the same first letter have the same vendor.
     shippers = {
         "a1": ("V1", "Brenn Céramique, Inc.", "1 Main St", "01000"),
         "a2": ("V1", "Brenn Céramique, Inc.", "1 Main St", "01000"),

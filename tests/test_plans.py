@@ -50,6 +50,7 @@ def test_a_report_reads_only_what_it_needs_of_the_master(spark, tiny_dir):
     plan = plan_of(QUERIES["monthly_spend"](spark, tiny_dir))
     assert not scans(plan, "load_references") and not scans(plan, "freight_bills")
     assert not re.findall("comments|packages|activities", *scans(plan, "loads"))
+    assert not re.findall("charge_amount", *scans(plan, "price_charges"))
 
 
 def test_a_lookup_reaches_the_scan_of_every_table_that_names_loads(spark, tiny_dir):
