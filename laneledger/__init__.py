@@ -1,8 +1,8 @@
 """Freight and lane analytics on PySpark.
 
-``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into
-DataFrames, ``sources`` reads and stores tables, ``streaming`` keeps stored tables current, and
-``plans`` wires them into queries and jobs that take ``(spark, data_dir)``.
+``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into DataFrames,
+``sources`` reads and stores tables, ``loading`` and ``streaming`` keep stored tables current, and ``plans``
+wires them into queries and jobs that take a session and the place of the source tables.
 """
 
 __version__ = "0.1.0"

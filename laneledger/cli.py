@@ -54,6 +54,12 @@ def _list_queries() -> None:
             print(f"  {name:<28}{inspect.getdoc(query).splitlines()[0].replace('``', '')}")
 
 
+def _list_superseded(store: Store) -> None:
+    for name in store.names():
+        for folder in store.table(name).superseded():
+            print(folder)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     query = all_queries()[arguments.name]
     settings = read_settings(query, arguments.set)
@@ -119,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "query published results with Spark SQL", "--output").add_argument("statement")
     share = command("share", _share, "point catalog views at published results", "--output", "--database")
     share.add_argument("tables", nargs="+", metavar="TABLE")
+    superseded = commands.add_parser("superseded", help="list the folders that no published table uses any more")
+    superseded.add_argument("--output", required=True, help=places["--output"])
     command("reload-staging", _reload_staging, "replace the current year's freight bills", "--data", "--delivery")
     load_status = command("load-status", _load_status, "load extracts of status messages", "--delivery", "--output")
     load_status.add_argument(
@@ -132,5 +140,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         _list_queries()
+    elif arguments.command == "superseded":
+        _list_superseded(Store(spark or build_session(), arguments.output))
     else:
         arguments.action(spark or build_session(), arguments).show(arguments.show, truncate=40)

@@ -16,8 +16,7 @@ from laneledger.sources.tables import Tables, stream_table
 from laneledger.streaming import jobs
 
 
-def _catch_up(start: Callable[..., StreamingQuery], stream: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    store = Store(stream.sparkSession, output_dir)
+def _catch_up(start: Callable[..., StreamingQuery], stream: DataFrame, store: Store, name: str) -> DataFrame:
     start(stream, table=store.table(name)).awaitTermination()
     return store.open(name)
 
@@ -25,31 +24,32 @@ def _catch_up(start: Callable[..., StreamingQuery], stream: DataFrame, output_di
 def status_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest version of each status message, with the number of times it was received."""
     events = stream_table(spark, data_dir, "status_events")
-    return _catch_up(jobs.ingest_status_messages, events, output_dir, "status_messages")
+    return _catch_up(jobs.ingest_status_messages, events, Store(spark, output_dir), "status_messages")
 
 
 def milestones_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each load's milestones and transit hours, kept current as status messages come in."""
     start = partial(jobs.track_milestones, loads=Tables.in_folder(spark, data_dir).loads)
-    return _catch_up(start, stream_table(spark, data_dir, "status_events"), output_dir, "load_milestones")
+    return _catch_up(start, stream_table(spark, data_dir, "status_events"), Store(spark, output_dir), "load_milestones")
 
 
 def daily_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each carrier's status messages per day, and how many of them were reported late."""
     start = partial(jobs.count_daily_status, loads=Tables.in_folder(spark, data_dir).loads)
-    return _catch_up(start, stream_table(spark, data_dir, "status_events"), output_dir, "daily_status")
+    return _catch_up(start, stream_table(spark, data_dir, "status_events"), Store(spark, output_dir), "daily_status")
 
 
 def late_delivery_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str = AS_OF
 ) -> DataFrame:
     """The live list of loads that missed their delivery appointment or are overdue."""
-    start = partial(jobs.alert_late_deliveries, loads=Tables.in_folder(spark, data_dir).loads, as_of=as_of)
-    return _catch_up(start, stream_table(spark, data_dir, "status_events"), output_dir, "delivery_alerts")
+    store, loads = Store(spark, output_dir), Tables.in_folder(spark, data_dir).loads
+    start = partial(jobs.alert_late_deliveries, loads=loads, all_deliveries=store.table("delivery_times"), as_of=as_of)
+    return _catch_up(start, stream_table(spark, data_dir, "status_events"), store, "delivery_alerts")
 
 
 def weekly_lane_costs_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weekly lane trailers and spend, kept current as bill files arrive."""
     fixed = Tables.in_folder(spark, data_dir)
     start = partial(jobs.cost_lane_weeks, facilities=fixed.facilities, fiscal_days=fixed.fiscal_days)
-    return _catch_up(start, stream_table(spark, data_dir, "freight_bills"), output_dir, "current_lane_costs")
+    return _catch_up(start, stream_table(spark, data_dir, "freight_bills"), Store(spark, output_dir), "current_lane_costs")

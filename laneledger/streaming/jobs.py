@@ -38,14 +38,19 @@ def track_milestones(
 
 
 def alert_late_deliveries(
-    events: DataFrame, loads: DataFrame, table: StoredTable, as_of: str | date, every: str | None = None
+    events: DataFrame,
+    loads: DataFrame,
+    table: StoredTable,
+    all_deliveries: StoredTable,
+    as_of: str | date,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the list of late and overdue loads. A message that clears an alert takes it off the list.
 
-    A silent load falls overdue without any message. So the delivery times of all loads are stored too,
-    and a start with another ``as_of`` than the last first judges them all anew.
+    A silent load falls overdue without any message. So the delivery times of all loads are kept in
+    ``all_deliveries``, and a start with another ``as_of`` than the last first judges them all anew.
     """
-    all_deliveries, stamp = StoredTable(table.spark, f"{table.folder}/_deliveries"), f"as of {as_of}"
+    stamp = f"as of {as_of}"
     if table.stamp() not in (None, stamp):
         table.replace(tracking.delivery_alerts(all_deliveries.read(), loads, as_of), stamp=stamp)
 

@@ -115,3 +115,14 @@ def test_reloaded_bills_flow_into_a_published_result_that_sql_can_read(spark, tm
     capsys.readouterr()
     cli.main(["sql", "--output", output, "SELECT sum(total_spend) FROM weekly_lane_costs"], spark)
     assert "123.0000" in capsys.readouterr().out
+
+
+def test_a_second_run_supersedes_the_first_and_can_be_shared(spark, tiny_dir, tmp_path, capsys):
+    output = ["--output", str(tmp_path)]
+    for _ in range(2):
+        cli.main(["run", "map_center", "--data", tiny_dir, *output], spark)
+    capsys.readouterr()
+    cli.main(["superseded", *output], spark)
+    assert capsys.readouterr().out.split() == [str(folder) for folder in tmp_path.glob("map_center/0000000001-*")]
+    cli.main(["share", *output, "--database", "default", "map_center"], spark)
+    assert spark.newSession().table("default.map_center").count() == 1
