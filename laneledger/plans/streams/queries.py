@@ -50,6 +50,6 @@ def late_delivery_stream(
 
 def weekly_lane_costs_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weekly lane trailers and spend, kept current as bill files arrive."""
-    fixed = Tables.in_folder(spark, data_dir)
+    bills, fixed = stream_table(spark, data_dir, "freight_bills"), Tables.in_folder(spark, data_dir)
     start = partial(jobs.cost_lane_weeks, facilities=fixed.facilities, fiscal_days=fixed.fiscal_days)
-    return _catch_up(start, stream_table(spark, data_dir, "freight_bills"), Store(spark, output_dir), "current_lane_costs")
+    return _catch_up(start, bills, Store(spark, output_dir), "current_lane_costs")

@@ -1,5 +1,6 @@
 """Opening source tables and CSV extracts."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -78,3 +79,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder]
+    assert Path(folder.removeprefix("file:")).is_dir()
