@@ -52,16 +52,17 @@ def _contract_blocks(edges: DataFrame, level: int, edges_per_block: int) -> Data
         if block:
             yield from contract(block)
 
+    node_type = edges.schema["a"].dataType.simpleString()
     # Ranges keep neighbouring ids together, and still split a node that has very many edges.
     return (
         edges.repartitionByRange("a", "b")
         .withColumns({f"{end}_hash": F.xxhash64(F.lit(level), end) for end in ("a", "b")})
-        .mapInArrow(contract_partition, "node string, root string")
+        .mapInArrow(contract_partition, f"node {node_type}, root {node_type}")
     )
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Each ``node`` of the undirected text edges ``a``-``b``, with one node of its ``component``.
+    """Each ``node`` of the undirected edges ``a``-``b``, with one node of its ``component``.
 
     Every task contracts its blocks of edges. A node that lies in several blocks ties their roots
     together; those ties are the next, smaller graph, and so on until none is left. Which node names a

@@ -67,10 +67,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: slower to set up, smaller, and of a size that Spark knows."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
