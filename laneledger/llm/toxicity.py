@@ -39,10 +39,10 @@ class Training(NamedTuple):
 
     max_examples: int = 20_000
     max_vocabulary: int = 1024
-    min_evidence: float = 10.0
+    min_evidence: float = 15.0
     dimensions: int = 16
-    steps: int = 1200
-    batch_size: int = 256
+    steps: int = 600
+    batch_size: int = 128
     learning_rate: float = 0.02
     weight_decay: float = 1e-4
     seed: int = 0
