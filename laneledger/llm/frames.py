@@ -46,9 +46,11 @@ def whole_row() -> Column:
 
 def unpack_row(rows: DataFrame, *added: Column | str) -> DataFrame:
     """The caller's columns again, followed by the added ones, which replace any of the same name."""
-    taken = {name.lower() for name in rows.select(*added).columns}
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
+    # The added columns are worked out first, so that none of the caller's can be mistaken for a working column.
+    rows = rows.select("row", *added)
+    names = rows.columns[1:]
+    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in map(str.lower, names)]
+    return rows.select(*(rows["row"][name].alias(name) for name in own), *names)
 
 
 def document_key() -> Column:
