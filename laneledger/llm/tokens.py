@@ -1,8 +1,6 @@
 """Encoding every document once into a table of token ids in the shared folder, for later passes to read."""
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -12,22 +10,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from laneledger.llm import ragged
+from laneledger.llm.encoders import encoder_for
 from laneledger.llm.frames import text_slices
-from laneledger.llm.words import SPACE, WHITE_SPACE, as_bytes, spaced_bytes, split_at_spaces, word_rule
 from laneledger.session import materialize
 
-WORD_RULE = word_rule(WHITE_SPACE, fold_case=False)
-
-# The letters of ASCII and Latin-1, and punctuation that ends a word when it follows one of them.
-PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-PLAIN_LETTERS = "".join(PLAIN_WORD.findall(bytes(range(256)).decode("latin-1")))
-CLOSING_MARKS = '.,;:!?#$%&*)"'
-
-REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 600_000, 64
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 
 def tokenizer_path(name: str) -> str:
@@ -35,82 +24,6 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
-    """Encodes whole texts without special tokens, truncation or padding."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds between the texts."""
-        ids = [self._ids(text.decode(errors="replace")) for text in as_bytes(texts.cast(pa.binary()).fill_null(b""))]
-        return np.concatenate(ids).astype(np.uint32), ragged.bounds_of([len(own) for own in ids])
-
-
-class WordEncoder(TextEncoder):
-    """The same ids ten times as fast, for a tokenizer that drops white space and encodes each word alone.
-
-    A word's ids are remembered, and a word of plain letters goes straight to the tokenizer's model, spelt
-    as the tokenizer would have prepared each letter.
-    """
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self.model = self.tokenizer.model
-        self.spelling = {ord(letter): self._prepared(letter) for letter in PLAIN_LETTERS}
-        self.remembered: dict[bytes, bytes] = {}
-        self.is_mark = bytes(chr(byte) in CLOSING_MARKS for byte in range(256))
-        self.ends_letter = np.zeros((256, 256), bool)
-        for *lead, last in map(str.encode, PLAIN_LETTERS):
-            self.ends_letter[lead or slice(None), last] = True
-
-    def _prepared(self, letter: str) -> str:
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
-        return "".join(piece for piece, _ in pieces)
-
-    def _encode_word(self, spelling: bytes) -> bytes:
-        word = spelling.decode(errors="replace")
-        if PLAIN_WORD.fullmatch(word):
-            ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
-        else:
-            ids = self._ids(word)
-        packed = array("I", ids).tobytes()
-        if len(spelling) <= LONGEST_REMEMBERED_WORD:
-            self.remembered[spelling] = packed
-        return packed
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered.clear()
-        data, bounds = spaced_bytes(texts, WORD_RULE)
-        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self.is_mark), bool))
-        cuts = marks[self.ends_letter[data[marks - 2], data[marks - 1]]]
-        words = split_at_spaces(np.insert(data, cuts, SPACE), bounds + np.searchsorted(cuts, bounds))
-        recall = self.remembered.get
-        encoded = pa.array([recall(word) or self._encode_word(word) for word in as_bytes(words.spellings)], pa.binary())
-        ids, word_bounds = ragged.from_binary(encoded.take(words.codes), np.uint32)
-        return ids, word_bounds[words.bounds]
-
-
-def encoder_for(definition: str) -> TextEncoder:
-    """A ``WordEncoder`` if the tokenizer marks word ends and a trial gives the same ids; else a ``TextEncoder``."""
-    whole = TextEncoder(definition)
-    tokenizer = whole.tokenizer
-    steps = getattr(tokenizer.model, "end_of_word_suffix", None) or None, tokenizer.normalizer, tokenizer.pre_tokenizer
-    if any(step is None for step in steps):
-        return whole
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    marked = [f"{word}{mark}{mark}x" for word in ("a", "É", "It's", "1") for mark in CLOSING_MARKS]
-    trial = pa.array([space.join([PLAIN_LETTERS, *marked, *added, "", "z"]) for space in WHITE_SPACE.decode()])
-    by_word = WordEncoder(definition)
-    return by_word if all(map(np.array_equal, by_word.encode(trial), whole.encode(trial))) else whole
-
-
 class TokenTable(NamedTuple):
     """``rows`` has ``doc_id``, ``n_tokens`` and ``ids``, the bytes of an array of ``id_type``.
 
@@ -128,12 +41,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> TokenTable:
     trial = encoder_for(definition)
     encoder_class, id_limit = type(trial), max(*trial.tokenizer.get_vocab().values(), end_id) + 1
     id_type = "<u2" if id_limit <= 2**16 else "<u4"
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps a broadcast value from task to task, and so the encoder that it puts there, with its words.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = None, TaskContext.get().partitionId(), 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = encoder_class(shared.value["definition"])
+        encoder, part, before = shared.value["encoder"], TaskContext.get().partitionId(), 0
         for batch in batches:
-            encoder = encoder or encoder_class(shared.value)
             for run in text_slices(batch["text"], SLICE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][run])
                 ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))

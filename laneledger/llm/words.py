@@ -42,16 +42,18 @@ def spaced_bytes(texts: pa.Array, rule: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes().translate(rule), np.uint8), bounds
 
 
-def split_at_spaces(data: np.ndarray, text_bounds: np.ndarray) -> Words:
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the words in ``spaced_bytes``."""
     edges = np.flatnonzero(np.diff(data != SPACE, prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
-    letters = np.frombuffer(data.tobytes().translate(None, b" "), np.uint8)
-    words = to_binary(letters, bounds_of(ends - starts)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_bounds))
+    return edges[0::2], edges[1::2] - edges[0::2]
 
 
 def split_words(texts: pa.Array, rule: bytes) -> Words:
-    return split_at_spaces(*spaced_bytes(texts, rule))
+    data, text_bounds = spaced_bytes(texts, rule)
+    starts, lengths = word_places(data)
+    letters = np.frombuffer(data.tobytes().translate(None, b" "), np.uint8)
+    words = to_binary(letters, bounds_of(lengths)).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_bounds))
 
 
 def as_bytes(spellings: pa.BinaryArray) -> list[bytes]:
