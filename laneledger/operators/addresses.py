@@ -60,11 +60,11 @@ def with_region(rows: DataFrame, state_regions: DataFrame, state: str) -> DataFr
     return look_up(rows, regions, state).fillna(NO_REGION)
 
 
-def with_cost_center(endpoints: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Add the ``cost_center`` record of every facility with the address's location code, or null."""
+def with_cost_center(endpoints: DataFrame, facilities: DataFrame, code: str = "location_code") -> DataFrame:
+    """Add the ``cost_center`` record of every facility with the location code in column ``code``, or null."""
     record = F.struct(*named(reporting_dc="dc_report", reporting_cc="cc_report"))
-    centers = facilities.select(*named(location_code="loc_code", cost_center=record))
-    return look_up(endpoints, centers.distinct(), "location_code")
+    centers = facilities.select(F.col("loc_code").alias(code), record.alias("cost_center"))
+    return look_up(endpoints, centers.distinct(), code)
 
 
 def truckload_plants(loads: DataFrame, addresses: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -1,85 +1,53 @@
 """Which loads the shipment master multiplies, and by how much reports on it overstate their spend."""
 
-import operator
-from functools import reduce
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.columns import ColumnOrName
+from laneledger.functions.columns import named
 from laneledger.functions.numbers import or_zero
-from laneledger.operators import addresses, invoices, loads, tracking
-from laneledger.operators.addresses import SIDES, at_end
+from laneledger.operators import invoices, loads, tracking
+from laneledger.operators.address_parts import address_parts, at_least_one, combinations, part_counts
 from laneledger.operators.joins import assemble
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.tables import Tables
 
-ADDRESS_COUNTS = ("shipper_rows", "consignee_rows")
+OWN_COUNTS = ("shipment_rows", "carrier_rows")
+PLANT_COUNTS = ("origin_plant_rows", "dest_plant_rows")
+REASON_COUNTS = ("pickup_reason_rows", "delivery_reason_rows")
 SOURCE_COUNTS = (
-    "shipment_rows", "carrier_rows", *ADDRESS_COUNTS, "origin_plant_rows", "dest_plant_rows",
-    "region_rows", "cost_center_rows", "pickup_reason_rows", "delivery_reason_rows",
+    *OWN_COUNTS, "shipper_rows", "consignee_rows", *PLANT_COUNTS, "region_rows", "cost_center_rows", *REASON_COUNTS,
 )
 
 
-def _at_least_one(count: ColumnOrName) -> Column:
-    return F.greatest(count, F.lit(1))
-
-
-def _source_counts(tables: Tables) -> DataFrame:
-    """Each load's rows in every source that can multiply it, and its addresses that have a state."""
-
-    def tally(rows: DataFrame, **counts: Column) -> DataFrame:
-        return rows.select(LOAD_ID, *(count.cast("int").alias(name) for name, count in counts.items()))
-
-    origin, destination, has_state = at_end("origin"), at_end("dest"), F.isnotnull("state")
-    stage, one = F.col("stage"), F.lit(1)
-    tallies = [
-        tally(
-            tables.loads,
-            shipment_rows=F.array_size(F.array_compact("shipments")),
-            carrier_rows=F.array_size(loads.responsible_list()),
-            load_rows=one,
-        ),
-        tally(
-            addresses.load_endpoints(tables.load_addresses),
-            shipper_rows=origin,
-            consignee_rows=destination,
-            shipper_states=origin & has_state,
-            consignee_states=destination & has_state,
-        ),
-        tally(
-            addresses.truckload_plants(tables.loads, tables.load_addresses, tables.facilities),
-            origin_plant_rows=origin,
-            dest_plant_rows=destination,
-        ),
-        tally(addresses.consignee_regions(tables.load_addresses, tables.state_regions), region_rows=one),
-        tally(addresses.consignee_cost_centers(tables.load_addresses, tables.facilities), cost_center_rows=one),
-        tally(
-            tracking.late_reasons(tables.status_events),
-            pickup_reason_rows=stage == "pickup",
-            delivery_reason_rows=stage == "delivery",
-        ),
-    ]
-    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tallies)
-    return rows.groupBy(LOAD_ID).agg(*(or_zero(F.sum(name)).alias(name) for name in rows.columns[1:]))
-
-
 def fanout_audit(tables: Tables) -> DataFrame:
     """The loads that have several master rows, their rows in each source, and the spend overstated.
 
     Master rows are counted, not built, so the audit also runs where the master would be enormous. They
     are the product of the sources' rows, less the pairs of addresses of which neither has a state.
     """
-    listed = [_at_least_one(name) for name in ADDRESS_COUNTS]
-    stateless = [rows - F.col(f"{side}_states") for rows, side in zip(listed, SIDES.values())]
-    address_pairs = operator.mul(*listed) - operator.mul(*stateless)
-    factors = [_at_least_one(name) for name in SOURCE_COUNTS if name not in ADDRESS_COUNTS]
+    own = named(
+        shipment_rows=F.array_size(F.array_compact("shipments")),
+        carrier_rows=F.array_size(loads.responsible_list()),
+        by_truckload=loads.goes_by_truckload(),
+    )
+    reasons = [F.count_if(F.col("stage") == stage).alias(f"{stage}_reason_rows") for stage in tracking.LATE_STAGES]
+    counted = assemble(
+        tables.loads.select(LOAD_ID, *own).join(part_counts(address_parts(tables, {}), tables.facilities), LOAD_ID),
+        tracking.late_reasons(tables.status_events).groupBy(LOAD_ID).agg(*reasons),
+        invoices.latest_invoice(tables.price_charges),
+    )
     master_rows = F.col("master_rows")
-    multiplied = (
-        _source_counts(tables)
-        .withColumn("master_rows", reduce(operator.mul, factors, F.col("load_rows") * address_pairs))
+    others = [at_least_one(name).cast("long") for name in OWN_COUNTS + REASON_COUNTS]
+    return (
+        counted.withColumn("master_rows", combinations() * math.prod(others))
         .where(master_rows > 1)
+        .withColumns({name: F.when(F.col("by_truckload"), F.col(name)) for name in PLANT_COUNTS})
+        .select(
+            LOAD_ID,
+            master_rows,
+            *(or_zero(name).cast("long").alias(name) for name in SOURCE_COUNTS),
+            (F.col("total_invoice_amount") * (master_rows - 1)).alias("overstated_amount"),
+        )
     )
-    overstated = (F.col("total_invoice_amount") * (master_rows - 1)).alias("overstated_amount")
-    invoiced = assemble(multiplied, invoices.latest_invoice(tables.price_charges))
-    return invoiced.select(LOAD_ID, master_rows, *SOURCE_COUNTS, overstated)

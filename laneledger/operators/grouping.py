@@ -16,28 +16,6 @@ def distinct_wide_rows(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
-def bundle_copies(rows: DataFrame, bundle: str, size: int) -> DataFrame:
-    """Let one row stand for up to ``size`` equal ones. The new column ``bundle`` says for how many."""
-    first, count = F.col("_first"), F.col("_count")
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(size))))
-        .select(*rows.columns, F.struct(first, F.least(count - first, F.lit(size)).alias("copies")).alias(bundle))
-    )
-
-
-def unbundle_copies(rows: DataFrame, key: str, *bundles: str) -> DataFrame:
-    """Undo ``bundle_copies``, with the bundles of a key dealt out over all tasks. A null bundle is one row."""
-    spark = rows.sparkSession
-    # The number is stated because Spark would merge the partitions, which look small until they are expanded.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    rows = rows.repartition(tasks, key, *bundles)
-    for bundle in bundles:
-        rows = rows.withColumn(bundle, F.explode_outer(F.sequence(F.lit(1), F.col(f"{bundle}.copies"))))
-    return rows.drop(*bundles)
-
-
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], first_by: Sequence[ColumnOrName] = (), leading: int = 0
 ) -> DataFrame:

@@ -6,18 +6,19 @@ count such a load several times. ``fanout.fanout_audit`` shows where, and ``fact
 one row per load.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.numbers import positive_ratio
+from laneledger.functions.numbers import or_zero, positive_ratio
 from laneledger.functions.text import lane_name
-from laneledger.operators import addresses, invoices, loads, references, tracking
+from laneledger.operators import address_parts, addresses, invoices, loads, references, tracking
+from laneledger.operators.address_parts import at_least_one
 from laneledger.operators.addresses import SIDES, at_end
 from laneledger.operators.calendar import with_fiscal_day
-from laneledger.operators.grouping import bundle_copies, unbundle_copies
 from laneledger.operators.joins import assemble, is_small, look_up, thin_out
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
@@ -61,36 +62,59 @@ DETAIL_COLUMNS = (
 
 MASTER_COLUMNS = (*CORE_COLUMNS, *DETAIL_COLUMNS)
 
-# Beyond this many addresses of one load, its repeated ones are spread over several tasks.
-ADDRESSES_PER_BUNDLE = 5_000
+ADDRESS_FIELDS = tuple(name for name in END_COLUMNS if name not in addresses.NO_PLANT)
 
+# The master's column for the reasons of each stage.
+LATE_REASONS = {"p_late_reason": "pickup", "d_late_reason": "delivery"}
 
-def shipment_master(tables: Tables) -> DataFrame:
-    """All columns of the master, for loads with a state at either end.
 
-    Addresses are the one source whose repeats stay, so they cannot be reduced for good. If a load has very
-    many, the repeats go through the joins in bundles and are restored afterwards, by all tasks together.
-    """
-    tables.require(*MASTER_SOURCES)
-    endpoints = addresses.load_endpoints(tables.load_addresses)
-    ends = {f"{end}_bundle": end_rows(endpoints, end) for end in SIDES}
-    if _has_crowded_load(tables.load_addresses):
-        bundled = [bundle_copies(rows, bundle, ADDRESSES_PER_BUNDLE) for bundle, rows in ends.items()]
-        rows = unbundle_copies(_join_parts(tables, endpoints, bundled), LOAD_ID, *ends)
-    else:
-        rows = _join_parts(tables, endpoints, ends.values())
+def shipment_master(tables: Tables) -> DataFrame:
+    """All columns of the master, for loads with a state at either end. It is one lazy plan at every size."""
+    rows = address_parts.with_part_lists(_without_addresses(tables), tables, dict.fromkeys(SIDES, ADDRESS_FIELDS))
+    ends = {f"{end}_{name}": F.col(f"{end}.{name}") for end in SIDES for name in ADDRESS_FIELDS}
+    rows = _spread(rows, *SIDES).withColumns(ends).where(F.isnotnull("origin_state") | F.isnotnull("dest_state"))
+    copies = math.prod(at_least_one(f"{end}.copies") for end in SIDES).cast("int")
+    rows = _spread(rows.withColumn("copy", F.array_repeat(F.lit(True), copies)), "region", "cost_center", *LATE_REASONS)
+    rows = addresses.with_region(rows.withColumn("state", F.col("region.state")), tables.state_regions, "state")
+    plants = addresses.plants_by_name(tables.facilities)
+    for end in SIDES:
+        rows = _with_plants(rows, plants, end)
 
     origin, destination = (F.concat(f"{end}_city", F.lit(", "), f"{end}_state") for end in SIDES)
     derived = {
+        # A load without a consignee has not even "No Region".
+        **{name: F.when(F.isnotnull("region"), F.col(name)) for name in addresses.NO_REGION},
+        **{name: F.col(f"cost_center.cost_center.{name}") for name in ("reporting_cc", "reporting_dc")},
+        **{name: F.col(f"{name}.status_reason_code") for name in LATE_REASONS},
         "lane_state_to_state": lane_name("origin_state", "dest_state"),
         "lane_description": F.concat(origin, F.lit(" to "), destination),
         "cost_per_mile": positive_ratio("total_invoice_amount", "distance_miles"),
     }
-    return rows.withColumns(derived).selectExpr(*MASTER_COLUMNS)
+    return _spread(rows.withColumns(derived), "copy").selectExpr(*MASTER_COLUMNS)
 
 
-def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
-    """The master rows of the loads that ``chosen``, a written table, names.
+def counted_master(tables: Tables, **fields: Sequence[str]) -> DataFrame:
+    """The master for reports that only add it up: each row says how many ``master_rows`` it stands for.
+
+    Plants, regions, cost centres and late reasons are counted and not spelt out. So are addresses, but for
+    the ``origin`` and ``dest`` fields that are asked for.
+    """
+    rows = _without_addresses(tables)
+    parts = address_parts.address_parts(tables, fields)
+    rows = rows.join(address_parts.part_counts(parts, tables.facilities), LOAD_ID)
+    for end, names in fields.items():
+        listed, stated = f"{SIDES[end]}_rows", f"{SIDES[end]}_states"
+        own = {f"{end}_{name}": name for name in names}
+        own |= {listed: "copies", stated: F.when(F.col("has_state"), F.col("copies"))}
+        spelt_out = parts.where(address_parts.is_kind(end)).select(LOAD_ID, *named(**own))
+        rows = assemble(rows.drop(listed, stated), spelt_out).withColumn(stated, or_zero(stated))
+    reasons = math.prod(at_least_one(F.array_size(name)) for name in LATE_REASONS)
+    counted = rows.withColumn("master_rows", address_parts.combinations() * reasons)
+    return counted.where(F.col("master_rows") > 0).drop(*LATE_REASONS)
+
+
+def sources_of(tables: Tables, chosen: DataFrame) -> Tables:
+    """The sources as far as the master needs them for the loads that ``chosen``, a written table, names.
 
     A short list is sent to the tasks that read the sources, so that no other load's rows are shuffled.
     A long one picks only the load records: the other sources are cheaper to reduce than to shuffle raw.
@@ -98,16 +122,22 @@ def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
     tables.require(*MASTER_SOURCES)
     ids = chosen.select(LOAD_ID)
     if not is_small(ids):
-        return shipment_master(tables.replace(loads=tables.loads.join(ids, LOAD_ID, "left_semi")))
-    narrowed = {name: thin_out(getattr(tables, name), ids) for name in PER_LOAD_SOURCES}
-    invoice_numbers = materialize(narrowed["price_charges"].select("invoice_number").distinct())
-    return shipment_master(tables.replace(**narrowed, freight_bills=thin_out(tables.freight_bills, invoice_numbers)))
+        return tables.replace(loads=tables.loads.join(ids, LOAD_ID, "left_semi"))
+    return tables.replace(**{name: thin_out(getattr(tables, name), ids) for name in PER_LOAD_SOURCES})
+
+
+def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
+    """The master rows of the ``chosen`` loads. For a short list, the bills are thinned out like ``sources_of``."""
+    narrowed = sources_of(tables, chosen)
+    if is_small(chosen.select(LOAD_ID)):
+        invoice_numbers = materialize(narrowed.price_charges.select("invoice_number").distinct())
+        narrowed = narrowed.replace(freight_bills=thin_out(tables.freight_bills, invoice_numbers))
+    return shipment_master(narrowed)
 
 
 def end_rows(endpoints: DataFrame, end: str) -> DataFrame:
     """The addresses at one end of loads, under the master's column names."""
-    fields = {f"{end}_{name}": name for name in END_COLUMNS if name in endpoints.columns}
-    return endpoints.where(at_end(end)).select(LOAD_ID, *named(**fields))
+    return endpoints.where(at_end(end)).select(LOAD_ID, *named(**{f"{end}_{name}": name for name in ADDRESS_FIELDS}))
 
 
 def core_view(rows: DataFrame) -> DataFrame:
@@ -120,34 +150,27 @@ def newest_first(master: DataFrame) -> DataFrame:
     return master.orderBy(F.desc_nulls_last("shipment_created_date"), LOAD_ID)
 
 
-def _has_crowded_load(load_addresses: DataFrame) -> bool:
-    if is_small(load_addresses):
-        return False
-    return not load_addresses.groupBy(LOAD_ID).count().where(F.col("count") > ADDRESSES_PER_BUNDLE).isEmpty()
-
-
-def _join_parts(tables: Tables, endpoints: DataFrame, ends: Iterable[DataFrame]) -> DataFrame:
-    rows = assemble(
+def _without_addresses(tables: Tables) -> DataFrame:
+    """A row per load, shipment and carrier, with the load's different late reason codes as lists."""
+    tables.require(*MASTER_SOURCES)
+    reasons = {
+        name: F.collect_set(F.when(F.col("detail_code") == tracking.LATE_STAGES[stage], F.struct("status_reason_code")))
+        for name, stage in LATE_REASONS.items()
+    }
+    return assemble(
         _load_rows(tables),
         references.reference_pivot(tables.load_references),
-        *ends,
-        _spread(_reason_sets(tables), "pickup_reasons", "delivery_reasons"),
-        tracking.reported_milestones(tables.status_events),
+        tracking.reported_milestones(tables.status_events, *named(**reasons)),
         invoices.latest_invoice(tables.price_charges),
         invoices.load_gl_account(tables.price_charges, tables.freight_bills),
-        _delivery_rows(_site_sets(endpoints, tables.facilities), tables.state_regions),
-    ).where(F.isnotnull("origin_state") | F.isnotnull("dest_state"))
-    plants = addresses.plants_by_name(tables.facilities)
-    for end in SIDES:
-        rows = _with_plants(rows, plants, end)
-    return rows
+    )
 
 
 def _spread(rows: DataFrame, *lists: str) -> DataFrame:
-    """One row per element of each list of records, with its fields as columns; nulls if it is empty."""
+    """One row per element of each list, which takes the list's place; null if the list is empty."""
     for name in lists:
-        rows = rows.select("*", F.inline_outer(name))
-    return rows.drop(*lists)
+        rows = rows.withColumn(name, F.explode_outer(name))
+    return rows
 
 
 def _load_rows(tables: Tables) -> DataFrame:
@@ -171,35 +194,10 @@ def _load_rows(tables: Tables) -> DataFrame:
     )
 
 
-def _distinct_records(where: Column, **fields: str) -> Column:
-    """Aggregate: a load's distinct values of the fields.
-
-    Repeats are dropped before the shuffle, so a set grows with the different sites or reason codes
-    that one load names, not with its rows.
-    """
-    return F.collect_set(F.when(where, F.struct(*named(**fields))))
-
-
-def _site_sets(endpoints: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Per load, the sites at both ends and the states and cost centres delivered to, in one pass."""
-    sites = {f"{end}_sites": _distinct_records(at_end(end), site_name="site_name", zip="zip") for end in SIDES}
-    states = _distinct_records(at_end("dest"), state="state")
-    cost_centers = F.collect_set(F.when(at_end("dest"), F.col("cost_center")))
-    by_load = addresses.with_cost_center(endpoints, facilities).groupBy(LOAD_ID)
-    return by_load.agg(*named(**sites, states=states, cost_centers=cost_centers))
-
-
-def _delivery_rows(site_sets: DataFrame, state_regions: DataFrame) -> DataFrame:
-    """One row per load, region and cost centre. A load without a consignee has not even ``No Region``."""
-    delivered = site_sets.withColumn("has_consignee", F.array_size("states") > 0)
-    rows = addresses.with_region(_spread(delivered, "states", "cost_centers"), state_regions, "state")
-    return rows.withColumns({name: F.when(F.col("has_consignee"), F.col(name)) for name in addresses.NO_REGION})
-
-
 def _with_plants(rows: DataFrame, plants: DataFrame, end: str) -> DataFrame:
     """One row per site at this end of a truckload and plant of that name. Other loads get nulls."""
     site = F.col("site")
-    sites = rows.withColumn("site", F.explode_outer(F.when(F.col("by_truckload"), F.col(f"{end}_sites"))))
+    sites = rows.withColumn("site", F.explode_outer(F.when(F.col("by_truckload"), F.col(f"{end}_site"))))
     shown = {
         f"{end}_{name}": F.when(site.isNotNull(), F.coalesce(name, F.lit(default)))
         for name, default in addresses.NO_PLANT.items()
@@ -207,17 +205,3 @@ def _with_plants(rows: DataFrame, plants: DataFrame, end: str) -> DataFrame:
     }
     matched = look_up(sites.withColumn("site_name", site["site_name"]), plants, "site_name")
     return matched.withColumns(shown).drop("site", *plants.columns)
-
-
-def _reason_sets(tables: Tables) -> DataFrame:
-    stage = F.col("stage")
-    return (
-        tracking.reason_messages(tables.status_events)
-        .groupBy(LOAD_ID)
-        .agg(
-            *named(
-                pickup_reasons=_distinct_records(stage == "pickup", p_late_reason="reason_code"),
-                delivery_reasons=_distinct_records(stage == "delivery", d_late_reason="reason_code"),
-            )
-        )
-    )

@@ -1,7 +1,7 @@
 """Reports and searches over the shipment master.
 
-Reports count master rows, so a load with several rows counts several times. Searches keep whichever
-master columns they are given.
+Reports count master rows, so a load with several rows counts several times. They take the master or
+``master.counted_master``, whose rows each stand for several. Searches keep whichever master columns they are given.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.columns import named
-from laneledger.functions.numbers import bucket_sum, dollars, positive_ratio, rounded_quotient
+from laneledger.functions.columns import ColumnOrName, as_column, named
+from laneledger.functions.numbers import bucket_sum, dollars, or_zero, positive_ratio, ratio, rounded_quotient
 from laneledger.functions.rules import any_of, first_label
 from laneledger.functions.text import (
     lane_name,
@@ -27,24 +27,43 @@ from laneledger.sources.schemas import LOAD_ID
 REFERENCE_NUMBERS = ("pro_number", "po_number", "sap_bol_number", "order_number")
 ORIGIN_IDENTIFIERS = ("origin_location_code", "origin_site_name", "origin_zip")
 
+# Settlements are added up exactly, as whole numbers of this part of a dollar.
+UNITS_PER_DOLLAR = 10**8
+
 
 def _created_in(year: int) -> Column:
     created = F.col("shipment_created_date")
     return (created >= utc_time(date(year, 1, 1))) & (created < utc_time(date(year + 1, 1, 1)))
 
 
+class Tally:
+    """Aggregates over master rows, whether these are all there or counted in a column ``master_rows``."""
+
+    def __init__(self, master: DataFrame):
+        self.weight = F.col("master_rows") if "master_rows" in master.columns else F.lit(1).cast("long")
+
+    def count(self, where: Column | None = None) -> Column:
+        return F.sum(self.weight) if where is None else bucket_sum(self.weight, where)
+
+    def sum(self, value: ColumnOrName) -> Column:
+        return F.sum(as_column(value) * self.weight)
+
+    def mean(self, value: ColumnOrName) -> Column:
+        return ratio(self.sum(value), self.count(F.isnotnull(value)))
+
+
 def top_lanes(master: DataFrame, fiscal_year: int, count: int) -> DataFrame:
     """The busiest state-to-state lanes and modes of a fiscal year, busiest first."""
-    lane = ["lane_state_to_state", "carrier_mode"]
+    lane, rows = ["lane_state_to_state", "carrier_mode"], Tally(master)
     return (
         master.where(F.col("fiscal_year") == fiscal_year)
         .groupBy(*lane)
         .agg(
             *named(
-                shipment_count=F.count("*"),
-                total_weight=F.sum("actual_weight"),
-                avg_cost=F.avg("total_invoice_amount"),
-                avg_distance=F.avg("distance_miles"),
+                shipment_count=rows.count(),
+                total_weight=rows.sum("actual_weight"),
+                avg_cost=rows.mean("total_invoice_amount"),
+                avg_distance=rows.mean("distance_miles"),
             )
         )
         .orderBy(F.desc("shipment_count"), *map(F.asc_nulls_last, lane))
@@ -54,15 +73,16 @@ def top_lanes(master: DataFrame, fiscal_year: int, count: int) -> DataFrame:
 
 def carrier_performance(master: DataFrame, year: int) -> DataFrame:
     """Per carrier, the invoiced shipments created in a calendar year and what they cost, dearest first."""
+    rows = Tally(master)
     return (
         master.where(_created_in(year) & (F.col("total_invoice_amount") > 0))
         .groupBy("carrier_name", "scac")
         .agg(
             *named(
-                shipments=F.count("*"),
-                avg_cost_per_lb=F.avg(positive_ratio("total_invoice_amount", "actual_weight")),
-                avg_service_days=F.avg("service_days"),
-                total_spend=F.sum("total_invoice_amount"),
+                shipments=rows.count(),
+                avg_cost_per_lb=rows.mean(positive_ratio("total_invoice_amount", "actual_weight")),
+                avg_service_days=rows.mean("service_days"),
+                total_spend=rows.sum("total_invoice_amount"),
             )
         )
         .orderBy(F.desc("total_spend"))
@@ -71,15 +91,16 @@ def carrier_performance(master: DataFrame, year: int) -> DataFrame:
 
 def monthly_spend(master: DataFrame, year: int) -> DataFrame:
     """Shipments, spend and weight per month of a calendar year in which they were created."""
+    rows = Tally(master)
     return (
         master.where(_created_in(year))
         .groupBy(F.trunc(utc_day("shipment_created_date"), "month").alias("created_month"))
         .agg(
             *named(
-                shipments=F.count("*"),
-                total_spend=F.sum("total_invoice_amount"),
-                avg_cost_per_shipment=F.avg("total_invoice_amount"),
-                total_weight=F.sum("actual_weight"),
+                shipments=rows.count(),
+                total_spend=rows.sum("total_invoice_amount"),
+                avg_cost_per_shipment=rows.mean("total_invoice_amount"),
+                total_weight=rows.sum("actual_weight"),
             )
         )
         .orderBy("created_month")
@@ -92,8 +113,14 @@ def spot_usage(master: DataFrame, since: str | date) -> DataFrame:
     ``not_spot`` covers only rows whose spot reference is set to something other than ``true``;
     ``non_spot_total`` covers every row that is not spot, including those without the reference.
     """
-    spot, amount = F.col("is_spot"), F.col("amount")
-    spot_amount = F.when(spot, amount)
+    spot, units, rows = F.col("is_spot"), F.col("units"), Tally(master)
+    spot_units = F.when(spot, units)
+    settled = F.col("settlement_amount").try_cast("decimal(28,8)")
+
+    def total(value: Column) -> Column:
+        return dollars(F.round(rows.sum(value), -8) / UNITS_PER_DOLLAR)
+
+    priced_spot_rows = rows.count(spot_units.isNotNull()).cast("decimal(19,0)")
     return (
         master.where(
             (F.col("drop_latest") >= utc_time(since))
@@ -105,19 +132,20 @@ def spot_usage(master: DataFrame, since: str | date) -> DataFrame:
             "fiscal_year",
             "fiscal_period",
             "spot_used",
-            *named(is_spot=says_true("spot_used"), amount=F.col("settlement_amount").try_cast("decimal(28,8)")),
+            rows.weight.alias("master_rows"),
+            *named(is_spot=says_true("spot_used"), units=(settled * UNITS_PER_DOLLAR).cast("decimal(28,0)")),
         )
         .groupBy("fiscal_year", "fiscal_period")
         .agg(
             *named(
-                spot_shipments=F.count_if(spot),
-                total_shipments=F.count("*"),
-                spot_pct=rounded_quotient(F.count_if(spot) * 100, F.count("*"), 2).cast("double"),
-                spot_total=dollars(bucket_sum(amount, spot)),
-                avg_spot=dollars(rounded_quotient(F.sum(spot_amount), F.count(spot_amount), 0)),
-                total_rate=dollars(F.sum(amount)),
-                not_spot=dollars(bucket_sum(amount, F.col("spot_used") != "true")),
-                non_spot_total=dollars(bucket_sum(amount, ~spot)),
+                spot_shipments=rows.count(spot),
+                total_shipments=rows.count(),
+                spot_pct=rounded_quotient(rows.count(spot) * 100, rows.count(), 2).cast("double"),
+                spot_total=total(spot_units.otherwise(0)),
+                avg_spot=dollars(rounded_quotient(rows.sum(spot_units), priced_spot_rows * UNITS_PER_DOLLAR, 0)),
+                total_rate=total(units),
+                not_spot=total(F.when(F.col("spot_used") != "true", units).otherwise(0)),
+                non_spot_total=total(F.when(~spot, units).otherwise(0)),
             )
         )
         .orderBy(F.asc_nulls_last("fiscal_year"), "fiscal_period")
@@ -131,7 +159,7 @@ def origin_monthly_shipments(master: DataFrame, cities: Sequence[str]) -> DataFr
     return (
         master.where(F.col("actual_shipped").isNotNull() & mentions("origin_city", *cities))
         .groupBy(month.alias("month_year"), "origin_site_name")
-        .agg(F.count("*").alias("shipments"))
+        .agg(Tally(master).count().alias("shipments"))
         .orderBy("month_year", F.asc_nulls_last("origin_site_name"))
     )
 
@@ -145,7 +173,7 @@ def linehaul_yearly_shipments(master: DataFrame, mode: str | None) -> DataFrame:
             & F.col("carrier_mode").eqNullSafe(mode)
         )
         .groupBy(F.year(utc_day("actual_shipped")).alias("shipped_year"), "origin_state", "carrier_mode")
-        .agg(F.count("*").alias("shipments"))
+        .agg(Tally(master).count().alias("shipments"))
         .orderBy("shipped_year")
     )
 
@@ -162,11 +190,12 @@ def lane_type_loads(master: DataFrame) -> DataFrame:
 
 def master_freshness(master: DataFrame) -> DataFrame:
     """One row: the master's latest arrival, its size, and how many rows carry an order number."""
+    rows = Tally(master)
     return master.agg(
         *named(
             last_updated=F.max("last_updated"),
-            master_rows=F.count("*"),
-            rows_with_order=F.count("order_number"),
+            master_rows=or_zero(rows.count()),
+            rows_with_order=or_zero(rows.count(F.isnotnull("order_number"))),
         )
     )
 

@@ -6,7 +6,7 @@ messages inside the task that reads them before anything is moved by load.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
@@ -52,8 +52,8 @@ ACCEPTED = "accepted"
 SKETCH_PRECISION = 14
 
 
-def reported_milestones(events: DataFrame) -> DataFrame:
-    """The milestones of every id that has sent more than pings. Works on streams too."""
+def reported_milestones(events: DataFrame, *more: Column) -> DataFrame:
+    """The milestones, and any ``more`` aggregates, of every id that has sent more than pings. Works on streams too."""
     code = F.col("detail_code")
     times = [
         pick(F.when(code == status, F.col("actual_date"))).alias(milestone)
@@ -62,7 +62,7 @@ def reported_milestones(events: DataFrame) -> DataFrame:
     return (
         events.where(code != POSITION_PING)
         .groupBy(LOAD_ID)
-        .agg(*times)
+        .agg(*times, *more)
         .withColumn("actual_delivery", F.least("drop_arrived", "delivery_complete"))
         .withColumn("transit_hrs", transit_hours("actual_shipped", "actual_delivery"))
     )
@@ -210,6 +210,7 @@ def with_load_outcome(extract: DataFrame) -> DataFrame:
     """
     ids_intact = matches_whole(LOAD_ID, "[0-9]+") & matches_whole("event_id", "[0-9]+")
     faults = {
+        "broken_line": F.isnotnull("broken_line"),
         "damaged_id": fails(ids_intact),
         "no_code": F.isnull("detail_code"),
         "no_time": F.isnull(read_time("actual_date")),

@@ -1,17 +1,18 @@
 """The standard reports and searches, each straight from the source tables.
 
-Spark works out only those parts of the master that a report reads. A search first finds its loads in the
-one source that can tell, and builds the master for these alone; it returns the core columns, and a view
-of its name has all of them. To run many reports, store the master once with ``shipment_reports_run``.
+A report counts each load's master rows without building them, and reads only the sources it needs. A search
+first finds its loads in the one source that can tell, and builds the master for these alone; it returns the core
+columns, and a view of its name has all of them. To run many, store the master once with ``shipment_reports_run``.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laneledger.functions.text import starts_with_any_case
-from laneledger.operators import addresses, master, references, reports
+from laneledger.functions.text import lane_name, mentions, starts_with_any_case
+from laneledger.operators import addresses, loads, master, references, reports
 from laneledger.plans.reports.settings import STANDARD
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
@@ -23,8 +24,16 @@ def _master(spark: SparkSession, source: Source) -> DataFrame:
     return master.shipment_master(open_tables(spark, source))
 
 
+def _counted(spark: SparkSession, source: Source, **address_fields: Sequence[str]) -> DataFrame:
+    return master.counted_master(open_tables(spark, source), **address_fields)
+
+
+def _load_ids(candidates: DataFrame) -> DataFrame:
+    return materialize(candidates.select(LOAD_ID).distinct())
+
+
 def _master_of(tables: Tables, candidates: DataFrame) -> DataFrame:
-    return master.master_of(tables, materialize(candidates.select(LOAD_ID).distinct()))
+    return master.master_of(tables, _load_ids(candidates))
 
 
 def _extract(name: str, found: DataFrame) -> DataFrame:
@@ -35,46 +44,56 @@ def top_lanes(
     spark: SparkSession, source: Source, *, fiscal_year: int = STANDARD.fiscal_year, count: int = STANDARD.lane_count
 ) -> DataFrame:
     """The busiest state-to-state lanes and modes of a fiscal year."""
-    return reports.top_lanes(_master(spark, source), fiscal_year, count)
+    counted = _counted(spark, source, origin=["state"], dest=["state"])
+    on_lanes = counted.withColumn("lane_state_to_state", lane_name("origin_state", "dest_state"))
+    return reports.top_lanes(on_lanes, fiscal_year, count)
 
 
 def carrier_performance(spark: SparkSession, source: Source, *, year: int = STANDARD.calendar_year) -> DataFrame:
     """Each carrier's shipments, cost per pound, service days and spend in a calendar year."""
-    return reports.carrier_performance(_master(spark, source), year)
+    return reports.carrier_performance(_counted(spark, source), year)
 
 
 def monthly_spend(spark: SparkSession, source: Source, *, year: int = STANDARD.calendar_year) -> DataFrame:
     """A calendar year's shipments, spend and weight by month of creation."""
-    return reports.monthly_spend(_master(spark, source), year)
+    return reports.monthly_spend(_counted(spark, source), year)
 
 
 def spot_usage(spark: SparkSession, source: Source, *, since: str = STANDARD.spot_since) -> DataFrame:
     """How often delivered inbound truckloads were bought on the spot market, and for how much."""
-    return reports.spot_usage(_master(spark, source), since)
+    return reports.spot_usage(_counted(spark, source), since)
 
 
 def origin_monthly_shipments(
     spark: SparkSession, source: Source, *, cities: Sequence[str] = STANDARD.origin_cities
 ) -> DataFrame:
     """Monthly shipments of each shipper in chosen cities."""
-    return reports.origin_monthly_shipments(_master(spark, source), cities)
+    tables = open_tables(spark, source)
+    endpoints = addresses.load_endpoints(tables.load_addresses)
+    leaving = endpoints.where(addresses.at_end("origin") & mentions("city", *cities))
+    counted = _counted(spark, master.sources_of(tables, _load_ids(leaving)), origin=["city", "site_name"])
+    return reports.origin_monthly_shipments(counted, cities)
 
 
 def linehaul_yearly_shipments(
     spark: SparkSession, source: Source, *, mode: str | None = STANDARD.linehaul_mode
 ) -> DataFrame:
     """Line-haul shipments per year and origin state for one mode; by default those that lack a mode."""
-    return reports.linehaul_yearly_shipments(_master(spark, source), mode)
+    tables = open_tables(spark, source)
+    carriers = tables.loads.select(LOAD_ID, F.inline_outer(loads.responsible_list()))
+    in_mode = _load_ids(carriers.where(F.col("carrier_mode").eqNullSafe(mode)))
+    counted = _counted(spark, master.sources_of(tables, in_mode), origin=["state"])
+    return reports.linehaul_yearly_shipments(counted, mode)
 
 
 def lane_type_loads(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct loads by kind of origin and destination, mode, status and owner."""
-    return reports.lane_type_loads(_master(spark, source))
+    return reports.lane_type_loads(_counted(spark, source, origin=["addr_type"], dest=["addr_type"]))
 
 
 def master_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How fresh the master is, how large, and how many of its rows carry an order number."""
-    return reports.master_freshness(_master(spark, source))
+    return reports.master_freshness(_counted(spark, source))
 
 
 def dc_pair_extract(
@@ -135,4 +154,5 @@ def load_lookup(spark: SparkSession, source: Source, *, load_id: str = STANDARD.
     """Everything the master knows about one load."""
     tables = open_tables(spark, source)
     search = partial(reports.load_lookup, load_id=load_id)
-    return _extract("load_lookup", search(_master_of(tables, search(tables.loads))))
+    own = tables.replace(**{name: search(getattr(tables, name)) for name in master.PER_LOAD_SOURCES})
+    return _extract("load_lookup", _master_of(own, own.loads))

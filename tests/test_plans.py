@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laneledger.operators import joins
-from laneledger.operators.master import PER_LOAD_SOURCES
+from laneledger.operators.master import MASTER_SOURCES, PER_LOAD_SOURCES
 from laneledger.plans.catalog import all_queries, queries_in
 from laneledger.sources.tables import Tables
 
@@ -40,10 +40,35 @@ def test_no_cross_join_no_python_and_no_single_task(spark, tiny_dir, name):
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition", plan)
 
 
-def test_the_master_shuffles_each_of_its_parts_by_load_once(spark, tiny_dir):
-    plan = plan_of(QUERIES["shipment_master"](spark, tiny_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(master_bol_id#\d+, \d+\)", plan)) == 9
-    assert len(scans(plan, "loads")) == 1
+def executed_plan(rows) -> str:
+    rows.toArrow()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
+def test_the_master_reads_addresses_and_status_messages_once(spark, tiny_dir):
+    plan = executed_plan(QUERIES["shipment_master"](spark, tiny_dir))
+    assert [len(scans(plan, table)) for table in ("load_addresses", "status_events", "load_references")] == [1, 1, 1]
+
+
+def test_building_the_master_runs_no_job_at_any_size(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    tables, jobs = Tables.in_folder(spark, tiny_dir).require(*MASTER_SOURCES), spark._jsc.sc().dagScheduler().nextJobId
+    before = jobs()
+    QUERIES["shipment_master"](spark, tables)
+    assert jobs() == before
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_lanes", "carrier_performance", "monthly_spend", "spot_usage",
+        "origin_monthly_shipments", "linehaul_yearly_shipments",
+    ],
+)
+def test_a_report_counts_addresses_in_one_scan_and_spells_out_no_pairs(spark, small_dir, name):
+    plan = executed_plan(QUERIES[name](spark, small_dir))
+    assert len(scans(plan, "load_addresses")) == 1
+    assert "collect_list" not in plan and "address_1" not in plan
 
 
 def test_a_report_reads_only_what_it_needs_of_the_master(spark, tiny_dir):
@@ -56,7 +81,7 @@ def test_a_report_reads_only_what_it_needs_of_the_master(spark, tiny_dir):
 def test_a_lookup_reaches_the_scan_of_every_table_that_names_loads(spark, tiny_dir):
     plan = plan_of(QUERIES["load_lookup"](spark, tiny_dir, load_id="42"))
     by_load = [line for line in plan.splitlines() if "FileScan parquet [master_bol_id" in line and tiny_dir in line]
-    assert len(by_load) == 9
+    assert len(by_load) == 10
     assert all("EqualTo(master_bol_id,42)" in line for line in by_load)
 
 
@@ -64,7 +89,7 @@ def test_a_search_thins_out_every_large_table_before_any_shuffle(spark, tiny_dir
     lines = plan_of(QUERIES["bol_number_search"](spark, tiny_dir)).splitlines()
     large = [f"/{table}.parquet" for table in (*PER_LOAD_SOURCES, "freight_bills")]
     large_scans = [number for number, line in enumerate(lines) if any(table in line for table in large)]
-    assert len(large_scans) == 10
+    assert len(large_scans) == 11
     for number in large_scans:
         since_shuffle = itertools.takewhile(lambda line: "Exchange hash" not in line, reversed(lines[:number]))
         assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in since_shuffle)

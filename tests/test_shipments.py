@@ -1,11 +1,12 @@
 """The shipment master, its parts and its reports, on rows whose right answers can be worked out by hand."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from laneledger.operators import joins, master
+from laneledger.operators import address_parts, master
 from laneledger.plans.audits.queries import master_fanout_audit
 from laneledger.plans.reports import queries as reports
 from laneledger.plans.shipments import queries as shipments
@@ -77,20 +78,83 @@ def test_parts_multiply_rows_and_rows_without_a_state_go(spark, tables):
     assert [row["master_bol_id"] for row in records(master.newest_first(rows))] == list("12222")
 
 
-def test_bundling_repeated_addresses_changes_no_row(spark, hostile_dir, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(master, "ADDRESSES_PER_BUNDLE", 2)
+def test_cutting_loads_into_cells_changes_no_row(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(address_parts, "ROWS_PER_CELL", 2)
     assert_matches_sql(shipments.shipment_master(spark, hostile_dir), equivalent_sql("shipment_master"), hostile_dir)
 
 
-def test_the_rows_of_a_load_with_very_many_equal_addresses_come_from_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(master, "ADDRESSES_PER_BUNDLE", 10)
-    copies = [address("1", "shipper", state_province="AA")] * 3 + [address("1", "consignee")] * 1001
-    rows = shipments.shipment_master(spark, make_tables(spark, loads=[load("1")], load_addresses=copies))
-    per_task = bag(rows.select(F.spark_partition_id()))
-    assert per_task.total() == 3003
-    assert max(per_task.values()) < 3003 / 4
+@pytest.mark.parametrize(
+    "consignees, mode, expected",
+    [
+        ([address("1", "consignee")] * 1001, "Truckload", 3 * 1001),
+        ([address("1", "consignee", site_name=str(number)) for number in range(1001)], "LTL", 3 * 1001),
+        ([address("1", "consignee", site_name=str(number)) for number in range(40)], "Truckload", 3 * 40 * 40),
+    ],
+    ids=["equal", "different", "different with plants"],
+)
+def test_a_load_with_very_many_addresses_comes_from_many_tasks(spark, monkeypatch, consignees, mode, expected):
+    monkeypatch.setattr(address_parts, "ROWS_PER_CELL", 20)
+    crowded = [address("1", "shipper", state_province="AA")] * 3 + consignees
+    tables = make_tables(spark, loads=[load("1", carriers=[carrier(carrier_mode=mode)])], load_addresses=crowded)
+    found = bag(shipments.shipment_master(spark, tables).select(F.spark_partition_id(), "dest_site_name"))
+    per_task, per_site = (Counter(column) for column in zip(*found.elements()))
+    assert per_task.total() == expected and len(set(per_site.values())) == 1
+    assert max(per_task.values()) < expected / 4
+
+
+def test_carrier_performance_counts_master_rows_of_the_calendar_year(spark):
+    def shipped(load_id, created, weights, days, name="Acme"):
+        carriers = [carrier(carrier_name=name, scac=name and "ACME", service_days=days)]
+        weighed = [{"actual_weight": weight} for weight in weights]
+        return load(load_id, created_date_timestamp=created, carriers=carriers, shipments=weighed)
+
+    loads = [
+        shipped("1", "2025-01-01 00:00:00", ["50", "0"], "1"),
+        shipped("2", "2025-12-31 23:59:59", ["20"], "6"),
+        shipped("3", "2026-01-01 00:00:00", ["1"], "9"),
+        shipped("4", "2025-06-01", [None], None, name=None),
+        shipped("5", "2025-06-01", ["1"], "9"),
+    ]
+    tables = make_tables(
+        spark,
+        loads=loads,
+        load_addresses=[address(load_id, "shipper", state_province="AA") for load_id in "112345"],
+        price_charges=[*(charge(load_id, "I", None) for load_id in "1234"), charge("5", "I", None, total_amount="0")],
+    )
+    assert bag(reports.carrier_performance(spark, tables)) == bag(
+        [("Acme", "ACME", 5, (2 + 2 + 5) / 3, (4 * 1 + 6) / 5, 500.0), (None, None, 1, None, None, 100.0)]
+    )
+
+
+def test_lane_types_and_freshness(spark):
+    loads = [load("1", load_owner="desk"), load("2", load_owner="desk"), load("3", last_updated="2025-04-01")]
+    ends = [address(load_id, "shipper", state_province="AA", addr_type="DC") for load_id in "1123"]
+    ends += [address("1", "consignee", addr_type=kind) for kind in ("Branch", None)]
+    orders = [reference("1", "Order Number", ""), reference("2", "Order Number", None)]
+    tables = make_tables(
+        spark, loads=[*loads, load("left out", last_updated="2026-01-01")], load_addresses=ends, load_references=orders
+    )
+    assert bag(reports.lane_type_loads(spark, tables)) == bag(
+        [("DC-Branch", None, None, "desk", 1), (None, None, None, "desk", 2)]
+    )
+    assert bag(reports.master_freshness(spark, tables)) == bag([(at("2025-04-01"), 6, 4)])
+
+
+def test_a_truckload_site_without_a_plant_or_market_gets_the_defaults(spark):
+    quoted = {"carrier_type": "Quoted", "carrier_mode": "Truckload"}
+    tables = make_tables(
+        spark,
+        loads=[load("1", carriers=[quoted]), load("2", carriers=[carrier(carrier_mode="truckload")])],
+        load_addresses=[address(number, "shipper", site_name=name) for number in "12" for name in [*"AAa", None]],
+        facilities=[{"site_name": "A", "dc_name": "A-Town", "plant_id": "A1"}, {"market": "North"}],
+    )
+    assert bag(shipments.truckload_plants(spark, tables).drop("side", "postal_code")) == bag(
+        [
+            ("1", "A", "A-Town", "No Mrkt", "A1", "-", "-"),
+            ("1", "a", "No DC", "No Mrkt", "-", "-", "-"),
+            ("1", None, "No DC", "No Mrkt", "-", "-", "-"),
+        ]
+    )
 
 
 def test_the_fanout_audit_counts_only_address_pairs_that_the_master_keeps(spark, tables):
