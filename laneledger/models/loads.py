@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.columns import ColumnOrName, named
+from laneledger.functions.columns import ColumnOrName, as_column, named
 from laneledger.functions.numbers import or_zero
 from laneledger.functions.rules import first_label, flag
 from laneledger.functions.text import ascii_upper
@@ -28,16 +28,20 @@ MODES = ("TRUCKLOAD", "INTERMODAL", "LTL", "SMALL PACKAGE")
 # The heaviest load of the two lighter modes, for telling the mode of a load that states none.
 PARCEL_LIMIT_LB, LTL_LIMIT_LB = 300, 15_000
 
-# Distances and weights beyond these are typing errors, and must not pull a regression with them.
-MAX_MILES, MAX_POUNDS = 5_000, 80_000
+# The units in which distance and weight enter a regression: about those of an ordinary truckload.
+USUAL_MILES, USUAL_POUNDS = 1_000, 40_000
+
+# Each refit of the tariff trusts an invoice half as much if it and its prediction are this share apart.
+TOLERANCES = (2.0, 1.0, 0.5, 0.25)
 
 # How many ordinary loads every carrier is credited with before its own count.
 CARRIER_PRIOR_LOADS = 12
 
 
-def _clipped(value: ColumnOrName, low: float, high: float) -> Column:
-    """The value held within bounds; ``low`` if it is unknown."""
-    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+def _known(quantity: ColumnOrName) -> Column:
+    """The quantity; 0 if it is missing, negative, or too large for its square to be worked with."""
+    quantity = as_column(quantity)
+    return F.when(quantity.between(0, 1e50), quantity).otherwise(0.0)
 
 
 def _split_bookings(facts: DataFrame, cutoff: str | date, label: Column) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +51,8 @@ def _split_bookings(facts: DataFrame, cutoff: str | date, label: Column) -> tupl
     booking = named(
         carrier=F.coalesce("scac", F.lit("")),
         mode=F.when(stated.isin(*MODES), stated).otherwise(first_label(light_modes, "TRUCKLOAD")),
-        distance=_clipped("distance_miles", 0, MAX_MILES) / MAX_MILES,
-        weight=_clipped(pounds, 0, MAX_POUNDS) / MAX_POUNDS,
+        distance=_known("distance_miles") / USUAL_MILES,
+        weight=_known(pounds) / USUAL_POUNDS,
         label=label,
     )
     bookings = checkpoint(facts.select(LOAD_ID, "report_dt", "is_spot", *booking))
@@ -58,7 +62,7 @@ def _split_bookings(facts: DataFrame, cutoff: str | date, label: Column) -> tupl
 
 def _fit(regression: LinearRegression | LogisticRegression, rows: DataFrame, terms: Sequence[Column]) -> Column:
     """Fit the regression on the terms, and return its linear predictor as a column expression."""
-    model = regression.fit(rows.select("label", array_to_vector(F.array(*terms)).alias("features")))
+    model = regression.fit(rows.withColumn("features", array_to_vector(F.array(*terms))))
     weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients))
     return sum(weighted, F.lit(model.intercept))
 
@@ -73,6 +77,9 @@ def predict_freight_rates(facts: DataFrame, cutoff: str | date) -> DataFrame:
 
     The model has the form of a tariff. Each mode has a base charge and prices for distance, weight and
     their product; the spot market adds a premium by distance; each carrier lies some percent above or below.
+
+    No input is capped. The fit is reweighted under a Cauchy loss, so an invoice with a few digits too many has
+    next to no say; and a load counts for less the larger it is, so a mistyped distance cannot pull the tariff.
     """
     amount, distance, weight = F.col("label"), F.col("distance"), F.col("weight")
     priced = facts.where(
@@ -82,20 +89,26 @@ def predict_freight_rates(facts: DataFrame, cutoff: str | date) -> DataFrame:
         & (F.col("total_weight") > 0)
     )
     earlier, later = _split_bookings(priced, cutoff, F.col("total_invoice_amount"))
-    cheapest, dear = earlier.agg(F.min(amount), F.percentile_approx(amount, 0.95, 1000)).first()
+    cheapest, usual = earlier.agg(F.min(amount), F.percentile_approx(amount, 0.5, 1000)).first()
     if cheapest is None:
         return later.select(LOAD_ID, *named(actual_amount=amount, predicted_amount=F.lit(0.0)))
 
     sizes = (1.0, distance, weight, distance * weight)
     terms = [flag(F.col("mode") == mode) * size for mode in MODES for size in sizes]
     terms = [*terms[1:], flag(F.col("is_spot")) * distance]
-    # An invoice with a few digits too many is learned as a merely very dear one.
-    plausible = earlier.withColumn("label", F.least(amount, F.lit(3 * dear)))
-    regression = LinearRegression(solver="normal", regParam=1e-4 * dear)
-    tariff = F.greatest(_fit(regression, plausible, terms), F.lit(cheapest))
+    regression = LinearRegression(solver="normal", regParam=1e-4 * usual, weightCol="say")
+    learnable, tariff = earlier.where(_known(amount) > 0), F.lit(usual)
+
+    def trust(tolerance: float) -> Column:
+        return 1 / (1 + ((F.greatest(amount / tariff, tariff / amount) - 1) / tolerance) ** 2)
+
+    for tolerance in TOLERANCES:
+        say = trust(tolerance) / ((1 + distance) * (1 + weight)) ** 2
+        tariff = F.greatest(_fit(regression, learnable.withColumn("say", say), terms), F.lit(cheapest))
 
-    markup = F.sum(_clipped(amount / tariff - 1, -0.5, 0.5)) / (F.count("*") + CARRIER_PRIOR_LOADS)
-    return _with_carrier_adjustment(later, earlier, markup).select(
+    trusted = trust(TOLERANCES[-1])
+    markup = F.sum(trusted * (amount / tariff - 1)) / (F.sum(trusted) + CARRIER_PRIOR_LOADS)
+    return _with_carrier_adjustment(later, learnable, markup).select(
         LOAD_ID, *named(actual_amount=amount, predicted_amount=tariff * (1 + F.col("adjustment")))
     )
 
@@ -120,7 +133,7 @@ def predict_late_deliveries(facts: DataFrame, cutoff: str | date) -> DataFrame:
     season = F.radians(F.dayofyear("report_dt") * 360 / 365)
     terms = [
         *(flag(F.col("mode") == mode) for mode in MODES[1:]),
-        *(distance, flag(distance == 0), flag(F.col("is_spot")), F.sin(season), F.cos(season)),
+        *(F.log1p(distance), flag(distance == 0), flag(F.col("is_spot")), F.sin(season), F.cos(season)),
     ]
     # The penalty is a fixed prior on each effect, so it fades as the evidence grows.
     log_odds = _fit(LogisticRegression(regParam=10 / loads, maxIter=25, tol=1e-4), earlier, terms)

@@ -126,6 +126,19 @@ def test_the_models_learn_a_plain_rule_and_never_see_later_outcomes(spark):
         assert_same_rows(model(spark, another).drop(outcome), scored)
 
 
+def test_absurd_entries_do_not_spoil_the_tariff_and_no_distance_is_cut_off(spark):
+    earlier = [(100 + 10 * (number % 50), 2 * (100 + 10 * (number % 50))) for number in range(200)]
+    earlier += [(300, 10**12), (10**9, 600), (int("9" * 400), 600), (300, int("9" * 400))]
+    loads, charges = [], []
+    for number, (miles, amount) in enumerate([*earlier, (300, 1), (5000, 1), (6000, 1)]):
+        day = "2025-03-01" if number < len(earlier) else "2025-09-01"
+        carriers = [carrier(scac="ACME", carrier_mode="Truckload", distance=str(miles))]
+        loads.append(load(str(number), drop_earliest=day, carriers=carriers, shipments=[{"actual_weight": "20000"}]))
+        charges.append({"master_bol_id": str(number), "total_amount": str(amount)})
+    priced = predictions.freight_rate_model(spark, make_tables(spark, loads=loads, price_charges=charges))
+    assert [row[2] for row in sorted(priced.collect())] == pytest.approx([600, 10_000, 12_000], rel=0.02)
+
+
 @pytest.mark.parametrize("earlier", [0, 1])
 def test_the_models_answer_with_next_to_no_history(spark, earlier):
     tables = booked(spark, earlier, 1, "2025-03-01")
