@@ -26,7 +26,8 @@ def plant_lanes(endpoints: DataFrame, directions: DataFrame, facilities: DataFra
     """One row per lane and direction that leaves a plant, with the columns of a loaded lane file.
 
     ``directions`` has the ``direction`` of each load. A load is one trailer, however many addresses it
-    has: where they or the facility list name several plants for one end, the greatest id counts.
+    has: where they or the facility list name several plants for one end, the greatest id counts. A lane whose
+    origin has no possible position is returned too, but is not ``usable`` for drawing.
     """
     listed = facilities.select("site_name", "plant_id", "bus_org").where(F.isnotnull("plant_id"))
     at_plants = look_up(endpoints, greatest_row(listed, ["site_name"]), "site_name", "inner")
@@ -36,15 +37,16 @@ def plant_lanes(endpoints: DataFrame, directions: DataFrame, facilities: DataFra
     return (
         at_plants.groupBy(LOAD_ID)
         .agg(*(F.max(F.when(at_end(end), F.col("plant_id"))).alias(end) for end in SIDES))
+        .where(F.isnotnull("origin"))
         .join(directions.where(direction.isin(*DIRECTION_COLORS)), LOAD_ID)
         .groupBy(*SIDES, direction)
         .count()
-        .transform(look_up, points.toDF("origin", "from_lat", "from_lng", "o_bus"), "origin", "inner")
+        .transform(look_up, points.toDF("origin", "from_lat", "from_lng", "o_bus"), "origin")
         .transform(look_up, points.toDF("dest", "to_lat", "to_lng", "d_bus"), "dest")
         .select(
             lane_name("origin", F.coalesce("dest", F.lit(NO_PLANT["plant_id"]))).alias("lane"),
             direction, "from_lat", "from_lng", "to_lat", "to_lng",
             *named(colr=first_label(colors), total_trl_text=F.col("count").cast("string"), total_trl="count"),
-            "o_bus", "d_bus",
+            "o_bus", "d_bus", F.isnotnull("from_lat").alias("usable"),
         )
     )

@@ -20,8 +20,8 @@ trips AS (
 SELECT origin || '-' || ifnull(dest, '-') AS lane, direction,
        o.latitude AS from_lat, o.longitude AS from_lng, d.latitude AS to_lat, d.longitude AS to_lng,
        if(direction = 'LH', 'blue', 'red') AS colr, trailers::TEXT AS total_trl_text, trailers AS total_trl,
-       o.bus_org AS o_bus, d.bus_org AS d_bus
+       o.bus_org AS o_bus, d.bus_org AS d_bus, o.plant_id IS NOT NULL AS usable
 FROM (SELECT origin, dest, direction, count(*) AS trailers FROM trips NATURAL JOIN reference_pivot GROUP BY ALL)
-JOIN points o ON o.plant_id = origin
+LEFT JOIN points o ON o.plant_id = origin
 LEFT JOIN points d ON d.plant_id = dest
-WHERE direction <> 'IB'
+WHERE direction <> 'IB' AND origin IS NOT NULL

@@ -4,7 +4,6 @@ The queries on lane files read the lines landed in ``lane_file_lines``, or the C
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laneledger.operators import addresses, lane_map, plant_lanes, references
 from laneledger.session import checkpoint
@@ -55,7 +54,7 @@ def plant_lane_map(spark: SparkSession, source: Source, output_dir: str | None =
     endpoints = addresses.load_endpoints(tables.load_addresses)
     directions = references.load_directions(tables.load_references)
     lanes = checkpoint(plant_lanes.plant_lanes(endpoints, directions, tables.facilities))
-    _draw(lanes.withColumn("usable", F.lit(True)), output_dir, "plant_lane_map")
+    _draw(lanes, output_dir, "plant_lane_map")
     return lanes
 
 
