@@ -7,14 +7,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laneledger.loading.feed_extracts import stage_extracts
 from laneledger.loading.master import update_master
-from laneledger.loading.staging import reload_current_feeds, stage_bills
-from laneledger.loading.status_files import load_status_files
+from laneledger.loading.staging import is_staged_for, reload_current_feeds, stage_bills
+from laneledger.loading.status_files import load_status_files, quarantined_rows
+from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.plans.catalog import AREAS, Query, all_queries, queries_in
+from laneledger.plans.costing.queries import AS_OF
+from laneledger.plans.refresh.shared import update_shared_results
 from laneledger.plans.reports.settings import ReportSettings
 from laneledger.session import build_session
+from laneledger.sources.files import Folder
 from laneledger.sources.store import Store
-from laneledger.sources.tables import Tables, staging_store
+from laneledger.sources.tables import Tables, delivery_store, staging_store
 
 
 def parameters_of(query: Query) -> dict:
@@ -28,6 +33,10 @@ def parameters_of(query: Query) -> dict:
     return defaults
 
 
+def read_years(text: str) -> YearPair:
+    return YearPair(*map(int, text.split(",")))
+
+
 def read_settings(query: Query, assignments: Sequence[str]) -> dict:
     """Read ``name=value`` texts as the types of the parameters' defaults. Lists are comma-separated."""
     defaults, settings = parameters_of(query), {}
@@ -40,6 +49,8 @@ def read_settings(query: Query, assignments: Sequence[str]) -> dict:
                 settings[name] = text.lower() == "true"
             case int() | float() as number:
                 settings[name] = type(number)(text)
+            case YearPair():
+                settings[name] = read_years(text)
             case tuple():
                 settings[name] = tuple(text.split(","))
             case _:
@@ -82,16 +93,41 @@ def _share(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return spark.sql(f"SHOW VIEWS IN {arguments.database}")
 
 
-def _reload_staging(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _staged_bills(spark: SparkSession, arguments: argparse.Namespace) -> Store:
+    """The staging store of the bills, first filled or split anew if it is not laid out for these years."""
     staging = staging_store(spark, arguments.data, "freight_bills")
-    if not staging.names():
-        stage_bills(staging, Tables.in_folder(spark, arguments.data).freight_bills)
-    return reload_current_feeds(staging, arguments.delivery)
+    has_bills = staging.names() or Folder(spark, arguments.data).has("freight_bills.parquet")
+    if has_bills and not is_staged_for(staging, arguments.years):
+        stage_bills(staging, Tables.in_folder(spark, arguments.data).freight_bills, arguments.years)
+    return staging
+
+
+def _reload_staging(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return reload_current_feeds(_staged_bills(spark, arguments), arguments.delivery, arguments.years)
+
+
+def _stage_extracts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    names = Folder(spark, arguments.delivery).names()
+    extracts = {name.removesuffix(".parquet"): spark.read.parquet(f"{arguments.delivery}/{name}") for name in names}
+    set_aside = Store(spark, arguments.output).table("unknown_feeds")
+    staged = stage_extracts(_staged_bills(spark, arguments), set_aside, extracts, arguments.years)
+    return staged.groupBy("feed", "outcome").count()
 
 
 def _load_status(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     headings = dict(pair.split("=", 1) for pair in arguments.heading)
-    return load_status_files(Store(spark, arguments.output), arguments.delivery, headings)
+    deliveries = delivery_store(spark, arguments.data, "status_events")
+    return load_status_files(deliveries, arguments.delivery, headings, delivery=arguments.name)
+
+
+def _show_quarantine(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return quarantined_rows(delivery_store(spark, arguments.data, "status_events"))
+
+
+def _update_shared(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store, tables = Store(spark, arguments.output), Tables.in_folder(spark, arguments.data)
+    update_shared_results(store, tables, as_of=arguments.as_of, years=arguments.years, rebuild=arguments.rebuild)
+    return store.open("shipment_master").groupBy("change_kind").count()
 
 
 def _update_master(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -107,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "--data": "the folder of the source tables",
         "--output": "the folder in which results are published",
         "--database": "the catalog database that holds the views",
-        "--delivery": "the folder of the CSV files to load",
+        "--delivery": "the folder of the files to load",
     }
 
     def command(name: str, action, summary: str, *required: str) -> argparse.ArgumentParser:
@@ -123,12 +159,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help=places["--output"])
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     command("sql", _sql, "query published results with Spark SQL", "--output").add_argument("statement")
-    share = command("share", _share, "point catalog views at published results", "--output", "--database")
+    share = command("share", _share, "keep catalog views on published results", "--output", "--database")
     share.add_argument("tables", nargs="+", metavar="TABLE")
     superseded = commands.add_parser("superseded", help="list the folders that no published table uses any more")
     superseded.add_argument("--output", required=True, help=places["--output"])
-    command("reload-staging", _reload_staging, "replace the current year's freight bills", "--data", "--delivery")
-    load_status = command("load-status", _load_status, "load extracts of status messages", "--delivery", "--output")
+    delivered = "--data", "--delivery"
+    reload_staging = command("reload-staging", _reload_staging, "replace the current year's freight bills", *delivered)
+    stage = command("stage-extracts", _stage_extracts, "replace feeds by <feed>.parquet files", *delivered, "--output")
+    shared = command("update-shared", _update_shared, "update the master and both waterfalls", "--data", "--output")
+    shared.add_argument("--as-of", default=AS_OF, help="the day by which a lane must be live")
+    shared.add_argument("--rebuild", action="store_true", help="build everything anew")
+    for by_year in (reload_staging, stage, shared):
+        by_year.add_argument("--years", type=read_years, default=YEARS, metavar="CLOSED,CURRENT")
+    command("show-quarantine", _show_quarantine, "show the status messages that were not accepted", "--data")
+    load_status = command("load-status", _load_status, "add extracts of status messages to the sources", *delivered)
+    load_status.add_argument("--name", required=True, help="the delivery's name; it replaces one of that name")
     load_status.add_argument(
         "--heading", action="append", default=[], metavar="HEADING=COLUMN", help="a heading that is no column name"
     )

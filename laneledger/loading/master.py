@@ -6,20 +6,23 @@ because of something that was reported about the load later.
 """
 
 import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.rules import first_label
-from laneledger.operators.master import master_of, shipment_master
+from laneledger.operators.joins import is_small, look_up
+from laneledger.operators.master import MASTER_SOURCES, PER_LOAD_SOURCES, master_of, shipment_master
 from laneledger.session import materialize
+from laneledger.sources.files import Folder
 from laneledger.sources.schemas import LOAD_ID, PARTITION_COLUMNS
 from laneledger.sources.store import StoredTable
 from laneledger.sources.tables import Tables
 
-# The sources whose rows say when they reached the warehouse.
-TIMED_SOURCES = ("loads", "status_events")
+# The sources whose new rows can be traced to loads. A change to any other concerns every load.
+TRACEABLE_SOURCES = (*PER_LOAD_SOURCES, "freight_bills")
 
 
 def store_master(stored: StoredTable, tables: Tables, stamp: str | None = None) -> DataFrame:
@@ -44,26 +47,38 @@ def apply_changes(
     )
     change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
     touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
-    rebuilt = master_of(tables, touched).join(touched, LOAD_ID)
-    stored.upsert(rebuilt, [LOAD_ID], clear=touched, stamp=stamp)
+    stored.upsert(look_up(master_of(tables, touched), touched, LOAD_ID, "inner"), [LOAD_ID], clear=touched, stamp=stamp)
+    # Readers can send a short list of changed loads to their tasks. A long one would cost each a shuffle.
+    if (pending := stored.pending_keys()) is not None and not is_small(pending):
+        stored.compact()
     return stored.read()
 
 
-def update_master(stored: StoredTable, tables: Tables) -> DataFrame:
-    """Apply the loads and status messages that have arrived since the last call; the first builds in full.
+def update_master(stored: StoredTable, tables: Tables, *, rebuild: bool = False) -> DataFrame:
+    """Make the stored master equal a full build from ``tables``, which must be Parquet files, and return it.
 
-    The newest arrival of each source is published together with the rows, so a stop cannot leave the two
-    out of step. Rows of that very moment are applied again next time, in case more of them were on the way.
+    Changes are found by the files that are new since the last call, whatever times their rows carry, and
+    only the loads that they name are rebuilt. The first call builds in full, and so does one that finds a
+    file gone or rewritten, or a lookup changed. The list of files is published together with the rows, so a
+    stop cannot leave the two out of step.
     """
-    sources = {name: getattr(tables, name) for name in TIMED_SOURCES}
-    newest = {name: rows.agg(F.unix_micros(F.max("last_updated"))).first()[0] for name, rows in sources.items()}
-    stamp, earlier_stamp = json.dumps(newest), stored.stamp()
-    if earlier_stamp is None:
+    spark, files = tables.spark, tables.files(*MASTER_SOURCES)
+    listings = Folder(spark, f"{stored.folder}/_inputs")
+    is_tracked = not rebuild and stored.stamp() in listings.names()
+    known = json.loads(listings.read_text(stored.stamp())) if is_tracked else None
+    if files == known:
+        return stored.read()
+    stamp = f"{uuid.uuid4().hex}.json"
+    listings.create_text(stamp, json.dumps(files))
+    if known is None or any(known[source].items() - files[source].items() for source in files):
         return store_master(stored, tables, stamp)
 
-    def arrived_since(name: str) -> DataFrame:
-        mark = json.loads(earlier_stamp)[name]
-        is_new = F.lit(True) if mark is None else F.col("last_updated") >= F.timestamp_micros(F.lit(mark))
-        return sources[name].where(is_new)
-
-    return apply_changes(stored, tables, *map(arrived_since, TIMED_SOURCES), stamp=stamp)
+    arrived = {source: files[source].keys() - known[source].keys() for source in files}
+    new = {source: spark.read.parquet(*paths) for source, paths in arrived.items() if paths}
+    if new.keys() - TRACEABLE_SOURCES:
+        return store_master(stored, tables, stamp)
+    if "freight_bills" in new:
+        invoices = new["freight_bills"].select("invoice_number")
+        new["freight_bills"] = look_up(tables.price_charges, invoices, "invoice_number", "left_semi")
+    new_loads = new.pop("loads", tables.loads.limit(0))
+    return apply_changes(stored, tables, new_loads, *new.values(), stamp=stamp)

@@ -9,31 +9,39 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import or_zero, total
-from laneledger.operators.feeds import CURRENT_YEAR, from_feeds
+from laneledger.operators.calendar import YEARS, YearPair
+from laneledger.operators.feeds import from_feeds
 from laneledger.sources.csv_files import read_bill_delivery
 from laneledger.sources.store import Store
 
 CLOSED_FEEDS, CURRENT_FEEDS = "closed_feeds", "current_feeds"
 
 
-def stage_bills(staging: Store, bills: DataFrame) -> None:
+def stage_bills(staging: Store, bills: DataFrame, years: YearPair = YEARS) -> None:
     """Fill the staging store with ``bills``: for the first time, or anew when a year has closed."""
-    is_current = from_feeds(year=CURRENT_YEAR)
+    is_current = from_feeds(years, year=years.current)
     staging.table(CLOSED_FEEDS).replace(bills.where(~is_current))
     staging.table(CURRENT_FEEDS).replace(bills.where(is_current))
 
 
-def reload_current_feeds(staging: Store, delivery_dir: str, line_end: str | None = None) -> DataFrame:
+def is_staged_for(staging: Store, years: YearPair) -> bool:
+    """Whether the store is filled, and has the current feeds of these years and no others in their own table."""
+    is_current, names = from_feeds(years, year=years.current), staging.names()
+    misplaced = {CLOSED_FEEDS: is_current, CURRENT_FEEDS: ~is_current}
+    return bool(names) and all(staging.table(name).read().where(misplaced[name]).isEmpty() for name in names)
+
+
+def reload_current_feeds(staging: Store, delivery_dir: str, years: YearPair = YEARS) -> DataFrame:
     """Replace all current-year feeds with the CSV files in ``delivery_dir``, in one step.
 
     A current feed that the delivery lacks ends up empty. A delivery that lacks columns, cannot be read
-    or holds rows of other feeds changes nothing. For ``line_end`` see ``csv_files.read_extract``.
+    or holds rows of other feeds changes nothing.
 
     Returns one row per stored feed with its rows before and after, its spend and its rows without a PO.
     """
-    is_current = from_feeds(year=CURRENT_YEAR)
+    is_current = from_feeds(years, year=years.current)
     refusal = F.format_string("The delivery holds rows of the feed %s, which is not current", "feed")
-    delivery = read_bill_delivery(staging.spark, delivery_dir, line_end)
+    delivery = read_bill_delivery(staging.spark, delivery_dir)
     delivery = delivery.withColumn("feed", F.when(is_current, F.col("feed")).otherwise(F.raise_error(refusal)))
 
     before = staging.read_all() if staging.names() else delivery.limit(0)

@@ -1,24 +1,50 @@
-"""Loading CSV extracts of carriers' status messages."""
+"""Loading CSV extracts of carriers' status messages, delivery by delivery.
+
+Each delivery is a table of its own in a store, written in one pass and partitioned by ``outcome``. So deliveries
+add up in any order, and one that is loaded again takes its own place.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.functions.columns import named
+from laneledger.functions.numbers import or_zero
+from laneledger.operators.joins import join_per_key
 from laneledger.operators.tracking import ACCEPTED, load_outcome_summary, with_load_outcome, with_message_times
 from laneledger.sources.csv_files import read_status_extract
+from laneledger.sources.schemas import LOAD_ID, STATUS_EVENTS
 from laneledger.sources.store import Store
+from laneledger.sources.tables import files_fingerprint
 
 
-def load_status_files(store: Store, csv_dir: str, headings: Mapping[str, str] | None = None) -> DataFrame:
+def load_status_files(
+    deliveries: Store, csv_dir: str, headings: Mapping[str, str] | None = None, *, delivery: str | None = None
+) -> DataFrame:
     """Load the extracts in ``csv_dir`` and return what became of their rows, per outcome and status code.
 
-    Sound rows replace the typed table ``status_accepted``. The others go to ``status_quarantine`` as
-    they were written, with their ``outcome``. ``headings`` maps the files' own headings to column names.
+    ``delivery`` names them, by default as their folder is named. ``headings`` maps the files' own headings to
+    column names. Read the sound rows with ``tables.accepted_rows`` and the others with ``quarantined_rows``.
     """
-    judged = with_load_outcome(read_status_extract(store.spark, csv_dir, headings))
-    is_sound = F.col("outcome") == ACCEPTED
-    accepted = store.publish("status_accepted", with_message_times(judged.where(is_sound).drop("outcome")))
-    quarantined = store.publish("status_quarantine", judged.where(~is_sound))
-    stored = accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(with_message_times(quarantined))
-    return load_outcome_summary(stored)
+    delivery = delivery or str(csv_dir).rstrip("/").rpartition("/")[2]
+    stored, stamp = deliveries.table(delivery), f"{files_fingerprint(deliveries.spark, [str(csv_dir)])} {headings}"
+    if stored.stamp() != stamp:
+        extract = read_status_extract(deliveries.spark, csv_dir, headings)
+        as_written = F.when(F.col("outcome") != ACCEPTED, F.struct(*extract.columns))
+        judged = with_load_outcome(extract).withColumns({"as_written": as_written, "delivery": F.lit(delivery)})
+        rows = with_message_times(judged).select(*STATUS_EVENTS.names, "delivery", "as_written", "outcome")
+        stored.replace(rows, partition_by=["outcome"], stamp=stamp)
+    return load_outcome_summary(stored.read())
+
+
+def quarantined_rows(deliveries: Store) -> DataFrame:
+    """The rows of all deliveries that were not accepted, as they were written, with ``outcome`` and ``delivery``."""
+    return deliveries.read_all().where(F.col("outcome") != ACCEPTED).select("as_written.*", "outcome", "delivery")
+
+
+def with_delivery_counts(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add how many accepted ``status_rows`` each row's load has, and the ``delivery_count`` that brought them."""
+    counts = {"status_rows": F.count("*"), "delivery_count": F.count_distinct("delivery")}
+    counted = join_per_key(rows, accepted.groupBy(LOAD_ID).agg(*named(**counts)), [LOAD_ID], "left")
+    return counted.withColumns({name: or_zero(name) for name in counts})

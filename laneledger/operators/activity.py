@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from laneledger.functions.columns import ColumnOrName, as_column, named
 from laneledger.functions.text import before_dash, lane_name, mentions
 from laneledger.operators import feeds
-from laneledger.operators.feeds import LINE_HAUL, STOCK_TRANSFER, from_feeds
+from laneledger.operators.calendar import YEARS, YearPair
+from laneledger.operators.feeds import LINE_HAUL, STOCK_TRANSFER, from_feeds, of_family
 from laneledger.operators.grouping import distinct_wide_rows
 from laneledger.operators.joins import look_up
 
@@ -90,26 +91,26 @@ def with_lane(bills: DataFrame, facilities: DataFrame, is_linehaul: Column) -> D
     )
 
 
-def bill_lanes(bills: DataFrame, facilities: DataFrame) -> DataFrame:
+def bill_lanes(bills: DataFrame, facilities: DataFrame, years: YearPair = YEARS) -> DataFrame:
     """Every staged bill with its plants and lane, once for each facility that either end matches."""
-    placed = with_lane(bills, facilities, is_linehaul=from_feeds(family=LINE_HAUL))
+    placed = with_lane(bills, facilities, is_linehaul=from_feeds(years, family=LINE_HAUL))
     return placed.select("feed", "bol", "origin_name", "origin_zip", "dest_name", "dest_zip", *LANE_COLUMNS)
 
 
-def place_bills(bills: DataFrame, facilities: DataFrame) -> DataFrame:
+def place_bills(bills: DataFrame, facilities: DataFrame, years: YearPair = YEARS) -> DataFrame:
     """The eligible bills of all feeds, classified and on their lanes, in one pass. Works on streams too."""
-    classified = feeds.classify_bills(bills.where(feeds.is_eligible()))
+    classified = feeds.classify_bills(bills.where(feeds.is_eligible(years)), years)
     return with_lane(classified, facilities, is_linehaul=F.col("mode_group") == LINE_HAUL)
 
 
 def sto_activity(placed_bills: DataFrame) -> DataFrame:
     """The stock-transfer activity. Rows that agree in all its columns are one, whatever their invoice."""
-    return distinct_wide_rows(placed_bills.where(from_feeds(family=STOCK_TRANSFER)).select(*STO_ACTIVITY_COLUMNS))
+    return distinct_wide_rows(placed_bills.where(of_family(STOCK_TRANSFER)).select(*STO_ACTIVITY_COLUMNS))
 
 
 def linehaul_activity(placed_bills: DataFrame) -> DataFrame:
     """The line-haul activity. Repeated bills stay."""
-    return placed_bills.where(from_feeds(family=LINE_HAUL)).select(*LINEHAUL_ACTIVITY_COLUMNS)
+    return placed_bills.where(of_family(LINE_HAUL)).select(*LINEHAUL_ACTIVITY_COLUMNS)
 
 
 def expenses(linehaul: DataFrame, transfers: DataFrame) -> DataFrame:

@@ -9,32 +9,33 @@ from laneledger.functions.columns import named
 from laneledger.functions.numbers import AMOUNT, grand_total, or_zero, read_number, total
 from laneledger.functions.rules import fails, first_label
 from laneledger.functions.times import read_date
-from laneledger.operators.feeds import ACCRUAL, from_feeds, is_eligible, is_open_accrual
+from laneledger.operators.calendar import YEARS, YearPair
+from laneledger.operators.feeds import ACCRUAL, feed_names, from_feeds, is_eligible, is_open_accrual
 from laneledger.operators.grouping import distinct_wide_rows
 from laneledger.operators.invoices import SHEET_FIELDS
 from laneledger.operators.joins import assemble
 from laneledger.sources.schemas import LOAD_ID
 
 
-def accrual_invoice_match(bills: DataFrame) -> DataFrame:
+def accrual_invoice_match(bills: DataFrame, years: YearPair = YEARS) -> DataFrame:
     """Each accrual beside the bills that its family of feeds has for the same BOL.
 
     An accrual that is still open though billed counts the move twice; one that is closed though never
     billed does not count it at all.
     """
     family = F.substring_index("feed", "_", 1).alias("family")
-    is_accrual = from_feeds(kind=ACCRUAL)
+    is_accrual = from_feeds(years, kind=ACCRUAL)
     accruals = (
         bills.where(is_accrual)
         .groupBy(family, "feed", "bol", "invoice_match")
         .agg(*named(accrual_rows=F.count("*"), accrued=total("settlement_total")))
     )
     billed = (
-        bills.where(from_feeds() & ~is_accrual)
+        bills.where(from_feeds(years) & ~is_accrual)
         .groupBy(family, "bol")
         .agg(*named(bill_rows=F.count("*"), billed=total("settlement_total")))
     )
-    is_open, is_billed = is_open_accrual(), F.isnotnull("bill_rows")
+    is_open, is_billed = is_open_accrual(years), F.isnotnull("bill_rows")
     findings = {"counted_twice": is_open & is_billed, "not_counted": fails(is_open) & ~is_billed}
     return accruals.join(billed, ["family", "bol"], "left").select(
         "feed",
@@ -46,11 +47,11 @@ def accrual_invoice_match(bills: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_bills(bills: DataFrame) -> DataFrame:
+def duplicate_bills(bills: DataFrame, years: YearPair = YEARS) -> DataFrame:
     """Moves that one carrier billed more than once for the same amount, and the money at stake."""
     amount, bill_rows = F.col("settlement_total"), F.col("bill_rows")
     return (
-        bills.where(~from_feeds(kind=ACCRUAL) & F.col("bol").isNotNull() & (amount > 0))
+        bills.where(~from_feeds(years, kind=ACCRUAL) & F.col("bol").isNotNull() & (amount > 0))
         .groupBy("bol", "scac", amount)
         .agg(
             *named(
@@ -120,7 +121,7 @@ def invoice_total_audit(price_charges: DataFrame) -> DataFrame:
     )
 
 
-def spend_bridge(bills: DataFrame, linehaul: DataFrame, transfers: DataFrame) -> DataFrame:
+def spend_bridge(bills: DataFrame, linehaul: DataFrame, transfers: DataFrame, years: YearPair = YEARS) -> DataFrame:
     """Each feed's rows and spend at five stages from staging to a lane, and what each stage changes."""
 
     def measure(rows: DataFrame, stages: dict[str, Column]) -> DataFrame:
@@ -130,7 +131,7 @@ def spend_bridge(bills: DataFrame, linehaul: DataFrame, transfers: DataFrame) ->
         )
 
     classified = F.col("mode_group").isNotNull()
-    staging = {"staged": F.lit(True), "eligible": is_eligible()}
+    staging = {"staged": F.lit(True), "eligible": is_eligible(years)}
     placing = {"activity": F.lit(True), "classified": classified, "on_lane": classified & F.isnotnull("ship_lane")}
     stages = [*staging, *placing]
     spends = [or_zero(f"{stage}_spend") for stage in stages]
@@ -147,5 +148,19 @@ def spend_bridge(bills: DataFrame, linehaul: DataFrame, transfers: DataFrame) ->
         for number, (stage, spend, previous) in enumerate(zip(stages, spends, [None, *spends]), start=1)
     ]
     activity = linehaul.unionByName(transfers, allowMissingColumns=True)
-    per_feed = assemble(measure(bills.where(from_feeds()), staging), measure(activity, placing), key="feed")
+    per_feed = assemble(measure(bills.where(from_feeds(years)), staging), measure(activity, placing), key="feed")
     return per_feed.select("feed", F.inline(F.array(*steps)))
+
+
+def feed_inventory(bills: DataFrame, years: YearPair = YEARS) -> DataFrame:
+    """Each feed's rows and spend, and whether it is ``costed`` in these years, ``unknown`` or ``missing``."""
+    expected = bills.sparkSession.range(1).select(F.explode(F.lit(feed_names(years))).alias("feed"))
+    figures = named(row_count=F.count("is_staged"), spend=grand_total("settlement_total").cast("decimal(38,4)"))
+    findings = {"unknown": ~from_feeds(years), "missing": F.col("row_count") == 0}
+    return (
+        bills.withColumn("is_staged", F.lit(True))
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy("feed")
+        .agg(*figures)
+        .select("feed", first_label(findings, default="costed").alias("finding"), "row_count", "spend")
+    )

@@ -4,32 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.numbers import AMOUNT, total
+from laneledger.functions.numbers import total
 from laneledger.functions.rules import first_label
-from laneledger.operators.activity import bill_ends
-from laneledger.operators.calendar import period_number, with_fiscal_week
+from laneledger.functions.text import before_dash
+from laneledger.operators import activity
+from laneledger.operators.calendar import YEARS, YearPair, period_number, with_fiscal_week
+from laneledger.operators.feeds import LINE_HAUL, of_family
 from laneledger.operators.joins import look_up
+from laneledger.session import materialize
 from laneledger.sources.schemas import FISCAL_COLUMNS
 
 
-def ambiguous_facilities(bills: DataFrame, facilities: DataFrame) -> DataFrame:
-    """The billed sites that the facility list has more than once, so that their bills are multiplied.
+def ambiguous_facilities(bills: DataFrame, facilities: DataFrame, years: YearPair = YEARS) -> DataFrame:
+    """The billed sites that the facility list has more than once, so that their activity is multiplied.
 
-    ``finding`` is ``rival`` if the entries name different plants and ``repeated`` if not. ``added_spend``
-    is what the further entries add to the bills that start or end there.
+    ``finding`` is ``rival`` if the entries name different plants and ``repeated`` if not. ``added_spend`` adds
+    up to what both activity tables would lose if each site had one entry. Every entry repeats a line-haul row,
+    but only those that show differently repeat a stock transfer. Where both ends are ambiguous, the origin
+    answers for its copies of the bill, and the destination for its copies of all those.
     """
     site = ["site_name", "zip_5"]
     plant = F.struct("dc_name", "sto_transactional_id", "lh_transactional_id")
-    finding = first_label({"rival": F.count_distinct(plant) > 1}, default="repeated")
-    entries = facilities.groupBy(*site).agg(*named(entries=F.count("*"), finding=finding))
-    return (
-        look_up(bill_ends(bills), entries.where(F.col("entries") > 1), site, "inner")
-        .groupBy(*entries.columns)
-        .agg(
-            F.count("*").alias("bill_ends"),
-            (total("settlement_total") * (F.col("entries") - 1)).cast(AMOUNT).alias("added_spend"),
+    shown = ["xd_flag", "dc_name", F.coalesce("sto_transactional_id", activity.plant_id_from_name("dc_name"))]
+    listed = facilities.groupBy(*site).agg(
+        *named(
+            entries=F.count("*"),
+            finding=first_label({"rival": F.count_distinct(plant) > 1}, default="repeated"),
+            origin_forms=F.count_distinct(F.struct(*shown)),
+            dest_forms=F.count_distinct(F.struct(*shown, "bus_org")),
         )
     )
+    ambiguous = materialize(listed.where(F.col("entries") > 1))
+
+    unplaced = activity.place_bills(bills, facilities.limit(0), years)
+    rows = activity.linehaul_activity(unplaced).unionByName(activity.sto_activity(unplaced), allowMissingColumns=True)
+    times = {}
+    for end in ("origin", "dest"):
+        keyed = rows.withColumns({"site_name": F.col(f"{end}_name"), "zip_5": before_dash(f"{end}_zip")})
+        rows = look_up(keyed, ambiguous.select(*site, F.struct("*").alias(end)), site)
+        forms = F.when(of_family(LINE_HAUL), F.col(f"{end}.entries")).otherwise(F.col(f"{end}.{end}_forms"))
+        times[end] = F.coalesce(forms, F.lit(1))
+    added = {"origin": times["origin"] - 1, "dest": times["origin"] * (times["dest"] - 1)}
+    ends = [F.struct(*named(site=end, added=F.col("settlement_total") * copies)) for end, copies in added.items()]
+    return (
+        rows.select(F.inline(F.array(*ends)))
+        .where(F.isnotnull("site"))
+        .groupBy(*(f"site.{name}" for name in (*site, "entries", "finding")))
+        .agg(*named(bill_ends=F.count("*"), added_spend=total("added")))
+    )
 
 
 def mislabelled_periods(expenses: DataFrame, fiscal_days: DataFrame) -> DataFrame:

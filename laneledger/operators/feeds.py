@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from laneledger.functions.columns import evaluated_once, named
 from laneledger.functions.rules import first_label, flag
 from laneledger.functions.text import mentions
-from laneledger.operators.calendar import YEARS
+from laneledger.operators.calendar import YEARS, YearPair
 
 LINE_HAUL, STOCK_TRANSFER = "LH", "STO"
 INVOICE, EDI, ACCRUAL = "invoice", "edi", "accrual"
-CLOSED_YEAR, CURRENT_YEAR = YEARS
 
 
 class Feed(NamedTuple):
@@ -25,16 +24,12 @@ class Feed(NamedTuple):
         return f"{self.family.lower()}_{self.kind}_{self.year}"
 
 
-FEEDS = (
-    Feed(STOCK_TRANSFER, INVOICE, CLOSED_YEAR),
-    Feed(STOCK_TRANSFER, INVOICE, CURRENT_YEAR),
-    Feed(STOCK_TRANSFER, EDI, CLOSED_YEAR),
-    Feed(STOCK_TRANSFER, EDI, CURRENT_YEAR),
-    Feed(STOCK_TRANSFER, ACCRUAL, CURRENT_YEAR),
-    Feed(LINE_HAUL, INVOICE, CLOSED_YEAR),
-    Feed(LINE_HAUL, INVOICE, CURRENT_YEAR),
-    Feed(LINE_HAUL, ACCRUAL, CURRENT_YEAR),
-)
+def feeds_of(years: YearPair) -> list[Feed]:
+    """The feeds that a comparison of these years costs. Only the current year has accruals."""
+    billed = ((STOCK_TRANSFER, INVOICE), (STOCK_TRANSFER, EDI), (LINE_HAUL, INVOICE))
+    accruals = [Feed(family, ACCRUAL, years.current) for family in (STOCK_TRANSFER, LINE_HAUL)]
+    return [Feed(family, kind, year) for family, kind in billed for year in years] + accruals
+
 
 # The business units whose moves are costed.
 BUSINESS_UNITS = ("HDS", "HDP")
@@ -49,48 +44,53 @@ STO_RULE_COLUMNS = ("sto_expense", "hds_transfer_trl", "hdp_transfer_trl", "yard
 LINEHAUL_RULE_COLUMNS = ("lh_expense", "contract_trl", "overflow_trl", "return_trl", "lh_trl")
 
 
-def feed_names(**wanted) -> list[str]:
+def feed_names(years: YearPair = YEARS, **wanted) -> list[str]:
     """The names of the feeds with the given ``family``, ``kind`` or ``year``."""
-    return [feed.name for feed in FEEDS if feed == feed._replace(**wanted)]
+    return [feed.name for feed in feeds_of(years) if feed == feed._replace(**wanted)]
 
 
-def from_feeds(**wanted) -> Column:
+def from_feeds(years: YearPair, **wanted) -> Column:
     """Whether a bill is from a feed with the given ``family``, ``kind`` or ``year``."""
-    return F.col("feed").isin(feed_names(**wanted))
+    return F.col("feed").isin(feed_names(years, **wanted))
+
+
+def of_family(family: str) -> Column:
+    """Whether a bill that is known to be eligible is line haul or stock transfer, whatever its year."""
+    return F.col("feed").startswith(f"{family.lower()}_")
 
 
-def is_open_accrual() -> Column:
+def is_open_accrual(years: YearPair) -> Column:
     """Whether a row is an expected charge for which no bill has been matched yet."""
-    return from_feeds(kind=ACCRUAL) & (F.col("invoice_match") == "No Match")
+    return from_feeds(years, kind=ACCRUAL) & (F.col("invoice_match") == "No Match")
 
 
-def is_eligible() -> Column:
+def is_eligible(years: YearPair) -> Column:
     """Whether a staged bill belongs in an activity table."""
     account, ship_year = F.col("gl_account_match"), F.col("ship_year")
     kept_shuttle = (account == "Shuttle") & (
-        ~from_feeds(kind=EDI) | ~F.col("scac").isin(*CLOSED_YEAR_EXCLUDED_CARRIERS)
+        ~from_feeds(years, kind=EDI) | ~F.col("scac").isin(*CLOSED_YEAR_EXCLUDED_CARRIERS)
     )
-    closed_transfer = (ship_year == CLOSED_YEAR) & ((account == "Transfer") | kept_shuttle)
+    closed_transfer = (ship_year == years.base) & ((account == "Transfer") | kept_shuttle)
     return (
-        (from_feeds(family=STOCK_TRANSFER, year=CLOSED_YEAR) & closed_transfer)
-        | (from_feeds(family=STOCK_TRANSFER, year=CURRENT_YEAR) & (ship_year == CURRENT_YEAR))
-        | (from_feeds(family=LINE_HAUL) & F.col("bu").isin(*BUSINESS_UNITS))
+        (from_feeds(years, family=STOCK_TRANSFER, year=years.base) & closed_transfer)
+        | (from_feeds(years, family=STOCK_TRANSFER, year=years.current) & (ship_year == years.current))
+        | (from_feeds(years, family=LINE_HAUL) & F.col("bu").isin(*BUSINESS_UNITS))
     )
 
 
-def with_markings(bills: DataFrame) -> DataFrame:
+def with_markings(bills: DataFrame, years: YearPair) -> DataFrame:
     """Add what a bill's feed and the words typed into its numbers say about it, for the rules to use.
 
     A marking is null where the number that would carry it is, so rules that ask for it or for its absence
     both fail. A balance-due bill tops up an earlier one; the current stock-transfer feeds mark it in the
     carrier code, all others in the PRO number.
     """
-    marked_in_scac = from_feeds(family=STOCK_TRANSFER, year=CURRENT_YEAR)
+    marked_in_scac = from_feeds(years, family=STOCK_TRANSFER, year=years.current)
     markings = named(
-        is_invoice=from_feeds(kind=INVOICE),
-        is_edi=from_feeds(kind=EDI),
-        is_open_accrual=is_open_accrual(),
-        is_current=from_feeds(year=CURRENT_YEAR),
+        is_invoice=from_feeds(years, kind=INVOICE),
+        is_edi=from_feeds(years, kind=EDI),
+        is_open_accrual=is_open_accrual(years),
+        is_current=from_feeds(years, year=years.current),
         says_return=mentions("po_number", "RTN"),
         says_yard=mentions("po_number", "yard"),
         says_shuttle=mentions("po_number", "shuttle"),
@@ -136,7 +136,7 @@ def stock_transfer_rules() -> dict[str, Column]:
     }
 
 
-def linehaul_rules() -> dict[str, Column]:
+def linehaul_rules(years: YearPair) -> dict[str, Column]:
     """The expense and trailer flags of a marked bill from a line-haul feed.
 
     The two invoice feeds overlap at the turn of the year, so each is an expense only on its own side
@@ -146,7 +146,7 @@ def linehaul_rules() -> dict[str, Column]:
     accrual, current = F.col("is_open_accrual"), F.col("is_current")
 
     is_trailer = (F.col("is_invoice") | accrual) & F.isnotnull("po_number") & ~F.col("says_cancelled")
-    in_own_year = accrual | (current == (F.col("ship_year") != CLOSED_YEAR))
+    in_own_year = accrual | (current == (F.col("ship_year") != years.base))
     counted = is_trailer & (accrual | (current & ~F.col("says_balance_due")))
     expense = first_label({"Overflow": overflow, "Return": returned}, default="Contract")
     return {
@@ -158,10 +158,10 @@ def linehaul_rules() -> dict[str, Column]:
     }
 
 
-def classify_bills(bills: DataFrame) -> DataFrame:
+def classify_bills(bills: DataFrame, years: YearPair) -> DataFrame:
     """Add each family's rule columns (null for the other family) and, given an expense, ``mode_group``."""
-    is_transfer, is_linehaul = from_feeds(family=STOCK_TRANSFER), from_feeds(family=LINE_HAUL)
-    transfer, linehaul = stock_transfer_rules(), linehaul_rules()
+    is_transfer, is_linehaul = from_feeds(years, family=STOCK_TRANSFER), from_feeds(years, family=LINE_HAUL)
+    transfer, linehaul = stock_transfer_rules(), linehaul_rules(years)
     by_family = {
         name: F.when(is_transfer, transfer.get(name)).when(is_linehaul, linehaul.get(name))
         for name in transfer | linehaul
@@ -169,14 +169,14 @@ def classify_bills(bills: DataFrame) -> DataFrame:
     expenses = F.struct(*(by_family.pop(name).alias(name) for name in ("sto_expense", "lh_expense")))
     has_expense = {STOCK_TRANSFER: F.isnotnull("sto_expense"), LINE_HAUL: F.isnotnull("lh_expense")}
     return (
-        with_markings(bills)
+        with_markings(bills, years)
         .select(*bills.columns, evaluated_once(expenses), *named(**by_family))
         .withColumns({"sto_trl": flag(has_expense[STOCK_TRANSFER]), "mode_group": first_label(has_expense)})
     )
 
 
-def expense_rules(bills: DataFrame, family: str) -> DataFrame:
+def expense_rules(bills: DataFrame, family: str, years: YearPair = YEARS) -> DataFrame:
     """Every staged bill of one family of feeds, eligible or not, with what the rules make of it."""
-    rules = stock_transfer_rules() if family == STOCK_TRANSFER else linehaul_rules()
-    marked = with_markings(bills.where(from_feeds(family=family)))
+    rules = stock_transfer_rules() if family == STOCK_TRANSFER else linehaul_rules(years)
+    marked = with_markings(bills.where(from_feeds(years, family=family)), years)
     return marked.select("feed", "bol", "po_number", "bu", "settlement_total", *named(**rules))

@@ -13,6 +13,7 @@ from laneledger.operators import (
     spelling,
     tracking,
 )
+from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.plans.costing.queries import placed_bills, weekly_lane_costs, weekly_lane_volume
 from laneledger.sources.tables import Source, open_tables
 
@@ -36,14 +37,14 @@ def location_compliance(spark: SparkSession, source: Source) -> DataFrame:
     return compliance.location_compliance(tables.loads, endpoints, tables.state_regions)
 
 
-def accrual_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
+def accrual_invoice_match(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Accruals beside the bills that have since arrived, with stale flags marked."""
-    return billing.accrual_invoice_match(open_tables(spark, source).freight_bills)
+    return billing.accrual_invoice_match(open_tables(spark, source).freight_bills, years)
 
 
-def duplicate_bills(spark: SparkSession, source: Source) -> DataFrame:
+def duplicate_bills(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Moves that were billed more than once for the same amount, and the money at stake."""
-    return billing.duplicate_bills(open_tables(spark, source).freight_bills)
+    return billing.duplicate_bills(open_tables(spark, source).freight_bills, years)
 
 
 def settlement_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,12 +53,12 @@ def settlement_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return billing.settlement_reconciliation(tables.price_charges, tables.freight_bills)
 
 
-def spend_bridge(spark: SparkSession, source: Source) -> DataFrame:
+def spend_bridge(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Each feed's rows and spend from staging to a lane, showing what each step drops or multiplies."""
     tables = open_tables(spark, source)
-    placed = placed_bills(tables)
+    placed = placed_bills(tables, years)
     linehaul, transfers = activity.linehaul_activity(placed), activity.sto_activity(placed)
-    return billing.spend_bridge(tables.freight_bills, linehaul, transfers)
+    return billing.spend_bridge(tables.freight_bills, linehaul, transfers, years)
 
 
 def unmatched_site_suggestions(spark: SparkSession, source: Source, *, max_edits: int = 2) -> DataFrame:
@@ -71,20 +72,25 @@ def invoice_total_audit(spark: SparkSession, source: Source) -> DataFrame:
     return billing.invoice_total_audit(open_tables(spark, source).price_charges)
 
 
-def ambiguous_facilities(spark: SparkSession, source: Source) -> DataFrame:
+def ambiguous_facilities(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Sites that the facility list has more than once, and the spend that this adds to the activity."""
     tables = open_tables(spark, source)
-    return costing_gaps.ambiguous_facilities(tables.freight_bills, tables.facilities)
+    return costing_gaps.ambiguous_facilities(tables.freight_bills, tables.facilities, years)
 
 
-def mislabelled_periods(spark: SparkSession, source: Source) -> DataFrame:
+def mislabelled_periods(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Spend whose named fiscal month contradicts its week, which parts it from its goods."""
     tables = open_tables(spark, source)
-    return costing_gaps.mislabelled_periods(activity.expenses_of(placed_bills(tables)), tables.fiscal_days)
+    return costing_gaps.mislabelled_periods(activity.expenses_of(placed_bills(tables, years)), tables.fiscal_days)
 
 
-def unbilled_goods(spark: SparkSession, source: Source) -> DataFrame:
+def unbilled_goods(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Goods that the waterfalls leave out because their lane and week have no cost, with the likely cause."""
     tables = open_tables(spark, source)
-    volume, costs = weekly_lane_volume(spark, tables), weekly_lane_costs(spark, tables)
+    volume, costs = weekly_lane_volume(spark, tables), weekly_lane_costs(spark, tables, years=years)
     return costing_gaps.unbilled_goods(volume, costs, tables.fiscal_days)
+
+
+def feed_inventory(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
+    """Every staged feed's rows and spend, marking feeds that costing does not know and those it misses."""
+    return billing.feed_inventory(open_tables(spark, source).freight_bills, years)

@@ -2,11 +2,15 @@
 
 Each query starts from the source tables; ``interfacility_refresh`` runs all steps and stores each.
 Queries that write a table put it under ``output_dir``, or else in the cluster's shared folder.
+``years`` are the two fiscal years to compare, and decide which feeds are costed. ``rate_cap`` limits the freight
+rate of a lane with low confidence; at infinity the effects are the raw ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import activity, feeds, lane_trends, lanes, mix, waterfall
+from laneledger.operators.calendar import YEARS, YearPair
+from laneledger.operators.waterfall import Confidence
 from laneledger.sources.csv_files import read_period_alignment
 from laneledger.sources.store import Store, as_view
 from laneledger.sources.tables import Source, Tables, open_tables
@@ -14,11 +18,13 @@ from laneledger.sources.tables import Source, Tables, open_tables
 # The day by which a lane must share trailers to count as live, unless a run names another.
 AS_OF = "2026-02-01"
 
+RATE_CAP = Confidence().rate_cap
+
 COSTING_SOURCES = ("freight_bills", "facilities", "fiscal_days", "lane_volumes", "lane_rollouts")
 
 
-def placed_bills(tables: Tables) -> DataFrame:
-    return activity.place_bills(tables.freight_bills, tables.facilities)
+def placed_bills(tables: Tables, years: YearPair) -> DataFrame:
+    return activity.place_bills(tables.freight_bills, tables.facilities, years)
 
 
 def weekly_facts(tables: Tables, classified_bills: DataFrame, as_of: str) -> DataFrame:
@@ -27,49 +33,53 @@ def weekly_facts(tables: Tables, classified_bills: DataFrame, as_of: str) -> Dat
     return lanes.interfacility_weekly(costs, volume, tables.lane_rollouts, as_of)
 
 
-def _weekly_from(spark: SparkSession, source: Source, as_of: str) -> DataFrame:
+def _weekly_from(spark: SparkSession, source: Source, as_of: str, years: YearPair) -> DataFrame:
     tables = open_tables(spark, source).require(*COSTING_SOURCES)
-    return weekly_facts(tables, placed_bills(tables), as_of)
+    return weekly_facts(tables, placed_bills(tables, years), as_of)
 
 
-def bill_lanes(spark: SparkSession, source: Source) -> DataFrame:
+def bill_lanes(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Each freight bill's origin and destination as plants, and its lane."""
     tables = open_tables(spark, source)
-    return activity.bill_lanes(tables.freight_bills, tables.facilities)
+    return activity.bill_lanes(tables.freight_bills, tables.facilities, years)
 
 
-def sto_expense_rules(spark: SparkSession, source: Source) -> DataFrame:
+def sto_expense_rules(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Every staged stock-transfer bill with its expense and trailer flags."""
-    return feeds.expense_rules(open_tables(spark, source).freight_bills, feeds.STOCK_TRANSFER)
+    return feeds.expense_rules(open_tables(spark, source).freight_bills, feeds.STOCK_TRANSFER, years)
 
 
-def linehaul_expense_rules(spark: SparkSession, source: Source) -> DataFrame:
+def linehaul_expense_rules(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Every staged line-haul bill with its expense and trailer flags."""
-    return feeds.expense_rules(open_tables(spark, source).freight_bills, feeds.LINE_HAUL)
+    return feeds.expense_rules(open_tables(spark, source).freight_bills, feeds.LINE_HAUL, years)
 
 
-def sto_activity(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def sto_activity(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, years: YearPair = YEARS
+) -> DataFrame:
     """Rebuild the stock-transfer activity table from its five feeds and return the stored rows."""
-    rows = activity.sto_activity(placed_bills(open_tables(spark, source)))
+    rows = activity.sto_activity(placed_bills(open_tables(spark, source), years))
     return Store(spark, output_dir).publish("sto_activity", rows)
 
 
-def linehaul_activity(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def linehaul_activity(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, years: YearPair = YEARS
+) -> DataFrame:
     """Rebuild the line-haul activity table from its three feeds and return the stored rows."""
-    rows = activity.linehaul_activity(placed_bills(open_tables(spark, source)))
+    rows = activity.linehaul_activity(placed_bills(open_tables(spark, source), years))
     return Store(spark, output_dir).publish("linehaul_activity", rows)
 
 
-def lane_moves(spark: SparkSession, source: Source) -> DataFrame:
+def lane_moves(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Each distinct line-haul or stock-transfer move with its lane, fiscal week and amount."""
     tables = open_tables(spark, source)
-    return lanes.lane_moves(placed_bills(tables), tables.fiscal_days)
+    return lanes.lane_moves(placed_bills(tables, years), tables.fiscal_days)
 
 
-def weekly_lane_costs(spark: SparkSession, source: Source) -> DataFrame:
+def weekly_lane_costs(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Trailers and spend per lane and fiscal week, for line haul and stock transfer."""
     tables = open_tables(spark, source)
-    return lanes.weekly_lane_costs(placed_bills(tables), tables.fiscal_days)
+    return lanes.weekly_lane_costs(placed_bills(tables, years), tables.fiscal_days)
 
 
 def weekly_lane_volume(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,88 +88,106 @@ def weekly_lane_volume(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def interfacility_weekly(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, as_of: str = AS_OF
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, as_of: str = AS_OF, years: YearPair = YEARS
 ) -> DataFrame:
     """Rebuild the weekly lane fact table and return the stored rows."""
-    rows = _weekly_from(spark, source, as_of)
+    rows = _weekly_from(spark, source, as_of, years)
     return Store(spark, output_dir).publish("interfacility_weekly", rows)
 
 
-def lane_period_costs(spark: SparkSession, source: Source) -> DataFrame:
+def lane_period_costs(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Freight cost per lane and named fiscal month, by line haul, stock transfer and truckload."""
-    return lanes.lane_period_costs(activity.expenses_of(placed_bills(open_tables(spark, source))))
+    return lanes.lane_period_costs(activity.expenses_of(placed_bills(open_tables(spark, source), years)), years)
 
 
-def lane_period_volume(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def lane_period_volume(
+    spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS
+) -> DataFrame:
     """Goods value, cube, weight and trailers per lane and fiscal period."""
-    return lanes.lane_period_volume(_weekly_from(spark, source, as_of))
+    return lanes.lane_period_volume(_weekly_from(spark, source, as_of, years), years)
 
 
-def cost_volume_match(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def cost_volume_match(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS) -> DataFrame:
     """Freight cost against goods moved per lane and period, marking what only one side knows."""
     tables = open_tables(spark, source).require(*COSTING_SOURCES)
-    placed = placed_bills(tables)
-    volume = lanes.lane_period_volume(weekly_facts(tables, placed, as_of))
-    return lanes.cost_volume_match(volume, lanes.lane_period_costs(activity.expenses_of(placed)))
+    placed = placed_bills(tables, years)
+    volume = lanes.lane_period_volume(weekly_facts(tables, placed, as_of), years)
+    return lanes.cost_volume_match(volume, lanes.lane_period_costs(activity.expenses_of(placed), years))
 
 
-def lane_year_compare(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def lane_year_compare(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS) -> DataFrame:
     """Both years' figures side by side per lane and period, with ratios and completeness labels."""
-    return waterfall.as_doubles(waterfall.pair_years(cost_volume_match(spark, source, as_of=as_of)))
+    match = cost_volume_match(spark, source, as_of=as_of, years=years)
+    return waterfall.as_doubles(waterfall.pair_years(match, years))
 
 
-def lane_cost_waterfall(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def lane_cost_waterfall(
+    spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS, rate_cap: float = RATE_CAP
+) -> DataFrame:
     """Each lane and period's cost change by volume, leverage, trailer rate and fill; also a view."""
-    year_pairs = waterfall.pair_years(cost_volume_match(spark, source, as_of=as_of))
-    return as_view(waterfall.lane_cost_waterfall(year_pairs), "lane_cost_waterfall")
+    year_pairs = waterfall.pair_years(cost_volume_match(spark, source, as_of=as_of, years=years), years)
+    effects = waterfall.lane_cost_waterfall(year_pairs, years, Confidence(rate_cap=rate_cap))
+    return as_view(effects, "lane_cost_waterfall")
 
 
-def top_cost_moves(spark: SparkSession, source: Source, *, as_of: str = AS_OF, count: int = 10) -> DataFrame:
+def top_cost_moves(
+    spark: SparkSession, source: Source, *, as_of: str = AS_OF, count: int = 10, years: YearPair = YEARS
+) -> DataFrame:
     """The lanes that head each period of the cost waterfall."""
-    year_pairs = waterfall.pair_years(cost_volume_match(spark, source, as_of=as_of))
-    return waterfall.top_cost_moves(waterfall.lane_cost_waterfall(year_pairs), count)
+    year_pairs = waterfall.pair_years(cost_volume_match(spark, source, as_of=as_of, years=years), years)
+    return waterfall.top_cost_moves(waterfall.lane_cost_waterfall(year_pairs, years), count, years)
 
 
-def lane_mix(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def lane_mix(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS) -> DataFrame:
     """Each lane's share of first-quarter goods value in both years, and its cost under the other mix."""
-    return waterfall.as_doubles(mix.lane_mix(_weekly_from(spark, source, as_of)))
+    return waterfall.as_doubles(mix.lane_mix(_weekly_from(spark, source, as_of, years), years))
 
 
-def lane_mix_waterfall(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def lane_mix_waterfall(
+    spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS, rate_cap: float = RATE_CAP
+) -> DataFrame:
     """First-quarter cost changes of lanes run in both years by volume, rate and mix; also a view."""
-    lane_shares = mix.lane_mix(_weekly_from(spark, source, as_of))
-    return as_view(mix.lane_mix_waterfall(lane_shares), "lane_mix_waterfall")
+    lane_shares = mix.lane_mix(_weekly_from(spark, source, as_of, years), years)
+    return as_view(mix.lane_mix_waterfall(lane_shares, years, Confidence(rate_cap=rate_cap)), "lane_mix_waterfall")
 
 
-def golive_period_summary(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def golive_period_summary(
+    spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS, rate_cap: float = RATE_CAP
+) -> DataFrame:
     """Lanes that went live beside the other lanes, per period: goods value, cost and effects."""
-    lane_shares = mix.lane_mix(_weekly_from(spark, source, as_of))
-    return mix.golive_period_summary(mix.lane_mix_waterfall(lane_shares))
+    lane_shares = mix.lane_mix(_weekly_from(spark, source, as_of, years), years)
+    effects = mix.lane_mix_waterfall(lane_shares, years, Confidence(rate_cap=rate_cap))
+    return mix.golive_period_summary(effects, years=years)
 
 
-def aligned_period_spend(spark: SparkSession, source: Source, *, alignment_csv: str | None = None) -> DataFrame:
+def aligned_period_spend(
+    spark: SparkSession, source: Source, *, alignment_csv: str | None = None, years: YearPair = YEARS
+) -> DataFrame:
     """Lane spend of a 53-week and a 52-week year on like-for-like periods.
 
     ``alignment_csv`` names a CSV file of weeks and periods to use in place of the calendar's alignment.
     """
     tables = open_tables(spark, source)
     alignment = read_period_alignment(spark, alignment_csv) if alignment_csv else tables.fiscal_days
-    return lane_trends.aligned_period_spend(weekly_lane_costs(spark, tables), alignment)
+    return lane_trends.aligned_period_spend(weekly_lane_costs(spark, tables, years=years), alignment, years)
 
 
-def golive_before_after(spark: SparkSession, source: Source, *, as_of: str = AS_OF) -> DataFrame:
+def golive_before_after(
+    spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS
+) -> DataFrame:
     """Trailer fill and cost of each lane in the 13 weeks before and after it began to share trailers."""
     tables = open_tables(spark, source)
-    weekly = _weekly_from(spark, tables, as_of)
+    weekly = _weekly_from(spark, tables, as_of, years)
     return lane_trends.golive_before_after(weekly, tables.lane_rollouts, tables.fiscal_days, as_of)
 
 
-def lane_cost_spikes(spark: SparkSession, source: Source, *, factor: float = 1.5) -> DataFrame:
+def lane_cost_spikes(spark: SparkSession, source: Source, *, factor: float = 1.5, years: YearPair = YEARS) -> DataFrame:
     """Each lane-week's cost per trailer, flagged where it jumps above the lane's trailing 13 weeks."""
     tables = open_tables(spark, source)
-    return lane_trends.lane_cost_spikes(weekly_lane_costs(spark, tables), tables.fiscal_days, factor=factor)
+    costs = weekly_lane_costs(spark, tables, years=years)
+    return lane_trends.lane_cost_spikes(costs, tables.fiscal_days, factor=factor)
 
 
-def lane_backhaul_balance(spark: SparkSession, source: Source) -> DataFrame:
+def lane_backhaul_balance(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Traffic in both directions between each two plants, to find trailers that come back empty."""
-    return lane_trends.lane_backhaul_balance(placed_bills(open_tables(spark, source)))
+    return lane_trends.lane_backhaul_balance(placed_bills(open_tables(spark, source), years))

@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import grand_total
 from laneledger.operators import activity, lanes, master, mix, reports, waterfall
-from laneledger.operators.calendar import YEARS
-from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, placed_bills, weekly_facts
+from laneledger.operators.calendar import YEARS, YearPair
+from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, RATE_CAP, placed_bills, weekly_facts
 from laneledger.plans.reports.settings import ReportSettings
 from laneledger.session import concurrently
 from laneledger.sources.store import Store
 from laneledger.sources.tables import Tables, input_fingerprint
 
-# The columns that make up each costing output's spend in the control totals.
-SPEND_COLUMNS = {
-    "sto_activity": ["settlement_total"],
-    "linehaul_activity": ["settlement_total"],
-    "interfacility_weekly": ["total_spend"],
-    "lane_cost_waterfall": YEARS.names("cost"),
-    "lane_mix_waterfall": YEARS.names("cost"),
-    "golive_period_summary": YEARS.names("golive_cost", "nongolive_cost"),
-}
+
+def _spend_columns(years: YearPair) -> dict[str, list[str]]:
+    """The columns that make up each costing output's spend in the control totals."""
+    return {
+        "sto_activity": ["settlement_total"],
+        "linehaul_activity": ["settlement_total"],
+        "interfacility_weekly": ["total_spend"],
+        "lane_cost_waterfall": years.names("cost"),
+        "lane_mix_waterfall": years.names("cost"),
+        "golive_period_summary": years.names("golive_cost", "nongolive_cost"),
+    }
 
 
 def _publish_all(store: Store, stamp: str, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -56,6 +58,7 @@ def shipment_reports_run(
 
     stored = _publish_all(store, stamp, shipment_master=lambda: master.shipment_master(tables))
     rows = stored["shipment_master"]
+    year_pairs = waterfall.pair_years(match, years)
     stored |= _publish_all(
         store,
         f"{stamp} {chosen}",
@@ -76,15 +79,22 @@ def shipment_reports_run(
 
 
 def interfacility_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str = AS_OF, run_id: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: str = AS_OF,
+    years: YearPair = YEARS,
+    rate_cap: float = RATE_CAP,
+    run_id: str = "",
 ) -> DataFrame:
     """Run lane costing from staged bills to the waterfalls and summary, and return control totals."""
     tables = Tables.in_folder(spark, data_dir).require(*COSTING_SOURCES)
-    of_input = f"{input_fingerprint(spark, data_dir, COSTING_SOURCES)} {run_id}"
+    of_input = f"{input_fingerprint(spark, data_dir, COSTING_SOURCES)} {years} {run_id}"
     of_day = f"{of_input} as of {as_of}"
     store = Store(spark, output_dir)
 
-    placed = placed_bills(tables)
+    placed, confidence = placed_bills(tables, years), waterfall.Confidence(rate_cap=rate_cap)
     stored = _publish_all(
         store,
         of_input,
@@ -94,18 +104,20 @@ def interfacility_refresh(
     expenses = activity.expenses(stored["linehaul_activity"], stored["sto_activity"])
     stored |= _publish_all(store, of_day, interfacility_weekly=lambda: weekly_facts(tables, expenses, as_of))
     weekly = stored["interfacility_weekly"]
-    match = lanes.cost_volume_match(lanes.lane_period_volume(weekly), lanes.lane_period_costs(expenses))
+    match = lanes.cost_volume_match(lanes.lane_period_volume(weekly, years), lanes.lane_period_costs(expenses, years))
+    year_pairs = waterfall.pair_years(match, years)
     stored |= _publish_all(
         store,
-        of_day,
-        lane_cost_waterfall=lambda: waterfall.lane_cost_waterfall(waterfall.pair_years(match)),
-        lane_mix_waterfall=lambda: mix.lane_mix_waterfall(mix.lane_mix(weekly)),
+        f"{of_day} {confidence}",
+        lane_cost_waterfall=lambda: waterfall.lane_cost_waterfall(year_pairs, years, confidence),
+        lane_mix_waterfall=lambda: mix.lane_mix_waterfall(mix.lane_mix(weekly, years), years, confidence),
     )
     by_mix = stored["lane_mix_waterfall"]
-    stored |= _publish_all(store, of_day, golive_period_summary=lambda: mix.golive_period_summary(by_mix))
+    summary = mix.golive_period_summary(by_mix, years=years)
+    stored |= _publish_all(store, f"{of_day} {confidence}", golive_period_summary=lambda: summary)
 
     totals = [
         _control_row(name, stored[name], spend=sum(map(grand_total, amounts)).cast("double"))
-        for name, amounts in SPEND_COLUMNS.items()
+        for name, amounts in _spend_columns(years).items()
     ]
     return reduce(DataFrame.union, totals)

@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.plans.costing.queries import AS_OF
 from laneledger.sources.store import Store
-from laneledger.sources.tables import Tables, stream_table
+from laneledger.sources.tables import Tables, staging_store, stream_table
 from laneledger.streaming import jobs
 
 
@@ -48,8 +49,12 @@ def late_delivery_stream(
     return _catch_up(start, stream_table(spark, data_dir, "status_events"), store, "delivery_alerts")
 
 
-def weekly_lane_costs_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Weekly lane trailers and spend, kept current as bill files arrive."""
+def weekly_lane_costs_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, years: YearPair = YEARS
+) -> DataFrame:
+    """Weekly lane trailers and spend, kept current as bill files arrive; after a reload they start afresh."""
+    version = "".join(f"-{part}" for part in staging_store(spark, data_dir, "freight_bills").versions())
     bills, fixed = stream_table(spark, data_dir, "freight_bills"), Tables.in_folder(spark, data_dir)
-    start = partial(jobs.cost_lane_weeks, facilities=fixed.facilities, fiscal_days=fixed.fiscal_days)
+    lookups = {"facilities": fixed.facilities, "fiscal_days": fixed.fiscal_days}
+    start = partial(jobs.cost_lane_weeks, **lookups, source_version=version, years=years)
     return _catch_up(start, bills, Store(spark, output_dir), "current_lane_costs")

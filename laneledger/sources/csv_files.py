@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from laneledger.functions.columns import evaluated_once, named
 from laneledger.sources import schemas
+from laneledger.sources.csv_records import read_records
 
 DOUBLED_QUOTES = {"escape": '"'}
 
@@ -27,55 +28,63 @@ def read_extract(
     headings: Mapping[str, str] | None = None,
     keep_empty_text: bool = False,
     keep_broken_lines: bool = False,
-    line_end: str | None = None,
 ) -> DataFrame:
     """The declared columns of CSV files with headers, found by name in any order and case.
 
     Missing columns are refused at once, and a file whose header differs from the others' fails the job
-    that reads it. Quoted fields may span lines, so Spark reads each file in one task: deliver many.
+    that reads it. Text is read as written, line ends inside quotes included.
 
     :param headings: declared names for headings that differ from them.
     :param keep_empty_text: read ``""`` as empty text; only a field with nothing in it is null.
-    :param keep_broken_lines: read what a line lacks as null, where otherwise it fails the job.
-    :param line_end: what ends a line. By default it is detected in each file, and the same
-        sequence inside a quoted field is then read as a line feed.
+    :param keep_broken_lines: read what a line lacks as null, and add a column ``broken_line`` with the text of
+        any line whose quotes do not pair up or that has too many fields. Otherwise such lines fail the job.
     """
-    options = {**DOUBLED_QUOTES, "header": "true", "multiLine": "true"}
-    if line_end:
-        options["lineSep"] = line_end
-    header = spark.read.options(**options).csv(str(path)).columns
+    first_line = spark.read.options(**DOUBLED_QUOTES, multiLine=True).csv(str(path)).first()
+    header = [heading or "" for heading in first_line or ()]
     renamed = {heading.lower(): name for heading, name in (headings or {}).items()}
     names = [renamed.get(heading.lower(), heading.lower()) for heading in header]
     if missing := [name for name in declared.names if name not in names]:
         raise schemas.SchemaError({str(path): missing})
 
+    options = {**DOUBLED_QUOTES, "mode": "PERMISSIVE" if keep_broken_lines else "FAILFAST"}
     if keep_empty_text:
         options["nullValue"] = uuid.uuid4().hex
-    types = {field.name: field.dataType for field in declared}
-    in_file = StructType(
-        [StructField(heading, types.get(name, schemas.TEXT)) for heading, name in zip(header, names)]
-    )
-    mode = "PERMISSIVE" if keep_broken_lines else "FAILFAST"
-    rows = spark.read.schema(in_file).options(**options, enforceSchema=False, mode=mode).csv(str(path))
-    return rows.toDF(*names).select(*declared.names)
+    in_file = [StructField(f"unread_{place}", schemas.TEXT) for place in range(len(names))]
+    for field in declared:
+        in_file[names.index(field.name)] = field
+    record, broken = F.col("record"), F.col("broken")
+    refusal = F.raise_error(F.format_string("%s has a broken line: %s", "file", record))
+    parsed = record if keep_broken_lines else F.when(broken, refusal).otherwise(record)
+    fields = evaluated_once(F.from_csv(parsed, StructType(in_file).simpleString(), options))
+    rows = read_records(spark, path, header).select(fields, F.when(broken, record).alias("broken_line"))
+    return rows.select(*declared.names, "broken_line") if keep_broken_lines else rows.select(*declared.names)
+
+
+def _as_field(field: StructField) -> Column:
+    value = F.col(field.name)
+    if field.dataType == schemas.TEXT:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(value.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(value)
+    else:
+        text = F.to_csv(F.struct(value), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"})
+    return F.when(value.isNull(), "").otherwise(text)
 
 
 def write_extract(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
-    """Write CSV files with headers to a new folder: text as it is, times in whole UTC seconds."""
-    rows.write.options(
-        **DOUBLED_QUOTES,
-        header=True,
-        lineSep=line_end,
-        timeZone="UTC",
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(str(folder))
-
-
-def read_bill_delivery(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """Write CSV files with headers to a new folder: text as it is, times in whole UTC seconds.
+
+    Spark's CSV writer is not used, as it turns each line feed inside a field into ``line_end``.
+    """
+    header, line = ",".join(rows.columns), F.concat_ws(",", *map(_as_field, rows.schema))
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    lines = rows.select(F.concat(F.when(opens_file, header + line_end).otherwise(""), line))
+    only_header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    only_header.union(lines).write.option("maxRecordsPerFile", 0).text(str(folder), lineSep=line_end)
+
+
+def read_bill_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """A delivery of finance's extracts, with the columns of ``freight_bills``."""
-    return read_extract(spark, folder, schemas.FREIGHT_BILLS, keep_empty_text=True, line_end=line_end)
+    return read_extract(spark, folder, schemas.FREIGHT_BILLS, keep_empty_text=True)
 
 
 def read_status_extract(
@@ -104,8 +113,12 @@ def read_period_alignment(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lane_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The first nine fields, as text, of each line of the lane files but headers and blank lines."""
-    return spark.read.schema(schemas.LANE_FILE_FIELDS).options(**LANE_FILE_FORMAT, header=True).csv(str(folder))
+    """The first nine fields, as text, of each line of the lane files but headers and empty lines.
+
+    A lane file is one spreadsheet, and is read in one piece.
+    """
+    lines = spark.read.text(str(folder), wholetext=True).select(F.posexplode(F.split("value", "\n")))
+    return split_lane_lines(lines.select(*named(line_no=F.col("pos") + 1, line_text="col")))
 
 
 def split_lane_lines(lane_file_lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ _BATCH, _REMOVED = "_batch", "_removed"
 
 @dataclasses.dataclass(frozen=True)
 class Manifest:
-    """One state of a table: a full copy and the upserts since, oldest first."""
+    """One state of a table: a full copy and the upserts since, oldest first, and the catalog views of it."""
 
     number: int
     stamp: str | None
@@ -34,6 +34,7 @@ class Manifest:
     full_copy: str
     keys: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    views: Sequence[str] = ()
 
     @property
     def folders(self) -> list[str]:
@@ -79,24 +80,52 @@ class StoredTable:
             rows = _not_replaced(all_rows, changes, current.keys)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def pending_keys(self) -> DataFrame | None:
+        """The keys that readers have to look for in the upserts; none if there is only a full copy."""
+        current = self._current()
+        return self._changes(current, current.upserts).select(*current.keys) if current and current.upserts else None
+
+    def compact(self) -> None:
+        """Fold the upserts into a new full copy."""
+        current = self._current()
+        self.replace(self.read(), partition_by=current.partition_by, stamp=current.stamp)
+
     def as_sql(self) -> str:
-        """A statement that reads the present rows in any session. Pending upserts cannot be put that way."""
-        rows, current = self.read(), self._current()
-        if current.upserts:
-            raise ValueError(f"The table in {self.folder} has upserts, and can be read only through this class")
-        has_files = bool(rows.inputFiles())
-        columns = ", ".join(
-            f"CAST({f'`{name}`' if has_files else 'NULL'} AS {kind}) AS `{name}`" for name, kind in rows.dtypes
+        """A statement that reads the present rows in any session."""
+        kinds, current = self.read().dtypes, self._current()
+
+        def select(folder: str, marks: str) -> str:
+            path = Folder(self.spark, f"{self.folder}/{folder}")
+            has_files = bool(path.names())
+            columns = (f"CAST({f'`{name}`' if has_files else 'NULL'} AS {kind}) AS `{name}`" for name, kind in kinds)
+            source = f"FROM parquet.`{path.uri()}`" if has_files else "WHERE false"
+            return f"SELECT {', '.join(columns)}{marks} {source}"
+
+        if not current.upserts:
+            return select(current.full_copy, "")
+        changes = " UNION ALL ".join(select(folder, f", {_REMOVED}, {_BATCH}") for folder in current.upserts)
+        key = f"struct({', '.join(f'`{name}`' for name in current.keys)})"
+        return (
+            f"SELECT * EXCEPT ({_REMOVED}, {_BATCH}, _key, _last)"
+            f" FROM ({changes} UNION ALL {select(current.full_copy, ', false, NULL')})"
+            f" LEFT JOIN (SELECT {key} AS _key, max({_BATCH}) AS _last FROM ({changes}) GROUP BY 1) ON {key} = _key"
+            f" WHERE {_BATCH} <=> _last AND NOT {_REMOVED}"
         )
-        location = Folder(self.spark, f"{self.folder}/{current.full_copy}").uri()
-        return f"SELECT {columns} " + (f"FROM parquet.`{location}`" if has_files else "WHERE false")
+
+    def share(self, view: str) -> None:
+        """Let a catalog view show the table, now and after every later write."""
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"No table has been published in {self.folder}")
+        self._point(view)
+        self._publish(dataclasses.replace(current, number=current.number + 1, views=sorted({*current.views, view})))
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         current = self._current()
-        number = current.number + 1 if current else 1
+        number, views = (current.number + 1, current.views) if current else (1, ())
         written = self._write(rows, number, partition_by)
-        self._publish(Manifest(number, stamp, rows.schema.jsonValue(), list(partition_by), written))
+        self._publish(Manifest(number, stamp, rows.schema.jsonValue(), list(partition_by), written, views=views))
         return self.read()
 
     def upsert(
@@ -143,7 +172,7 @@ class StoredTable:
         outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
         first = next(outweighed, len(sizes) - 2)
         if first == 0:
-            self.replace(self.read(), partition_by=current.partition_by, stamp=current.stamp)
+            self.compact()
             return
         number, changes = current.number + 1, self._changes(current, current.folders[first:])
         merged = self._write(_not_replaced(changes, changes, current.keys), number)
@@ -162,6 +191,11 @@ class StoredTable:
 
     def _publish(self, manifest: Manifest) -> None:
         self._manifests.create_text(f"{manifest.number:010d}.json", json.dumps(dataclasses.asdict(manifest)))
+        for view in manifest.views:
+            self._point(view)
+
+    def _point(self, view: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self.as_sql()}")
 
     def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> str:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
@@ -194,6 +228,13 @@ class Store:
         """The tables that have been published here."""
         return [name for name in Folder(self.spark, self.folder).names() if self.table(name).exists()]
 
+    def versions(self) -> list[str]:
+        return [self.table(name).version() for name in self.names()]
+
+    def full_copies(self) -> list[str]:
+        """The folders that hold the rows, for a store whose tables are only ever replaced."""
+        return [f"{self.folder}/{name}/{self.table(name).version()}" for name in self.names()]
+
     def read_all(self) -> DataFrame:
         """The rows of all tables together, for a store whose tables are the parts of one source."""
         return reduce(DataFrame.unionByName, (self.table(name).read() for name in self.names()))
@@ -203,8 +244,8 @@ class Store:
         return as_view(self.table(name).read(), name)
 
     def share(self, name: str, database: str) -> None:
-        """Point the catalog view ``<database>.<name>`` at the table's present rows, for other sessions and tools."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {self.table(name).as_sql()}")
+        """Keep the catalog view ``<database>.<name>`` on the table's current rows, for other sessions and tools."""
+        self.table(name).share(f"{database}.`{name}`")
 
     def publish(self, name: str, rows: DataFrame, *, stamp: str | None = None) -> DataFrame:
         """Replace the table in full, and return its rows as read back."""

@@ -1,13 +1,15 @@
 """The input tables of a job, opened on first use and checked against their declared schemas."""
 
-import re
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from laneledger.session import concurrently
-from laneledger.sources.schemas import SCHEMAS, SchemaError, conform
+from laneledger.sources.files import Folder
+from laneledger.sources.schemas import SCHEMAS, TEXT, SchemaError, conform
 from laneledger.sources.store import Store
 
 
@@ -21,6 +23,23 @@ def staging_store(spark: SparkSession, folder: str, table: str) -> Store:
     return Store(spark, f"{str(folder).rstrip('/')}/{table}")
 
 
+def delivery_store(spark: SparkSession, folder: str, table: str) -> Store:
+    """Where an input folder keeps the deliveries that are added to a table."""
+    return staging_store(spark, folder, f"{table}_deliveries")
+
+
+def _accepted_folders(deliveries: Store) -> list[str]:
+    """Where the deliveries, which are partitioned by outcome, have their accepted rows."""
+    accepted = "outcome=accepted"
+    return [f"{path}/{accepted}" for path in deliveries.full_copies() if Folder(deliveries.spark, path).has(accepted)]
+
+
+def accepted_rows(deliveries: Store, table: str) -> DataFrame:
+    """The rows that all deliveries add to a table, each with the name of its ``delivery``."""
+    schema = StructType([*SCHEMAS[table], StructField("delivery", TEXT)])
+    return deliveries.spark.read.schema(schema).parquet(*_accepted_folders(deliveries))
+
+
 class Tables:
     """The source tables as attributes, wherever they come from."""
 
@@ -43,11 +62,14 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Tables that lie in ``<folder>/<table>.parquet``, unless they have a ``staging_store`` there."""
+        """Tables that lie in ``<folder>/<table>.parquet`` or in a ``staging_store``, plus any ``delivery_store``."""
 
         def open_table(table: str) -> DataFrame:
-            staged = staging_store(spark, folder, table)
-            return staged.read_all() if staged.names() else spark.read.parquet(table_path(folder, table))
+            staged, delivered = staging_store(spark, folder, table), delivery_store(spark, folder, table)
+            rows = staged.read_all() if staged.names() else spark.read.parquet(table_path(folder, table))
+            if delivered.names():
+                return conform(rows, table).unionByName(accepted_rows(delivered, table).drop("delivery"))
+            return rows
 
         return cls(spark, open_table)
 
@@ -79,6 +101,17 @@ class Tables:
             raise SchemaError(missing)
         return self
 
+    def files(self, *tables: str) -> dict[str, dict[str, str]]:
+        """For each of the tables, the size and time of every file that it is read from."""
+
+        def files_of(table: str) -> dict[str, str]:
+            listing = list_files(self.spark, [unquote(path) for path in getattr(self, table).inputFiles()])
+            mark = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
+            return dict(sorted(listing.select("path", mark).collect()))
+
+        self.require(*tables)
+        return dict(zip(tables, concurrently(self.spark, files_of, tables)))
+
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(f"There is no source table named {table}")
@@ -96,31 +129,38 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The table's Parquet files, present and future, as a stream with the declared schema.
+    """The files that ``Tables.in_folder`` reads, and those that arrive beside them, as a stream.
 
     The files that are there already are checked first, as a stream reads a missing column as nulls.
-    A long backlog is worked off in several batches, so that a stop loses the work of only one.
+    A long backlog is worked off in several batches, so that a stop loses the work of only one. Deliveries
+    and reloads are seen from the next start on; after a reload, a stream must start afresh.
     """
-    conform(spark.read.parquet(table_path(folder, table)), table)
+    Tables.in_folder(spark, folder).require(table)
+    own = staging_store(spark, folder, table).full_copies() or [table_path(folder, table)]
+    root = f"{str(folder).rstrip('/')}/"
+    places = [path.removeprefix(root) for path in own + _accepted_folders(delivery_store(spark, folder, table))]
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder. A pattern may match a folder or a single file.
-    return reader.parquet(re.sub(r"t$", "[t]", table_path(folder, table)))
+    return reader.parquet(f"{root}{{{','.join(places)}}}")
 
 
-def input_fingerprint(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
-    """A text that changes when a file of these tables is added, removed or rewritten.
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files at or under the paths. No data is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select("path", "length", "modificationTime")
 
-    It is taken from the listing alone; no data is read.
-    """
+
+def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when a file under the paths is added, removed or rewritten."""
+    count, digest = list_files(spark, paths).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    return f"{count} files {digest}"
+
+
+def input_fingerprint(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
+    """A text that changes with the files, the reloads and the deliveries of these tables."""
     paths, versions = [], []
     for table in tables:
-        staged = staging_store(spark, folder, table)
-        if parts := staged.names():
-            versions += [staged.table(part).version() for part in parts]
-        else:
+        staged = staging_store(spark, folder, table).versions()
+        versions += staged + delivery_store(spark, folder, table).versions()
+        if not staged:
             paths.append(table_path(folder, table))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    count, digest = files.agg(
-        F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    ).first()
-    return " ".join([f"{count} files {digest}", *versions])
+    return " ".join([files_fingerprint(spark, paths), *versions])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.operators import activity, lanes, tracking
+from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.operators.joins import thin_out
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.store import StoredTable
@@ -86,8 +87,14 @@ def count_daily_status(
 
 
 def cost_lane_weeks(
-    bills: DataFrame, facilities: DataFrame, fiscal_days: DataFrame, table: StoredTable, every: str | None = None
+    bills: DataFrame,
+    facilities: DataFrame,
+    fiscal_days: DataFrame,
+    table: StoredTable,
+    every: str | None = None,
+    source_version: str = "",
+    years: YearPair = YEARS,
 ) -> StreamingQuery:
     """Keep trailers and spend per lane and week. A move that is billed again, however much later, counts once."""
-    costs = lanes.weekly_lane_costs(activity.place_bills(bills, facilities), fiscal_days)
-    return upsert_changes(costs, table, lanes.LANE_WEEK, every)
+    costs = lanes.weekly_lane_costs(activity.place_bills(bills, facilities, years), fiscal_days)
+    return upsert_changes(costs, table, lanes.LANE_WEEK, every, f"-{years.current}{source_version}")

@@ -33,17 +33,22 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def feed_table(
-    stream: DataFrame, table: StoredTable, write_batch: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    table: StoredTable,
+    write_batch: Callable[[DataFrame, int], None],
+    every: str | None,
+    source_version: str = "",
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows to ``write_batch``.
 
     After a stop the last batch may come again, with the same id and rows. With ``every``, such as
     ``"1 minute"``, the stream runs until it is stopped; without, it ends when it has caught up.
+    Each ``source_version`` has a checkpoint of its own, so a source that was replaced is read afresh.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.folder}/_checkpoint")
+        .option("checkpointLocation", f"{table.folder}/_checkpoint{source_version}")
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
@@ -52,9 +57,21 @@ def feed_table(
         return writer.start()
 
 
-def upsert_changes(stream: DataFrame, table: StoredTable, keys: Sequence[str], every: str | None) -> StreamingQuery:
-    """Upsert the rows of a running aggregate as they change. They are totals, so a replay does no harm."""
-    return feed_table(stream, table, lambda changed, _: table.upsert(changed, keys), every)
+def upsert_changes(
+    stream: DataFrame, table: StoredTable, keys: Sequence[str], every: str | None, source_version: str = ""
+) -> StreamingQuery:
+    """Upsert the rows of a running aggregate as they change. They are totals, so a replay does no harm.
+
+    The first batch replaces the table, and with it whatever an earlier version of the source left there.
+    """
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            table.replace(changed)
+        else:
+            table.upsert(changed, keys)
+
+    return feed_table(stream, table, write_batch, every, source_version)
 
 
 @contextmanager

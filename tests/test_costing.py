@@ -1,5 +1,6 @@
 """Lane costing on bills whose right answers can be worked out by hand."""
 
+import math
 from datetime import date
 
 import pytest
@@ -165,6 +166,18 @@ def test_effects_without_the_cap_leave_nothing_unexplained(spark):
     for confidence, expected in [(waterfall.Confidence(), [50, 0, 20]), (waterfall.UNCAPPED, [90, -20, 0])]:
         row = only(waterfall.lane_cost_waterfall(pairs, confidence=confidence))
         assert [row[name] for name in effects] == approx(expected)
+    raw = only(costing.lane_cost_waterfall(spark, tables, rate_cap=math.inf))
+    assert [raw[name] for name in effects] == approx([90, -20, 0])
+
+
+def test_period_costs_by_truckload_and_less(spark):
+    modes = {"Truckload": 1, "Intermodal": 2, "LTL": 4, "truckload": 8, None: 16}
+    transfer = {"feed": "sto_invoice_2025", "gl_account_match": "Transfer"}
+    bills = [bill("1", amount, carrier_mode=mode) for mode, amount in modes.items()]
+    bills += [bill("2", None), bill("3", 100, **transfer), bill("4", 200, carrier_mode="LTL", **transfer)]
+    assert bag(costing.lane_period_costs(spark, lane_tables(spark, bills))) == bag(
+        [(2025, "FEB", "A-B", 1, 331, 31, 300, 3, 100, 103, 28, 8)]
+    )
 
 
 def test_confidence_thresholds_and_presentation_order(spark):

@@ -11,7 +11,7 @@ from laneledger.plans.sql import equivalent_sql
 from laneledger.sources.csv_files import write_extract
 from laneledger.sources.schemas import SchemaError
 from laneledger.sources.store import Store, StoredTable
-from tests.builders import add_file, arrow_table, bag, bill, make_tables, plants, write_tables
+from tests.builders import add_file, address, arrow_table, bag, bill, goods, load, make_tables, plants, write_tables
 from tests.compare import assert_matches_sql
 
 
@@ -126,3 +126,33 @@ def test_a_second_run_supersedes_the_first_and_can_be_shared(spark, tiny_dir, tm
     assert capsys.readouterr().out.split() == [str(folder) for folder in tmp_path.glob("map_center/0000000001-*")]
     cli.main(["share", *output, "--database", "default", "map_center"], spark)
     assert spark.newSession().table("default.map_center").count() == 1
+
+
+def test_another_pair_of_years_needs_only_a_setting(spark, tmp_path):
+    bills = [bill("1", 1000, year=2024), bill("2", 10), bill("3", 25, year=2026)]
+    data = write_tables(tmp_path / "in", facilities=plants("A", "B"), freight_bills=bills)
+    output = str(tmp_path / "out")
+    cli.main(["run", "interfacility_refresh", "--data", data, "--output", output, "--set", "years=2025,2026"], spark)
+    waterfall = Store(spark, output).open("lane_cost_waterfall")
+    assert bag(waterfall, "lane", "cost_2025", "cost_2026", "total_cost_diff") == bag([("A-B", 10, 25, 15)])
+
+
+def test_shared_results_follow_late_rows_and_rebuild_only_what_has_changed(spark, tmp_path, published):
+    bills, volumes = [bill("1", 10, year=2024), bill("2", 20)], [goods(1, year=2024), goods(1)]
+    costed = {"freight_bills": bills, "lane_volumes": volumes}
+    shipped = {"loads": [load("1")], "load_addresses": [address("1", "shipper", state_province="AA")]}
+    data = write_tables(tmp_path / "in", facilities=plants("A", "B"), **costed, **shipped)
+    output, reader = ["--output", str(tmp_path / "out")], spark.newSession()
+    cli.main(["update-shared", "--data", data, *output], spark)
+    cli.main(["share", *output, "--database", "default", "shipment_master", "lane_cost_waterfall"], spark)
+
+    published.clear()
+    add_file(data, "price_charges", [{"master_bol_id": "1", "total_amount": "100"}])
+    cli.main(["update-shared", "--data", data, *output], spark)
+    assert published == ["shipment_master"]
+    assert bag(reader.table("default.shipment_master"), "total_invoice_amount") == bag([(100,)])
+
+    add_file(data, "lane_volumes", [goods(4)])
+    cli.main(["update-shared", "--data", data, *output], spark)
+    assert bag(reader.table("default.lane_cost_waterfall"), "cogs_2025") == bag([(5,)])
+    assert bag(Store(reader, output[1]).open("lane_mix_waterfall"), "cogs_2025") == bag([(5,)])

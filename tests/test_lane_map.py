@@ -34,9 +34,12 @@ def test_lines_that_cannot_be_drawn_are_quarantined_as_written(spark, tmp_path):
 
 
 def test_a_folder_of_files_reads_like_the_landed_lines(spark, tmp_path):
-    (tmp_path / "lanes.csv").write_bytes("\n".join(LINES).encode())
-    tables = landed(spark, LINES)
-    assert_same_rows(queries.lane_file_load(spark, tables, csv_dir=tmp_path), queries.lane_file_load(spark, tables))
+    lines = [*LINES, "   \r", "D\rE,30,-80", "F,30,-80,,,,,,last\r\r"]
+    (tmp_path / "lanes.csv").write_bytes("\n".join(lines).encode())
+    tables = landed(spark, lines)
+    from_files = queries.lane_file_load(spark, tables, csv_dir=tmp_path)
+    assert_same_rows(from_files, queries.lane_file_load(spark, tables))
+    assert {("   ", None), ("D\rE", None), ("F", "last\r")} < set(bag(from_files, "lane", "d_bus"))
 
 
 @pytest.mark.parametrize("line", ['"A-B,30,-80', 'A"-"B,30,"-80"x,"', "A-B" + ",x" * 30_000], ids=range(3))
@@ -87,8 +90,12 @@ def test_lanes_from_the_transport_tables_count_each_load_once(spark, tmp_path):
 
     addresses = [site(load_id, "shipper", "A", latitude) for load_id, latitude in zip("11234", (30, 30, 45, 0, 30))]
     addresses += [site(load_id, "consignee", name, 40) for load_id, name in zip("1234", ("B", "B", "Shop", "B"))]
-    references = [reference(load_id, "BOL", bol) for load_id, bol in zip("1234", ("LH1", "LH2", "STO3", "IB4"))]
-    tables = make_tables(spark, load_addresses=addresses, load_references=references, facilities=plants("A", "B", "B"))
+    addresses += [site("5", "shipper", "Unplaced", 0), site("5", "consignee", "B", 40)]
+    references = [reference(load_id, "BOL", bol) for load_id, bol in zip("12345", ("LH1", "LH2", "STO3", "IB4", "LH5"))]
+    facilities = plants("A", "B", "B", "Unplaced")
+    tables = make_tables(spark, load_addresses=addresses, load_references=references, facilities=facilities)
     lanes = queries.plant_lane_map(spark, tables, tmp_path)
-    assert bag(lanes, "lane", "from_lat", "to_lat", "total_trl") == bag([("A-B", 30, 40, 2), ("A--", 30, None, 1)])
+    assert bag(lanes, "lane", "from_lat", "to_lat", "total_trl", "usable") == bag(
+        [("A-B", 30, 40, 2, True), ("A--", 30, None, 1, True), ("Unplaced-B", None, 40, 1, False)]
+    )
     assert spark.read.text(f"{tmp_path}/plant_lane_map/000001").count() == 5

@@ -103,16 +103,17 @@ def test_a_store_builds_once_per_stamp_and_names_its_tables(spark, tmp_path, row
     assert store.names() == ["figures"]
 
 
-def test_a_shared_table_can_be_queried_by_name_from_another_session(spark, tmp_path, rows):
-    store = Store(spark, tmp_path)
-    for content in ([("a", 2024), ("b", None)], [("c", None)], []):
-        stored = store.table("by_year").replace(rows(*content), partition_by=["value"])
-        store.share("by_year", "default")
-        shared = spark.newSession().table("default.by_year")
+def test_another_session_sees_every_write_to_a_shared_table_under_its_name(spark, tmp_path, rows):
+    table, reader = Store(spark, tmp_path).table("by_year"), spark.newSession()
+    table.replace(rows(("first", 1)))
+    Store(spark, tmp_path).share("by_year", "default")
+    for content in ([("c", None)], [], [("a", 2024), ("b", None), (None, 1)]):
+        stored = table.replace(rows(*content), partition_by=["value"])
+        shared = reader.table("default.by_year")
         assert (shared.dtypes, bag(shared)) == (stored.dtypes, bag(content))
-    store.table("by_year").upsert(rows(("d", 1)), ["key"])
-    with pytest.raises(ValueError, match="has upserts"):
-        store.share("by_year", "default")
+    table.upsert(rows(("d", 1), (None, 2)), ["key"])
+    table.upsert(rows(("d", 3), ("d", 3)), ["key"], clear=rows(("a", 0)))
+    assert bag(reader.table("default.by_year")) == bag([("b", None), (None, 2), ("d", 3), ("d", 3)])
 
 
 def test_without_a_folder_a_store_lies_in_the_shared_one(spark):

@@ -1,20 +1,22 @@
 """Streams end up where a full rebuild would, however their input is cut up and whenever they stop."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from laneledger.loading.staging import stage_bills
 from laneledger.plans.catalog import queries_in
 from laneledger.plans.sql import equivalent_sql
-from laneledger.plans.streams.queries import late_delivery_stream
+from laneledger.plans.streams.queries import daily_status_stream, late_delivery_stream, weekly_lane_costs_stream
 from laneledger.sources.schemas import SCHEMAS
 from laneledger.sources.store import StoredTable
-from laneledger.sources.tables import stream_table
+from laneledger.sources.tables import staging_store, stream_table
 from laneledger.streaming import jobs
 from laneledger.streaming.sinks import STATE_SETTINGS
-from tests.builders import add_file, bag, event, load, write_tables
+from tests.builders import add_file, at, bag, bill, carrier, event, load, make_tables, plants, write_tables
 from tests.compare import assert_matches_sql
 
 STREAMS = queries_in("streams")
@@ -81,3 +83,26 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
         query.stop()
     assert bag(table.read(), "detail_code", "times_received") == bag([("AF", 2)])
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None, None]
+
+
+def test_the_cost_stream_starts_afresh_after_each_reload(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", facilities=plants("A", "B"), freight_bills=[bill("1", 7)])
+    assert bag(weekly_lane_costs_stream(spark, folder, tmp_path / "out"), "fiscal_week", "total_spend") == bag([(1, 7)])
+    for reloaded in ([bill("2", 23, week=2)], []):
+        bills = make_tables(spark, freight_bills=reloaded).freight_bills
+        stage_bills(staging_store(spark, folder, "freight_bills"), bills)
+        costs = weekly_lane_costs_stream(spark, folder, tmp_path / "out")
+        assert bag(costs, "fiscal_week", "total_spend") == bag([(2, 23)] * len(reloaded))
+
+
+def test_a_message_is_late_only_after_a_full_day(spark, tmp_path):
+    events = [
+        event("1", "X6", "2025-03-01T00:00", last_updated="2025-03-02T00:00"),
+        event("1", "x6", "2025-03-01T23:59:59", last_updated="2025-03-03T00:00"),
+        event("1", "X6", None, last_updated="2025-09-09"),
+        *[event("unknown", None, "2025-03-02T00:00", last_updated="2025-03-02")] * 2,
+    ]
+    folder = write_tables(tmp_path, loads=[load("1", carriers=[carrier(scac="ACME")])], status_events=events)
+    assert bag(daily_status_stream(spark, folder)) == bag(
+        [(date(2025, 3, 1), "ACME", 2, 1, 1, at("2025-03-03")), (date(2025, 3, 2), None, 2, 0, 0, at("2025-03-02"))]
+    )
