@@ -2,11 +2,12 @@
 
 Two shipper addresses are the same vendor if a chain of these ties leads from one to the other:
 
-* the same location code;
 * the same name, once case, accents, punctuation, spacing, notes in brackets and the legal form are set aside;
-* the same street address and zip, with names that are one slip of the finger apart.
+* the same location code, with the same site or with names that begin alike or are one slip of the finger apart;
+* the same street address and zip, with names that are one slip apart, unless two different codes go with them.
 
-A street address alone ties nothing, since firms share buildings, and neither do stand-ins like ``TBD``.
+A street address alone ties nothing, since firms share buildings. Neither do stand-ins like ``TBD``, nor a code
+of which no one name has most of the loads.
 """
 
 import string
@@ -15,7 +16,8 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.columns import ColumnOrName
+from laneledger.functions.columns import ColumnOrName, named
+from laneledger.functions.numbers import or_zero, ratio
 from laneledger.functions.text import before_dash
 from laneledger.operators.addresses import at_end
 from laneledger.operators.graph import group_by_shared_tags
@@ -30,6 +32,9 @@ SHIPPER_COLUMNS = ("location_code", "site_name", "address_1", "zip")
 LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LP", "LTD")
 STAND_INS = ("", "0", "NA", "NONE", "NULL", "TBD", "UNKNOWN", "VARIOUS", "VENDOR")
 
+# Names that agree in so many first letters begin alike.
+STEM_LETTERS = 4
+
 # The plain capital behind each small or accented Latin letter.
 _PLAIN_LETTERS = {
     letter: base.upper()
@@ -57,41 +62,66 @@ def name_key(name: ColumnOrName) -> Column:
 
 
 def _distinct_shippers(shipped: DataFrame) -> DataFrame:
-    """Each way in which a ``shipper`` is written, with its loads and the ``tags`` that tie it to others.
-
-    Two names are one slip apart if leaving at most one letter out of each makes them equal. A site tag
-    stands for one such shortening at one address, so no two names are ever compared.
-    """
+    """Each way in which a ``shipper`` is written, with its loads and keys. A code that is nobody's own is null."""
     zip_5 = F.lpad(F.trim(before_dash("zip")), 5, "0")
     keys = {
         "code_key": text_key("location_code"),
         "name_key": name_key("site_name"),
         "site_key": F.concat(text_key("address_1"), F.lit(" "), zip_5),
     }
-    code, name, site = map(F.col, keys)
-    site_tags = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(name) + 1, F.lit(1))),
-        lambda position: F.md5(F.concat(site, F.overlay(name, F.lit(""), position, 1))),
-    )
-    tags = F.concat(F.array(F.concat(F.lit("code "), code), F.concat(F.lit("name "), name)), site_tags)
-    return (
-        shipped.groupBy("shipper", *SHIPPER_COLUMNS)
-        .agg(F.count("*").alias("loads"))
-        .withColumns(keys)
-        .withColumn("tags", F.array_compact(tags))
+    written = shipped.groupBy("shipper", *SHIPPER_COLUMNS).agg(F.count("*").alias("loads")).withColumns(keys)
+    written = checkpoint(written).withColumn("stem", F.left("name_key", F.lit(STEM_LETTERS)))
+    owners = (
+        written.dropna(subset=["code_key", "stem"])
+        .groupBy("code_key", "stem")
+        .agg(F.sum("loads").alias("loads"))
+        .groupBy("code_key")
+        .agg(*named(owner=F.max_by("stem", "loads"), is_generic=2 * F.max("loads") <= F.sum("loads")))
     )
+    code = F.when(~F.col("is_generic").eqNullSafe(True), F.col("code_key"))
+    stems = {"stem": F.coalesce("stem", "owner", F.lit("")), "owner": F.coalesce("owner", F.lit(""))}
+    shippers = join_per_key(written, owners, ["code_key"], "left").withColumns({"code_key": code, **stems})
+    return shippers.dropna(how="all", subset=["code_key", "name_key"])
+
+
+def _ties(shippers: DataFrame) -> DataFrame:
+    """The tags that tie each shipper to others.
+
+    Two names are one slip apart if leaving at most one letter out of each makes them equal. A tag stands for
+    one such shortening under one code or at one address, so no two names are ever compared.
+    """
+    code, name, site = map(F.col, ("code_key", "name_key", "site_key"))
+
+    def tag(kind: str, *parts: ColumnOrName) -> Column:
+        return F.md5(F.concat(F.lit(kind), *(F.concat(F.lit("/"), part) for part in parts)))
 
+    def slips(kind: str, scope: Column) -> Column:
+        positions = F.sequence(F.lit(1), F.greatest(F.length(name) + 1, F.lit(1)))
+        return F.transform(positions, lambda position: tag(kind, scope, F.overlay(name, F.lit(""), position, 1)))
 
-def _most_used(shippers: DataFrame, column: str, name: str) -> DataFrame:
+    def tagged(tags: Column) -> DataFrame:
+        return shippers.select("shipper", code, F.explode(F.array_compact(tags)).alias("tag"))
+
+    plain = F.array(tag("name", name), tag("stem", code, "stem"), tag("site", code, site))
+    neighbours = tagged(slips("slip at site", site))
+    contested = neighbours.groupBy("tag").agg((F.min(code) != F.max(code)).alias("contested")).where("contested")
+    uncontested = join_per_key(neighbours, contested, ["tag"], "left_anti")
+    return tagged(F.concat(plain, slips("slip under code", code))).unionByName(uncontested).drop("code_key")
+
+
+def _most_used(shippers: DataFrame, column: str, name: str, *first_by: str) -> DataFrame:
     """Per component, the column's value on most loads (the lowest if tied) and how many values it has."""
-    counted = shippers.groupBy("component", column).agg(F.sum("loads").alias("loads"))
-    favourite = F.min(F.struct(-F.col("loads"), column))[column]
+    counted = shippers.groupBy("component", *first_by, column).agg(F.sum("loads").alias("loads"))
+    favourite = F.min(F.struct(*first_by, -F.col("loads"), column))[column]
     return counted.groupBy("component").agg(favourite.alias(name), F.count("*").alias(f"{name}s"))
 
 
 def _name_vendors(shippers: DataFrame) -> DataFrame:
     """One row per component of shippers, with the code and name that the vendor goes by."""
-    codes = _most_used(shippers.where(F.isnotnull("code_key")), "location_code", "vendor_code")
+    coded = shippers.where(F.isnotnull("code_key"))
+    use = coded.groupBy("code_key").agg((F.min("component") != F.max("component")).alias("used_by_others"))
+    owned = join_per_key(coded.where(F.col("stem") == F.col("owner")), use, ["code_key"])
+    codes = _most_used(owned, "location_code", "vendor_code", "used_by_others")
     names = _most_used(shippers.where(F.isnotnull("name_key")), "site_name", "vendor_name")
     loads = shippers.groupBy("component").agg(F.sum("loads").alias("vendor_loads"))
     code_from_name = F.format_string("X%016X", F.xxhash64(name_key("vendor_name")))
@@ -105,8 +135,8 @@ def _name_vendors(shippers: DataFrame) -> DataFrame:
 def resolve_vendors(endpoints: DataFrame, inbound_loads: DataFrame) -> DataFrame:
     """One row per inbound load, with its shipper as written and the vendor that this shipper is.
 
-    ``vendor_code`` and ``vendor_name`` are the code and spelling on most of the vendor's loads. A vendor
-    that never has a code gets one from its name, starting with ``X``. ``vendor_codes`` and
+    ``vendor_code`` and ``vendor_name`` are the code and spelling on most of the vendor's loads; a code that
+    others use too comes last. A vendor without a code gets one from its name, starting with ``X``. ``vendor_codes`` and
     ``vendor_names`` count what was united, so that a buyer can check it. Of several shipper addresses of
     a load the most complete counts, and a load without an identifiable one has no vendor.
     """
@@ -116,14 +146,38 @@ def resolve_vendors(endpoints: DataFrame, inbound_loads: DataFrame) -> DataFrame
         assemble(inbound_loads.select(LOAD_ID), greatest_row(candidates, [LOAD_ID], first_by=completeness))
         .withColumn("shipper", F.md5(F.to_json(F.struct(*SHIPPER_COLUMNS))))
     )
-    shippers = checkpoint(_distinct_shippers(shipped)).where(F.size("tags") > 0)
-    components = group_by_shared_tags(shippers.select("shipper", F.explode("tags").alias("tag")), "shipper", "tag")
-    united = checkpoint(
-        shippers.drop("tags").join(components, "shipper", "left")
-        .withColumn("component", F.coalesce("component", "shipper"))
-    )
+    shippers = checkpoint(_distinct_shippers(shipped))
+    components = group_by_shared_tags(checkpoint(_ties(shippers)), "shipper", "tag")
+    component = F.coalesce("component", "shipper")
+    united = checkpoint(shippers.join(components, "shipper", "left").withColumn("component", component))
     vendor_of = join_per_key(united.select("shipper", "component"), _name_vendors(united), ["component"])
     return join_per_key(shipped, vendor_of, ["shipper"], "left").select(
         LOAD_ID, "location_code", "site_name",
         "vendor_code", "vendor_name", "vendor_loads", "vendor_codes", "vendor_names",
     )
+
+
+def vendor_lanes(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """Loads, weight, spend and late deliveries per vendor name, receiving site and fiscal year.
+
+    A load has one vendor, so it counts once. Loads without a vendor's name are a lane's vendor too, which has a
+    code only if all of them agree on one.
+    """
+    amount, weight, code = F.col("total_invoice_amount"), F.col("total_weight"), F.col("vendor_code")
+    is_late, is_priced = F.col("actual_delivery") > F.col("delivery_appt"), (amount > 0) & (weight > 0)
+    return (
+        facts.join(resolved.select(LOAD_ID, "vendor_name", code), LOAD_ID)
+        .groupBy("vendor_name", "dest_location_code", "fiscal_year")
+        .agg(
+            *named(
+                vendor_code=F.when(F.every(code.isNotNull()) & (F.min(code) == F.max(code)), F.min(code)),
+                load_count=F.count("*"),
+                spot_loads=F.count_if("is_spot"),
+                measured_loads=F.count(is_late),
+                late_loads=F.count_if(is_late),
+                total_weight=or_zero(F.sum(weight)),
+                total_spend=or_zero(F.sum(amount)),
+                cost_per_pound=ratio(F.sum(F.when(is_priced, amount)), F.sum(F.when(is_priced, weight))),
+            )
+        )
+    )

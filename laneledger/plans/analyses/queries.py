@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.operators import service, spend, tracking
+from laneledger.operators import addresses, invoices, period_close, service, spend, tracking
 from laneledger.operators.facts import booking, calendar, cost, ends, facts_with, milestones
 from laneledger.sources.tables import Source, open_tables
 
@@ -62,3 +62,11 @@ def coload_candidates(
 ) -> DataFrame:
     """Small loads that left for the same place on the same day and could have shared trailers."""
     return spend.coload_candidates(facts_with(open_tables(spark, source), ends, milestones, cost), capacity_lb)
+
+
+def freight_period_close(spark: SparkSession, source: Source) -> DataFrame:
+    """Per cost centre, ledger account and period: freight incurred, freight billed and the unbilled balance."""
+    tables = open_tables(spark, source)
+    cost_centers = addresses.consignee_cost_centers(tables.load_addresses, tables.facilities)
+    accounts = invoices.load_gl_account(tables.price_charges, tables.freight_bills)
+    return period_close.close_periods(facts_with(tables, calendar, cost), cost_centers, accounts, tables.fiscal_days)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators import activity, addresses, facts, network, references, vendors
+from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.sources.tables import Source, open_tables
 
 
@@ -12,10 +13,10 @@ def hub_rank(spark: SparkSession, source: Source, *, damping: float = 0.85, iter
     return network.hub_rank(facts.facts_with(open_tables(spark, source), facts.ends), damping, iterations)
 
 
-def cheapest_relay_routes(spark: SparkSession, source: Source) -> DataFrame:
+def cheapest_relay_routes(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """The cheapest way to move a trailer between any two plants over existing lanes."""
     tables = open_tables(spark, source)
-    placed = activity.place_bills(tables.freight_bills, tables.facilities)
+    placed = activity.place_bills(tables.freight_bills, tables.facilities, years)
     return network.cheapest_relay_routes(activity.expenses_of(placed))
 
 
@@ -29,3 +30,10 @@ def vendor_resolution(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     inbound = references.load_directions(tables.load_references).where(F.col("direction") == "IB")
     return vendors.resolve_vendors(addresses.load_endpoints(tables.load_addresses), inbound)
+
+
+def vendor_lanes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each vendor's inbound lanes to the receiving sites, with loads, weight, spend and late deliveries per year."""
+    tables = open_tables(spark, source)
+    loads = facts.facts_with(tables, facts.calendar, facts.ends, facts.booking, facts.cost, facts.milestones)
+    return vendors.vendor_lanes(vendor_resolution(spark, tables), loads)

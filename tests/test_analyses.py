@@ -185,11 +185,76 @@ def test_invoice_totals_may_be_less_than_a_cent_off(spark):
     assert bag(found, "master_bol_id", "unreadable_lines", "difference") == bag([("off", 1, Decimal("0.01"))])
 
 
-def test_ambiguous_facilities(spark):
-    facilities = [*plants("A", "B", "B", "B", "C"), plants("C")[0] | {"lh_transactional_id": "L9"}]
-    tables = make_tables(spark, facilities=facilities, freight_bills=[bill("1", 10), bill("2", 5, "B-C")])
+def test_ambiguous_facilities_add_exactly_what_the_activity_gains(spark):
+    facilities = [*plants("A", "B", "B", "B", "C"), plants("C")[0] | {"sto_transactional_id": "S9"}]
+    transfer = {"feed": "sto_invoice_2025", "gl_account_match": "Transfer"}
+    bills = [
+        bill("line haul", 10),
+        bill("both ends", 5, "B-C"),
+        bill("ineligible", 1000, bu="other"),
+        bill("merged again", 100, **transfer),
+        *[bill("repeated transfer", 7, "A-C", **transfer)] * 2,
+    ]
+    tables = make_tables(spark, facilities=facilities, freight_bills=bills)
     assert bag(audits.ambiguous_facilities(spark, tables).drop("zip_5")) == bag(
-        [("B", 3, "repeated", 2, 30), ("C", 2, "rival", 1, 5)]
+        [("B", 3, "repeated", 3, 2 * 10 + 2 * 5), ("C", 2, "rival", 2, 3 * 5 + 7)]
+    )
+
+    def activity_spend(listed):
+        bridge = audits.spend_bridge(spark, make_tables(spark, facilities=listed, freight_bills=bills))
+        return sum(row.spend for row in bridge.where("stage = 'activity'").collect())
+
+    assert activity_spend(facilities) - activity_spend(plants("A", "B", "C")) == 30 + 22
+
+
+def test_the_inventory_names_unknown_and_missing_feeds(spark):
+    tables = make_tables(spark, freight_bills=[bill("1", 10), bill("2", 5, year=2026)])
+    found = bag(audits.feed_inventory(spark, tables))
+    assert {("lh_invoice_2025", "costed", 1, 10), ("lh_invoice_2026", "unknown", 1, 5)} < set(found)
+    assert [row[1:] for row in found].count(("missing", 0, 0)) == 7
+
+
+def test_dwell_times(spark):
+    stops = {"1": ("08:00", "10:00"), "2": ("08:00", "10:00:30"), "3": ("08:00", "08:00"), "4": ("08:00", "08:30")}
+    stops |= {"5": ("08:00", "07:59"), "6": (None, "09:00"), "7": ("08:00", "09:00")}
+    events = [
+        event(load_id, code, time and f"2025-03-01T{time}")
+        for load_id, times in stops.items()
+        for code, time in zip(("X3", "AF"), times)
+    ]
+    events += [event("1", "X1", "2025-03-02T08:00"), event("1", "CD", "2025-03-02T08:45")]
+    sites = [*(address(load_id, "shipper", location_code="A") for load_id in "123456"), address("7", "shipper")]
+    sites.append(address("1", "consignee", location_code="A"))
+    tables = make_tables(spark, loads=[*map(load, stops)], status_events=events, load_addresses=sites)
+    assert bag(analyses.facility_dwell(spark, tables)) == bag(
+        [("A", "pickup", 4, (0 + 30 + 120 + 120.5) / 4, 75.0, 120.5, 1), ("A", "delivery", 1, 45.0, 45.0, 45.0, 0)]
+    )
+
+
+def test_the_unbilled_balance_is_carried_through_quiet_periods(spark):
+    moves = {
+        "1": ("2025-02-03", "2025-05-05", "100"),
+        "2": ("2025-02-03", None, "7.00005"),
+        "3": ("2025-03-03", "2025-02-03", "-20"),
+    }
+    tables = make_tables(
+        spark,
+        loads=[load(load_id, master_bol_status="Delivered", drop_earliest=move[0]) for load_id, move in moves.items()],
+        price_charges=[
+            {"master_bol_id": load_id, "invoice_date": day, "total_amount": amount}
+            for load_id, (_, day, amount) in moves.items()
+        ],
+        load_addresses=[address("3", "consignee", location_code="L")],
+        facilities=[{"loc_code": "L", "cc_report": center} for center in ("C2", "C1", None)],
+    )
+    both, unbilled = Decimal("107.0001"), Decimal("7.0001")
+    assert bag(analyses.freight_period_close(spark, tables).drop("gl_acc")) == bag(
+        [
+            (None, 202501, 0, both, 0, both), (None, 202502, both, 0, 0, both),
+            (None, 202503, both, 0, 0, both), (None, 202504, both, 0, 100, unbilled),
+            ("C1", 202501, 0, 0, -20, 20), ("C1", 202502, 20, -20, 0, 0),
+            ("C1", 202503, 0, 0, 0, 0), ("C1", 202504, 0, 0, 0, 0),
+        ]
     )
 
 

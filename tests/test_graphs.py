@@ -1,7 +1,9 @@
 """Graph algorithms and fuzzy matching against brute force, and vendors against a known truth."""
 
+import math
 import random
 import statistics
+from collections import Counter
 from decimal import Decimal
 from itertools import pairwise, product
 
@@ -13,8 +15,10 @@ from pytest import approx
 from laneledger.operators import graph, joins
 from laneledger.operators.grouping import describe
 from laneledger.operators.spelling import closest_names
-from laneledger.plans.network.queries import po_linked_loads, vendor_resolution
+from laneledger.plans.network.queries import po_linked_loads, vendor_lanes, vendor_resolution
+from laneledger.plans.sql import equivalent_sql
 from tests.builders import address, bag, make_tables, records, reference
+from tests.compare import assert_same_rows, connect
 
 
 def frame(spark, rows, *names):
@@ -162,6 +166,12 @@ def test_vendors_are_united_by_code_name_and_site_and_by_nothing_else(spark):
         "d1": ("TBD", "Other Paper", None, None),
         "e1": ("V3", "Unknown", None, None),
         "f1": ("V4", "Unknown", None, None),
+        "g1": ("V5", "ABC Supply", "5 Side St", "02000"),
+        "h1": ("V6", "ABD Supply", "5 Side St", "02000"),
+        "i1": ("MISC", "Zed Steel", None, None),
+        "i2": ("MISC", "Zed Steel", None, None),
+        "i3": ("V9", "Zed Steel", None, None),
+        "j1": ("MISC", "Orrin Glass", None, None),
         "?1": (None, "N/A", "1 Main St", "01000"),
     }
     written = ("location_code", "site_name", "address_1", "postal_code")
@@ -177,3 +187,46 @@ def test_vendors_are_united_by_code_name_and_site_and_by_nothing_else(spark):
     assert list(found["a5"].values())[3:] == ["V1", "Brenn Céramique, Inc.", 6, 3, 5]
     assert found["c1"]["vendor_code"].startswith("X")
     assert found["?2"]["vendor_code"] is None
+    assert found["i1"]["vendor_code"] == "V9"
+
+
+def generated_shippers(vendors: int):
+    """Made-up vendors, four to a building, whose loads come with slips, without codes or with a catch-all code."""
+    chance, syllables = random.Random(11), ["".join(pair) for pair in product("bdfgklmnprstvz", "aeiou")]
+    for vendor in range(vendors):
+        if vendor % 20 == 1:
+            name = f"X{name[1:]}"
+        else:
+            name = f"{''.join(chance.choices(syllables, k=4)).title()} {chance.choice(['Supply', 'Paper', 'Steel'])}"
+        for _ in range(chance.randint(2, 12)):
+            place = chance.randrange(len(name) - 1)
+            slips = [name[:place] + name[place + 1 :], name[:place] + name[place + 1] + name[place] + name[place + 2 :]]
+            written = chance.choice([name] * 6 + [name.upper(), f"{name}, Inc.", *slips])
+            code = chance.choice([f"V{vendor}"] * 8 + [None, "MISC"])
+            street = chance.choice([f"{vendor // 4} Main St"] * 4 + [f"{vendor} Far Rd"])
+            yield vendor, {"location_code": code, "site_name": written, "address_1": street, "postal_code": "01000"}
+
+
+def test_precision_and_recall_among_thousands_of_vendors(spark):
+    shippers = list(generated_shippers(3000))
+    tables = make_tables(
+        spark,
+        load_addresses=[address(str(number), "shipper", **written) for number, (_, written) in enumerate(shippers)],
+        load_references=[reference(str(number), "BOL", "IB1") for number in range(len(shippers))],
+    )
+    resolved = records(vendor_resolution(spark, tables))
+    rows = [(shippers[int(row["master_bol_id"])][0], row["vendor_code"]) for row in resolved]
+    true_pairs, found_pairs, right_pairs = (
+        sum(math.comb(size, 2) for size in Counter(keys).values()) for keys in (*zip(*rows), rows)
+    )
+    assert right_pairs / found_pairs > 0.99 and right_pairs / true_pairs > 0.98
+
+
+@pytest.mark.parametrize("data", ["small_dir", "hostile_dir"])
+def test_vendor_lanes_add_up_the_facts_of_each_vendors_loads(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    with connect(data_dir) as connection:
+        connection.register("resolved_vendors", vendor_resolution(spark, data_dir).toArrow())
+        expected = connection.sql(equivalent_sql("lanes_of_resolved_vendors")).to_arrow_table()
+    assert expected.num_rows
+    assert_same_rows(vendor_lanes(spark, data_dir), expected)
