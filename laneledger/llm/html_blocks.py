@@ -99,7 +99,9 @@ class _Reader(HTMLParser):
         element.furniture = bool(marks) and tag not in ("html", "body", "main")
         element.header = marks == {"header"}
         element.article = (
-            tag in ("article", "main") or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
+            tag in ("article", "main")
+            or attributes.get("role") == "main"
+            or attributes.get("itemprop") == "articleBody"
         )
         self.elements.append(element)
         self.current = element
@@ -151,6 +153,6 @@ def candidate_blocks(html: str) -> tuple[list[Block], bool]:
         element.furniture |= parent.furniture
         element.article |= parent.article
 
-    blocks = [block for block in reader.blocks if not block.box.furniture or block.box.header and block.box.tag in HEADINGS]
+    blocks = [own for own in reader.blocks if not own.box.furniture or (own.box.header and own.box.tag in HEADINGS)]
     declared = [block for block in blocks if block.box.article]
     return declared or blocks, bool(declared)

@@ -62,7 +62,8 @@ def _contenders(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("node", "needed")
         .agg(*named(shared=shortest_first, typicality=F.sum(F.log("length"))))
         .where(F.size("shared") >= F.col("needed"))
-        .select("node", "typicality", F.slice("shared.value", 1, F.size("shared") - F.col("needed") + 1).alias("values"))
+        .withColumn("values", F.slice("shared.value", 1, F.size("shared") - F.col("needed") + 1))
+        .select("node", "typicality", "values")
         .join(nodes.select("node", "key"), "node")
     )
 

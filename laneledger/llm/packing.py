@@ -95,4 +95,5 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """A row per piece: its ``sequence_id``, its boundary record and its own ``ids``."""
     first, size = ((F.col(name) * ID_BYTES).cast("int") for name in ("offset", "length"))
-    return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", F.substring("ids", first + 1, size))
+    pieces = sequences.select("sequence_id", F.inline("pieces"), "ids")
+    return pieces.withColumn("ids", F.substring("ids", first + 1, size))

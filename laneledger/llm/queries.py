@@ -76,8 +76,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of the ``URL_RULES``. Unlisted pages are allowed."""
-    listing = [F.struct(*(F.lit(value).alias(name) for name, value in zip(("host", "path", "verdict"), rule))) for rule in URL_RULES]
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*listing)))
+    listing = [F.struct(*map(F.lit, rule)) for rule in URL_RULES]
+    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*listing))).toDF("host", "path", "verdict")
     return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -104,7 +104,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, and whether the quality rules keep it."""
     judged = judge_quality(read_table(spark, folder, "documents"), carry=["doc_id"])
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "distance",
     )
 
 

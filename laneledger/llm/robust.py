@@ -60,7 +60,8 @@ def _inverted(matrix: Column, size: int) -> Column:
 
         def cell(i: Column, j: Column) -> Column:
             in_pivot_row = F.when(j == k, 1.0).otherwise(old[k][j]) / pivot
-            return F.when(i == k, in_pivot_row).otherwise(F.when(j == k, 0.0).otherwise(old[i][j]) - old[i][k] * in_pivot_row)
+            elsewhere = F.when(j == k, 0.0).otherwise(old[i][j]) - old[i][k] * in_pivot_row
+            return F.when(i == k, in_pivot_row).otherwise(elsewhere)
 
         new = F.transform(old, lambda row, i: F.transform(row, lambda _, j: cell(i, j)))
         return F.struct(new.alias("precision"), (state["log_det"] + F.log(pivot)).alias("log_det"))
@@ -121,7 +122,11 @@ def _concentrate(points: DataFrame, estimates: DataFrame, size: int, support: fl
 
 
 def minimum_covariance_determinant(
-    points: DataFrame, least_spreads: Sequence[float], support: float = 0.75, tolerance: float = 0.02, max_steps: int = 10
+    points: DataFrame,
+    least_spreads: Sequence[float],
+    support: float = 0.75,
+    tolerance: float = 0.02,
+    max_steps: int = 10,
 ) -> DataFrame:
     """The ``centre`` and ``precision`` (inverse covariance) of each ``group``'s ``point`` arrays.
 

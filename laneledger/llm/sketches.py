@@ -118,7 +118,8 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
         own = shingles[bounds[row] : bounds[row + 1]]
         is_own[own] = 1
-        common = ragged.sums(is_own[shingles[ragged.ranges(bounds[others], sizes[others])]], ragged.bounds_of(sizes[others]))
+        theirs = shingles[ragged.ranges(bounds[others], sizes[others])]
+        common = ragged.sums(is_own[theirs], ragged.bounds_of(sizes[others]))
         is_own[own] = 0
         linked = ragged.distinct(labels[others[similarity.reached(common, sizes[others] + sizes[row] - common)]])
         edges += [(labels[row], label) for label in linked]

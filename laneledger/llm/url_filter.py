@@ -68,7 +68,7 @@ def _best_fit(urls: DataFrame, url_count: int, listed: DataFrame) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, rules_per_pass: int = 2_000_000) -> DataFrame:
-    """Add each ``url``'s ``host``, ``path``, ``rule`` and ``verdict`` under ``rules`` (``host``, ``path``, ``verdict``).
+    """Add each ``url``'s ``host``, ``path``, ``rule`` and ``verdict`` under ``rules`` (host, path, verdict).
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``. Both are empty
     if the URL is null or has no ``://``. A rule fits its host and all subdomains if the path starts with its
