@@ -28,7 +28,7 @@ BUCKETS = 2**22
 
 # Every text is averaged as if it had this many more subwords with the zero vector, so that a single
 # ambiguous n-gram does not decide a text of three words.
-NEUTRAL_SUBWORDS = 200
+NEUTRAL_SUBWORDS = 600
 
 
 class Training(NamedTuple):
@@ -39,7 +39,7 @@ class Training(NamedTuple):
 
     max_examples: int = 20_000
     max_vocabulary: int = 1024
-    min_evidence: float = 15.0
+    min_evidence: float = 20.0
     dimensions: int = 16
     steps: int = 600
     batch_size: int = 128
@@ -156,14 +156,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _train(bags: Bags, labels: np.ndarray, contrast: np.ndarray, training: Training) -> list[np.ndarray]:
     """Embeddings, softmax weights and bias, by Adam on batches that hold both labels equally.
 
-    Each vector is learnt in units of its subword's contrast, so weight decay bears least on the subwords
-    that tell most.
+    Each vector is learnt in units that grow steeply with its subword's contrast, so weight decay bears least on
+    the subwords that tell most.
     """
     random = np.random.default_rng(training.seed)
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     half = training.batch_size // 2
     targets = np.repeat(np.eye(2), half, axis=0)
-    scale = contrast**2
+    scale = contrast**3
     lengths = np.sqrt(ragged.sums((bags.shares * scale[bags.entries]) ** 2, bags.bounds))
     scale = scale / (lengths[by_label[1]].mean() or 1)
 
