@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.loading.feed_extracts import stage_extracts
 from laneledger.loading.master import update_master
-from laneledger.loading.staging import is_staged_for, reload_current_feeds, stage_bills
+from laneledger.loading.staging import open_staging, reload_current_feeds
 from laneledger.loading.status_files import load_status_files, quarantined_rows
 from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.plans.catalog import AREAS, Query, all_queries, queries_in
@@ -19,7 +19,7 @@ from laneledger.plans.reports.settings import ReportSettings
 from laneledger.session import build_session
 from laneledger.sources.files import Folder
 from laneledger.sources.store import Store
-from laneledger.sources.tables import Tables, delivery_store, staging_store
+from laneledger.sources.tables import Tables, delivery_store
 
 
 def parameters_of(query: Query) -> dict:
@@ -93,24 +93,16 @@ def _share(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return spark.sql(f"SHOW VIEWS IN {arguments.database}")
 
 
-def _staged_bills(spark: SparkSession, arguments: argparse.Namespace) -> Store:
-    """The staging store of the bills, first filled or split anew if it is not laid out for these years."""
-    staging = staging_store(spark, arguments.data, "freight_bills")
-    has_bills = staging.names() or Folder(spark, arguments.data).has("freight_bills.parquet")
-    if has_bills and not is_staged_for(staging, arguments.years):
-        stage_bills(staging, Tables.in_folder(spark, arguments.data).freight_bills, arguments.years)
-    return staging
-
-
 def _reload_staging(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return reload_current_feeds(_staged_bills(spark, arguments), arguments.delivery, arguments.years)
+    staging = open_staging(spark, arguments.data, arguments.years)
+    return reload_current_feeds(staging, arguments.delivery, arguments.years)
 
 
 def _stage_extracts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     names = Folder(spark, arguments.delivery).names()
     extracts = {name.removesuffix(".parquet"): spark.read.parquet(f"{arguments.delivery}/{name}") for name in names}
     set_aside = Store(spark, arguments.output).table("unknown_feeds")
-    staged = stage_extracts(_staged_bills(spark, arguments), set_aside, extracts, arguments.years)
+    staged = stage_extracts(open_staging(spark, arguments.data, arguments.years), set_aside, extracts, arguments.years)
     return staged.groupBy("feed", "outcome").count()
 
 

@@ -4,7 +4,7 @@ The staging store has two tables, one for the current year's feeds and one for a
 replaces the first and does not touch the second.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
@@ -12,8 +12,12 @@ from laneledger.functions.numbers import or_zero, total
 from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.operators.feeds import from_feeds
 from laneledger.sources.csv_files import read_bill_delivery
+from laneledger.sources.files import Folder
+from laneledger.sources.schemas import conform
 from laneledger.sources.store import Store
+from laneledger.sources.tables import staging_store, table_path
 
+BILLS = "freight_bills"
 CLOSED_FEEDS, CURRENT_FEEDS = "closed_feeds", "current_feeds"
 
 
@@ -24,11 +28,20 @@ def stage_bills(staging: Store, bills: DataFrame, years: YearPair = YEARS) -> No
     staging.table(CURRENT_FEEDS).replace(bills.where(is_current))
 
 
-def is_staged_for(staging: Store, years: YearPair) -> bool:
-    """Whether the store is filled, and has the current feeds of these years and no others in their own table."""
-    is_current, names = from_feeds(years, year=years.current), staging.names()
-    misplaced = {CLOSED_FEEDS: is_current, CURRENT_FEEDS: ~is_current}
-    return bool(names) and all(staging.table(name).read().where(misplaced[name]).isEmpty() for name in names)
+def open_staging(spark: SparkSession, data_dir: str, years: YearPair = YEARS) -> Store:
+    """The staging store of an input folder: filled from the plain table at first, and split anew for new years."""
+    staging, is_current = staging_store(spark, data_dir, BILLS), from_feeds(years, year=years.current)
+    if not staging.table(CURRENT_FEEDS).exists():
+        if Folder(spark, data_dir).has(f"{BILLS}.parquet"):
+            stage_bills(staging, conform(spark.read.parquet(table_path(data_dir, BILLS)), BILLS), years)
+        return staging
+    current = staging.table(CURRENT_FEEDS).read()
+    closed = staging.table(CLOSED_FEEDS).read() if staging.table(CLOSED_FEEDS).exists() else current.limit(0)
+    if not closed.where(is_current).union(current.where(~is_current)).isEmpty():
+        # A split that was stopped halfway has left the feeds of the past year in both tables.
+        moved = [row.feed for row in closed.select("feed").distinct().collect()]
+        stage_bills(staging, closed.union(current.where(~F.col("feed").isin(moved))), years)
+    return staging
 
 
 def reload_current_feeds(staging: Store, delivery_dir: str, years: YearPair = YEARS) -> DataFrame:

@@ -57,7 +57,8 @@ def duplicate_bills(bills: DataFrame, years: YearPair = YEARS) -> DataFrame:
             *named(
                 bill_rows=F.count("*"),
                 invoice_numbers=F.count_distinct("invoice_number"),
-                feeds=F.count_distinct("feed"),
+                # A second distinct count would make Spark read every bill three times; feeds are few.
+                feeds=F.size(F.collect_set("feed")).cast("long"),
                 first_invoice_date=F.min("invoice_date"),
                 last_invoice_date=F.max("invoice_date"),
             )

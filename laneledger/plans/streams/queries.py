@@ -57,4 +57,4 @@ def weekly_lane_costs_stream(
     bills, fixed = stream_table(spark, data_dir, "freight_bills"), Tables.in_folder(spark, data_dir)
     lookups = {"facilities": fixed.facilities, "fiscal_days": fixed.fiscal_days}
     start = partial(jobs.cost_lane_weeks, **lookups, source_version=version, years=years)
-    return _catch_up(start, bills, Store(spark, output_dir), "current_lane_costs")
+    return _catch_up(start, bills, Store(spark, output_dir), f"lane_costs_to_{years.current}")

@@ -97,4 +97,4 @@ def cost_lane_weeks(
 ) -> StreamingQuery:
     """Keep trailers and spend per lane and week. A move that is billed again, however much later, counts once."""
     costs = lanes.weekly_lane_costs(activity.place_bills(bills, facilities, years), fiscal_days)
-    return upsert_changes(costs, table, lanes.LANE_WEEK, every, f"-{years.current}{source_version}")
+    return upsert_changes(costs, table, lanes.LANE_WEEK, every, source_version)

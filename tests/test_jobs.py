@@ -11,7 +11,8 @@ from laneledger.plans.sql import equivalent_sql
 from laneledger.sources.csv_files import write_extract
 from laneledger.sources.schemas import SchemaError
 from laneledger.sources.store import Store, StoredTable
-from tests.builders import add_file, address, arrow_table, bag, bill, goods, load, make_tables, plants, write_tables
+from laneledger.sources.tables import Tables
+from tests.builders import add_file, address, arrow_table, bag, bill, event, goods, load, make_tables, plants, write_tables
 from tests.compare import assert_matches_sql
 
 
@@ -156,3 +157,17 @@ def test_shared_results_follow_late_rows_and_rebuild_only_what_has_changed(spark
     cli.main(["update-shared", "--data", data, *output], spark)
     assert bag(reader.table("default.lane_cost_waterfall"), "cogs_2025") == bag([(5,)])
     assert bag(Store(reader, output[1]).open("lane_mix_waterfall"), "cogs_2025") == bag([(5,)])
+
+
+def test_status_files_and_feed_extracts_are_loaded_from_the_command_line(spark, tmp_path, capsys):
+    data, status, feeds = ["--data", write_tables(tmp_path / "in")], str(tmp_path / "status"), str(tmp_path / "feeds")
+    tables = make_tables(spark, status_events=[event("1", "AF", "2025-03-01"), event("1", "AF", None)])
+    write_extract(tables.status_events, status)
+    spark.range(1).selectExpr("'7' AS BOL").write.parquet(f"{feeds}/manual.parquet")
+    cli.main(["load-status", *data, "--delivery", status, "--name", "first"], spark)
+    capsys.readouterr()
+    cli.main(["show-quarantine", *data], spark)
+    cli.main(["stage-extracts", *data, "--delivery", feeds, "--output", str(tmp_path / "out")], spark)
+    printed = capsys.readouterr().out
+    assert "no_time" in printed and "manual|unknown_feed" in printed
+    assert Tables.in_folder(spark, data[1]).status_events.count() == 1
