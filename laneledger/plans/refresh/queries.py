@@ -58,7 +58,6 @@ def shipment_reports_run(
 
     stored = _publish_all(store, stamp, shipment_master=lambda: master.shipment_master(tables))
     rows = stored["shipment_master"]
-    year_pairs = waterfall.pair_years(match, years)
     stored |= _publish_all(
         store,
         f"{stamp} {chosen}",
