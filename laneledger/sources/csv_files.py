@@ -77,7 +77,9 @@ def write_extract(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
     """
     header, line = ",".join(rows.columns), F.concat_ws(",", *map(_as_field, rows.schema))
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    lines = rows.select(F.concat(F.when(opens_file, header + line_end).otherwise(""), line))
+    # Without the generator, Spark would number rows that are in memory before it deals them out to files.
+    lines = rows.select(evaluated_once(F.struct(line.alias("line"))))
+    lines = lines.select(F.concat(F.when(opens_file, header + line_end).otherwise(""), "line"))
     only_header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
     only_header.union(lines).write.option("maxRecordsPerFile", 0).text(str(folder), lineSep=line_end)
 

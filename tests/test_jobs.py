@@ -12,7 +12,19 @@ from laneledger.sources.csv_files import write_extract
 from laneledger.sources.schemas import SchemaError
 from laneledger.sources.store import Store, StoredTable
 from laneledger.sources.tables import Tables
-from tests.builders import add_file, address, arrow_table, bag, bill, event, goods, load, make_tables, plants, write_tables
+from tests.builders import (
+    add_file,
+    address,
+    arrow_table,
+    bag,
+    bill,
+    event,
+    goods,
+    load,
+    make_tables,
+    plants,
+    write_tables,
+)
 from tests.compare import assert_matches_sql
 
 
