@@ -16,7 +16,7 @@ from laneledger.llm.robust import chi_square_quantile, minimum_covariance_determ
 from laneledger.operators.joins import look_up
 from laneledger.session import materialize
 
-WORD, SYMBOL, CAPITAL = r"[^\x20\x09-\x0D]+", "[#*$%&|<>]", r"\p{Lu}"
+SPACE, WORD, SYMBOL, CAPITAL = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+", "[#*$%&|<>]", r"\p{Lu}"
 WINDOW_WORDS = 5
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 
@@ -38,14 +38,15 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting by hash puts equal windows side by side, so the work is n log n in the length of the text."""
+    """Sorting by hash puts equal windows side by side. Most texts have no two that are equal, and need no sort."""
 
-    def window(_: Column, start: Column) -> Column:
-        return F.struct(*named(hash=F.xxhash64(*(words[start + n] for n in range(WINDOW_WORDS))), start=start))
+    def window_hash(_: Column, start: Column) -> Column:
+        return F.xxhash64(*(words[start + offset] for offset in range(WINDOW_WORDS)))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
-            return (own["hash"] == F.get(windows, place - 1)["hash"]) | (own["hash"] == F.get(windows, place + 1)["hash"])
+            before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
+            return (own["hash"] == before) | (own["hash"] == after)
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
@@ -53,8 +54,12 @@ def _words_in_repeated_windows(words: Column) -> Column:
         fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    windows = F.transform(F.array_repeat(F.lit(0), F.size(words) - WINDOW_WORDS + 1), window)
-    return _let(_let(F.sort_array(windows), repeated_starts), covered)
+    def count(hashes: Column) -> Column:
+        windows = F.sort_array(F.transform(hashes, lambda own, start: F.struct(*named(hash=own, start=start))))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_let(_let(windows, repeated_starts), covered))
+
+    return _let(F.transform(F.array_repeat(F.lit(0), F.size(words) - WINDOW_WORDS + 1), window_hash), count)
 
 
 def text_statistics(text: Column) -> Column:
@@ -75,7 +80,7 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in statistics.items()))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(F.struct(*named(words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=lines)), counts)
+    return _let(F.struct(*named(words=F.array_remove(F.split(text, SPACE), ""), lines=lines)), counts)
 
 
 def _transformed() -> Column:
