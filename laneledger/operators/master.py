@@ -67,10 +67,18 @@ ADDRESS_FIELDS = tuple(name for name in END_COLUMNS if name not in addresses.NO_
 # The master's column for the reasons of each stage.
 LATE_REASONS = {"p_late_reason": "pickup", "d_late_reason": "delivery"}
 
+# What two sources add to a load without ever multiplying it.
+ONE_ROW_PARTS = {"load_references": references.reference_pivot, "price_charges": invoices.latest_invoice}
+
 
 def shipment_master(tables: Tables) -> DataFrame:
     """All columns of the master, for loads with a state at either end. It is one lazy plan at every size."""
-    rows = address_parts.with_part_lists(_without_addresses(tables), tables, dict.fromkeys(SIDES, ADDRESS_FIELDS))
+    tables.require(*MASTER_SOURCES)
+    summarised = tables.loads.withColumns({"packages": loads.measured_packages(), "activity": loads.newest_activity()})
+    summarised = summarised.select("*", "activity.*", *named(**loads.package_totals(F.col("packages"))))
+    accounts = invoices.load_gl_account(tables.price_charges, tables.freight_bills)
+    rows = assemble(_without_addresses(summarised, tables, *ONE_ROW_PARTS), accounts)
+    rows = address_parts.with_part_lists(rows, tables, dict.fromkeys(SIDES, ADDRESS_FIELDS))
     ends = {f"{end}_{name}": F.col(f"{end}.{name}") for end in SIDES for name in ADDRESS_FIELDS}
     rows = _spread(rows, *SIDES).withColumns(ends).where(F.isnotnull("origin_state") | F.isnotnull("dest_state"))
     copies = math.prod(at_least_one(f"{end}.copies") for end in SIDES).cast("int")
@@ -93,13 +101,14 @@ def shipment_master(tables: Tables) -> DataFrame:
     return _spread(rows.withColumns(derived), "copy").selectExpr(*MASTER_COLUMNS)
 
 
-def counted_master(tables: Tables, **fields: Sequence[str]) -> DataFrame:
+def counted_master(tables: Tables, *sources: str, **fields: Sequence[str]) -> DataFrame:
     """The master for reports that only add it up: each row says how many ``master_rows`` it stands for.
 
     Plants, regions, cost centres and late reasons are counted and not spelt out. So are addresses, but for
-    the ``origin`` and ``dest`` fields that are asked for.
+    the ``origin`` and ``dest`` fields that are asked for. Of the ``ONE_ROW_PARTS``, it has those in ``sources``.
     """
-    rows = _without_addresses(tables)
+    tables.require("loads", "load_addresses", "status_events", "fiscal_days", "facilities", *sources)
+    rows = _without_addresses(tables.loads, tables, *sources)
     parts = address_parts.address_parts(tables, fields)
     rows = rows.join(address_parts.part_counts(parts, tables.facilities), LOAD_ID)
     for end, names in fields.items():
@@ -150,19 +159,20 @@ def newest_first(master: DataFrame) -> DataFrame:
     return master.orderBy(F.desc_nulls_last("shipment_created_date"), LOAD_ID)
 
 
-def _without_addresses(tables: Tables) -> DataFrame:
-    """A row per load, shipment and carrier, with the load's different late reason codes as lists."""
-    tables.require(*MASTER_SOURCES)
+def _without_addresses(load_records: DataFrame, tables: Tables, *sources: str) -> DataFrame:
+    """A row per load, shipment and responsible carrier, with the load's different late reason codes as lists."""
+    lists = {"shipment": F.array_compact("shipments"), "carrier": loads.responsible_list()}
+    rows = with_fiscal_day(loads.with_times(load_records), tables.fiscal_days, "report_dt")
+    rows = rows.withColumns({**lists, "by_truckload": loads.goes_by_truckload()})
+    fields = loads.carrier_fields(F.col("carrier")) | loads.shipment_fields(F.col("shipment"))
     reasons = {
         name: F.collect_set(F.when(F.col("detail_code") == tracking.LATE_STAGES[stage], F.struct("status_reason_code")))
         for name, stage in LATE_REASONS.items()
     }
     return assemble(
-        _load_rows(tables),
-        references.reference_pivot(tables.load_references),
+        _spread(rows, *lists).withColumns(fields),
         tracking.reported_milestones(tables.status_events, *named(**reasons)),
-        invoices.latest_invoice(tables.price_charges),
-        invoices.load_gl_account(tables.price_charges, tables.freight_bills),
+        *(ONE_ROW_PARTS[source](getattr(tables, source)) for source in sources),
     )
 
 
@@ -173,27 +183,6 @@ def _spread(rows: DataFrame, *lists: str) -> DataFrame:
     return rows
 
 
-def _load_rows(tables: Tables) -> DataFrame:
-    """What a load's own record contributes: one row per shipment and responsible carrier."""
-    return (
-        with_fiscal_day(loads.with_times(tables.loads), tables.fiscal_days, "report_dt")
-        .select(
-            *loads.HEADER_COLUMNS,
-            *named(
-                shipments=F.array_compact("shipments"),
-                responsible=loads.responsible_list(),
-                by_truckload=loads.goes_by_truckload(),
-                packages=loads.measured_packages(),
-                activity=loads.newest_activity(),
-            ),
-        )
-        .select("*", "activity.*", *named(**loads.package_totals(F.col("packages"))))
-        .select("*", F.explode_outer("responsible").alias("carrier"))
-        .select("*", F.explode_outer("shipments").alias("shipment"))
-        .withColumns({**loads.carrier_fields(F.col("carrier")), **loads.shipment_fields(F.col("shipment"))})
-    )
-
-
 def _with_plants(rows: DataFrame, plants: DataFrame, end: str) -> DataFrame:
     """One row per site at this end of a truckload and plant of that name. Other loads get nulls."""
     site = F.col("site")

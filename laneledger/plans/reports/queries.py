@@ -24,8 +24,8 @@ def _master(spark: SparkSession, source: Source) -> DataFrame:
     return master.shipment_master(open_tables(spark, source))
 
 
-def _counted(spark: SparkSession, source: Source, **address_fields: Sequence[str]) -> DataFrame:
-    return master.counted_master(open_tables(spark, source), **address_fields)
+def _counted(spark: SparkSession, source: Source, *sources: str, **address_fields: Sequence[str]) -> DataFrame:
+    return master.counted_master(open_tables(spark, source), *sources, **address_fields)
 
 
 def _load_ids(candidates: DataFrame) -> DataFrame:
@@ -44,24 +44,24 @@ def top_lanes(
     spark: SparkSession, source: Source, *, fiscal_year: int = STANDARD.fiscal_year, count: int = STANDARD.lane_count
 ) -> DataFrame:
     """The busiest state-to-state lanes and modes of a fiscal year."""
-    counted = _counted(spark, source, origin=["state"], dest=["state"])
+    counted = _counted(spark, source, "price_charges", origin=["state"], dest=["state"])
     on_lanes = counted.withColumn("lane_state_to_state", lane_name("origin_state", "dest_state"))
     return reports.top_lanes(on_lanes, fiscal_year, count)
 
 
 def carrier_performance(spark: SparkSession, source: Source, *, year: int = STANDARD.calendar_year) -> DataFrame:
     """Each carrier's shipments, cost per pound, service days and spend in a calendar year."""
-    return reports.carrier_performance(_counted(spark, source), year)
+    return reports.carrier_performance(_counted(spark, source, "price_charges"), year)
 
 
 def monthly_spend(spark: SparkSession, source: Source, *, year: int = STANDARD.calendar_year) -> DataFrame:
     """A calendar year's shipments, spend and weight by month of creation."""
-    return reports.monthly_spend(_counted(spark, source), year)
+    return reports.monthly_spend(_counted(spark, source, "price_charges"), year)
 
 
 def spot_usage(spark: SparkSession, source: Source, *, since: str = STANDARD.spot_since) -> DataFrame:
     """How often delivered inbound truckloads were bought on the spot market, and for how much."""
-    return reports.spot_usage(_counted(spark, source), since)
+    return reports.spot_usage(_counted(spark, source, "load_references", "price_charges"), since)
 
 
 def origin_monthly_shipments(
@@ -82,7 +82,7 @@ def linehaul_yearly_shipments(
     tables = open_tables(spark, source)
     carriers = tables.loads.select(LOAD_ID, F.inline_outer(loads.responsible_list()))
     in_mode = _load_ids(carriers.where(F.col("carrier_mode").eqNullSafe(mode)))
-    counted = _counted(spark, master.sources_of(tables, in_mode), origin=["state"])
+    counted = _counted(spark, master.sources_of(tables, in_mode), "load_references", origin=["state"])
     return reports.linehaul_yearly_shipments(counted, mode)
 
 
@@ -93,7 +93,7 @@ def lane_type_loads(spark: SparkSession, source: Source) -> DataFrame:
 
 def master_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How fresh the master is, how large, and how many of its rows carry an order number."""
-    return reports.master_freshness(_counted(spark, source))
+    return reports.master_freshness(_counted(spark, source, "load_references"))
 
 
 def dc_pair_extract(

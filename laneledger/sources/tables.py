@@ -12,6 +12,8 @@ from laneledger.sources.files import Folder
 from laneledger.sources.schemas import SCHEMAS, TEXT, SchemaError, conform
 from laneledger.sources.store import Store
 
+DELIVERIES = "_deliveries"
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in an input folder, be it one Parquet file or a folder of them."""
@@ -25,7 +27,7 @@ def staging_store(spark: SparkSession, folder: str, table: str) -> Store:
 
 def delivery_store(spark: SparkSession, folder: str, table: str) -> Store:
     """Where an input folder keeps the deliveries that are added to a table."""
-    return staging_store(spark, folder, f"{table}_deliveries")
+    return staging_store(spark, folder, table + DELIVERIES)
 
 
 def _accepted_folders(deliveries: Store) -> list[str]:
@@ -63,12 +65,15 @@ class Tables:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
         """Tables that lie in ``<folder>/<table>.parquet`` or in a ``staging_store``, plus any ``delivery_store``."""
+        place = Folder(spark, str(folder))
 
         def open_table(table: str) -> DataFrame:
-            staged, delivered = staging_store(spark, folder, table), delivery_store(spark, folder, table)
-            rows = staged.read_all() if staged.names() else spark.read.parquet(table_path(folder, table))
-            if delivered.names():
-                return conform(rows, table).unionByName(accepted_rows(delivered, table).drop("delivery"))
+            staged = staging_store(spark, folder, table)
+            is_staged = place.has(table) and staged.names()
+            rows = staged.read_all() if is_staged else spark.read.parquet(table_path(folder, table))
+            if place.has(table + DELIVERIES):
+                delivered = accepted_rows(delivery_store(spark, folder, table), table)
+                return conform(rows, table).unionByName(delivered.drop("delivery"))
             return rows
 
         return cls(spark, open_table)
