@@ -200,6 +200,11 @@ def drop_near_duplicates(
 
     Ties go by a hash of the text, and of rows that agree in id and text any one stays.
     """
-    firsts = _first_of_group(docs, similarity, block_shingles).where(F.col("key") == F.col("first"))
-    rows = docs.select(whole_row(), document_key()).dropDuplicates(["key"])
-    return unpack_row(rows.join(firsts.select("key").distinct(), "key", "left_semi"))
+    verdict = named(stays=F.bool_or(F.col("key") == F.col("first")), repeated=F.count("*") > 1)
+    verdicts = _first_of_group(docs, similarity, block_shingles).groupBy("key").agg(*verdict)
+    # Only the exceptions are joined with the texts: the documents that go, and the rare ones that are there twice.
+    exceptions = materialize(verdicts.where(~F.col("stays") | F.col("repeated")))
+    repeated = materialize(exceptions.where("stays").select("key"))
+    rows = docs.select(whole_row(), document_key())
+    once_each = look_up(rows, repeated, "key", "left_semi").dropDuplicates(["key"])
+    return unpack_row(look_up(rows, exceptions.select("key"), "key", "left_anti").unionByName(once_each))
