@@ -53,9 +53,11 @@ def _contract_blocks(edges: DataFrame, level: int, edges_per_block: int) -> Data
             yield from contract(block)
 
     node_type = edges.schema["a"].dataType.simpleString()
-    # Ranges keep neighbouring ids together, and still split a node that has very many edges.
+    # Ranges keep neighbouring ids together, and still split a node that has very many edges. Ranges that are
+    # much smaller than a block are merged, as every needless cut costs further levels.
     return (
         edges.repartitionByRange("a", "b")
+        .coalesce(edges.count() // edges_per_block + 1)
         .withColumns({f"{end}_hash": F.xxhash64(F.lit(level), end) for end in ("a", "b")})
         .mapInArrow(contract_partition, f"node {node_type}, root {node_type}")
     )
