@@ -64,13 +64,13 @@ def _contenders(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.size("shared") >= F.col("needed"))
         .withColumn("values", F.slice("shared.value", 1, F.size("shared") - F.col("needed") + 1))
         .select("node", "typicality", "values")
-        .join(nodes.select("node", "key"), "node")
     )
 
 
-def _full_sets(docs: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
+def _full_sets(docs: DataFrame, nodes: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = per_text(lambda texts: ragged.to_lists(*shingle_sets(texts, similarity.shingle_words)), "array<long>")
-    texts = look_up(docs.select(document_key(), "text"), contenders.select("key", "node"), "key", "inner")
+    wanted = materialize(look_up(nodes.select("node", "key"), contenders.select("node"), "node", "left_semi"))
+    texts = look_up(docs.select(document_key(), "text"), wanted, "key", "inner")
     return materialize(texts.select("node", "text").dropDuplicates(["node"]).select("node", shingles.alias("shingles")))
 
 
@@ -87,7 +87,8 @@ def _members(contenders: DataFrame, sets: DataFrame, similarity: Similarity) ->
     """Each contender's ``size`` and ``family``, and its ``label``: its pivot if linked to that, else itself."""
     postings = contenders.select("node", "typicality", F.explode("values").alias("value"))
     leaders = postings.groupBy("value").agg(F.max(F.struct("typicality", "node")).alias("leader"))
-    pivots = join_per_key(postings, leaders, ["value"]).groupBy("node").agg(F.max("leader")["node"].alias("pivot"))
+    choice = named(pivot=F.max("leader")["node"], values=F.collect_list("value"))
+    pivots = join_per_key(postings, leaders, ["value"]).groupBy("node").agg(*choice)
     compared = (
         pivots.join(sets, "node")
         .join(sets.select(*named(pivot="node", pivot_shingles="shingles")), "pivot")
@@ -96,6 +97,7 @@ def _members(contenders: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return materialize(
         compared.select(
             "node",
+            "values",
             "settled",
             *named(
                 size=F.size("shingles").cast("long"),
@@ -106,19 +108,23 @@ def _members(contenders: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
 
 
-def _visitors(contenders: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+def _visitors(sets: DataFrame, members: DataFrame) -> DataFrame:
     """The members that have to meet the families in ``others``, and how many of their shingles are ``shareable``.
 
     A shingle that no other visitor has cannot be in any intersection. This ends the hopes of texts that
     only have a template in common before they are ever paired.
     """
-    postings = members.join(contenders, "node").select("node", "family", "settled", F.explode("values").alias("value"))
+    postings = members.withColumn("value", F.explode("values")).drop("values")
     present = postings.groupBy("value", F.col("family").alias("other")).count()
     apart = (F.col("other") != F.col("family")) | (~F.col("settled") & (F.col("count") > 1))
-    meetings = postings.join(present, "value").where(apart).groupBy("node").agg(F.collect_set("other").alias("others"))
-    meetings = materialize(meetings)
+    meetings = materialize(
+        postings.join(present, "value")
+        .where(apart)
+        .groupBy("node", "family", "label", "size")
+        .agg(F.collect_set("other").alias("others"))
+    )
     private = (
-        sets.join(meetings, "node", "left_semi")
+        look_up(sets, meetings.select("node"), "node", "left_semi")
         .select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(*named(node=F.min("node"), holders=F.count("*")))
@@ -127,8 +133,7 @@ def _visitors(contenders: DataFrame, sets: DataFrame, members: DataFrame) -> Dat
         .count()
     )
     shareable = F.col("size") - F.coalesce("count", F.lit(0))
-    visitors = members.join(meetings, "node").join(private, "node", "left")
-    return materialize(visitors.withColumn("shareable", shareable).drop("count"))
+    return materialize(meetings.join(private, "node", "left").withColumn("shareable", shareable).drop("count"))
 
 
 def _tile_edges(visitors: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -140,9 +145,9 @@ def _tile_edges(visitors: DataFrame, sets: DataFrame, similarity: Similarity, bl
     home = F.struct("family", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     most = F.least("shareable", "most_shareable")
     seats = (
-        hopeful.join(families.select("family", "blocks"), "family")
+        look_up(hopeful, families.select("family", "blocks"), "family", "inner")
         .select("node", "label", "size", "shareable", home.alias("home"), F.explode("others").alias("family"))
-        .join(families, "family")
+        .transform(look_up, families, "family", "inner")
         .where(similarity.reached(most, F.col("size") + F.col("least_size") - most))
         .join(sets, "node")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -164,10 +169,10 @@ def _first_of_group(docs: DataFrame, similarity: Similarity, block_shingles: int
     sketched = _sketched(docs, similarity)
     nodes = _nodes(sketched)
     contenders = _contenders(nodes, similarity)
-    sets = _full_sets(docs, contenders, similarity)
+    sets = _full_sets(docs, nodes, contenders, similarity)
     members = _members(contenders, sets, similarity)
     spokes = members.where(F.col("label") != F.col("node")).select(*named(a="label", b="node"))
-    edges = spokes.unionByName(_tile_edges(_visitors(contenders, sets, members), sets, similarity, block_shingles))
+    edges = spokes.unionByName(_tile_edges(_visitors(sets, members), sets, similarity, block_shingles))
 
     linked = materialize(connected_components(edges).join(nodes.select("node", "key"), "node"))
     firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
