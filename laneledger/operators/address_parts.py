@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import evaluated_once, named
-from laneledger.functions.rules import any_of, fails
+from laneledger.functions.rules import fails
 from laneledger.operators import addresses
 from laneledger.operators.addresses import SIDES, at_end
+from laneledger.operators.grouping import spread
 from laneledger.operators.joins import assemble, join_per_key, look_up
 from laneledger.operators.loads import goes_by_truckload
 from laneledger.sources.schemas import LOAD_ID
@@ -134,22 +135,44 @@ def _in_cells(parts: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def with_part_lists(rows: DataFrame, tables: Tables, fields: AddressFields) -> DataFrame:
-    """The rows of loads that have addresses, once per cell, with a list for each kind of the cell's parts.
+def _described(parts: DataFrame, tables: Tables) -> DataFrame:
+    """Add the region of each state, and the plants of each site: a site is repeated for each of its plants."""
+    plants = addresses.plants_by_name(tables.facilities).withColumnRenamed("site_name", "site")
+    sited = parts.withColumn("site", F.when(is_kind(*SITES), F.col("site_name")))
+    with_plants = look_up(sited, plants, "site").fillna(addresses.NO_PLANT)
+    return addresses.with_region(with_plants, tables.state_regions, "state")
 
-    Every combination of a load's parts lies in exactly one cell, and nearly every load is a single cell.
+
+def with_addresses(rows: DataFrame, tables: Tables, fields: Sequence[str]) -> DataFrame:
+    """Each row once for every combination of its load's parts that has a state at either end.
+
+    A part is a struct named for its kind; null if the load has none. Only rows that go ``by_truckload`` get sites.
+    Every combination lies in exactly one cell, and nearly every load is a single cell.
     """
     spark = rows.sparkSession
     # The number is stated because Spark would merge the partitions, which look small until they are expanded.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    parts, cell = address_parts(tables, fields), [LOAD_ID, "cell"]
+    parts, cell = address_parts(tables, dict.fromkeys(SIDES, fields)), [LOAD_ID, "cell"]
     grids = _grids(parts, tables.loads)
-    listed = {end: ("copies", *fields[end]) for end in SIDES} | DISTINCT_PARTS
-    lists = (F.collect_list(F.when(is_kind(kind), F.struct(*names))).alias(kind) for kind, names in listed.items())
-    cells = _in_cells(parts, grids).repartition(tasks, *cell).groupBy(*cell).agg(*lists)
-    last_cell = F.coalesce(F.col("strides")[len(KINDS)] - 1, F.lit(0))
-    dealt = assemble(rows, grids).withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), last_cell)))
+    records = (
+        dict.fromkeys(SIDES, F.struct("copies", *fields))
+        | dict.fromkeys(SITES, F.struct(*addresses.NO_PLANT))
+        | {"region": F.struct(*addresses.NO_REGION), "cost_center": F.col("cost_center")}
+    )
+    lists = (F.collect_list(F.when(is_kind(kind), record)).alias(kind) for kind, record in records.items())
     # An empty list means that the load has no such part, unless it is a slice that happened to get none.
-    is_cut = (F.col("strides")[axis] < F.col("strides")[axis + 1] for axis in range(len(KINDS)))
-    is_void = any_of(cut & (F.size(kind) == 0) for kind, cut in zip(KINDS, is_cut))
-    return dealt.repartition(tasks, *cell).join(cells, cell).where(fails(is_void))
+    is_void = " OR ".join(f"strides[{n}] < strides[{n + 1}] AND size({kind}) = 0" for n, kind in enumerate(KINDS))
+    combined = (
+        _described(_in_cells(parts, grids), tables)
+        .repartition(tasks, *cell)
+        .groupBy(*cell, "strides")
+        .agg(*lists)
+        .where(fails(F.expr(is_void)))
+        .transform(spread, *SIDES, "region", "cost_center")
+        .where("origin.state IS NOT NULL OR dest.state IS NOT NULL")
+        .withColumn("copy", F.expr("explode(sequence(1, ifnull(origin.copies, 1) * ifnull(dest.copies, 1)))"))
+        .select(*cell, *KINDS)
+    )
+    cells = F.expr(f"explode(sequence(0L, ifnull(strides[{len(KINDS)}] - 1, 0)))")
+    joined = assemble(rows, grids).withColumn("cell", cells).repartition(tasks, *cell).join(combined, cell)
+    return spread(joined.withColumns({kind: F.when(F.col("by_truckload"), F.col(kind)) for kind in SITES}), *SITES)

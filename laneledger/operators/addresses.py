@@ -64,7 +64,7 @@ def with_cost_center(endpoints: DataFrame, facilities: DataFrame, code: str = "l
     """Add the ``cost_center`` record of every facility with the location code in column ``code``, or null."""
     record = F.struct(*named(reporting_dc="dc_report", reporting_cc="cc_report"))
     centers = facilities.select(F.col("loc_code").alias(code), record.alias("cost_center"))
-    return look_up(endpoints, centers.distinct(), code)
+    return look_up(endpoints, centers, code)
 
 
 def truckload_plants(loads: DataFrame, addresses: DataFrame, facilities: DataFrame) -> DataFrame:

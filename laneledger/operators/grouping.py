@@ -16,6 +16,13 @@ def distinct_wide_rows(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
+def spread(rows: DataFrame, *lists: str) -> DataFrame:
+    """One row per element of each list, which takes the list's place; null if the list is empty."""
+    for name in lists:
+        rows = rows.withColumn(name, F.explode_outer(name))
+    return rows
+
+
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], first_by: Sequence[ColumnOrName] = (), leading: int = 0
 ) -> DataFrame:

@@ -19,7 +19,8 @@ from laneledger.operators import address_parts, addresses, invoices, loads, refe
 from laneledger.operators.address_parts import at_least_one
 from laneledger.operators.addresses import SIDES, at_end
 from laneledger.operators.calendar import with_fiscal_day
-from laneledger.operators.joins import assemble, is_small, look_up, thin_out
+from laneledger.operators.grouping import spread
+from laneledger.operators.joins import assemble, is_small, thin_out
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.tables import Tables
@@ -77,28 +78,23 @@ def shipment_master(tables: Tables) -> DataFrame:
     summarised = tables.loads.withColumns({"packages": loads.measured_packages(), "activity": loads.newest_activity()})
     summarised = summarised.select("*", "activity.*", *named(**loads.package_totals(F.col("packages"))))
     accounts = invoices.load_gl_account(tables.price_charges, tables.freight_bills)
-    rows = assemble(_without_addresses(summarised, tables, *ONE_ROW_PARTS), accounts)
-    rows = address_parts.with_part_lists(rows, tables, dict.fromkeys(SIDES, ADDRESS_FIELDS))
-    ends = {f"{end}_{name}": F.col(f"{end}.{name}") for end in SIDES for name in ADDRESS_FIELDS}
-    rows = _spread(rows, *SIDES).withColumns(ends).where(F.isnotnull("origin_state") | F.isnotnull("dest_state"))
-    copies = math.prod(at_least_one(f"{end}.copies") for end in SIDES).cast("int")
-    rows = _spread(rows.withColumn("copy", F.array_repeat(F.lit(True), copies)), "region", "cost_center", *LATE_REASONS)
-    rows = addresses.with_region(rows.withColumn("state", F.col("region.state")), tables.state_regions, "state")
-    plants = addresses.plants_by_name(tables.facilities)
-    for end in SIDES:
-        rows = _with_plants(rows, plants, end)
+    reported = spread(_reported(tables), *LATE_REASONS)
+    rows = assemble(_load_rows(summarised, tables, *ONE_ROW_PARTS), reported, accounts)
 
-    origin, destination = (F.concat(f"{end}_city", F.lit(", "), f"{end}_state") for end in SIDES)
+    fields = {name: f"{name}.status_reason_code" for name in LATE_REASONS}
+    fields |= {name: f"region.{name}" for name in addresses.NO_REGION}
+    fields |= {name: f"cost_center.{name}" for name in ("reporting_cc", "reporting_dc")}
+    for end in SIDES:
+        fields |= {f"{end}_{name}": f"{end}.{name}" for name in ADDRESS_FIELDS}
+        fields |= {f"{end}_{name}": f"{end}_site.{name}" for name in addresses.NO_PLANT}
+    origin, destination = (F.concat(f"{end}.city", F.lit(", "), f"{end}.state") for end in SIDES)
     derived = {
-        # A load without a consignee has not even "No Region".
-        **{name: F.when(F.isnotnull("region"), F.col(name)) for name in addresses.NO_REGION},
-        **{name: F.col(f"cost_center.cost_center.{name}") for name in ("reporting_cc", "reporting_dc")},
-        **{name: F.col(f"{name}.status_reason_code") for name in LATE_REASONS},
-        "lane_state_to_state": lane_name("origin_state", "dest_state"),
+        "lane_state_to_state": lane_name("origin.state", "dest.state"),
         "lane_description": F.concat(origin, F.lit(" to "), destination),
         "cost_per_mile": positive_ratio("total_invoice_amount", "distance_miles"),
     }
-    return _spread(rows.withColumns(derived), "copy").selectExpr(*MASTER_COLUMNS)
+    rows = address_parts.with_addresses(rows, tables, ADDRESS_FIELDS).withColumns(derived)
+    return rows.selectExpr(*(f"{fields[name]} AS {name}" if name in fields else name for name in MASTER_COLUMNS))
 
 
 def counted_master(tables: Tables, *sources: str, **fields: Sequence[str]) -> DataFrame:
@@ -108,7 +104,7 @@ def counted_master(tables: Tables, *sources: str, **fields: Sequence[str]) -> Da
     the ``origin`` and ``dest`` fields that are asked for. Of the ``ONE_ROW_PARTS``, it has those in ``sources``.
     """
     tables.require("loads", "load_addresses", "status_events", "fiscal_days", "facilities", *sources)
-    rows = _without_addresses(tables.loads, tables, *sources)
+    rows = assemble(_load_rows(tables.loads, tables, *sources), _reported(tables))
     parts = address_parts.address_parts(tables, fields)
     rows = rows.join(address_parts.part_counts(parts, tables.facilities), LOAD_ID)
     for end, names in fields.items():
@@ -159,38 +155,20 @@ def newest_first(master: DataFrame) -> DataFrame:
     return master.orderBy(F.desc_nulls_last("shipment_created_date"), LOAD_ID)
 
 
-def _without_addresses(load_records: DataFrame, tables: Tables, *sources: str) -> DataFrame:
-    """A row per load, shipment and responsible carrier, with the load's different late reason codes as lists."""
+def _load_rows(load_records: DataFrame, tables: Tables, *sources: str) -> DataFrame:
+    """A row per load, shipment and responsible carrier, with the ``ONE_ROW_PARTS`` of the given sources."""
     lists = {"shipment": F.array_compact("shipments"), "carrier": loads.responsible_list()}
     rows = with_fiscal_day(loads.with_times(load_records), tables.fiscal_days, "report_dt")
-    rows = rows.withColumns({**lists, "by_truckload": loads.goes_by_truckload()})
-    fields = loads.carrier_fields(F.col("carrier")) | loads.shipment_fields(F.col("shipment"))
+    rows = spread(rows.withColumns({**lists, "by_truckload": loads.goes_by_truckload()}), *lists)
+    rows = rows.withColumns(loads.carrier_fields(F.col("carrier")) | loads.shipment_fields(F.col("shipment")))
+    # Any large input is joined this way. A small one then does not wait for the other parts before it is read.
+    return assemble(rows.hint("merge"), *(ONE_ROW_PARTS[source](getattr(tables, source)) for source in sources))
+
+
+def _reported(tables: Tables) -> DataFrame:
+    """Each load's milestones and, as lists, its different late reason codes, from one pass over the messages."""
     reasons = {
         name: F.collect_set(F.when(F.col("detail_code") == tracking.LATE_STAGES[stage], F.struct("status_reason_code")))
         for name, stage in LATE_REASONS.items()
     }
-    return assemble(
-        _spread(rows, *lists).withColumns(fields),
-        tracking.reported_milestones(tables.status_events, *named(**reasons)),
-        *(ONE_ROW_PARTS[source](getattr(tables, source)) for source in sources),
-    )
-
-
-def _spread(rows: DataFrame, *lists: str) -> DataFrame:
-    """One row per element of each list, which takes the list's place; null if the list is empty."""
-    for name in lists:
-        rows = rows.withColumn(name, F.explode_outer(name))
-    return rows
-
-
-def _with_plants(rows: DataFrame, plants: DataFrame, end: str) -> DataFrame:
-    """One row per site at this end of a truckload and plant of that name. Other loads get nulls."""
-    site = F.col("site")
-    sites = rows.withColumn("site", F.explode_outer(F.when(F.col("by_truckload"), F.col(f"{end}_site"))))
-    shown = {
-        f"{end}_{name}": F.when(site.isNotNull(), F.coalesce(name, F.lit(default)))
-        for name, default in addresses.NO_PLANT.items()
-        if name in END_COLUMNS
-    }
-    matched = look_up(sites.withColumn("site_name", site["site_name"]), plants, "site_name")
-    return matched.withColumns(shown).drop("site", *plants.columns)
+    return tracking.reported_milestones(tables.status_events, *named(**reasons))

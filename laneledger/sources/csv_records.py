@@ -90,8 +90,10 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
     has_header = (F.col("split") > 0) | first_row.eqNullSafe(F.col("header_row"))
     others = (
         splits.withColumn("shift", F.when(has_header, lines_before - first_row).otherwise(refusal))
-        .select("file", "shift", F.inline_outer("others"))
-        .select("file", (F.coalesce(row, -F.col("shift")) + F.col("shift")).alias("number"), "line")
+        .where(F.isnotnull("shift"))
+        .select("file", "shift", F.inline("others"))
+        .select("file", (row + F.col("shift")).alias("number"), "line")
+        .where(F.col("number") > 0)
     )
     return (
         lines.where(is_record)
