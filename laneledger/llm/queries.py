@@ -4,17 +4,22 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
+from laneledger.llm.alignment import align_tokens, groups_digest, pair_counts, score_links
 from laneledger.llm.decontamination import find_contamination
 from laneledger.llm.html_text import extract_main_text
+from laneledger.llm.lexical_search import rank_documents
 from laneledger.llm.line_dedup import remove_repeated_lines
 from laneledger.llm.near_dedup import near_duplicate_groups
 from laneledger.llm.packing import pack_sequences, sequence_pieces
 from laneledger.llm.quality_rules import judge_quality
 from laneledger.llm.quality_vote import fit_quality, score_quality
+from laneledger.llm.sharding import assign_shards, equal_texts
 from laneledger.llm.sketches import Similarity
 from laneledger.llm.token_files import read_token_files, write_token_files
 from laneledger.llm.tokens import tokenizer_path
@@ -24,7 +29,11 @@ from laneledger.session import scratch_folder
 from laneledger.sources.tables import table_path
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_FROM, GOOD_FROM = 0.7, 0.3
+SHARDS, RECORD_OVERHEAD_BYTES = 40, 16
+
+BEST_DOCUMENTS_SQL = Path(__file__).with_name("best_documents.sql").read_text(encoding="utf-8")
 
 URL_RULES = (
     ("com", "/", ALLOW),
@@ -124,3 +133,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, linked by 85% of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(shingle_words=3, threshold=0.85))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, and how usual its links are in the corpus."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), *map(tokenizer_path, ALIGNED_TOKENIZERS))
+    return score_links(aligned, pair_counts(aligned), groups_digest(aligned).alias("groups_sha256"))
+
+
+def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size, checksum and place in 40 shards of equally many rows that keep equal texts together."""
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    size = (F.length(content) + RECORD_OVERHEAD_BYTES).cast("long")
+    records = read_table(spark, folder, "documents").select(
+        "doc_id", *named(size=size, text_crc32=F.crc32(content), links=equal_texts())
+    )
+    return assign_shards(records, SHARDS, F.col("links")).select(
+        "doc_id", "size", "text_crc32",
+        *named(law=F.lit("rows"), shard="shard", slot="slot", grown_shard=F.lit(None).cast("int")),
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that each benchmark item resembles most, by BM25."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

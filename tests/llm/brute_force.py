@@ -1,7 +1,9 @@
 """The corpus operators' results, worked out in the plainest way from lists of (id, text)."""
 
 import functools
+import hashlib
 import itertools
+import math
 import re
 import string
 import struct
@@ -9,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from laneledger.llm.tokens import tokenizer_path
@@ -115,3 +118,64 @@ def near_duplicate_groups(docs, width, threshold):
     for (doc_id, _), own, group in zip(docs, sets, groups):
         least = min(docs[row][0] for row in group)
         yield doc_id, len(own), least, doc_id == least
+
+
+@functools.cache
+def _aligned_tokenizers():
+    byte_level = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    byte_level.encode_special_tokens = True
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(visible)))}
+    return byte_level, byte_of, SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+
+
+def alignment(text):
+    """The A ids, the B ids, the groups as pairs of id lists, and the links as pairs of positions."""
+    byte_level, byte_of, pieces = _aligned_tokenizers()
+    encoded, b = byte_level.encode(f" {text}", add_special_tokens=False), pieces.encode(text or "")
+    bytes_a = [bytes(byte_of[character] for character in token) for token in encoded.tokens]
+    bytes_b = [
+        bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
+        for piece in map(pieces.id_to_piece, b)
+    ]
+    if not text or not b"".join(bytes_a) == b"".join(bytes_b) == f" {text}".encode():
+        return [], [], [], []
+    holders = ([place for place, token in enumerate(side) for _ in token] for side in (bytes_a, bytes_b))
+    a, links, groups = encoded.ids, sorted(set(zip(*holders))), []
+    for (earlier_a, earlier_b), (at_a, at_b) in zip([(-1, -1), *links], links):
+        if at_a != earlier_a and at_b != earlier_b:
+            groups.append(([], []))
+        groups[-1][0].extend(a[earlier_a + 1 : at_a + 1])
+        groups[-1][1].extend(b[earlier_b + 1 : at_b + 1])
+    return a, b, groups, links
+
+
+def alignment_summaries(docs):
+    """For each document: its id, n_a, n_b, n_groups, n_links, n_best, count_sum and the digest of its groups."""
+    aligned = [alignment(text) for _, text in docs]
+    linked = [[(a[at_a], b[at_b]) for at_a, at_b in links] for a, b, _, links in aligned]
+    counts, highest = Counter(pair for pairs in linked for pair in set(pairs)), Counter()
+    for (id_a, _), count in counts.items():
+        highest[id_a] = max(highest[id_a], count)
+    for (doc_id, _), parts, pairs in zip(docs, aligned, linked):
+        listing = ";".join("|".join(",".join(map(str, side)) for side in group) for group in parts[2])
+        best, total = sum(counts[pair] == highest[pair[0]] for pair in pairs), sum(map(counts.get, pairs))
+        yield doc_id, *map(len, parts), best, total, listing and hashlib.sha256(listing.encode()).hexdigest()
+
+
+def best_documents(docs, items, top=10):
+    """For each item and rank: the item's id, the rank, the document's id and its score."""
+    bags = [(doc_id, Counter(alphanumeric_words(text))) for doc_id, text in docs if alphanumeric_words(text)]
+    holders, all_terms = Counter(term for _, bag in bags for term in bag), sum(bag.total() for _, bag in bags)
+
+    def score(terms, bag):
+        damping = 8 * (25 + 75 * bag.total() * len(bags) // all_terms)
+        weights = (math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1))) for term in terms)
+        return sum(weight * (10**9 * bag[term] // (1000 * bag[term] + damping)) for term, weight in zip(terms, weights))
+
+    for item_id, text in set(items):
+        scored = sorted((-score(alphanumeric_words(text), bag), doc_id is None, doc_id or 0) for doc_id, bag in bags)
+        for rank, (minus_score, has_no_id, doc_id) in enumerate(scored[:top], start=1):
+            if minus_score:
+                yield item_id, rank, None if has_no_id else doc_id, -minus_score
