@@ -46,6 +46,12 @@ def ascii_upper(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def without_return(line: ColumnOrName) -> Column:
+    """A line without its final carriage return, if it has one."""
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def before_dash(text: ColumnOrName) -> Column:
     """The text up to its first dash, or all of it without one."""
     return F.substring_index(text, "-", 1)

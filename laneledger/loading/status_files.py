@@ -19,6 +19,22 @@ from laneledger.sources.store import Store
 from laneledger.sources.tables import files_fingerprint
 
 
+def _load(
+    deliveries: Store, csv_dir: str, headings: Mapping[str, str] | None, delivery: str | None, ignore_extra_fields: bool
+) -> DataFrame:
+    """The delivery's stored rows. Files that were last loaded in the same way are not read again."""
+    spark, delivery = deliveries.spark, delivery or str(csv_dir).rstrip("/").rpartition("/")[2]
+    stored = deliveries.table(delivery)
+    stamp = f"{files_fingerprint(spark, [str(csv_dir)])} {headings} {ignore_extra_fields}"
+    if stored.stamp() != stamp:
+        extract = read_status_extract(spark, csv_dir, headings, ignore_extra_fields=ignore_extra_fields)
+        as_written = F.when(F.col("outcome") != ACCEPTED, F.struct(*extract.columns))
+        judged = with_load_outcome(extract).withColumns({"as_written": as_written, "delivery": F.lit(delivery)})
+        rows = with_message_times(judged).select(*STATUS_EVENTS.names, "delivery", "as_written", "outcome")
+        stored.replace(rows, partition_by=["outcome"], stamp=stamp)
+    return stored.read()
+
+
 def load_status_files(
     deliveries: Store, csv_dir: str, headings: Mapping[str, str] | None = None, *, delivery: str | None = None
 ) -> DataFrame:
@@ -27,15 +43,19 @@ def load_status_files(
     ``delivery`` names them, by default as their folder is named. ``headings`` maps the files' own headings to
     column names. Read the sound rows with ``tables.accepted_rows`` and the others with ``quarantined_rows``.
     """
-    delivery = delivery or str(csv_dir).rstrip("/").rpartition("/")[2]
-    stored, stamp = deliveries.table(delivery), f"{files_fingerprint(deliveries.spark, [str(csv_dir)])} {headings}"
-    if stored.stamp() != stamp:
-        extract = read_status_extract(deliveries.spark, csv_dir, headings)
-        as_written = F.when(F.col("outcome") != ACCEPTED, F.struct(*extract.columns))
-        judged = with_load_outcome(extract).withColumns({"as_written": as_written, "delivery": F.lit(delivery)})
-        rows = with_message_times(judged).select(*STATUS_EVENTS.names, "delivery", "as_written", "outcome")
-        stored.replace(rows, partition_by=["outcome"], stamp=stamp)
-    return load_outcome_summary(stored.read())
+    return load_outcome_summary(_load(deliveries, csv_dir, headings, delivery, ignore_extra_fields=False))
+
+
+def load_spreadsheet_exports(
+    deliveries: Store, csv_dir: str, headings: Mapping[str, str] | None = None, *, delivery: str | None = None
+) -> DataFrame:
+    """Like ``load_status_files``, for files that a spreadsheet saved; returns each stored row with its ``outcome``.
+
+    In a system's extract, a field too many means that the others have shifted, and the record is set aside. In a
+    spreadsheet it is a note that someone typed beside the table, and is ignored.
+    """
+    stored = _load(deliveries, csv_dir, headings, delivery, ignore_extra_fields=True)
+    return stored.select(*STATUS_EVENTS.names, "outcome")
 
 
 def quarantined_rows(deliveries: Store) -> DataFrame:

@@ -1,25 +1,55 @@
 """CSV extracts, most of which have been through a spreadsheet: byte order marks, CRLF, doubled quotes."""
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from laneledger.functions.columns import evaluated_once, named
+from laneledger.functions.text import matches_whole, without_return
+from laneledger.functions.times import read_date, read_time
 from laneledger.sources import schemas
-from laneledger.sources.csv_records import read_records
+from laneledger.sources.csv_records import lines_after_header, read_records
 
-DOUBLED_QUOTES = {"escape": '"'}
+FIELD_AND_COMMA = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+BLANK_RECORD = '(?:"")?+(?:,(?:"")?+)*+'
 
 # Spreadsheets pad lines with empty fields; no amount of them may stop a load.
-LANE_FILE_FORMAT = {**DOUBLED_QUOTES, "mode": "PERMISSIVE", "maxColumns": "1000000"}
+HEADER_FORMAT = {"escape": '"', "multiLine": "true", "maxColumns": "1000000"}
 
 # The headings under which the region spreadsheet holds three of the declared columns.
 REGION_HEADINGS = {"state": "state_name", "origin_st": "state_code", "region": "region_name"}
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields`` as written. Where a quote is not closed, the next comma ends the field."""
+    record = F.col("record")
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA))
+    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return records.select("*", evaluated_once(F.struct(fields.alias("fields"))))
+
+
+def _text(field: Column, keep_empty_text: bool = False) -> Column:
+    """What a field says, without its quotes; null if that is nothing."""
+    is_quoted = field.startswith('"') & field.endswith('"')
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_null = field.isin([""] if keep_empty_text else ["", '""'])
+    return F.when(is_null, None).when(is_quoted, unquoted).otherwise(field)
+
+
+def _refusal(fault: str) -> Column:
+    return F.raise_error(F.format_string(f"%s {fault}: %.1000s", "file", "record"))
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    if field.dataType == schemas.TEXT:
+        return text
+    read = {DateType(): read_date, schemas.TIME: read_time}.get(field.dataType)
+    value = read(text) if read else text.try_cast(field.dataType)
+    return F.when(text != "", F.coalesce(value, _refusal(f"has an unreadable {field.name}")))
+
+
 def read_extract(
     spark: SparkSession,
     path: str,
@@ -28,39 +58,50 @@ def read_extract(
     headings: Mapping[str, str] | None = None,
     keep_empty_text: bool = False,
     keep_broken_lines: bool = False,
+    ignore_extra_fields: bool = False,
 ) -> DataFrame:
     """The declared columns of CSV files with headers, found by name in any order and case.
 
-    Missing columns are refused at once, and a file whose header differs from the others' fails the job
-    that reads it. Text is read as written, line ends inside quotes included.
+    Missing columns are refused at once. A file whose header differs from the others', or with a value that is not
+    of its column's type, fails the job that reads it, by name. Text is read as written, line ends inside quotes
+    included. Records of nothing but empty fields are skipped, and empty fields beyond the header's are padding.
 
     :param headings: declared names for headings that differ from them.
     :param keep_empty_text: read ``""`` as empty text; only a field with nothing in it is null.
-    :param keep_broken_lines: read what a line lacks as null, and add a column ``broken_line`` with the text of
-        any line whose quotes do not pair up or that has too many fields. Otherwise such lines fail the job.
+    :param keep_broken_lines: read what a record lacks as null, and add a column ``broken_line`` with the text of
+        any line whose quote is not closed and any record with too many fields. Otherwise all these fail the job.
+    :param ignore_extra_fields: take fields beyond the header's for padding, whatever they hold.
     """
-    first_line = spark.read.options(**DOUBLED_QUOTES, multiLine=True).csv(str(path)).first()
-    header = [heading or "" for heading in first_line or ()]
+    first_record = spark.read.options(**HEADER_FORMAT).csv(str(path)).first()
+    header = [(heading or "").lower() for heading in first_record or ()]
     renamed = {heading.lower(): name for heading, name in (headings or {}).items()}
-    names = [renamed.get(heading.lower(), heading.lower()) for heading in header]
+    names = [renamed.get(heading, heading) for heading in header]
     if missing := [name for name in declared.names if name not in names]:
         raise schemas.SchemaError({str(path): missing})
 
-    options = {**DOUBLED_QUOTES, "mode": "PERMISSIVE" if keep_broken_lines else "FAILFAST"}
-    if keep_empty_text:
-        options["nullValue"] = uuid.uuid4().hex
-    in_file = [StructField(f"unread_{place}", schemas.TEXT) for place in range(len(names))]
-    for field in declared:
-        in_file[names.index(field.name)] = field
-    record, broken = F.col("record"), F.col("broken")
-    refusal = F.raise_error(F.format_string("%s has a broken line: %s", "file", record))
-    parsed = record if keep_broken_lines else F.when(broken, refusal).otherwise(record)
-    fields = evaluated_once(F.from_csv(parsed, StructType(in_file).simpleString(), options))
-    rows = read_records(spark, path, header).select(fields, F.when(broken, record).alias("broken_line"))
-    return rows.select(*declared.names, "broken_line") if keep_broken_lines else rows.select(*declared.names)
-
-
-def _as_field(field: StructField) -> Column:
+    record, fields, places = F.col("record"), F.col("fields"), list(map(names.index, declared.names))
+    is_broken = F.col("broken")
+    if not ignore_extra_fields:
+        is_broken |= F.array_join(F.slice(fields, len(header) + 1, F.size(fields)), "") != ""
+    if not keep_broken_lines:
+        is_broken |= F.size(fields) <= max(places)
+    own_header = F.transform(F.lit(places), lambda place: F.lower(_text(F.get(fields, place))))
+    is_known_header = ~is_broken & (own_header == F.lit([header[place] for place in places]))
+    is_row = (
+        F.when(F.col("is_header"), F.when(is_known_header, False).otherwise(_refusal("has another header")))
+        .when(~F.col("broken") & matches_whole(record, BLANK_RECORD), False)
+        .when(is_broken, True if keep_broken_lines else _refusal("has a broken line"))
+        .otherwise(True)
+    )
+    texts = (_text(F.get(fields, place), keep_empty_text) for place in places)
+    columns = {field.name: _typed(text, field) for field, text in zip(declared, texts)}
+    if keep_broken_lines:
+        columns["broken_line"] = F.when(is_broken, record)
+    return _with_fields(read_records(spark, path)).where(is_row).select(*named(**columns))
+
+
+def as_field(field: StructField) -> Column:
+    """A column as it is written in a CSV record: quoted only where needed, and null as nothing."""
     value = F.col(field.name)
     if field.dataType == schemas.TEXT:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -75,13 +116,14 @@ def write_extract(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
 
     Spark's CSV writer is not used, as it turns each line feed inside a field into ``line_end``.
     """
-    header, line = ",".join(rows.columns), F.concat_ws(",", *map(_as_field, rows.schema))
+    header, line = ",".join(rows.columns), F.concat_ws(",", *map(as_field, rows.schema))
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
     # Without the generator, Spark would number rows that are in memory before it deals them out to files.
     lines = rows.select(evaluated_once(F.struct(line.alias("line"))))
     lines = lines.select(F.concat(F.when(opens_file, header + line_end).otherwise(""), "line"))
-    only_header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    only_header.union(lines).write.option("maxRecordsPerFile", 0).text(str(folder), lineSep=line_end)
+    if rows.isEmpty():
+        lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    lines.write.option("maxRecordsPerFile", 0).text(str(folder), lineSep=line_end)
 
 
 def read_bill_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,11 +132,13 @@ def read_bill_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_status_extract(
-    spark: SparkSession, folder: str, headings: Mapping[str, str] | None = None
+    spark: SparkSession, folder: str, headings: Mapping[str, str] | None = None, *, ignore_extra_fields: bool = False
 ) -> DataFrame:
     """Status messages with every field as text, so that damaged ids and times can be told apart."""
     as_text = StructType([StructField(name, schemas.TEXT) for name in schemas.STATUS_EVENTS.names])
-    return read_extract(spark, folder, as_text, headings=headings, keep_broken_lines=True)
+    return read_extract(
+        spark, folder, as_text, headings=headings, keep_broken_lines=True, ignore_extra_fields=ignore_extra_fields
+    )
 
 
 def read_state_regions(spark: SparkSession, path: str) -> DataFrame:
@@ -114,21 +158,20 @@ def read_period_alignment(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _lane_fields(lines: DataFrame) -> DataFrame:
+    records = lines.where(~F.col("line_text").isin("", "\r")).select(without_return("line_text").alias("record"))
+    texts = (_text(F.get("fields", place)).alias(name) for place, name in enumerate(schemas.LANE_FILE_FIELDS.names))
+    return _with_fields(records).select(*texts)
+
+
 def read_lane_files(spark: SparkSession, folder: str) -> DataFrame:
     """The first nine fields, as text, of each line of the lane files but headers and empty lines.
 
-    A lane file is one spreadsheet, and is read in one piece.
+    It is one pass without a shuffle, in which a large file is read by many tasks.
     """
-    lines = spark.read.text(str(folder), wholetext=True).select(F.posexplode(F.split("value", "\n")))
-    return split_lane_lines(lines.select(*named(line_no=F.col("pos") + 1, line_text="col")))
+    return _lane_fields(lines_after_header(spark, folder))
 
 
 def split_lane_lines(lane_file_lines: DataFrame) -> DataFrame:
     """Like ``read_lane_files``, for files that have been landed as a table of lines."""
-    line = F.col("line")
-    return (
-        lane_file_lines.where(F.col("line_no") != 1)
-        .select(F.regexp_replace("line_text", r"\r\z", "").alias("line"))
-        .where(line != "")
-        .select(evaluated_once(F.from_csv(line, schemas.LANE_FILE_FIELDS.simpleString(), LANE_FILE_FORMAT)))
-    )
+    return _lane_fields(lane_file_lines.where(F.col("line_no") != 1))

@@ -1,104 +1,145 @@
-"""Finding the records of CSV files of any size in parallel, although a quoted field may span lines.
+"""Finding the records of CSV files of any size in parallel, although a quoted field may hold any lines.
 
-Files are read as lines, so Spark splits them at will. A line that is one complete record is taken where it is
-read. The few others (fragments, short lines and lines with stray quotes) are numbered and pieced together.
+Files are read as lines, so Spark splits them at will, and a split cannot tell whether it begins inside quotes.
+
+1. Every split works out what it would do to the quote state in either case: four numbers.
+2. A prefix scan over these, file by file, finds the records that cross from one split into the next.
+3. Every split joins its own lines into records. One that crosses is completed from the first lines of the following
+   splits. Only those lines are shuffled, and the tasks that fetch them stop reading as soon as they have them.
 """
 
-import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.text import matches_whole
-
-# A quote that is still open after this many lines was never meant to be closed.
-MAX_RECORD_LINES = 1000
-LINES_PER_TASK = 100_000
-
-STRICT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
-_OPEN_QUOTE = r'"[^"]*(?:""[^"]*)*'
-_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")[^,\n]*)'
-FIELD_AND_COMMA = re.compile(rf"{_FIELD}\r?,")
-CLOSED_RECORD = re.compile(rf"(?:{_FIELD},)*{_FIELD}\r?")
-OPEN_RECORD = re.compile(rf"(?:{_FIELD},)*{_OPEN_QUOTE}")
-
-
-def _pieced_together(lines: DataFrame, width: int) -> DataFrame:
-    """The records that numbered lines make. A line that opens a quote to no good end stands alone, as broken."""
-    most_lines, per_task = MAX_RECORD_LINES, LINES_PER_TASK
-
-    def field_count(record: str) -> int:
-        return len(FIELD_AND_COMMA.findall(f"{record},")) if CLOSED_RECORD.fullmatch(record) else 0
-
-    def piece_together(stretch: pa.Table) -> pa.Table:
-        texts = dict(zip(stretch["number"].to_pylist(), stretch["line"].to_pylist()))
-        own_stretch, records, broken, last = stretch["stretch"][0].as_py(), [], [], 0
-        for first in sorted(texts):
-            if first <= last:
-                continue
-            record, last = texts[first], first
-            while last + 1 in texts and last + 1 - first < most_lines and OPEN_RECORD.fullmatch(record):
-                record, last = f"{record}\n{texts[last + 1]}", last + 1
-            if field_count(record) != width:
-                record, last = texts[first], first
-            if first // per_task == own_stretch:
-                records.append(record)
-                broken.append(not 0 < field_count(record.rstrip(",\r")) <= width)
-        return pa.table({
-            "file": stretch["file"][: len(records)],
-            "record": pa.array(records, pa.string()),
-            "broken": pa.array(broken, pa.bool_()),
-        })
-
-    # Stretches overlap, so that each sees the whole of every record that starts in it or reaches into it.
-    stretches = F.sequence(*(F.floor((F.col("number") + reach) / per_task) for reach in (-most_lines, most_lines)))
-    by_stretch = lines.withColumn("stretch", F.explode(stretches)).groupBy("file", "stretch")
-    return by_stretch.applyInArrow(piece_together, "file string, record string, broken boolean")
-
-
-def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Every ``record`` of the files as written, with its ``file``. Only headers and empty lines are left out.
-
-    A record is ``broken`` if its quotes do not pair up or it has more fields than the header. A quoted field may
-    hold any lines but one that is a complete record itself. A file with another header fails the job, by name.
-    """
-    lines = spark.read.text(str(path), lineSep="\n").select(
-        *named(file="_metadata.file_path", split="_metadata.file_block_start", line="value")
-    )
-    is_header = matches_whole("line", "(?i)" + ",".join(f'"?{re.escape(name)}"?' for name in header) + r"\r?")
-    is_record = matches_whole("line", rf"{STRICT_FIELD}(?:,{STRICT_FIELD}){{{len(header) - 1}}}+\r?") & ~is_header
-
-    row, first_row = F.col("row"), F.col("first_row")
-    splits = (
-        lines.withColumn("row", F.monotonically_increasing_id())
-        .groupBy("file", "split")
-        .agg(
-            *named(
-                lines=F.count("*"),
-                first_row=F.min(row),
-                header_row=F.min(F.when(is_header, row)),
-                others=F.collect_list(F.when(~is_record, F.struct(row, F.make_valid_utf8("line").alias("line")))),
-            )
-        )
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    refusal = F.raise_error(F.format_string("%s does not have the header of the other files", "file"))
-    has_header = (F.col("split") > 0) | first_row.eqNullSafe(F.col("header_row"))
-    others = (
-        splits.withColumn("shift", F.when(has_header, lines_before - first_row).otherwise(refusal))
-        .where(F.isnotnull("shift"))
-        .select("file", "shift", F.inline("others"))
-        .select("file", (row + F.col("shift")).alias("number"), "line")
-        .where(F.col("number") > 0)
-    )
-    return (
-        lines.where(is_record)
-        .select("file", F.col("line").alias("record"), F.lit(False).alias("broken"))
-        .unionByName(_pieced_together(others, len(header)))
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-        .where(F.col("record") != "")
+from laneledger.functions.text import without_return
+from laneledger.session import materialize
+from laneledger.sources.csv_splits import EARLIER, NO_LINE, by_split, first_lines, records_of, summary
+
+SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+
+# A split's first ``skipped`` lines belong to the record that begins at line ``from_line`` of ``from_split``.
+SEAM = np.dtype(
+    [(name, np.int64) for name in ("split", "task", "skipped", "from_split", "from_line")] + [("ends_open", bool)]
+)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` as bytes, with its ``file``, and the ``offset`` there and the key of its ``split``."""
+    file, offset, length = (f"_metadata.file_{name}" for name in ("path", "block_start", "block_length"))
+    place = named(file=file, offset=offset, split=F.xxhash64(file, offset, length))
+    return spark.read.text(str(path), lineSep="\n").select(*place, F.col("value").cast("binary").alias("line"))
+
+
+def _summaries(lines: DataFrame) -> pa.Table:
+    """The ``summary`` of every split, in file order. Spark's driver holds an entry per split anyway."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = {"task": TaskContext.get().partitionId()}
+        for split, pieces in by_split(batches):
+            yield pa.RecordBatch.from_pylist([split | task | summary(pieces)])
+
+    if_quoted = F.when(F.contains("line", F.lit(b'"')), F.col("line"))
+    quotes = lines.select(F.xxhash64("file").alias("file"), "offset", "split", if_quoted.alias("line"))
+    schema = ", ".join(f"{name} long" for name in ("file", "offset", "split", "task", *summary([])))
+    return quotes.mapInArrow(summarise, schema).toArrow().sort_by([("file", "ascending"), ("offset", "ascending")])
+
+
+def find_seams(summaries: pa.Table) -> np.ndarray:
+    """Carry the quote state through the splits in order, and return a ``SEAM`` for each."""
+    seams = np.zeros(len(summaries), SEAM)
+    seams["split"], seams["task"], sizes = (summaries[name].to_numpy() for name in ("split", "task", "lines"))
+    steps = (summaries[name].to_pylist() for name in ("file", "opened_afresh", "closed_at", "opened_after"))
+    last_file, origin, opened = None, 0, NO_LINE
+    for place, (file, opened_afresh, closed_at, opened_after) in enumerate(zip(*steps)):
+        if file != last_file or opened == NO_LINE:
+            last_file, origin, opened = file, place, opened_afresh
+            continue
+        if closed_at != NO_LINE:
+            seams["ends_open"][origin] = True
+            crossed = seams[origin + 1 : place + 1]
+            crossed["skipped"] = [*sizes[origin + 1 : place], closed_at + 1]
+            crossed["from_split"], crossed["from_line"] = seams["split"][origin], opened
+        if opened_after != EARLIER:
+            origin, opened = place, opened_after
+    return seams
+
+
+def _own_records(lines: DataFrame, seams: np.ndarray) -> DataFrame:
+    in_order = np.sort(seams, order="split")
+    shared = lines.sparkSession.sparkContext.broadcast((in_order["split"].copy(), in_order))
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, known = shared.value
+        for split, pieces in by_split(batches):
+            seam = known.take(np.searchsorted(keys, split["split"]), mode="clip")
+            if seam["split"] != split["split"]:
+                raise RuntimeError(f"{split['file']} is no longer split as it was when its quotes were scanned")
+            for records in records_of(pieces, int(seam["skipped"]), seam["ends_open"]):
+                place = {name: pa.repeat(value, len(records["record"])) for name, value in split.items()}
+                yield pa.record_batch(place | records)
+
+    schema = "file string, offset long, split long, line_no long, record binary, broken boolean"
+    return lines.mapInArrow(join_lines, schema)
+
+
+def _rests(lines: DataFrame, crossed: np.ndarray) -> DataFrame:
+    """The ``rest`` of each record that goes on beyond the ``split`` in which it begins at ``line_no``."""
+    heads = {split: place for split, *place in crossed[["split", "skipped", "from_split", "from_line"]].tolist()}
+    shared = lines.sparkSession.sparkContext.broadcast((heads, Counter(crossed["task"].tolist())))
+
+    def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, per_task = shared.value
+        own = ((split, pieces) for split, pieces in by_split(batches) if split["split"] in wanted)
+        for _ in range(per_task[TaskContext.get().partitionId()]):
+            split, pieces = next(own)
+            count, from_split, from_line = wanted[split["split"]]
+            place = {"split": from_split, "line_no": from_line, "offset": split["offset"]}
+            yield pa.RecordBatch.from_pylist([place | {"text": first_lines(pieces, count)}])
+
+    in_order = F.sort_array(F.collect_list(F.struct("offset", F.col("text").cast("string").alias("text"))))
+    return materialize(
+        lines.drop("file")
+        .mapInArrow(read_heads, "split long, line_no long, offset long, text binary")
+        .groupBy("split", "line_no")
+        .agg(F.array_join(in_order["text"], "").alias("rest"))
     )
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``record`` of the files as written, less its line end, with its ``file`` and whether it ``is_header``.
+
+    A record may have any number of lines, and span any number of splits. A line whose quote is never properly
+    closed is a ``broken`` record by itself, and harms no other.
+
+    All passes must see the same splits, but Spark sizes them by the cores that it has at the moment. So this fixes
+    ``spark.sql.files.minPartitionNum`` at its present value, unless the session has set it.
+    """
+    if spark.conf.get(SPLIT_COUNT_SETTING, None) is None:
+        spark.conf.set(SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+    lines = _lines(spark, path)
+    seams = find_seams(_summaries(lines))
+    records, record, broken = _own_records(lines, seams), F.col("record").cast("string"), F.col("broken")
+    if seams["skipped"].any():
+        records = records.join(_rests(lines, seams[seams["skipped"] > 0]), ["split", "line_no"], "left")
+        record, broken = F.concat_ws("", record, "rest"), broken & F.isnull("rest")
+    is_header = (F.col("offset") == 0) & (F.col("line_no") == 0)
+    return records.select("file", *named(record=without_return(record), broken=broken, is_header=is_header))
+
+
+def lines_after_header(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` of the files but the first of each, which is the first of the split at offset 0."""
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, pieces in by_split(batches):
+            for number, piece in enumerate(pieces):
+                yield pa.record_batch({"line": piece[1:] if split["offset"] == number == 0 else piece})
+
+    lines = _lines(spark, path).drop("file").mapInArrow(drop_headers, "line binary")
+    return lines.select(F.col("line").cast("string").alias("line_text"))
