@@ -1,10 +1,11 @@
 """The ways in which this library joins: to a short list, to a load's other parts, and on a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.sources.key_filter import KeyFilter
 from laneledger.sources.schemas import LOAD_ID
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
@@ -25,12 +26,20 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: st
     return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, keys, how)
 
 
-def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, as they are read, the rows that a short list of ``keys`` does not name; a long list drops none.
+def thinning_by(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, as they are read, the rows that ``keys`` do not name.
 
-    It only saves work ahead of a join that discards those rows anyway.
+    A short list is broadcast, and a long one becomes a Bloom filter, which lets all rows of a few other keys pass.
+    So it only saves work ahead of a join that discards those rows anyway.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+    if is_small(keys):
+        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return KeyFilter(keys)
+
+
+def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``thinning_by`` for a single table."""
+    return thinning_by(keys)(rows)
 
 
 def assemble(base: DataFrame, *parts: DataFrame, key: str = LOAD_ID) -> DataFrame:

@@ -20,7 +20,7 @@ from laneledger.operators.address_parts import at_least_one
 from laneledger.operators.addresses import SIDES, at_end
 from laneledger.operators.calendar import with_fiscal_day
 from laneledger.operators.grouping import spread
-from laneledger.operators.joins import assemble, is_small, thin_out
+from laneledger.operators.joins import assemble, is_small, thin_out, thinning_by
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.tables import Tables
@@ -121,23 +121,21 @@ def counted_master(tables: Tables, *sources: str, **fields: Sequence[str]) -> Da
 def sources_of(tables: Tables, chosen: DataFrame) -> Tables:
     """The sources as far as the master needs them for the loads that ``chosen``, a written table, names.
 
-    A short list is sent to the tasks that read the sources, so that no other load's rows are shuffled.
-    A long one picks only the load records: the other sources are cheaper to reduce than to shuffle raw.
+    The list, or a Bloom filter of a long one, is sent to the tasks that read the sources, so that hardly any other
+    load's rows are shuffled. The load records, which decide what the master has rows for, are picked exactly.
     """
     tables.require(*MASTER_SOURCES)
     ids = chosen.select(LOAD_ID)
-    if not is_small(ids):
-        return tables.replace(loads=tables.loads.join(ids, LOAD_ID, "left_semi"))
-    return tables.replace(**{name: thin_out(getattr(tables, name), ids) for name in PER_LOAD_SOURCES})
+    thin = thinning_by(ids)
+    thinned = tables.replace(**{name: thin(getattr(tables, name)) for name in PER_LOAD_SOURCES})
+    return thinned if is_small(ids) else thinned.replace(loads=thinned.loads.join(ids, LOAD_ID, "left_semi"))
 
 
 def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
-    """The master rows of the ``chosen`` loads. For a short list, the bills are thinned out like ``sources_of``."""
+    """The master rows of the ``chosen`` loads. The bills are thinned out too, by these loads' invoice numbers."""
     narrowed = sources_of(tables, chosen)
-    if is_small(chosen.select(LOAD_ID)):
-        invoice_numbers = materialize(narrowed.price_charges.select("invoice_number").distinct())
-        narrowed = narrowed.replace(freight_bills=thin_out(tables.freight_bills, invoice_numbers))
-    return shipment_master(narrowed)
+    invoice_numbers = materialize(narrowed.price_charges.select("invoice_number").dropna().distinct())
+    return shipment_master(narrowed.replace(freight_bills=thin_out(tables.freight_bills, invoice_numbers)))
 
 
 def end_rows(endpoints: DataFrame, end: str) -> DataFrame:

@@ -85,7 +85,9 @@ def test_a_lookup_reaches_the_scan_of_every_table_that_names_loads(spark, tiny_d
     assert all("EqualTo(master_bol_id,42)" in line for line in by_load)
 
 
-def test_a_search_thins_out_every_large_table_before_any_shuffle(spark, tiny_dir):
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_a_search_thins_out_every_large_table_before_any_shuffle(spark, tiny_dir, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     lines = plan_of(QUERIES["bol_number_search"](spark, tiny_dir)).splitlines()
     large = [f"/{table}.parquet" for table in (*PER_LOAD_SOURCES, "freight_bills")]
     large_scans = [number for number, line in enumerate(lines) if any(table in line for table in large)]

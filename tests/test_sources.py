@@ -8,6 +8,7 @@ import pytest
 from laneledger.plans.shipments.queries import consignee_regions, late_reasons
 from laneledger.session import shared_folder
 from laneledger.sources.csv_files import read_bill_delivery, read_state_regions, write_extract
+from laneledger.sources.key_filter import KeyFilter
 from laneledger.sources.schemas import STATE_REGIONS, SchemaError
 from laneledger.sources.tables import Tables, input_fingerprint, staging_store
 from tests.builders import add_file, address, bag, bill, event, make_tables, write_tables
@@ -74,6 +75,15 @@ def test_a_csv_file_without_a_declared_column_is_refused(spark, tmp_path):
         read_state_regions(spark, path)
 
 
+@pytest.mark.parametrize("most_blocks, most_others", [(10_000, 400), (100, 150_000)])
+def test_a_key_filter_passes_every_key_and_few_others_within_its_size(spark, most_blocks, most_others):
+    rows = spark.range(200_000).selectExpr("nullif(string(id), '0') AS key", "id % 10 = 0 AS is_listed")
+    key_filter = KeyFilter(rows.where("is_listed").select("key"), most_blocks)
+    passed = bag(key_filter(rows), "is_listed")
+    assert passed[True,] == 20_000 and passed[False,] < most_others
+    assert key_filter.blocks.count() <= most_blocks
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
