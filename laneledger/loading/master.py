@@ -3,6 +3,9 @@
 The stored table has one more column than the master. ``change_kind`` says how a load's rows last got
 there: ``kept`` from the full build, ``inserted`` with a new or changed load record, or ``replaced``
 because of something that was reported about the load later.
+
+The table is partitioned by fiscal period. Late rows mostly concern recent loads, so even a very large batch has only a
+few partitions rewritten.
 """
 
 import json
@@ -13,22 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.rules import first_label
-from laneledger.operators.joins import is_small, look_up
+from laneledger.loading.upserts import swap_rows
+from laneledger.operators.joins import look_up, thin_out
 from laneledger.operators.master import MASTER_SOURCES, PER_LOAD_SOURCES, master_of, shipment_master
 from laneledger.session import materialize
 from laneledger.sources.files import Folder
-from laneledger.sources.schemas import LOAD_ID, PARTITION_COLUMNS
+from laneledger.sources.layout import Layout
+from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.store import StoredTable
 from laneledger.sources.tables import Tables
 
 # The sources whose new rows can be traced to loads. A change to any other concerns every load.
 TRACEABLE_SOURCES = (*PER_LOAD_SOURCES, "freight_bills")
 
+CURRENT_MASTER = "current_shipment_master"
+LAYOUT = Layout(("fiscal_year", "fiscal_period"), sorted_by=LOAD_ID, clock="last_updated")
+
 
-def store_master(stored: StoredTable, tables: Tables, stamp: str | None = None) -> DataFrame:
+def store_master(stored: StoredTable, tables: Tables, stamp: str | None = None, layout: Layout = LAYOUT) -> DataFrame:
     """Build the master in full, in place of whatever was stored, and return the stored rows."""
     rows = shipment_master(tables).withColumn("change_kind", F.lit("kept"))
-    return stored.replace(rows, partition_by=PARTITION_COLUMNS["shipment_master"], stamp=stamp)
+    return stored.replace(rows, stamp=stamp, **layout._asdict())
 
 
 def apply_changes(
@@ -47,10 +55,7 @@ def apply_changes(
     )
     change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
     touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
-    stored.upsert(look_up(master_of(tables, touched), touched, LOAD_ID, "inner"), [LOAD_ID], clear=touched, stamp=stamp)
-    # Readers can send a short list of changed loads to their tasks. A long one would cost each a shuffle.
-    if (pending := stored.pending_keys()) is not None and not is_small(pending):
-        stored.compact()
+    swap_rows(stored, look_up(master_of(tables, touched), touched, LOAD_ID, "inner"), [LOAD_ID], touched, stamp)
     return stored.read()
 
 
@@ -79,6 +84,7 @@ def update_master(stored: StoredTable, tables: Tables, *, rebuild: bool = False)
         return store_master(stored, tables, stamp)
     if "freight_bills" in new:
         invoices = new["freight_bills"].select("invoice_number")
-        new["freight_bills"] = look_up(tables.price_charges, invoices, "invoice_number", "left_semi")
+        charges = thin_out(tables.price_charges, invoices)
+        new["freight_bills"] = look_up(charges, invoices, "invoice_number", "left_semi")
     new_loads = new.pop("loads", tables.loads.limit(0))
     return apply_changes(stored, tables, new_loads, *new.values(), stamp=stamp)

@@ -6,10 +6,11 @@ Nothing is ever deleted: ``StoredTable.superseded`` lists what a retention polic
 """
 
 import dataclasses
+import itertools
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from laneledger.session import scratch_folder
 from laneledger.sources.files import Folder
+from laneledger.sources.key_filter import KeyFilter
+from laneledger.sources.layout import Layout
 from laneledger.sources.schemas import PARTITION_COLUMNS
 
 _BATCH, _REMOVED = "_batch", "_removed"
@@ -25,7 +28,10 @@ _BATCH, _REMOVED = "_batch", "_removed"
 
 @dataclasses.dataclass(frozen=True)
 class Manifest:
-    """One state of a table: a full copy and the upserts since, oldest first, and the catalog views of it."""
+    """One state of a table: a full copy and the upserts since, oldest first, and the catalog views of it.
+
+    Once single partitions have been rewritten, ``partitions`` names the folder of each, and ``full_copy`` the last.
+    """
 
     number: int
     stamp: str | None
@@ -35,11 +41,25 @@ class Manifest:
     keys: Sequence[str] = ()
     upserts: Sequence[str] = ()
     views: Sequence[str] = ()
+    partitions: dict[str, str] | None = None
+    file_layout: dict = dataclasses.field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
         return [self.full_copy, *self.upserts]
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(self.partition_by, **self.file_layout)
+
+    @property
+    def copies(self) -> dict[str, list[str] | None]:
+        """The folders that make up the full copy, with their current partitions; None stands for all."""
+        older = {}
+        for partition, folder in (self.partitions or {}).items():
+            older.setdefault(folder, []).append(partition)
+        return older | {self.full_copy: None}
+
 
 class StoredTable:
     """A table in a folder of its own, with one writer at a time and any number of readers.
@@ -73,41 +93,71 @@ class StoredTable:
         if current is None:
             raise FileNotFoundError(f"No table has been published in {self.folder}")
         schema = StructType.fromJson(current.schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{current.full_copy}")
+        rows = self._full_copy(current)
         if current.upserts:
             changes = self._changes(current, current.upserts)
             all_rows = rows.unionByName(changes.where(~F.col(_REMOVED)), allowMissingColumns=True)
             rows = _not_replaced(all_rows, changes, current.keys)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def folders(self) -> list[str]:
+        """The written folders that hold the present rows, beside any that have since been replaced."""
+        current = self._current()
+        return [f"{self.folder}/{name}" for name in (*current.copies, *current.upserts)]
+
+    def partition_paths(self, in_use: bool = True) -> list[str]:
+        """The partitions in the folders of the full copy that are current, or those that are not."""
+        current = self._current()
+        return [
+            path
+            for folder, kept in current.copies.items()
+            for name, path in current.layout.partitions_in(self.spark, f"{self.folder}/{folder}").items()
+            if (kept is None or name in kept) == in_use
+        ]
+
     def pending_keys(self) -> DataFrame | None:
         """The keys that readers have to look for in the upserts; none if there is only a full copy."""
         current = self._current()
         return self._changes(current, current.upserts).select(*current.keys) if current and current.upserts else None
 
     def compact(self) -> None:
-        """Fold the upserts into a new full copy."""
+        """Fold the upserts into the partitions that gain or lose a row by them. The others' files stay as they are."""
         current = self._current()
-        self.replace(self.read(), partition_by=current.partition_by, stamp=current.stamp)
+        if not current.upserts:
+            return
+        number, layout, partitions = current.number + 1, current.layout, None
+        touched = self._touched(current) if current.partition_by else None
+        written = self._write(self.read().where(layout.within_sql(touched)), number, layout)
+        if current.partition_by:
+            old, new = (
+                dict.fromkeys(layout.partitions_in(self.spark, f"{self.folder}/{folder}"), folder)
+                for folder in (current.full_copy, written)
+            )
+            partitions = {name: folder for name, folder in (current.partitions or old).items() if name not in touched}
+            partitions |= new
+        self._publish(dataclasses.replace(current, number=number, full_copy=written, upserts=(), partitions=partitions))
 
     def as_sql(self) -> str:
         """A statement that reads the present rows in any session."""
         kinds, current = self.read().dtypes, self._current()
 
         def select(folder: str, marks: str) -> str:
-            path = Folder(self.spark, f"{self.folder}/{folder}")
+            path, kept = Folder(self.spark, f"{self.folder}/{folder}"), current.copies.get(folder)
             has_files = bool(path.names())
             columns = (f"CAST({f'`{name}`' if has_files else 'NULL'} AS {kind}) AS `{name}`" for name, kind in kinds)
-            source = f"FROM parquet.`{path.uri()}`" if has_files else "WHERE false"
-            return f"SELECT {', '.join(columns)}{marks} {source}"
+            source = f"FROM parquet.`{path.uri()}` WHERE {current.layout.within_sql(kept)}"
+            return f"SELECT {', '.join(columns)}{marks} {source if has_files else 'WHERE false'}"
+
+        def select_all(folders: Iterable[str], marks: str = "") -> str:
+            return " UNION ALL ".join(select(folder, marks) for folder in folders)
 
         if not current.upserts:
-            return select(current.full_copy, "")
-        changes = " UNION ALL ".join(select(folder, f", {_REMOVED}, {_BATCH}") for folder in current.upserts)
+            return select_all(current.copies)
+        changes = select_all(current.upserts, f", {_REMOVED}, {_BATCH}")
         key = f"struct({', '.join(f'`{name}`' for name in current.keys)})"
         return (
             f"SELECT * EXCEPT ({_REMOVED}, {_BATCH}, _key, _last)"
-            f" FROM ({changes} UNION ALL {select(current.full_copy, ', false, NULL')})"
+            f" FROM ({changes} UNION ALL {select_all(current.copies, ', false, NULL')})"
             f" LEFT JOIN (SELECT {key} AS _key, max({_BATCH}) AS _last FROM ({changes}) GROUP BY 1) ON {key} = _key"
             f" WHERE {_BATCH} <=> _last AND NOT {_REMOVED}"
         )
@@ -120,12 +170,14 @@ class StoredTable:
         self._point(view)
         self._publish(dataclasses.replace(current, number=current.number + 1, views=sorted({*current.views, view})))
 
-    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
+    def replace(
+        self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None, **file_layout
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back. Further arguments are those of ``Layout``."""
         current = self._current()
         number, views = (current.number + 1, current.views) if current else (1, ())
-        written = self._write(rows, number, partition_by)
-        self._publish(Manifest(number, stamp, rows.schema.jsonValue(), list(partition_by), written, views=views))
+        written, schema = self._write(rows, number, Layout(partition_by, **file_layout)), rows.schema.jsonValue()
+        self._publish(Manifest(number, stamp, schema, [*partition_by], written, views=views, file_layout=file_layout))
         return self.read()
 
     def upsert(
@@ -160,8 +212,23 @@ class StoredTable:
         if current is None:
             return []
         written = filter(re.compile("[0-9]{10}-[0-9a-f]{12}").fullmatch, Folder(self.spark, self.folder).names())
-        unused = (name for name in written if name not in current.folders and int(name[:10]) <= current.number)
-        return [f"{self.folder}/{name}" for name in unused]
+        finished = {f"{self.folder}/{name}" for name in written if int(name[:10]) <= current.number}
+        return sorted(finished.difference(self.folders()).union(self.partition_paths(in_use=False)))
+
+    def _full_copy(self, current: Manifest) -> DataFrame:
+        def read(folder: str, kept: list[str] | None) -> DataFrame:
+            rows = self.spark.read.schema(StructType.fromJson(current.schema)).parquet(f"{self.folder}/{folder}")
+            return rows.where(current.layout.within_sql(kept))
+
+        return reduce(DataFrame.unionByName, itertools.starmap(read, current.copies.items()))
+
+    def _touched(self, current: Manifest) -> list[str]:
+        """The partitions that hold an old or a new row of a changed key. Only keys are read to find them."""
+        changes, key = self._changes(current, current.upserts), F.struct(*current.keys).alias("_key")
+        suspects = KeyFilter(changes.select(*current.keys))(self._full_copy(current))
+        replaced = suspects.select(key, *current.partition_by).join(changes.select(key), "_key", "left_semi")
+        added = changes.where(~F.col(_REMOVED)).select(*current.partition_by)
+        return current.layout.partitions_of(replaced.drop("_key").union(added))
 
     def _merge_newest(self, current: Manifest) -> None:
         """Merge the newest folders into one, as far back as they outweigh the folder before them.
@@ -197,9 +264,9 @@ class StoredTable:
     def _point(self, view: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self.as_sql()}")
 
-    def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, number: int, layout: Layout = Layout()) -> str:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder}/{name}", partitionBy=list(partition_by))
+        layout.write(rows, f"{self.folder}/{name}")
         return name
 
 

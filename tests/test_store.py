@@ -77,6 +77,29 @@ def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_pat
         table.upsert(rows(), ["value"])
 
 
+def test_compaction_rewrites_only_the_partitions_that_gain_or_lose_a_row(spark, tmp_path, rows):
+    store, reader = Store(spark, tmp_path), spark.newSession()
+    table = store.table("by_key")
+
+    def files() -> dict:
+        return dict(list(bag(table.read().select("key", F.input_file_name()))))
+
+    table.replace(rows(("it's/odd", 1), ("left", 2), ("gains", 3), (None, 4), ("emptied", 5)), partition_by=["key"])
+    store.share("by_key", "default")
+    first = files()
+    table.upsert(rows(("gains", 2), ("new", 6)), ["value"], clear=rows((None, 5)))
+    table.compact()
+    second = files()
+    table.upsert(rows((None, 7), ("new", 8)), ["value"])
+    table.compact()
+    expected = bag([("it's/odd", 1), ("gains", 2), ("gains", 3), (None, 4), ("new", 6), (None, 7), ("new", 8)])
+    assert bag(table.read()) == bag(reader.table("default.by_key")) == expected
+    assert {key for key, _ in first.items() & second.items()} == {"it's/odd", None}
+    assert Path(files()["gains"]).parent == Path(second["gains"]).parent and files()["it's/odd"] == first["it's/odd"]
+    superseded = sorted(folder.partition("/key=")[2] for folder in table.superseded() if "/key=" in folder)
+    assert superseded == ["__HIVE_DEFAULT_PARTITION__", "emptied", "gains", "left", "new"]
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path)
     table.replace(rows(("a", 1)), stamp="first")
