@@ -3,6 +3,9 @@
 A report counts each load's master rows without building them, and reads only the sources it needs. A search
 first finds its loads in the one source that can tell, and builds the master for these alone; it returns the core
 columns, and a view of its name has all of them. To run many, store the master once with ``shipment_reports_run``.
+
+The ``stored_`` queries keep a master in ``output_dir``. They work in whatever has arrived since their last run, if
+anything has, and then answer from its indexes and footers.
 """
 
 from collections.abc import Sequence
@@ -12,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.text import lane_name, mentions, starts_with_any_case
+from laneledger.loading import master_search
+from laneledger.loading.master import CURRENT_MASTER, update_master
 from laneledger.operators import addresses, loads, master, references, reports
 from laneledger.plans.reports.settings import STANDARD
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
-from laneledger.sources.store import as_view
+from laneledger.sources.store import Store, StoredTable, as_view
 from laneledger.sources.tables import Source, Tables, open_tables
 
 
@@ -156,3 +161,30 @@ def load_lookup(spark: SparkSession, source: Source, *, load_id: str = STANDARD.
     search = partial(reports.load_lookup, load_id=load_id)
     own = tables.replace(**{name: search(getattr(tables, name)) for name in master.PER_LOAD_SOURCES})
     return _extract("load_lookup", _master_of(own, own.loads))
+
+
+def _current_master(spark: SparkSession, source: Source, output_dir: str | None) -> StoredTable:
+    stored = Store(spark, output_dir).table(CURRENT_MASTER)
+    update_master(stored, open_tables(spark, source))
+    return stored
+
+
+def stored_load_lookup(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, load_id: str = STANDARD.load_id
+) -> DataFrame:
+    """``load_lookup`` on the stored master, reading only the row group that holds the load."""
+    found = master_search.find_load(_current_master(spark, source, output_dir), load_id)
+    return _extract("stored_load_lookup", found.drop("change_kind"))
+
+
+def stored_reference_search(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, fragment: str = STANDARD.reference_fragment
+) -> DataFrame:
+    """``reference_search`` on the stored master, through its trigram index."""
+    found = master_search.find_references(_current_master(spark, source, output_dir), fragment)
+    return _extract("stored_reference_search", found.drop("change_kind"))
+
+
+def stored_master_freshness(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """``master_freshness`` of the stored master, from the footers of its files."""
+    return master_search.freshness(_current_master(spark, source, output_dir))
