@@ -7,11 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laneledger.loading.costing import COST_WATERFALL, Batch, CostingLedger
 from laneledger.loading.feed_extracts import stage_extracts
-from laneledger.loading.master import update_master
+from laneledger.loading.master import CURRENT_MASTER, update_master
 from laneledger.loading.staging import open_staging, reload_current_feeds
-from laneledger.loading.status_files import load_status_files, quarantined_rows
+from laneledger.loading.status_files import load_spreadsheet_exports, load_status_files, quarantined_rows
 from laneledger.operators.calendar import YEARS, YearPair
+from laneledger.operators.tracking import load_outcome_summary
 from laneledger.plans.catalog import AREAS, Query, all_queries, queries_in
 from laneledger.plans.costing.queries import AS_OF
 from laneledger.plans.refresh.shared import update_shared_results
@@ -109,6 +111,9 @@ def _stage_extracts(spark: SparkSession, arguments: argparse.Namespace) -> DataF
 def _load_status(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     headings = dict(pair.split("=", 1) for pair in arguments.heading)
     deliveries = delivery_store(spark, arguments.data, "status_events")
+    if arguments.spreadsheet:
+        loaded = load_spreadsheet_exports(deliveries, arguments.delivery, headings, delivery=arguments.name)
+        return load_outcome_summary(loaded)
     return load_status_files(deliveries, arguments.delivery, headings, delivery=arguments.name)
 
 
@@ -123,8 +128,28 @@ def _update_shared(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
 
 
 def _update_master(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    stored = Store(spark, arguments.output).table("current_shipment_master")
-    return update_master(stored, Tables.in_folder(spark, arguments.data)).groupBy("change_kind").count()
+    stored = Store(spark, arguments.output).table(CURRENT_MASTER)
+    update_master(stored, Tables.in_folder(spark, arguments.data))
+    if arguments.compact:
+        stored.compact()
+    return stored.read().groupBy("change_kind").count()
+
+
+def _costed_spend(ledger: CostingLedger) -> DataFrame:
+    by_period = ledger.results.open(COST_WATERFALL).groupBy("fiscal_period")
+    return by_period.sum(*ledger.years.names("cost")).orderBy("fiscal_period")
+
+
+def _open_costing(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store, tables = Store(spark, arguments.output), Tables.in_folder(spark, arguments.data)
+    return _costed_spend(CostingLedger.open(store, tables, arguments.as_of, arguments.years))
+
+
+def _restate_costing(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    ledger, paths = CostingLedger(Store(spark, arguments.output)), (getattr(arguments, part) for part in Batch._fields)
+    if not ledger.restate(arguments.name, Batch(*(spark.read.parquet(path) if path else None for path in paths))):
+        print(f"A batch named {arguments.name} has been worked in already")
+    return _costed_spend(ledger)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -159,9 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     reload_staging = command("reload-staging", _reload_staging, "replace the current year's freight bills", *delivered)
     stage = command("stage-extracts", _stage_extracts, "replace feeds by <feed>.parquet files", *delivered, "--output")
     shared = command("update-shared", _update_shared, "update the master and both waterfalls", "--data", "--output")
-    shared.add_argument("--as-of", default=AS_OF, help="the day by which a lane must be live")
+    costing = command("open-costing", _open_costing, "cost all lanes, ready for restatements", "--data", "--output")
+    for by_day in (shared, costing):
+        by_day.add_argument("--as-of", default=AS_OF, help="the day by which a lane must be live")
+    restate = command("restate-costing", _restate_costing, "work late or withdrawn rows into the costing", "--output")
+    restate.add_argument("--name", required=True, help="the batch's name; each name is worked in once")
+    for part in Batch._fields:
+        restate.add_argument(f"--{part.replace('_', '-')}", metavar="PARQUET")
     shared.add_argument("--rebuild", action="store_true", help="build everything anew")
-    for by_year in (reload_staging, stage, shared):
+    for by_year in (reload_staging, stage, shared, costing):
         by_year.add_argument("--years", type=read_years, default=YEARS, metavar="CLOSED,CURRENT")
     command("show-quarantine", _show_quarantine, "show the status messages that were not accepted", "--data")
     load_status = command("load-status", _load_status, "add extracts of status messages to the sources", *delivered)
@@ -169,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     load_status.add_argument(
         "--heading", action="append", default=[], metavar="HEADING=COLUMN", help="a heading that is no column name"
     )
-    command("update-master", _update_master, "bring the stored shipment master up to date", "--data", "--output")
+    load_status.add_argument("--spreadsheet", action="store_true", help="ignore notes beyond the last heading")
+    update = command("update-master", _update_master, "bring the stored master up to date", "--data", "--output")
+    update.add_argument("--compact", action="store_true", help="fold all changes into the partitions that they touch")
     return parser
 
 

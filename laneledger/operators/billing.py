@@ -47,6 +47,12 @@ def accrual_invoice_match(bills: DataFrame, years: YearPair = YEARS) -> DataFram
     )
 
 
+def accruals_counted_twice(bills: DataFrame, years: YearPair = YEARS) -> DataFrame:
+    """The staged rows behind that finding of ``accrual_invoice_match``: the accruals to withdraw."""
+    billed = accrual_invoice_match(bills, years).where(F.col("finding") == "counted_twice")
+    return bills.join(billed, ["feed", "bol", "invoice_match"], "left_semi").select(*bills.columns)
+
+
 def duplicate_bills(bills: DataFrame, years: YearPair = YEARS) -> DataFrame:
     """Moves that one carrier billed more than once for the same amount, and the money at stake."""
     amount, bill_rows = F.col("settlement_total"), F.col("bill_rows")

@@ -48,8 +48,8 @@ def lane_moves(activity: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     return with_fiscal_week(moves, fiscal_days, "ship_year", "ship_week").select(*MOVE_COLUMNS, *FISCAL_COLUMNS)
 
 
-def weekly_lane_costs(activity: DataFrame, fiscal_days: DataFrame) -> DataFrame:
-    """Trailers and spend per lane and week. A cancelled move is spend but no trailer.
+def weekly_lane_costs(activity: DataFrame, fiscal_days: DataFrame, *more: Column) -> DataFrame:
+    """Trailers, spend and ``more`` aggregates of the moves per lane and week. A cancelled move is spend but no trailer.
 
     Repeats count once, so ``activity`` may come straight from ``place_bills``. Works on streams too.
     """
@@ -63,6 +63,7 @@ def weekly_lane_costs(activity: DataFrame, fiscal_days: DataFrame) -> DataFrame:
             *(F.count_if(driven & _of_mode(mode)).alias(f"{to}_trailers") for mode, to in MODE_PREFIXES.items()),
             total("settlement_total").alias("total_spend"),
             *(total("settlement_total", _of_mode(mode)).alias(f"{to}_spend") for mode, to in MODE_PREFIXES.items()),
+            *more,
         )
     )
 
@@ -116,8 +117,11 @@ def interfacility_weekly(
     )
 
 
-def lane_period_costs(expenses: DataFrame, years: YearPair = YEARS) -> DataFrame:
-    """Cost per lane and the fiscal month that the bills name, by mode group and truckload share."""
+def lane_period_costs(expenses: DataFrame, years: YearPair = YEARS, trailers: Column | None = None) -> DataFrame:
+    """Cost per lane and the fiscal month that the bills name, by mode group and truckload share.
+
+    Each expense is one trailer, unless ``trailers`` is another aggregate.
+    """
     linehaul, transfer, truckload = _of_mode(LINE_HAUL), _of_mode(STOCK_TRANSFER), is_truckload()
     shares = {
         "cost": None,
@@ -134,7 +138,7 @@ def lane_period_costs(expenses: DataFrame, years: YearPair = YEARS) -> DataFrame
         .agg(
             period_number("ship_period").alias("fiscal_period"),
             *(total("settlement_total", share).alias(name) for name, share in shares.items()),
-            F.count("*").alias("trailers"),
+            (F.count("*") if trailers is None else trailers).alias("trailers"),
         )
     )
 
