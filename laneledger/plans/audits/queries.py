@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laneledger.operators import (
     activity,
     addresses,
+    bill_matching,
     billing,
     compliance,
     costing_gaps,
@@ -94,3 +95,9 @@ def unbilled_goods(spark: SparkSession, source: Source, *, years: YearPair = YEA
 def feed_inventory(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
     """Every staged feed's rows and spend, marking feeds that costing does not know and those it misses."""
     return billing.feed_inventory(open_tables(spark, source).freight_bills, years)
+
+
+def bill_load_match(spark: SparkSession, source: Source) -> DataFrame:
+    """The load behind each freight bill by its BOL, PRO, order and invoice numbers, and the spend without one."""
+    tables = open_tables(spark, source).require("freight_bills", "loads", "load_references", "price_charges")
+    return bill_matching.match_bills(tables.freight_bills, tables.loads, tables.load_references, tables.price_charges)
