@@ -1,11 +1,12 @@
-"""Learned estimates: fair prices, the risk of lateness, trailer forecasts and pickup zones."""
+"""Learned estimates: fair prices, the risk of lateness, trailer forecasts, pickup zones and rollout effects."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.models import forecast, loads, zones
+from laneledger.models import forecast, loads, rollouts, zones
 from laneledger.operators.addresses import load_endpoints
+from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.operators.facts import booking, cost, facts_with, milestones
-from laneledger.plans.costing.queries import weekly_lane_costs
+from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, placed_bills, weekly_facts, weekly_lane_costs
 from laneledger.sources.tables import Source, open_tables
 
 # Loads reported before this day train the models, unless a run names another.
@@ -33,3 +34,10 @@ def pickup_zone_clusters(spark: SparkSession, source: Source, *, zone_count: int
     """Vendor pickup points in zones whose centres could serve as consolidation sites."""
     points = zones.pickup_points(load_endpoints(open_tables(spark, source).load_addresses))
     return zones.cluster_points(points, zone_count)
+
+
+def rollout_benefits(spark: SparkSession, source: Source, *, years: YearPair = YEARS) -> DataFrame:
+    """What each trailer-filling measure did to fill and cost per trailer, net of lane, week and the other measures."""
+    tables = open_tables(spark, source).require(*COSTING_SOURCES)
+    weekly = weekly_facts(tables, placed_bills(tables, years), AS_OF)
+    return rollouts.rollout_benefits(weekly, tables.lane_rollouts, tables.fiscal_days)

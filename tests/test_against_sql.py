@@ -47,6 +47,10 @@ def test_all_columns_of_the_published_master(spark, request, data):
     assert_matches_sql(published, sql, data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
+def test_rollout_effects_of_nothing_are_unknown(spark, empty_dir):
+    assert [row[2:] for row in QUERIES["rollout_benefits"](spark, empty_dir).collect()] == [(0, 0, None, None)] * 6
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*STATED_IN_SQL, "rollout_benefits")])
 def test_estimates_of_nothing_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
