@@ -116,61 +116,66 @@ def _most_used(shippers: DataFrame, column: str, name: str, *first_by: str) -> D
     return counted.groupBy("component").agg(favourite.alias(name), F.count("*").alias(f"{name}s"))
 
 
-def _name_vendors(shippers: DataFrame) -> DataFrame:
-    """One row per component of shippers, with the code and name that the vendor goes by."""
+def _name_vendors(shippers: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Add to ``vendors``, a row per component of shippers, the code and name that each goes by."""
     coded = shippers.where(F.isnotnull("code_key"))
     use = coded.groupBy("code_key").agg((F.min("component") != F.max("component")).alias("used_by_others"))
     owned = join_per_key(coded.where(F.col("stem") == F.col("owner")), use, ["code_key"])
     codes = _most_used(owned, "location_code", "vendor_code", "used_by_others")
     names = _most_used(shippers.where(F.isnotnull("name_key")), "site_name", "vendor_name")
-    loads = shippers.groupBy("component").agg(F.sum("loads").alias("vendor_loads"))
     code_from_name = F.format_string("X%016X", F.xxhash64(name_key("vendor_name")))
     return (
-        assemble(loads, codes, names, key="component")
+        assemble(vendors, codes, names, key="component")
         .withColumn("vendor_code", F.coalesce("vendor_code", code_from_name))
         .fillna({"vendor_codes": 0, "vendor_names": 0})
     )
 
 
 def resolve_vendors(endpoints: DataFrame, inbound_loads: DataFrame) -> DataFrame:
-    """One row per inbound load, with its shipper as written and the vendor that this shipper is.
+    """One row per inbound load and vendor that it was picked up from, with the shipper as written.
 
     ``vendor_code`` and ``vendor_name`` are the code and spelling on most of the vendor's loads; a code that
     others use too comes last. A vendor without a code gets one from its name, starting with ``X``. ``vendor_codes`` and
-    ``vendor_names`` count what was united, so that a buyer can check it. Of several shipper addresses of
-    a load the most complete counts, and a load without an identifiable one has no vendor.
+    ``vendor_names`` count what was united, so that a buyer can check it. Of a load's addresses for one vendor the most
+    complete is shown. A load without any identifiable shipper has one row, without a vendor.
     """
-    completeness = [F.col("addr_type").eqNullSafe("Vendor"), *map(F.isnotnull, SHIPPER_COLUMNS)]
-    candidates = endpoints.where(at_end("origin")).select(LOAD_ID, *SHIPPER_COLUMNS, "addr_type")
-    shipped = checkpoint(
-        assemble(inbound_loads.select(LOAD_ID), greatest_row(candidates, [LOAD_ID], first_by=completeness))
-        .withColumn("shipper", F.md5(F.to_json(F.struct(*SHIPPER_COLUMNS))))
-    )
+    candidates = endpoints.where(at_end("origin")).select(LOAD_ID, *SHIPPER_COLUMNS).distinct()
+    shipper = F.md5(F.to_json(F.struct(*SHIPPER_COLUMNS)))
+    shipped = checkpoint(assemble(inbound_loads.select(LOAD_ID), candidates).withColumn("shipper", shipper))
     shippers = checkpoint(_distinct_shippers(shipped))
     components = group_by_shared_tags(checkpoint(_ties(shippers)), "shipper", "tag")
     component = F.coalesce("component", "shipper")
     united = checkpoint(shippers.join(components, "shipper", "left").withColumn("component", component))
-    vendor_of = join_per_key(united.select("shipper", "component"), _name_vendors(united), ["component"])
-    return join_per_key(shipped, vendor_of, ["shipper"], "left").select(
-        LOAD_ID, "location_code", "site_name",
-        "vendor_code", "vendor_name", "vendor_loads", "vendor_codes", "vendor_names",
+
+    resolved = join_per_key(shipped, united.select("shipper", "component"), ["shipper"], "left").drop("shipper")
+    pickups = checkpoint(greatest_row(resolved, [LOAD_ID, "component"], first_by=[*map(F.isnotnull, SHIPPER_COLUMNS)]))
+    known = pickups.where(F.isnotnull("component"))
+    loads = known.groupBy("component").agg(F.count("*").alias("vendor_loads"))
+    without_vendor = pickups.where(F.isnull("component")).join(known.select(LOAD_ID).distinct(), LOAD_ID, "left_anti")
+    return (
+        join_per_key(known, _name_vendors(united, loads), ["component"])
+        .unionByName(without_vendor, allowMissingColumns=True)
+        .select(
+            LOAD_ID, "location_code", "site_name",
+            "vendor_code", "vendor_name", "vendor_loads", "vendor_codes", "vendor_names",
+        )
     )
 
 
 def vendor_lanes(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """Loads, weight, spend and late deliveries per vendor name, receiving site and fiscal year.
+    """Loads, weight, spend and late deliveries per vendor, receiving site and fiscal year.
 
-    A load has one vendor, so it counts once. Loads without a vendor's name are a lane's vendor too, which has a
-    code only if all of them agree on one.
+    A load with several vendors counts once for each, but its weight and spend are split equally among them, so the
+    spend of all lanes is that of the loads. Loads without a vendor make lanes too.
     """
-    amount, weight, code = F.col("total_invoice_amount"), F.col("total_weight"), F.col("vendor_code")
+    amount, weight = (F.col(name) / F.col("vendors") for name in ("total_invoice_amount", "total_weight"))
     is_late, is_priced = F.col("actual_delivery") > F.col("delivery_appt"), (amount > 0) & (weight > 0)
+    shared = facts.join(resolved.groupBy(LOAD_ID).agg(F.count("*").alias("vendors")), LOAD_ID)
     return (
-        facts.join(resolved.select(LOAD_ID, "vendor_name", code), LOAD_ID)
-        .groupBy("vendor_name", "dest_location_code", "fiscal_year")
+        join_per_key(resolved.select(LOAD_ID, "vendor_name", "vendor_code"), shared, [LOAD_ID])
+        .groupBy("vendor_name", "dest_location_code", "fiscal_year", "vendor_code")
         .agg(
             *named(
-                vendor_code=F.when(F.every(code.isNotNull()) & (F.min(code) == F.max(code)), F.min(code)),
                 load_count=F.count("*"),
                 spot_loads=F.count_if("is_spot"),
                 measured_loads=F.count(is_late),

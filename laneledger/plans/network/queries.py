@@ -26,7 +26,7 @@ def po_linked_loads(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def vendor_resolution(spark: SparkSession, source: Source) -> DataFrame:
-    """Each inbound load with one vendor and vendor code for all of its shipper's spellings, codes and sites."""
+    """Each inbound load's vendors, under one name and code for all their spellings, codes and sites."""
     tables = open_tables(spark, source)
     inbound = references.load_directions(tables.load_references).where(F.col("direction") == "IB")
     return vendors.resolve_vendors(addresses.load_endpoints(tables.load_addresses), inbound)

@@ -17,7 +17,7 @@ from laneledger.operators.grouping import describe
 from laneledger.operators.spelling import closest_names
 from laneledger.plans.network.queries import po_linked_loads, vendor_lanes, vendor_resolution
 from laneledger.plans.sql import equivalent_sql
-from tests.builders import address, bag, make_tables, records, reference
+from tests.builders import address, bag, load, make_tables, records, reference
 from tests.compare import assert_same_rows, connect
 
 
@@ -222,6 +222,23 @@ def test_precision_and_recall_among_thousands_of_vendors(spark):
     assert right_pairs / found_pairs > 0.99 and right_pairs / true_pairs > 0.98
 
 
+def test_a_load_from_two_vendors_is_split_between_them(spark):
+    # The firms are made up.
+    pickups = {"1": ["Kelo Paper", "KELO PAPER INC", "Zed Steel"], "2": ["Kelo Paper", None], "3": [None]}
+    sizes = {"1": ("600", "300"), "2": (None, "50"), "3": ("10", "7")}
+    tables = make_tables(
+        spark,
+        loads=[load(load_id, shipments=[{"actual_weight": weight}]) for load_id, (weight, _) in sizes.items()],
+        price_charges=[{"master_bol_id": load_id, "total_amount": amount} for load_id, (_, amount) in sizes.items()],
+        load_addresses=[address(load_id, "shipper", site_name=name) for load_id in sizes for name in pickups[load_id]],
+        load_references=[reference(load_id, "BOL", "IB1") for load_id in sizes],
+    )
+    figures = "vendor_name", "load_count", "total_weight", "total_spend", "cost_per_pound"
+    assert bag(vendor_lanes(spark, tables), *figures) == bag(
+        [("Kelo Paper", 2, 300, 200, 0.5), ("Zed Steel", 1, 300, 150, 0.5), (None, 1, 10, 7, 0.7)]
+    )
+
+
 @pytest.mark.parametrize("data", ["small_dir", "hostile_dir"])
 def test_vendor_lanes_add_up_the_facts_of_each_vendors_loads(spark, request, data):
     data_dir = request.getfixturevalue(data)
