@@ -1,9 +1,11 @@
-"""Cutting a page into blocks of text, and setting aside those whose markup says that they are not the article."""
+"""Cutting a page into blocks of text, each with what its markup suggests: article, furniture, or nothing."""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -19,10 +21,23 @@ UNREAD_TAGS = frozenset(
 
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply"
+    " share sidebar social subscribe widget".split()
+)
+
+# The marks that sites also put on a wrapper of the whole article.
+LAYOUT_WORDS = frozenset("form header modal sidebar widget".split())
+
+# Words after which a name tells what an element has or is about, and no longer what it is: has-sidebar, tag-social.
+QUALIFIERS = frozenset("category has no tag topic with without".split())
+
+# Words that an id of furniture may have besides. With any other it is the anchor of a section, like market-share.
+PART_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content left links list main page panel posts primary reader"
+    " right section site slot stories thread top user wrap wrapper".split()
 )
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -32,8 +47,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 ENDLESS_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 
-# An element that holds the headline and this much text is a wrapper of the article, whatever it is called.
-ARTICLE_CHARS = 200
+ARTICLE, UNMARKED, FURNITURE = "article", "unmarked", "furniture"
+
+# A declared article without the headline is a teaser if a block elsewhere is this many times as long as all of it.
+TEASER_RATIO = 3
 
 
 @dataclass(eq=False)
@@ -41,19 +58,35 @@ class Element:
     tag: str
     parent: "Element | None" = None
     box: "Element | None" = None
+    marks: frozenset[str] = frozenset()
+    declares: int = 0
     unread: bool = False
     link: bool = False
     furniture: bool = False
-    header: bool = False
     article: bool = False
     holds_headline: bool = False
-    longest_text: int = 0
+    characters: float = 0
 
 
 class Block(NamedTuple):
     text: str
     link_density: float
     box: Element
+    markup: str = UNMARKED
+
+    def own_characters(self) -> float:
+        return len(self.text) * (1 - self.link_density)
+
+
+def _marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The element's tag and the words of its names that speak of furniture."""
+    marks = FURNITURE_TAGS & {tag}
+    for attribute in ("class", "id", "role"):
+        for name in attributes.get(attribute, "").split():
+            words = set(takewhile(lambda word: word not in QUALIFIERS, map(str.lower, NAME_WORD.findall(name))))
+            if attribute != "id" or words - FURNITURE_WORDS <= PART_WORDS or words & ADVERT_WORDS:
+                marks |= words & FURNITURE_WORDS
+    return frozenset() if tag in ("html", "body", "main") else marks
 
 
 class _Reader(HTMLParser):
@@ -89,20 +122,14 @@ class _Reader(HTMLParser):
             self._open(tag, {name: value or "" for name, value in attrs})
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, element = self.current, Element(tag, self.current)
-        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        marks = FURNITURE_WORDS.intersection(map(str.lower, NAME_WORD.findall(labels))) | FURNITURE_TAGS & {tag}
+        parent, marks, is_inline = self.current, _marks(tag, attributes), tag not in BLOCK_TAGS
+        element = Element(tag, parent, marks=marks)
         hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
-        element.unread = parent.unread or tag in UNREAD_TAGS or bool(hidden)
-        element.link = parent.link or (tag == "a" and "href" in attributes) or (tag not in BLOCK_TAGS and bool(marks))
-        element.box = element if tag in BLOCK_TAGS else parent.box
-        element.furniture = bool(marks) and tag not in ("html", "body", "main")
-        element.header = marks == {"header"}
-        element.article = (
-            tag in ("article", "main")
-            or attributes.get("role") == "main"
-            or attributes.get("itemprop") == "articleBody"
-        )
+        element.unread = parent.unread or tag in UNREAD_TAGS or bool(hidden or (is_inline and marks & ADVERT_WORDS))
+        element.link = parent.link or (tag == "a" and "href" in attributes) or (is_inline and bool(marks))
+        element.box = parent.box if is_inline else element
+        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        element.declares = 2 if is_article else int("main" in (tag, attributes.get("role")))
         self.elements.append(element)
         self.current = element
         self.open_tags[tag] += 1
@@ -126,33 +153,72 @@ class _Reader(HTMLParser):
                 self.link_chars += sum(map(len, data.split()))
 
 
-def candidate_blocks(html: str) -> tuple[list[Block], bool]:
-    """The blocks that may be the article, and whether the page declares them to be it.
+def _measure(elements: list[Element], blocks: Iterable[Block]) -> None:
+    """Let each element know the unlinked characters of these blocks inside it, and whether one is the headline."""
+    for element in elements:
+        element.characters, element.holds_headline = 0, False
+    for block in blocks:
+        block.box.characters += block.own_characters()
+        block.box.holds_headline = block.box.tag == "h1"
+    for element in reversed(elements[1:]):
+        element.parent.characters += element.characters
+        element.parent.holds_headline |= element.holds_headline
+
 
-    A declaration counts if it holds the headline or a long text, so that a teaser does not stand in for the
-    article. Of the article's own header, the headings stay.
+def _find_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Whatever lies in a marked element, but for the headings in an article's own header.
+
+    Marks around the page's largest body of text are disbelieved if they take in the headline or are only layout.
     """
+    marked_around, unmarked_within, in_article = {elements[0]: None}, Counter(), {elements[0]: False}
+    for element in elements[1:]:
+        marked_around[element] = element if element.marks else marked_around[element.parent]
+        in_article[element] = in_article[element.parent] or element.declares > 0
+    for block in blocks:
+        unmarked_within[marked_around[block.box]] += block.own_characters() * (block.box.tag not in HEADINGS)
+    is_declared_elsewhere = any(in_article[block.box] and not marked_around[block.box] for block in blocks)
+    ((wrapper, most_text),) = unmarked_within.most_common(1) or [(None, 0)]
+    while wrapper and most_text and not is_declared_elsewhere:
+        is_layout = wrapper.marks <= LAYOUT_WORDS and most_text > TEASER_RATIO * unmarked_within[None]
+        if is_layout or wrapper.holds_headline:
+            wrapper.marks = frozenset()
+        wrapper = marked_around[wrapper.parent]
+
+    for element in elements[1:]:
+        marked = marked_around[element]
+        is_title = element.tag in HEADINGS and marked and marked.marks == {"header"} and in_article[marked]
+        element.furniture = marked.parent.furniture if is_title else element.parent.furniture or bool(element.marks)
+
+
+def _find_article(elements: list[Element], blocks: list[Block]) -> list[Element]:
+    """The elements that credibly declare the article: the most specific ones, and of those any with the headline."""
+    unmarked = [block for block in blocks if not block.box.furniture]
+    _measure(elements, unmarked)
+    longest = max(map(Block.own_characters, unmarked), default=0)
+    claims = {
+        element: (element.declares, element.holds_headline)
+        for element in elements
+        if element.declares and (element.holds_headline or longest < TEASER_RATIO * element.characters)
+    }
+    strongest = max(claims.values(), default=())
+    for element in elements[1:]:
+        element.article = element.parent.article or claims.get(element) == strongest
+    return [element for element, claim in claims.items() if claim == strongest]
+
+
+def page_blocks(html: str) -> list[Block]:
+    """All blocks of a page in order. Beside a declared article, all but its headline looks like furniture."""
     reader = _Reader()
     reader.feed(MARKED_SECTION.sub("<!", ENDLESS_REFERENCE.sub(r"&#\1", html)))
     reader.close()
     reader.end_block()
-    for text, link_density, box in reader.blocks:
-        box.holds_headline = box.tag == "h1"
-        box.longest_text = max(box.longest_text, round(len(text) * (1 - link_density)))
-
-    nested = reader.elements[1:]
-    for element in reversed(nested):
-        parent, has_long_text = element.parent, element.longest_text >= ARTICLE_CHARS
-        element.furniture &= not (element.holds_headline and has_long_text)
-        element.article &= element.holds_headline or has_long_text
-        parent.holds_headline |= element.holds_headline
-        parent.longest_text = max(parent.longest_text, element.longest_text)
-    for element in nested:
-        parent = element.parent
-        element.header = parent.header if parent.furniture else element.header and parent.article
-        element.furniture |= parent.furniture
-        element.article |= parent.article
-
-    blocks = [own for own in reader.blocks if not own.box.furniture or (own.box.header and own.box.tag in HEADINGS)]
-    declared = [block for block in blocks if block.box.article]
-    return declared or blocks, bool(declared)
+    _find_furniture(reader.elements, reader.blocks)
+    declared = _find_article(reader.elements, reader.blocks)
+    lacks_headline = not any(element.holds_headline for element in declared)
+
+    def markup(box: Element) -> str:
+        if box.furniture or not declared:
+            return FURNITURE if box.furniture else UNMARKED
+        return ARTICLE if box.article or (box.tag == "h1" and lacks_headline) else FURNITURE
+
+    return [block._replace(markup=markup(block.box)) for block in reader.blocks]

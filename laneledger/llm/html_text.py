@@ -1,7 +1,8 @@
 """The main text of web pages, by two passes over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block alone, by its length, link density and stop-word density. The second gives the
-blocks that this leaves open the label of their nearest decided neighbours. It is one scan without a shuffle.
+The first pass judges every block alone, by its length, link density and stop-word density, and weighs in what its
+markup suggests. The second gives the blocks that this leaves open the label of their nearest decided neighbours.
+So a page of nothing but ``div`` elements is read too. It is one scan without a shuffle.
 """
 
 import string
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from laneledger.llm.frames import per_text
-from laneledger.llm.html_blocks import HEADINGS, Block, candidate_blocks
+from laneledger.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, Block, page_blocks
 from laneledger.llm.words import as_bytes
 
 # Frequent function words of English, German, French and Spanish.
@@ -30,9 +31,11 @@ STOP_WORDS = frozenset(
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 
+SENTENCE_ENDS = tuple(".!?。！？")
+
 
 class BlockRules(NamedTuple):
-    """Lengths are in characters; densities are shares of a block's characters (links) or words (stop words)."""
+    """Lengths are in bytes of UTF-8; densities are shares of a block's characters (links) or words (stop words)."""
 
     stop_words: frozenset[str] = STOP_WORDS
     short_below: int = 70
@@ -42,17 +45,37 @@ class BlockRules(NamedTuple):
     high_stop_density: float = 0.2
 
 
-def classify(block: Block, declared: bool, rules: BlockRules) -> str:
-    """The first pass. In a declared article, few stop words only leave a block open: it may be code or a table."""
-    if block.link_density > rules.max_link_density and not (declared and block.box.tag == "h1"):
+def _stop_densities(blocks: Sequence[Block], rules: BlockRules) -> list[float]:
+    """Each block's share of stop words. If a page's prose has next to none, its language is unknown and all pass."""
+    densities, prose, stop_words = [], 0, 0
+    for block in blocks:
+        words = block.text.lower().split()
+        densities.append(sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words))
+        weight = block.own_characters() * (block.markup != FURNITURE)
+        prose, stop_words = prose + weight, stop_words + weight * densities[-1]
+    return densities if stop_words >= rules.low_stop_density * prose else [1.0] * len(blocks)
+
+
+def classify(block: Block, stop_density: float, rules: BlockRules) -> str:
+    """The first pass.
+
+    Comments and adverts read like any prose, so only their markup can make them bad. A heading or a sentence that is
+    mostly a link is left open. So is a block with few stop words in a declared article: it may be code or a table.
+    """
+    is_linked, is_declared = block.link_density > rules.max_link_density, block.markup == ARTICLE
+    length = len(block.text.encode(errors="replace"))
+    if block.markup == FURNITURE or (block.text.startswith("©") and not is_declared):
         return BAD
-    if len(block.text) < rules.short_below:
+    if block.box.tag == "h1" and (is_declared or not is_linked):
+        return GOOD
+    if is_linked:
+        is_sentence = block.box.tag == "p" and block.text.endswith(SENTENCE_ENDS)
+        return SHORT if is_sentence or block.box.tag in HEADINGS - {"h1"} else BAD
+    if length < rules.short_below:
         return SHORT
-    words = block.text.lower().split()
-    stop_density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_from:
+    if stop_density >= rules.high_stop_density and length >= rules.long_from:
         return GOOD
-    return NEAR_GOOD if declared or stop_density >= rules.low_stop_density else BAD
+    return NEAR_GOOD if is_declared or stop_density >= rules.low_stop_density else BAD
 
 
 def _nearest_decided(labels: Sequence[str], order: range) -> dict[int, int | None]:
@@ -64,39 +87,46 @@ def _nearest_decided(labels: Sequence[str], order: range) -> dict[int, int | Non
     return nearest
 
 
-def _of_a_kind(one: Block, other: Block) -> bool:
+def _share_a_container(one: Block, other: Block) -> bool:
     """Whether two blocks are, say, paragraphs of one container other than the page itself."""
     parent = one.box.parent
-    return one.box.tag == other.box.tag and parent is other.box.parent and parent is not None and parent.tag != "body"
+    return parent is other.box.parent and parent is not None and parent.tag not in ("", "html", "body")
 
 
-def inherit(blocks: Sequence[Block], labels: Sequence[str], declared: bool) -> list[bool]:
+def inherit(blocks: Sequence[Block], labels: Sequence[str]) -> list[bool]:
     """The second pass: whether each block stays.
 
-    An open block between two good or two bad neighbours follows them. The ends of a declared article are good
-    neighbours and the ends of a page bad ones. Between a good and a bad one it needs a reason to stay.
+    An open block between two good or two bad neighbours follows them. Between a good and a bad one it needs a reason
+    to stay. The ends of a page are bad neighbours, and the ends of a declared article good ones.
     """
-    if GOOD not in labels:
-        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
+    if not any(label == GOOD and block.box.tag != "h1" for block, label in zip(blocks, labels)):
+        headline = next((place for place, label in enumerate(labels) if label == GOOD), 0)
+        labels = [GOOD if label == NEAR_GOOD and place >= headline else label for place, label in enumerate(labels)]
+    # Furniture may stand anywhere, also in the midst of an article, and so says nothing about its neighbours.
+    deciding = [SHORT if block.markup == FURNITURE else label for block, label in zip(blocks, labels)]
     places = range(len(blocks))
-    sides = _nearest_decided(labels, places), _nearest_decided(labels, places[::-1])
+    sides = _nearest_decided(deciding, places), _nearest_decided(deciding, places[::-1])
 
     def stays(place: int) -> bool:
+        block, is_declared = blocks[place], blocks[place].markup == ARTICLE
         if labels[place] in (GOOD, BAD):
             return labels[place] == GOOD
-        before, after = (declared if side[place] is None else labels[side[place]] == GOOD for side in sides)
-        if before == after or declared:
+        before, after = (is_declared if side[place] is None else labels[side[place]] == GOOD for side in sides)
+        if before == after or is_declared:
             return before or after
-        block, good_neighbour = blocks[place], blocks[sides[after][place]]
-        return labels[place] == NEAR_GOOD or (after and block.box.tag in HEADINGS) or _of_a_kind(block, good_neighbour)
+        good_neighbour = blocks[sides[after][place]]
+        if after and good_neighbour.box.tag == "h1":
+            return False
+        is_heading = after and block.box.tag in HEADINGS
+        return labels[place] == NEAR_GOOD or is_heading or _share_a_container(block, good_neighbour)
 
     return [stays(place) for place in places]
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks, declared = candidate_blocks(html)
-    staying = inherit(blocks, [classify(block, declared, rules) for block in blocks], declared)
-    return "\n\n".join(block.text for block, stays in zip(blocks, staying) if stays)
+    blocks = page_blocks(html)
+    labels = [classify(block, density, rules) for block, density in zip(blocks, _stop_densities(blocks, rules))]
+    return "\n\n".join(block.text for block, stays in zip(blocks, inherit(blocks, labels)) if stays)
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -104,7 +134,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, and white space inside a block becomes one space. One line break is white
     space and two end a block. Every row is returned; the text is empty if the page is null, empty or has no
-    article. Broken markup is read as far as it goes, at any length and depth.
+    article. Broken markup is read as far as it goes, at any length and depth. An empty table stays empty, and the
+    caller's columns are passed on, but for one named ``text``.
     """
 
     def texts(htmls: pa.Array) -> pa.Array:

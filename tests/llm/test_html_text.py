@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -14,16 +15,30 @@ from tests.llm.builders import assert_own_columns_survive, in_order, prose, stor
 
 FIRST, SECOND, OTHER = (prose(seed, 80) for seed in range(3))
 KEYWORDS = " ".join(["cheap trucks pallets discount"] * 10)
+RUSSIAN, CHINESE = "Грузовик выехал со склада рано утром. " * 3 + "Конец.", "卡车清晨从仓库出发，傍晚到达。" * 3
 MARKUP = [*"<>/&#;'\"= x\x00", *"<![ <!-- <? <p> </p> <li> <a <h1> <article> </html>".split()]
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">All about us</a></ul>'
 
 
+def article_blocks(source):
+    article = source.partition("<article>")[2].partition("</article>")[0]
+    blocks = (html.unescape(re.sub("<b>|<br>", " ", block)).split() for block in re.split("</?(?:p|h1)>", article))
+    return [" ".join(words) for words in blocks if words]
+
+
+def test_the_block_rules_alone_find_the_articles_in_pages_of_plain_divs(medium_dir):
+    found, true, right = 0, 0, 0
+    for (source,) in stored(medium_dir, "pages", "html"):
+        plain = re.sub(r'(</?)(?:article|nav|footer|div)(?: class="\w+")?>', r"\1div>", source)
+        blocks, expected = Counter(main_text(plain).split("\n\n")), Counter(article_blocks(source))
+        found, true, right = found + blocks.total(), true + expected.total(), right + (blocks & expected).total()
+    assert right / found > 0.98 and right / true > 0.95
+
+
 def test_the_query_returns_each_article_whole(spark, small_dir):
     expected = []
     for page_id, url, source in stored(small_dir, "pages", "page_id", "url", "html"):
-        article = source.partition("<article>")[2].partition("</article>")[0]
-        blocks = (html.unescape(re.sub("<b>|<br>", " ", block)).split() for block in re.split("</?(?:p|h1)>", article))
-        text = "\n\n".join(" ".join(words) for words in blocks if words)
+        text = "\n\n".join(article_blocks(source))
         expected.append((page_id, url, text, len(text)))
     assert tuples(queries.page_texts(spark, small_dir)) == in_order(expected)
 
@@ -45,6 +60,24 @@ PAGES = {
     "header of the page": (f"<header><h1>Site</h1></header><p>{FIRST}", [FIRST]),
     "wrappers": (f'<form><div class="has-sidebar"><h1>T</h1><p>{FIRST}</p><aside>{OTHER}</aside>', ["T", FIRST]),
     "comments": (f'<main><p>{FIRST}<div id="readerComments"><article>{OTHER}</article></div></main>', [FIRST]),
+    "short article": (f"{MENU}<article><p>It rained.<p>We left.</article><footer>{OTHER}", ["It rained.", "We left."]),
+    "tagged article": (f'<article class="post tag-social-media"><h2>T</h2><p>{FIRST}', ["T", FIRST]),
+    "headline above": (f'<h1>T</h1><div class="content has-sidebar"><article><p>{FIRST}', ["T", FIRST]),
+    "page in a form": (f"<form>{MENU}<article><h2>T</h2><p>{FIRST}</article><aside>Hi</aside></form>", ["T", FIRST]),
+    "long sidebar": (f'<article><p>It rained.</article><div class="sidebar">{OTHER}', ["It rained."]),
+    "nothing but furniture": (f'{MENU}<div class="ad">{OTHER}</div><footer>{FIRST}', []),
+    "other languages": (f"{MENU}<div><p>{RUSSIAN}<p>{CHINESE}</div><div>Log in", [RUSSIAN, CHINESE]),
+    "anchors": (
+        f'<article><section id="related-work">{FIRST}</section><section id="market-share">{SECOND}</section>'
+        f'<section id="related-posts">{OTHER}',
+        [FIRST, SECOND],
+    ),
+    "linked prose": (
+        f'<div><p>{FIRST}<h2><a href="#x">Part two</a></h2><p>See <a href="y">the whole report</a>.<p>{SECOND}',
+        [FIRST, "Part two", "See the whole report.", SECOND],
+    ),
+    "advert in a paragraph": (f'<p>{FIRST} <span class="ad">Buy now!</span> End.', [f"{FIRST} End."]),
+    "discussion": (f'<main><article><p>{FIRST}</article><section id="discussion"><p>{OTHER}</main>', [FIRST]),
     "furniture": (
         f'<p class="cookie-notice">{OTHER}<p>{FIRST}<div class="ad">{OTHER}</div><p class="read">{SECOND}'
         f"<form><p>{OTHER}</form><footer>{OTHER}",
