@@ -32,13 +32,12 @@ NEUTRAL_SUBWORDS = 600
 
 
 class Training(NamedTuple):
-    """``max_examples`` and ``max_vocabulary`` bound what is gathered for fitting, and the model's size.
+    """``max_examples`` bounds the labelled rows that are fitted on. Nothing else is bounded but by ``BUCKETS``.
 
-    ``min_evidence`` is the likelihood-ratio statistic that a subword needs to enter the vocabulary.
+    Every subword of these rows whose likelihood-ratio statistic reaches ``min_evidence`` gets a vector.
     """
 
     max_examples: int = 20_000
-    max_vocabulary: int = 1024
     min_evidence: float = 20.0
     dimensions: int = 16
     steps: int = 600
@@ -64,12 +63,14 @@ class Bags(NamedTuple):
     shares: np.ndarray
     bounds: np.ndarray
 
-    def matrix(self, texts: np.ndarray, width: int) -> np.ndarray:
+    def matrix(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shares of some texts as rows, and the entries, which these texts have, that the columns stand for."""
         sizes = self.bounds[texts + 1] - self.bounds[texts]
         cells = ragged.ranges(self.bounds[texts], sizes)
-        matrix = np.zeros((len(texts), width), np.float32)
-        matrix[np.repeat(np.arange(len(texts)), sizes), self.entries[cells]] = self.shares[cells]
-        return matrix
+        entries, columns = np.unique(self.entries[cells], return_inverse=True)
+        matrix = np.zeros((len(texts), len(entries)), np.float32)
+        matrix[np.repeat(np.arange(len(texts)), sizes), columns] = self.shares[cells]
+        return matrix, entries
 
 
 def subwords(spellings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +124,7 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_subwords(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose frequency differs most surely between the labels, and the log of by how much."""
+    """The buckets whose frequency surely differs between the labels, and the log of by how much."""
     counts = (
         examples.mapInArrow(_count_subwords, "bucket int, clean int, toxic int")
         .groupBy("bucket")
@@ -139,8 +140,6 @@ def _telling_subwords(examples: DataFrame, training: Training) -> tuple[np.ndarr
     evidence = 2 * (clean * clean_lift + toxic * toxic_lift)
     chosen = (
         counts.where(evidence >= training.min_evidence)
-        .orderBy(evidence.desc(), "bucket")
-        .limit(training.max_vocabulary)
         .select("bucket", F.abs(toxic_lift - clean_lift).alias("contrast"))
         .toArrow()
         .sort_by("bucket")
@@ -153,6 +152,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def loss_gradients(
+    inputs: np.ndarray, targets: np.ndarray, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gradients of the mean cross-entropy by the embeddings, the softmax's weights and its bias."""
+    averages = inputs @ embeddings
+    errors = (_softmax(averages @ weights + bias) - targets) / len(targets)
+    return inputs.T @ (errors @ weights.T), averages.T @ errors, errors.sum(axis=0)
+
+
 def _train(bags: Bags, labels: np.ndarray, contrast: np.ndarray, training: Training) -> list[np.ndarray]:
     """Embeddings, softmax weights and bias, by Adam on batches that hold both labels equally.
 
@@ -172,14 +180,11 @@ def _train(bags: Bags, labels: np.ndarray, contrast: np.ndarray, training: Train
     embeddings, weights, bias = parameters
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
-        inputs = bags.matrix(np.concatenate([random.choice(rows, half) for rows in by_label]), len(scale)) * scale
-        averages = inputs @ embeddings
-        errors = (_softmax(averages @ weights + bias) - targets) / len(targets)
-        gradients = (
-            inputs.T @ (errors @ weights.T) + training.weight_decay * embeddings,
-            averages.T @ errors + training.weight_decay * weights,
-            errors.sum(axis=0),
-        )
+        shares, entries = bags.matrix(np.concatenate([random.choice(rows, half) for rows in by_label]))
+        inputs = shares * scale[entries]
+        by_entry, by_weight, by_bias = loss_gradients(inputs, targets, embeddings[entries], weights, bias)
+        gradients = training.weight_decay * embeddings, by_weight + training.weight_decay * weights, by_bias
+        gradients[0][entries] += by_entry
         rate = training.learning_rate * (1 - step / (training.steps + 1))
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
@@ -223,7 +228,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the whole ``text`` is toxic.
 
     Every row is scored by its text alone, of whatever length, so repeated rows get equal scores. A null
-    or empty text has the zero vector and gets the score of the softmax's bias.
+    or empty text has the zero vector and gets the score of the softmax's bias. An empty table stays empty, and the
+    caller's columns are passed on, but for one named ``score``.
     """
     shared = broadcast_record(docs.sparkSession, model)
     return docs.withColumn("score", per_text(lambda texts: pa.array(toxic_probabilities(texts, shared())), "double"))

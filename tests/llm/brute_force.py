@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from laneledger.llm.tokens import tokenizer_path
+from laneledger.llm.words import MIXING_STEPS
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -32,6 +33,23 @@ def windows(words, width):
     return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)] if words else []
 
 
+def subword_buckets(text, buckets):
+    """The bucket of each word between angle brackets, and of each three to five of its characters."""
+
+    def mixed(value):
+        for shift, multiplier in MIXING_STEPS:
+            value = (value % 2**64 ^ value % 2**64 >> shift) * multiplier % 2**64
+        return value
+
+    hashed = []
+    for word in alphanumeric_words(text):
+        codes = list(map(ord, f"<{word.lower()}>"))
+        hashed.append(sum(mixed(code + (place << 32)) for place, code in enumerate(codes)))
+        grams = (codes[start : start + length] for length in (3, 4, 5) for start in range(len(codes) - length + 1))
+        hashed += (functools.reduce(lambda so_far, code: mixed(so_far + code), gram, 0) for gram in grams)
+    return [value % buckets for value in hashed]
+
+
 def contamination(docs, items, width=13):
     """For each document: its id, number of words, hit positions and item ids."""
     owners = defaultdict(set)

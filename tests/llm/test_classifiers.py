@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from laneledger.llm import quality_vote, queries
+from laneledger.llm import quality_vote, queries, toxicity
 from laneledger.llm.examples import labelled_texts
 from laneledger.llm.quality_vote import QualityModel, fit_quality, score_quality
 from laneledger.llm.toxicity import fit_toxicity, score_toxicity, subwords, toxic_probabilities
+from tests.llm import brute_force
 from tests.llm.builders import (
     ODD_TEXTS,
     assert_own_columns_survive,
@@ -79,6 +80,32 @@ def test_a_word_has_itself_and_its_n_grams_as_subwords():
     assert (len(small), len(longer), len(small & longer)) == (4, 7, 1)
 
 
+def test_scores_are_a_softmax_of_the_mean_subword_vector(toxicity_model):
+    texts = [insulting(500), prose(501, 40), "Wrechquix!", *ODD_TEXTS[:4]]
+    vectors = dict(zip(toxicity_model.vocabulary.tolist(), toxicity_model.embeddings))
+    for text, score in zip(texts, toxic_probabilities(pa.array(texts), toxicity_model)):
+        buckets = brute_force.subword_buckets(text, toxicity.BUCKETS)
+        total = sum((vectors[bucket] for bucket in buckets if bucket in vectors), np.zeros(16))
+        odds = np.exp(total / (len(buckets) + toxicity.NEUTRAL_SUBWORDS) @ toxicity_model.weights + toxicity_model.bias)
+        assert score == pytest.approx(odds[1] / odds.sum())
+
+
+def test_the_gradients_are_those_of_finite_differences():
+    chance = np.random.default_rng(0)
+    inputs, *parameters = (chance.normal(size=shape) for shape in [(6, 5), (5, 3), (3, 2), 2])
+    targets = np.eye(2)[[0, 1, 1, 0, 1, 1]]
+
+    def loss():
+        odds = np.exp(inputs @ parameters[0] @ parameters[1] + parameters[2])
+        return -np.log((odds * targets).sum(axis=1) / odds.sum(axis=1)).mean()
+
+    for parameter, gradient in zip(parameters, toxicity.loss_gradients(inputs, targets, *parameters)):
+        for cell in np.ndindex(parameter.shape):
+            before = loss()
+            parameter[cell] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[cell], abs=1e-4)
+
+
 def test_misspellings_that_were_never_seen_are_toxic_too(toxicity_model):
     misspelt = [insulting(seed, ("wrechquiix", "CHUWJYXT", "yqwhejlch")) for seed in range(1000, 1020)]
     clean = [prose(seed, 150) for seed in range(1000, 1020)]
