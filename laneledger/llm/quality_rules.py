@@ -1,6 +1,7 @@
 """Quality rules: two fixed limits, then outliers among the documents of the same language and source.
 
-Each text is measured once. Five shares are transformed towards a bell shape, and a document is rejected if
+Each text is measured once. Four statistics that vary in all prose are transformed towards a bell shape: the mean word
+length, and the shares of short words, of capitalised words, and of punctuation and symbols. A document is rejected if
 together they lie too far, by Mahalanobis distance, from the robust estimate for its group. So a source of code
 may be full of symbols, while the same text in a source of prose is rejected. Only built-in functions are used.
 """
@@ -16,20 +17,20 @@ from laneledger.llm.robust import chi_square_quantile, minimum_covariance_determ
 from laneledger.operators.joins import look_up
 from laneledger.session import materialize
 
-SPACE, WORD, SYMBOL, CAPITAL = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+", "[#*$%&|<>]", r"\p{Lu}"
-WINDOW_WORDS = 5
+SPACE, WORD, SYMBOL = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+", "[#*$%&|<>]"
+MARK, CAPITALISED = r"[\p{P}\p{S}]", SPACE + r"\p{Lu}"
+WINDOW_WORDS, SHORT_WORD_CHARS = 5, 3
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 
-# Each share is a count, what it is a share of, and an addition to that which steadies the share in short texts.
-SHARES = (
-    ("n_symbols", "word_chars", 50),
-    ("n_capitals", "word_chars", 50),
-    ("n_dup_lines", "n_lines", 5),
-    ("n_repeat_words", "n_words", 10),
-)
+# Each share is a count and what it is a share of.
+SHARES = (("n_short_words", "n_words"), ("n_capitalised", "n_words"), ("n_marks", "word_chars"))
 
-# Differences that mean nothing in any corpus: of the log of the mean word length, then of the shares' angles.
-LEAST_SPREADS = (0.1, 0.03, 0.08, 0.15, 0.15)
+# The spreads that a group of copies is granted: of the log of the mean word length, then of the shares' angles.
+# They are about a third of those of ordinary prose.
+LEAST_SPREADS = (0.015, 0.012, 0.012, 0.006)
+
+# The length at which a text's own sampling noise is taken to equal the spread of its group.
+STEADY_WORDS = 200
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -74,8 +75,9 @@ def text_statistics(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
-            "n_lines": F.size(lines),
-            "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
+            "n_short_words": F.size(F.filter(words, lambda word: F.length(word) <= SHORT_WORD_CHARS)),
+            "n_capitalised": F.regexp_count(F.concat(F.lit(" "), text), F.lit(CAPITALISED)),
+            "n_marks": F.regexp_count(text, F.lit(MARK)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in statistics.items()))
 
@@ -86,7 +88,7 @@ def text_statistics(text: Column) -> Column:
 def _transformed() -> Column:
     """The log of the mean word length, and each share's arcsine root, whose noise does not depend on its level."""
     word_length = F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1))
-    return F.array(word_length, *(F.asin(F.sqrt(F.col(part) / (F.col(whole) + more))) for part, whole, more in SHARES))
+    return F.array(word_length, *(F.asin(F.sqrt(F.col(part) / (F.col(whole) + 1))) for part, whole in SHARES))
 
 
 def judge_quality(
@@ -99,10 +101,12 @@ def judge_quality(
 
     ``base_failed`` marks a text of under 10 words (null and empty ones too), or with over 20% of them in
     repeated five-word windows. Such rows are not kept, have no distance and do not shape the estimates. Others
-    are kept up to the distance that normal statistics would pass with probability ``false_alarm_rate``.
+    are kept up to the distance that normal statistics would pass with probability ``false_alarm_rate``. A short text
+    strays further by chance, so its distance is scaled down; a long one is measured to its end.
 
     A null in ``groups`` is a value like any other, repeated rows each count, and the only document of a group is
-    no outlier. The carried columns are stored beside the statistics, so carry no text that is not needed.
+    no outlier. The carried columns are stored beside the statistics, so carry no text that is not needed; an added
+    column replaces one of its name. An empty table stays empty.
     """
     group = F.to_json(F.struct(*groups)).alias("group")
     measured = docs.select(F.struct(*carry).alias("row"), group, F.inline(F.array(text_statistics(F.col("text")))))
@@ -113,8 +117,7 @@ def judge_quality(
 
     size = len(LEAST_SPREADS)
     estimates = minimum_covariance_determinant(measured.where(~base_failed).select("group", "point"), LEAST_SPREADS)
-    judged = look_up(measured, estimates, "group").withColumn(
-        "distance", F.when(~base_failed, F.sqrt(squared_distance(size)))
-    )
+    distance = F.sqrt(squared_distance(size) * n_words / (n_words + STEADY_WORDS))
+    judged = look_up(measured, estimates, "group").withColumn("distance", F.when(~base_failed, distance))
     kept = ~base_failed & (F.col("distance") ** 2 <= chi_square_quantile(1 - false_alarm_rate, size))
     return unpack_row(judged, *statistics, "base_failed", "distance", kept.alias("kept"))

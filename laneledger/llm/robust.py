@@ -126,13 +126,14 @@ def minimum_covariance_determinant(
     least_spreads: Sequence[float],
     support: float = 0.75,
     tolerance: float = 0.02,
-    max_steps: int = 10,
+    max_steps: int = 100,
 ) -> DataFrame:
     """The ``centre`` and ``precision`` (inverse covariance) of each ``group``'s ``point`` arrays.
 
     Neither column may hold a null, and ``points`` is read many times. The squares of ``least_spreads`` are added
     to the covariance's diagonal (Boudt et al., 2020), so the estimate exists for a group of one, a constant
-    statistic, or a group of copies. Steps end when no log determinant falls by more than ``tolerance``.
+    statistic, or a group of copies. Steps end when no log determinant falls by more than ``tolerance``. That
+    takes a handful; if ``max_steps`` are not enough, the call fails and names a group.
     """
     size = len(least_spreads)
     # The nearest points of a normal distribution understate its covariance by a known factor.
@@ -141,7 +142,10 @@ def minimum_covariance_determinant(
     estimates = materialize(_starts(points, least_spreads))
     for _ in range(max_steps):
         estimates = materialize(_concentrate(points, estimates, size, support, estimate))
-        if estimates.where(F.col("earlier_log_det") - F.col("log_det") > tolerance).isEmpty():
+        unsettled = estimates.where(F.col("earlier_log_det") - F.col("log_det") > tolerance).select("group").first()
+        if unsettled is None:
             break
+    else:
+        raise RuntimeError(f"The estimate for the group {unsettled.group} has not converged in {max_steps} steps")
     best = F.min_by(F.struct("centre", "precision"), F.struct("log_det", "start"))
     return materialize(estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*"))

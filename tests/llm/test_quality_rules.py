@@ -1,5 +1,6 @@
 """Text statistics, the robust estimates, and the verdicts that follow from them."""
 
+import itertools
 import random
 
 import numpy as np
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 
 from laneledger.llm import queries
 from laneledger.llm.quality_rules import judge_quality, text_statistics
-from laneledger.llm.robust import chi_square_quantile, minimum_covariance_determinant, squared_distance
+from laneledger.llm.robust import (
+    chi_square_probability,
+    chi_square_quantile,
+    minimum_covariance_determinant,
+    squared_distance,
+)
 from tests.llm import brute_force
 from tests.llm.builders import (
     ODD_TEXTS,
@@ -78,6 +84,32 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
         assert distance == pytest.approx(offset @ precision @ offset)
 
 
+def test_small_groups_get_the_best_of_all_their_subsets(spark):
+    chance = np.random.default_rng(1)
+    outliers = [[9, -9], [-7, 12], [20, 3]]
+    groups = {str(n): np.vstack([chance.normal(size=(9, 2)) @ [[1, 1], [0, 0.5]], outliers]) for n in range(10)}
+    rows = [(group, point.tolist()) for group, own in groups.items() for point in own]
+    points = table(spark, rows, group=pa.string(), point=pa.list_(pa.float64()))
+    inflation = 0.75 / chi_square_probability(chi_square_quantile(0.75, 2), 4)
+    for group, centre, precision in minimum_covariance_determinant(points, [1e-4] * 2).collect():
+        subsets = map(np.array, itertools.combinations(groups[group], 9))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert centre == pytest.approx(best.mean(axis=0))
+        assert np.linalg.inv(precision) == pytest.approx(inflation * np.cov(best.T, bias=True), abs=1e-6)
+    with pytest.raises(RuntimeError, match="has not converged in 1 steps"):
+        minimum_covariance_determinant(points, [1e-4] * 2, max_steps=1)
+
+
+def test_a_text_that_is_usual_on_each_axis_but_breaks_the_correlation_is_rejected(spark):
+    def sentences(seed, capital_every, stop_every):
+        words = (word if n % capital_every else word.title() for n, word in enumerate(prose(seed, 800).split()))
+        return " ".join(word if n % stop_every else f"{word}." for n, word in enumerate(words))
+
+    rows = [(seed, sentences(seed, 4 + seed % 20, 4 + seed % 20), "en", "web") for seed in range(80)]
+    judged = judge_quality(sourced(spark, [*rows, (-1, sentences(99, 6, 22), "en", "web")]))
+    assert tuples(judged.where("NOT kept"), "doc_id") == [(-1,)]
+
+
 def test_an_outlier_is_one_within_its_own_language_and_source(spark):
     def listing(seed):
         return prose(seed, 100).replace(" ", "| ")
