@@ -8,10 +8,9 @@ prefix. The rarest make the best prefix (Chaudhuri et al., 2006; Xiao et al., 20
 2. Join each document's shingles with that index. A match fixes where the window would lie; it is dropped if
    the document is too short or the window would overhang an end, and otherwise verified word by word.
 
-The index is broadcast, so no text is shuffled. A benchmark too large for that is worked off in shards.
+The index is broadcast, so no text is shuffled. For a benchmark too large for that, see ``window_join``.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,10 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from laneledger.functions.columns import named
+from laneledger.functions.numbers import or_zero
 from laneledger.llm import ragged
 from laneledger.llm.frames import broadcast_record, per_text, text_slices, unpack_row, whole_row
+from laneledger.llm.window_join import joined_findings, text_key, words_of
 from laneledger.llm.words import NOT_ALPHANUMERIC, shingle_hashes, split_words, word_rule
-from laneledger.session import materialize
+from laneledger.sources.key_filter import KeyFilter
 
 WORD_RULE = word_rule(NOT_ALPHANUMERIC, fold_case=True)
 CANDIDATES_AT_ONCE = 100_000
@@ -221,20 +223,14 @@ def _findings(docs: DataFrame, items: pa.Table, id_type: DataType, matching: Mat
     )
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The different items, in as many parts as it takes to keep each within ``shard_bytes`` and one item."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    count = 1
-    while True:
-        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        loads = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("load"))
-        heaviest = loads.agg(F.max("load")).first()[0] or 0
-        if heaviest <= shard_bytes:
-            break
-        count = math.ceil(count * 1.1 * heaviest / shard_bytes)
-    for number in range(count):
-        yield items.where(shard == number).toArrow()
+def _marked_by_join(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Only the documents that are hit, and a few more, are shuffled to meet their findings."""
+    findings, text = joined_findings(rows, benchmark, *matching), F.col("text")
+    keyed = rows.select("row", *named(text_key=text_key(text), n_words=F.size(words_of(text)).cast("long")))
+    may_be_hit = KeyFilter(findings.select("text_key"))
+    suspects = may_be_hit(keyed).join(findings.hint("merge"), "text_key", "left")
+    marked = suspects.unionByName(may_be_hit.others(keyed), allowMissingColumns=True)
+    return marked.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
 
 
 def find_contamination(
@@ -242,34 +238,28 @@ def find_contamination(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     min_hit_percent: int = 5,
-    shard_bytes: int = 4 * 1024 * 1024,
+    broadcast_bytes: int = 4 * 1024 * 1024,
 ) -> DataFrame:
     """Mark the words of each ``text`` that lie in an occurrence of a window of ``benchmark`` (``item_id``, ``text``).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item
     shorter than a window is one window; one without words has none. Adds ``n_words``, ``hit_words``
     (positions from 0, ascending), ``n_hit``, ``item_ids`` (ascending) and ``contaminated``: some words are
-    hit, and they are at least ``min_hit_percent`` of all.
+    hit, and they are at least ``min_hit_percent`` of all. These replace any of the caller's columns of their names.
 
-    Each row is judged by its whole text alone, and null has no words. Items that repeat count once; those
-    with one id are listed once; those without an id hit words but are not listed. ``shard_bytes`` of
-    benchmark text are indexed at a time, which makes about twenty times as much to broadcast.
+    Each row is judged by its whole text alone, however long; null has no words, and an empty table stays empty. Items
+    that repeat count once; those with one id are listed once; those without an id hit words but are not listed. The
+    index of up to ``broadcast_bytes`` of benchmark text, about twenty times as large, is broadcast. Beyond that the
+    windows are joined, with the same result.
     """
-    id_type = benchmark.schema["item_id"].dataType
-    marked = docs.select(
-        whole_row(),
-        F.array().cast("array<int>").alias("hit_words"),
-        F.array().cast(f"array<{id_type.simpleString()}>").alias("item_ids"),
-    )
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        texts = (materialize(marked) if number else marked).withColumn("text", F.col("row.text").cast("string"))
-        marked = texts.withColumn("found", _findings(texts, items, id_type, matching)).select(
-            "row",
-            "found.n_words",
-            *(F.sort_array(F.array_union(name, f"found.{name}")).alias(name) for name in ("hit_words", "item_ids")),
-        )
+    items = benchmark.select("item_id", F.col("text").cast("string"))
+    rows = docs.select(whole_row(), F.col("text").cast("string"))
+    if (items.agg(F.sum(or_zero(F.octet_length("text")) + 1)).first()[0] or 0) <= broadcast_bytes:
+        found = _findings(rows, items.toArrow(), items.schema["item_id"].dataType, matching)
+        marked = rows.withColumn("found", found).select("row", "found.*")
+    else:
+        marked = _marked_by_join(rows, items, matching)
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
-    return unpack_row(
-        marked, "n_words", "hit_words", n_hit.alias("n_hit"), "item_ids", contaminated.alias("contaminated")
-    )
+    verdict = named(n_hit=n_hit, item_ids=F.sort_array("item_ids"), contaminated=contaminated)
+    return unpack_row(marked, "n_words", "hit_words", *verdict)

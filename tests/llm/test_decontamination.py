@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from laneledger.llm import decontamination, queries
 from laneledger.llm.decontamination import Matching, cut_windows, find_contamination, index_by_rarity
@@ -38,8 +39,8 @@ def test_the_query_matches_brute_force(spark, small_dir):
     assert any(row[-1] for row in expected)
 
 
-@pytest.mark.parametrize("shard_bytes", [2**20, 250])
-def test_texts_of_few_different_words_match_brute_force_in_any_number_of_shards(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("limit", [2**20, 250])
+def test_texts_of_few_different_words_match_brute_force_with_and_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(decontamination, "CANDIDATES_AT_ONCE", 50)
     chance = random.Random(3)
 
@@ -50,7 +51,7 @@ def test_texts_of_few_different_words_match_brute_force_in_any_number_of_shards(
     items += [(32, "x y"), (33, "X, y!"), items[0]]
     docs = [*enumerate([*(text(chance.randint(0, 40)) for _ in range(80)), *ODD_TEXTS, "q x y", "y q x"]), (None, "q")]
     docs.append(docs[0])
-    found = find_contamination(documents(spark, docs), benchmark(spark, items), Matching(6), shard_bytes=shard_bytes)
+    found = find_contamination(documents(spark, docs), benchmark(spark, items), Matching(6), broadcast_bytes=limit)
     assert tuples(found, *FOUND) == in_order(brute_force.contamination(docs, items, 6))
 
 
@@ -73,13 +74,24 @@ def test_a_window_is_indexed_under_the_shingle_that_the_corpus_has_least(spark):
     assert prefixes.offsets.tolist() == [2]
 
 
-def test_a_lower_containment_finds_passages_with_a_changed_word(spark):
+def test_a_benchmark_of_any_size_costs_no_copy_of_the_texts(spark, tiny_dir, monkeypatch):
+    docs, items = (queries.read_table(spark, tiny_dir, name) for name in ("documents", "benchmark"))
+    written, write = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: written.append(rows) or write(rows)))
+    found = find_contamination(with_clashing_columns(docs), items, broadcast_bytes=0).toArrow()
+    assert sum(set(docs.inputFiles()) <= set(rows.inputFiles()) for rows in written) == 2
+    assert not any({"text", "row", "words"} & set(rows.columns) for rows in written)
+    assert tuples(found, *FOUND) == tuples(find_contamination(docs, items), *FOUND)
+    assert_own_columns_survive(found, "n_words")
+
+
+@pytest.mark.parametrize("limit", [2**20, 0])
+def test_a_lower_containment_finds_passages_with_a_changed_word(spark, limit):
     item = [f"w{number}" for number in range(13)]
     changes = [*({place} for place in range(13)), {3, 9}]
     changed = [" ".join("other" if place in own else word for place, word in enumerate(item)) for own in changes]
-    found = find_contamination(
-        documents(spark, enumerate(changed)), benchmark(spark, [(1, " ".join(item))]), Matching(min_containment=0.7)
-    )
+    docs, items = documents(spark, enumerate(changed)), benchmark(spark, [(1, " ".join(item))])
+    found = find_contamination(docs, items, Matching(min_containment=0.7), broadcast_bytes=limit)
     assert dict(tuples(found, "doc_id", "n_hit")) == {**dict.fromkeys(range(13), 13), 13: 0}
 
 
