@@ -24,8 +24,9 @@ from laneledger.llm import ragged
 from laneledger.llm.frames import document_key, per_text, unpack_row, whole_row
 from laneledger.llm.sketches import Similarity, link_tile, shingle_sets, sketch_texts
 from laneledger.operators.graph import connected_components
-from laneledger.operators.joins import join_per_key, look_up
+from laneledger.operators.joins import is_small, join_per_key, look_up, thin_out
 from laneledger.session import materialize
+from laneledger.sources.key_filter import KeyFilter
 
 # A block holds about this many shingles. A set counts for some more than it has, which bounds a block's rows.
 BLOCK_SHINGLES, SHINGLES_PER_ROW = 300_000, 250
@@ -67,10 +68,23 @@ def _contenders(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _with_keys(rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Join rows that hold texts to a written list of keys. However long that is, hardly any other text is shuffled."""
+    return look_up(rows if is_small(keyed) else thin_out(rows, keyed.select("key")), keyed, "key", how)
+
+
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The other rows. Those that a Bloom filter of a long list clears go past the shuffle."""
+    if is_small(keys):
+        return look_up(rows, keys, "key", "left_anti")
+    listed = KeyFilter(keys)
+    return listed(rows).join(keys, "key", "left_anti").unionByName(listed.others(rows))
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = per_text(lambda texts: ragged.to_lists(*shingle_sets(texts, similarity.shingle_words)), "array<long>")
     wanted = materialize(look_up(nodes.select("node", "key"), contenders.select("node"), "node", "left_semi"))
-    texts = look_up(docs.select(document_key(), "text"), wanted, "key", "inner")
+    texts = _with_keys(docs.select(document_key(), "text"), wanted, "inner")
     return materialize(texts.select("node", "text").dropDuplicates(["node"]).select("node", shingles.alias("shingles")))
 
 
@@ -191,6 +205,7 @@ def near_duplicate_groups(
     Words are split at ASCII white space and have A-Z lower-cased. A whole text of fewer words than a shingle is
     one shingle; a null text, or one without words, has none and is linked with nothing. ``kept`` says that the two
     ids are equal. Rows with one id are judged each by its own text; a null id names a group only if all are null.
+    A long text is compared by all its shingles. An empty table gives no rows, and no other column is read.
     """
     doc_id, component_id = F.col("key.doc_id"), F.col("first.doc_id")
     return _first_of_group(docs, similarity, block_shingles).select(
@@ -203,7 +218,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row of each of the ``near_duplicate_groups`` that has the least id.
 
-    Ties go by a hash of the text, and of rows that agree in id and text any one stays.
+    Ties go by a hash of the text, and of rows that agree in id and text any one stays. All columns are kept.
     """
     verdict = named(stays=F.bool_or(F.col("key") == F.col("first")), repeated=F.count("*") > 1)
     verdicts = _first_of_group(docs, similarity, block_shingles).groupBy("key").agg(*verdict)
@@ -211,5 +226,5 @@ def drop_near_duplicates(
     exceptions = materialize(verdicts.where(~F.col("stays") | F.col("repeated")))
     repeated = materialize(exceptions.where("stays").select("key"))
     rows = docs.select(whole_row(), document_key())
-    once_each = look_up(rows, repeated, "key", "left_semi").dropDuplicates(["key"])
-    return unpack_row(look_up(rows, exceptions.select("key"), "key", "left_anti").unionByName(once_each))
+    once_each = _with_keys(rows, repeated, "left_semi").dropDuplicates(["key"])
+    return unpack_row(_without_keys(rows, exceptions.select("key")).unionByName(once_each))

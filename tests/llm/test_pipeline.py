@@ -11,6 +11,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 import corpus_pipeline
 from laneledger.llm import queries
+from laneledger.operators import joins
 from laneledger.session import materialize
 from tests.llm.brute_force import token_ids
 from tests.llm.builders import ODD_TEXTS, assert_own_columns_survive, prose, tuples, with_clashing_columns
@@ -82,6 +83,23 @@ def test_a_later_stage_passes_odd_rows_on_unchanged(spark, tmp_path, stage):
     assert tuples(stage(spark, docs, folder)) == tuples(docs)
 
 
+def test_the_other_stages_take_odd_rows_and_clashing_columns(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (None, None), (3, "x")]
+    folder = write_corpus(tmp_path, rows)
+    docs = with_clashing_columns(queries.read_table(spark, folder, "documents"))
+    assert tuples(corpus_pipeline.apply_quality_rules(spark, docs, folder), "doc_id") == [(4,), (5,)]
+    assert tuples(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, folder)) == tuples(docs.distinct())
+    packed = set(tuples(corpus_pipeline.pack(spark, docs, folder), "doc_id", "doc_tokens"))
+    assert packed == {(doc_id, len(token_ids(text))) for doc_id, text in rows}
+
+
+def test_near_duplicates_go_just_the_same_without_any_broadcast_of_keys(spark, corpus_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    docs = queries.read_table(spark, corpus_dir, "documents")
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs.where("doc_id = 5")), corpus_dir)
+    assert tuples(left) == tuples(docs.where("doc_id NOT IN (50, 60, 61)"))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
 
