@@ -61,7 +61,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     Every row is returned. Null ids come last, and texts with one id are ordered by their hash. Rows that agree in
     id and text are one document and get the same result. Where a window overlaps its own repeat, as in five
-    equal lines, all that the repeat covers goes.
+    equal lines, all that the repeat covers goes. A text may be of any length, an empty table stays empty, and an added
+    column replaces the caller's of its name.
     """
     removed = _removed_lines(materialize(_windows(docs, window_lines)))
     joined = join_per_key(docs.select(whole_row(), document_key()), removed, ["key"], "left")

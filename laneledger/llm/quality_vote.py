@@ -140,7 +140,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7) ->
 
     Examples that tie with the last neighbour all vote; those without a positive cosine do not. A text
     that gets no vote (null, empty, or scored by a model without examples) has the score 0. Every row is
-    scored by its whole text alone, so repeated rows get equal scores.
+    scored by its whole text alone, however long, so repeated rows get equal scores. An empty table stays empty, and
+    the caller's columns are passed on, but for one named ``score``.
     """
     shared = broadcast_record(docs.sparkSession, model)
 

@@ -77,6 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, rules_
 
     Rules without host or verdict are ignored, a null path is empty, and malformed rules are refused. A list of
     over ``rules_per_pass`` takes several passes over the pages, which bounds the filters that tasks are sent.
+
+    A URL may be of any length, an empty table stays empty, and an added column replaces the caller's of its name.
     """
     listed = checkpoint(_listed_keys(rules))
     passes, url_count = max(math.ceil(listed.count() / rules_per_pass), 1), pages.count()
