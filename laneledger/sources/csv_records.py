@@ -24,6 +24,9 @@ from laneledger.sources.csv_splits import EARLIER, NO_LINE, by_split, first_line
 
 SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
+# Up to this size, the ends of the records that cross splits are sent to the tasks. Beyond it all records are joined.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 # A split's first ``skipped`` lines belong to the record that begins at line ``from_line`` of ``from_split``.
 SEAM = np.dtype(
     [(name, np.int64) for name in ("split", "task", "skipped", "from_split", "from_line")] + [("ends_open", bool)]
@@ -104,12 +107,13 @@ def _rests(lines: DataFrame, crossed: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_pylist([place | {"text": first_lines(pieces, count)}])
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", F.col("text").cast("string").alias("text"))))
-    return materialize(
+    rests = materialize(
         lines.drop("file")
         .mapInArrow(read_heads, "split long, line_no long, offset long, text binary")
         .groupBy("split", "line_no")
         .agg(F.array_join(in_order["text"], "").alias("rest"))
     )
+    return F.broadcast(rests) if rests.agg(F.sum(F.octet_length("rest"))).first()[0] <= BROADCAST_BYTES else rests
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
