@@ -1,32 +1,39 @@
 """Questions to the stored shipment master that are answered without reading it through.
 
 * One load is found by the files' sort order and Bloom filters.
-* A fragment of a reference number is found by an index of *trigrams*, the runs of three characters in those numbers.
+* Fragments of BOL and reference numbers are found by an index of *trigrams*, their runs of three characters.
   Each written folder of the master gets its own index inside it. Folders never change, so no index can go stale,
   and after an update only the new folder is indexed.
 * Freshness and size are read from the files' footers.
 """
 
+import itertools
+import operator
+import re
 import string
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
+from laneledger.functions.rules import any_of
 from laneledger.functions.text import ascii_upper
 from laneledger.operators import reports
 from laneledger.operators.reports import REFERENCE_NUMBERS
 from laneledger.session import concurrently
 from laneledger.sources.layout import CLOCK, NO_TIME
 from laneledger.sources.schemas import LOAD_ID
-from laneledger.sources.store import Store, StoredTable
+from laneledger.sources.store import StoredTable
 
+INDEXED = ("bol_number", *REFERENCE_NUMBERS)
 GRAM = 3
 UPPER_CASE = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
-# How many of a fragment's trigrams are looked up, and how many loads are still worth fetching by their ids.
-RAREST_GRAMS, MOST_LOOKUPS = 4, 1000
+# How many trigrams of a search are looked up, and up to how many searches and candidate loads the index is worth it.
+RAREST_GRAMS, MOST_SEARCHES, MOST_LOOKUPS = 4, 32, 1000
 
 
 def find_load(stored: StoredTable, load_id: str) -> DataFrame:
@@ -40,47 +47,75 @@ def _postings(master: DataFrame) -> DataFrame:
     The last two grams of a number are shorter, so any one or two characters begin some gram.
     """
     every_start = F.lit(f"(?s)(?=(.{{1,{GRAM}}})).")
-    grams = F.array(*(F.regexp_extract_all(ascii_upper(name), every_start) for name in REFERENCE_NUMBERS))
+    grams = F.array(*(F.regexp_extract_all(ascii_upper(name), every_start) for name in INDEXED))
     postings = master.select(F.explode(F.array_distinct(F.flatten(F.array_compact(grams)))).alias("gram"), LOAD_ID)
     return postings.repartitionByRange("gram", LOAD_ID).sortWithinPartitions("gram", LOAD_ID)
 
 
 def index_references(stored: StoredTable) -> tuple[DataFrame, DataFrame]:
     """Index those of the master's folders that have no index yet. Returns all postings, and their counts by gram."""
-    columns = ", ".join(f"{name} string" for name in (LOAD_ID, *REFERENCE_NUMBERS))
+    columns = ", ".join(f"{name} string" for name in (LOAD_ID, *INDEXED))
+
+    def built_once(folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = StoredTable(stored.spark, f"{folder}/_trigrams/{name}")
+        if not table.exists():
+            # Another search may publish the same rows first.
+            with suppress(FileExistsError):
+                table.replace(build())
+        return table.read()
 
     def index(folder: str) -> tuple[DataFrame, DataFrame]:
-        postings, counts = map(Store(stored.spark, f"{folder}/_trigrams").table, ("postings", "counts"))
-        if not counts.exists():
-            written = postings.replace(_postings(stored.spark.read.schema(columns).parquet(folder)))
-            counts.replace(written.groupBy("gram").count())
-        return postings.read(), counts.read()
+        postings = built_once(folder, "postings", lambda: _postings(stored.spark.read.schema(columns).parquet(folder)))
+        return postings, built_once(folder, "counts", postings.groupBy("gram").count)
 
     postings, counts = zip(*concurrently(stored.spark, index, stored.folders()))
     return reduce(DataFrame.union, postings), reduce(DataFrame.union, counts)
 
 
-def candidate_loads(stored: StoredTable, fragment: str) -> DataFrame:
-    """The loads that have, or once had, the fragment's rarest trigrams: all that have the fragment, and a few more."""
-    (postings, counts), folded, gram = index_references(stored), fragment.translate(UPPER_CASE), F.col("gram")
-    if len(folded) < GRAM:
-        return postings.where(gram.startswith(folded)).select(LOAD_ID).distinct()
-    grams = sorted({folded[start : start + GRAM] for start in range(len(folded) - GRAM + 1)})
-    uses = dict(counts.where(gram.isin(grams)).groupBy(gram).sum("count").collect())
-    rarest = sorted(grams, key=lambda own: uses.get(own, 0))[:RAREST_GRAMS]
-    held = postings.where(gram.isin(rarest)).groupBy(LOAD_ID).agg(F.size(F.collect_set(gram)).alias("grams"))
-    return held.where(F.col("grams") == len(rarest)).select(LOAD_ID)
+def _grams(fragment: str) -> set[str]:
+    """A fragment's trigrams, or all of a shorter one."""
+    folded = fragment.translate(UPPER_CASE)
+    return {folded[start : start + GRAM] for start in range(max(len(folded) - GRAM + 1, 1))}
+
+
+def candidate_loads(stored: StoredTable, searches: Sequence[Sequence[str]]) -> DataFrame:
+    """The loads that may have all the fragments of any one of the searches: all that do, and a few more.
+
+    Only a search's rarest trigrams are looked up, and only the index's row groups with these are read.
+    """
+    (postings, counts), gram = index_references(stored), F.col("gram")
+    per_search = [set().union(*map(_grams, fragments)) for fragments in searches]
+    uses = dict(counts.where(gram.isin(set().union(*per_search))).groupBy(gram).sum("count").collect())
+    rarest = [sorted(grams, key=lambda own: (-len(own), uses.get(own, 0), own))[:RAREST_GRAMS] for grams in per_search]
+    # A short fragment begins many trigrams, and is only worth looking up for want of a longer one.
+    needed = [[gram.startswith(own) for own in grams if len(own) == len(grams[0])] for grams in rarest]
+    has_all = (reduce(operator.and_, map(F.bool_or, tests)) for tests in needed)
+    held = postings.where(any_of(itertools.chain(*needed))).groupBy(LOAD_ID).agg(any_of(has_all).alias("is_candidate"))
+    return held.where("is_candidate").select(LOAD_ID)
 
 
-def find_references(stored: StoredTable, fragment: str, most_lookups: int = MOST_LOOKUPS) -> DataFrame:
-    """The stored rows with the fragment, in any case, in one of their ``REFERENCE_NUMBERS``.
+def _narrowed(stored: StoredTable, searches: Sequence[Sequence[str]]) -> DataFrame:
+    """The stored rows that the searches need to look at.
 
-    Every row is verified by its own text. If more than ``most_lookups`` loads may have the fragment, they lie in most
-    row groups anyway, and the whole master is searched instead; the result is the same.
+    Very many candidates lie in most row groups anyway. Then, and for very many searches, it is all rows.
     """
-    found = reports.fragment_search(stored.read(), REFERENCE_NUMBERS, fragment)
-    ids = [row[LOAD_ID] for row in candidate_loads(stored, fragment).take(most_lookups + 1)]
-    return found.where(F.col(LOAD_ID).isin(ids)) if len(ids) <= most_lookups else found
+    if 0 < len(searches) <= MOST_SEARCHES and all(map(any, searches)):
+        ids = [row[LOAD_ID] for row in candidate_loads(stored, searches).take(MOST_LOOKUPS + 1)]
+        if len(ids) <= MOST_LOOKUPS:
+            return stored.read().where(F.col(LOAD_ID).isin(ids))
+    return stored.read()
+
+
+def find_references(stored: StoredTable, fragment: str) -> DataFrame:
+    """The stored rows with the fragment, in any case, in one of their ``REFERENCE_NUMBERS``; each is verified."""
+    return reports.fragment_search(_narrowed(stored, [[fragment]]), REFERENCE_NUMBERS, fragment)
+
+
+def find_bol_numbers(stored: StoredTable, listed: str, wildcards: Sequence[str]) -> DataFrame:
+    """``reports.bol_number_search`` on the stored rows. The index helps if ``listed`` is as plain as ``A1|B2``."""
+    numbers = listed.split("|") if re.fullmatch(r"[\w |-]*", listed) else [""]
+    searches = [pattern.split("%") for pattern in (*numbers, *wildcards)]
+    return reports.bol_number_search(_narrowed(stored, searches), listed, wildcards)
 
 
 def freshness(stored: StoredTable) -> DataFrame:

@@ -185,6 +185,19 @@ def stored_reference_search(
     return _extract("stored_reference_search", found.drop("change_kind"))
 
 
+def stored_bol_number_search(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    pattern: str = STANDARD.bol_pattern,
+    wildcards: Sequence[str] = STANDARD.bol_wildcards,
+) -> DataFrame:
+    """``bol_number_search`` on the stored master, through its trigram index."""
+    found = master_search.find_bol_numbers(_current_master(spark, source, output_dir), pattern, wildcards)
+    return _extract("stored_bol_number_search", found.drop("change_kind"))
+
+
 def stored_master_freshness(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """``master_freshness`` of the stored master, from the footers of its files."""
     return master_search.freshness(_current_master(spark, source, output_dir))

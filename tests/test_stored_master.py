@@ -30,6 +30,7 @@ def numbered_loads(spark, count: int, order: str = "if(id % 3 = 0, 'SO' || id *
         "nullif(int(id % 2), 0) AS fiscal_year",
         "int(id % 3) AS fiscal_period",
         "if(id % 2 = 0, NULL, timestamp_micros(id)) AS last_updated",
+        "if(id % 5 = 0, 'LH', 'IB') || id * 17 AS bol_number",
         "string(id * 13) AS pro_number",
         "if(id = 7, 'Yard\\né😀 50%_', '') AS po_number",
         "string(NULL) AS sap_bol_number",
@@ -74,6 +75,10 @@ def test_the_index_finds_the_rows_of_a_full_search_also_after_changes(spark, sto
     found = master_search.find_references(stored, "yard")
     assert len(found.collect()) == 1 and rows_read(found) < LOADS / 20
 
+    for search in [("LH85085|IB51|ib68", ["%10199%", "IB5555%2"]), ("LH8.", []), ("IB17", ["%7"])]:
+        expected = bag(reports.bol_number_search(stored.read(), *search), "bol_number")
+        assert expected and bag(master_search.find_bol_numbers(stored, *search), "bol_number") == expected
+
     first_index = set(master_search.index_references(stored)[0].inputFiles())
     stored.upsert(numbered_loads(spark, 4, order="'late' || id"), ["master_bol_id"])
     assert_same_as_full_search("SO21", "LATE3")
