@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.loading.costing import COST_WATERFALL, Batch, CostingLedger
+from laneledger.loading.costing import COST_WATERFALL, Batch, CostingLedger, update_costing
 from laneledger.loading.feed_extracts import stage_extracts
 from laneledger.loading.master import CURRENT_MASTER, update_master
 from laneledger.loading.staging import open_staging, reload_current_feeds
@@ -140,9 +140,9 @@ def _costed_spend(ledger: CostingLedger) -> DataFrame:
     return by_period.sum(*ledger.years.names("cost")).orderBy("fiscal_period")
 
 
-def _open_costing(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _update_costing(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     store, tables = Store(spark, arguments.output), Tables.in_folder(spark, arguments.data)
-    return _costed_spend(CostingLedger.open(store, tables, arguments.as_of, arguments.years))
+    return _costed_spend(update_costing(store, tables, arguments.as_of, arguments.years))
 
 
 def _restate_costing(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -184,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     reload_staging = command("reload-staging", _reload_staging, "replace the current year's freight bills", *delivered)
     stage = command("stage-extracts", _stage_extracts, "replace feeds by <feed>.parquet files", *delivered, "--output")
     shared = command("update-shared", _update_shared, "update the master and both waterfalls", "--data", "--output")
-    costing = command("open-costing", _open_costing, "cost all lanes, ready for restatements", "--data", "--output")
+    costing = command("update-costing", _update_costing, "restate the costing for new files", "--data", "--output")
     for by_day in (shared, costing):
         by_day.add_argument("--as-of", default=AS_OF, help="the day by which a lane must be live")
     restate = command("restate-costing", _restate_costing, "work late or withdrawn rows into the costing", "--output")

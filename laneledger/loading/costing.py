@@ -15,6 +15,7 @@ a batch that was stopped is finished by the next call, and is neither lost nor c
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote
@@ -22,15 +23,14 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.columns import named
-from laneledger.functions.numbers import AMOUNT
 from laneledger.functions.text import lane_name
+from laneledger.loading.arrivals import Listing, arrived_rows
 from laneledger.loading.upserts import swap_rows
 from laneledger.operators import activity, lanes, mix, waterfall
 from laneledger.operators.calendar import YEARS, YearPair, in_first_weeks
-from laneledger.operators.feeds import STOCK_TRANSFER, of_family
 from laneledger.operators.joins import look_up, thin_out
-from laneledger.operators.lanes import GOODS, LANE_PERIOD, LANE_WEEK, MOVE_COLUMNS
+from laneledger.operators.lanes import EXPENSE_COLUMNS, GOODS, LANE_PERIOD, LANE_WEEK, MOVE_COLUMNS
+from laneledger.operators.waterfall import Confidence
 from laneledger.session import concurrently, materialize
 from laneledger.sources.files import Folder
 from laneledger.sources.layout import Layout
@@ -39,11 +39,11 @@ from laneledger.sources.store import Store
 from laneledger.sources.tables import Tables
 
 WEEKLY, COST_WATERFALL, MIX_WATERFALL = "interfacility_weekly", "lane_cost_waterfall", "lane_mix_waterfall"
-LOOKUPS = ("facilities", "fiscal_days", "lane_rollouts")
+GROWING, LOOKUPS = ("freight_bills", "lane_volumes"), ("facilities", "fiscal_days", "lane_rollouts")
 
 # The ledger's tables and their keys. All their other columns are sums.
 KEYS = {
-    "expenses": (*MOVE_COLUMNS, "four_weeks", "ship_period", "carrier_mode", "transfer"),
+    "expenses": (*EXPENSE_COLUMNS, "four_weeks"),
     "weekly_costs": LANE_WEEK,
     "period_costs": (*LANE_PERIOD, "ship_period"),
     "weekly_goods": ("feed", "mode_group", "origin_plant_id", "dest_plant_id", *LANE_WEEK),
@@ -78,11 +78,8 @@ def _sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _expenses(bills: DataFrame, facilities: DataFrame, years: YearPair) -> DataFrame:
-    """What costing needs of the bills. Stock transfers that are one row of their activity have one ``transfer``."""
-    activity_row = F.unhex(F.md5(F.to_json(F.struct(*activity.STO_ACTIVITY_COLUMNS))))
-    added = {"transfer": F.when(of_family(STOCK_TRANSFER), activity_row), "four_weeks": F.shiftright("ship_week", 2)}
-    placed = activity.place_bills(bills, facilities, years).where(F.isnotnull("mode_group")).withColumns(added)
-    return placed.groupBy(*KEYS["expenses"]).agg(F.count("*").alias("support"))
+    counted = lanes.counted_expenses(activity.place_bills(bills, facilities, years))
+    return counted.withColumn("four_weeks", F.shiftright("ship_week", 2))
 
 
 def _weekly_goods(lines: DataFrame) -> DataFrame:
@@ -93,12 +90,9 @@ def _weekly_goods(lines: DataFrame) -> DataFrame:
 
 def _costs(expenses: DataFrame, fiscal_days: DataFrame, years: YearPair) -> dict[str, DataFrame]:
     """Both cost totals of the expenses of whole moves."""
-    activity_rows = F.when(F.isnull("transfer"), F.col("support")).otherwise(1)
-    billed = expenses.withColumn("settlement_total", (F.col("settlement_total") * activity_rows).cast(AMOUNT))
-    per_period = lanes.lane_period_costs(billed, years, trailers=F.sum(activity_rows))
     return {
         "weekly_costs": lanes.weekly_lane_costs(expenses, fiscal_days, F.count("*").alias("support")),
-        "period_costs": per_period.withColumn("support", F.col("trailers")),
+        "period_costs": lanes.counted_period_costs(expenses, years).withColumn("support", F.col("trailers")),
     }
 
 
@@ -111,23 +105,24 @@ class CostingLedger:
 
     def __init__(self, store: Store):
         self.spark, self.results = store.spark, store
-        openings = Folder(self.spark, f"{store.folder}/_ledgers").names()
+        ledgers = Folder(self.spark, f"{store.folder}/_ledgers")
+        openings = [name for name in ledgers.names() if ledgers.has(f"{name}/{SETTINGS}")]
         if not openings:
             raise FileNotFoundError(f"No ledger has been opened in {store.folder}")
         self.ledger = Store(self.spark, f"{store.folder}/_ledgers/{openings[-1]}")
+        self.listings = Folder(self.spark, f"{self.ledger.folder}/_inputs")
         self.as_of, years, rate_cap = json.loads(Folder(self.spark, self.ledger.folder).read_text(SETTINGS))
-        self.years, self.confidence = YearPair(*years), waterfall.Confidence(rate_cap=rate_cap)
+        self.years, self.confidence = YearPair(*years), Confidence(rate_cap=rate_cap)
 
     @classmethod
     def open(
-        cls, store: Store, tables: Tables, as_of: str, years: YearPair = YEARS,
-        confidence: waterfall.Confidence = waterfall.Confidence(),
+        cls, store: Store, tables: Tables, as_of: str, years: YearPair = YEARS, rate_cap: float = Confidence().rate_cap
     ) -> "CostingLedger":
         """Build the results and a new ledger in full, reading each source once. Earlier batches are forgotten."""
         openings = f"{store.folder}/_ledgers"
         number = max(map(int, Folder(store.spark, openings).names()), default=0) + 1
         folder = Folder(store.spark, f"{openings}/{number:010d}")
-        folder.create_text(SETTINGS, json.dumps([as_of, years, confidence.rate_cap]))
+        folder.create_text(SETTINGS, json.dumps([as_of, years, rate_cap]))
         opened = cls(store)
         opened._build(tables)
         folder.create_text(DONE, "")
@@ -259,3 +254,38 @@ class CostingLedger:
         by_cost = self._cost_waterfall(weekly, of_lanes("period_costs"))
         steps = restate_weeks_and_mix, lambda: swap_lanes(COST_WATERFALL, by_cost, "lane")
         concurrently(self.spark, lambda step: step(), steps)
+
+
+def _catch_up(ledger: CostingLedger, files: Listing) -> bool:
+    """Work in the files that are new since the ledger's last listing, and say whether that was all that changed."""
+    names = ledger.listings.names()
+    known = [json.loads(ledger.listings.read_text(name)) for name in names[-2:]]
+    new = arrived_rows(ledger.spark, known[-1], files, GROWING) if known else None
+    if new is None:
+        return False
+
+    def work_in(number: int, rows: dict[str, DataFrame]) -> None:
+        ledger.restate(f"files {number}", Batch(*map(rows.get, GROWING)))
+
+    if len(known) > 1:
+        work_in(len(names) - 1, arrived_rows(ledger.spark, *known, GROWING))
+    if new:
+        ledger.listings.create_text(f"{len(names):010d}", json.dumps(files))
+        work_in(len(names), new)
+    return True
+
+
+def update_costing(store: Store, tables: Tables, as_of: str, years: YearPair = YEARS) -> CostingLedger:
+    """Bring the results up to date with ``tables``, which must be Parquet files.
+
+    The files of bills and goods that are new since the last call are one batch. The first call opens the ledger, and
+    so does one that finds other parameters, a lookup changed, or a file gone or rewritten. Each listing of the files
+    is kept before its batch begins, so the next call can make the same batch again if this one stops.
+    """
+    files, ledger = tables.files(*GROWING, *LOOKUPS), None
+    with suppress(FileNotFoundError):
+        ledger = CostingLedger(store)
+    if not ledger or (ledger.as_of, ledger.years) != (as_of, years) or not _catch_up(ledger, files):
+        ledger = CostingLedger.open(store, tables, as_of, years)
+        ledger.listings.create_text(f"{0:010d}", json.dumps(files))
+    return ledger

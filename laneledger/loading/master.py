@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.rules import first_label
+from laneledger.loading.arrivals import arrived_rows
 from laneledger.loading.upserts import swap_rows
 from laneledger.operators.joins import look_up, thin_out
 from laneledger.operators.master import MASTER_SOURCES, PER_LOAD_SOURCES, master_of, shipment_master
@@ -75,12 +76,8 @@ def update_master(stored: StoredTable, tables: Tables, *, rebuild: bool = False)
         return stored.read()
     stamp = f"{uuid.uuid4().hex}.json"
     listings.create_text(stamp, json.dumps(files))
-    if known is None or any(known[source].items() - files[source].items() for source in files):
-        return store_master(stored, tables, stamp)
-
-    arrived = {source: files[source].keys() - known[source].keys() for source in files}
-    new = {source: spark.read.parquet(*paths) for source, paths in arrived.items() if paths}
-    if new.keys() - TRACEABLE_SOURCES:
+    new = arrived_rows(spark, known, files, TRACEABLE_SOURCES) if known else None
+    if new is None:
         return store_master(stored, tables, stamp)
     if "freight_bills" in new:
         invoices = new["freight_bills"].select("invoice_number")

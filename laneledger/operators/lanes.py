@@ -10,9 +10,9 @@ from laneledger.functions.numbers import AMOUNT, or_zero, total
 from laneledger.functions.rules import fails, first_label
 from laneledger.functions.text import lane_name
 from laneledger.functions.times import day_literal
-from laneledger.operators.activity import is_truckload, was_driven
+from laneledger.operators.activity import STO_ACTIVITY_COLUMNS, is_truckload, was_driven
 from laneledger.operators.calendar import YEARS, YearPair, period_number, with_fiscal_week
-from laneledger.operators.feeds import LINE_HAUL, STOCK_TRANSFER
+from laneledger.operators.feeds import LINE_HAUL, STOCK_TRANSFER, of_family
 from laneledger.operators.joins import look_up
 from laneledger.sources.schemas import FISCAL_COLUMNS, GO_LIVE_DATES
 
@@ -21,6 +21,7 @@ LANE_PERIOD = ("ship_lane", "fiscal_year", "fiscal_period")
 
 # Bills that agree in these columns are one move, whichever feeds they came in.
 MOVE_COLUMNS = ("bol", "ship_lane", "ship_year", "ship_week", "mode_group", "settlement_total")
+EXPENSE_COLUMNS = (*MOVE_COLUMNS, "ship_period", "carrier_mode", "transfer")
 
 # The prefix of each mode group's columns, and the feed that reports the goods it moved.
 MODE_PREFIXES = {LINE_HAUL: "lh", STOCK_TRANSFER: "sto"}
@@ -143,6 +144,23 @@ def lane_period_costs(expenses: DataFrame, years: YearPair = YEARS, trailers: Co
     )
 
 
+def counted_expenses(placed_bills: DataFrame) -> DataFrame:
+    """All that weekly and period costs need of the bills, each different row with the number that ``support`` it.
+
+    Stock transfers that are one row of their activity table have the same digest in ``transfer``.
+    """
+    transfer = F.when(of_family(STOCK_TRANSFER), F.unhex(F.md5(F.to_json(F.struct(*STO_ACTIVITY_COLUMNS)))))
+    expenses = placed_bills.where(F.isnotnull("mode_group")).withColumn("transfer", transfer)
+    return expenses.groupBy(*EXPENSE_COLUMNS).agg(F.count("*").alias("support"))
+
+
+def counted_period_costs(counted: DataFrame, years: YearPair = YEARS) -> DataFrame:
+    """``lane_period_costs`` of ``counted_expenses``: a repeated line haul counts each time, a stock transfer once."""
+    times = F.when(F.isnull("transfer"), F.col("support")).otherwise(1)
+    billed = counted.withColumn("settlement_total", (F.col("settlement_total") * times).cast(AMOUNT))
+    return lane_period_costs(billed, years, trailers=F.sum(times))
+
+
 def lane_period_volume(weekly: DataFrame, years: YearPair = YEARS) -> DataFrame:
     """The goods and trailers of the weekly lane fact per lane, fiscal period and go-live flag."""
     sources = ("total_cogs", "lh_cogs", "sto_cogs", "total_cube", "total_weight")

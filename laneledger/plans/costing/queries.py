@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laneledger.operators import activity, feeds, lane_trends, lanes, mix, waterfall
 from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.operators.waterfall import Confidence
+from laneledger.session import checkpoint
 from laneledger.sources.csv_files import read_period_alignment
 from laneledger.sources.store import Store, as_view
 from laneledger.sources.tables import Source, Tables, open_tables
@@ -110,9 +111,9 @@ def lane_period_volume(
 def cost_volume_match(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS) -> DataFrame:
     """Freight cost against goods moved per lane and period, marking what only one side knows."""
     tables = open_tables(spark, source).require(*COSTING_SOURCES)
-    placed = placed_bills(tables, years)
-    volume = lanes.lane_period_volume(weekly_facts(tables, placed, as_of), years)
-    return lanes.cost_volume_match(volume, lanes.lane_period_costs(activity.expenses_of(placed), years))
+    expenses = checkpoint(lanes.counted_expenses(placed_bills(tables, years)))
+    volume = lanes.lane_period_volume(weekly_facts(tables, expenses, as_of), years)
+    return lanes.cost_volume_match(volume, lanes.counted_period_costs(expenses, years))
 
 
 def lane_year_compare(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS) -> DataFrame:

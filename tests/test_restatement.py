@@ -6,12 +6,13 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from laneledger.cli import main
 from laneledger.loading import costing
-from laneledger.loading.costing import COST_WATERFALL, MIX_WATERFALL, WEEKLY, Batch, CostingLedger
+from laneledger.loading.costing import COST_WATERFALL, MIX_WATERFALL, WEEKLY, Batch, CostingLedger, update_costing
 from laneledger.operators import joins
 from laneledger.plans.costing.queries import AS_OF
 from laneledger.plans.sql import equivalent_sql
 from laneledger.sources.store import Store
-from tests.builders import bag, bill, goods, make_tables, plants, write_tables
+from laneledger.sources.tables import Tables
+from tests.builders import add_file, bag, bill, goods, make_tables, plants, write_tables
 from tests.compare import assert_matches_sql
 from tests.test_plans import plan_of
 
@@ -75,3 +76,22 @@ def test_a_stopped_batch_is_finished_once_and_a_wrong_one_changes_nothing(spark,
     main(["restate-costing", "--output", ledger.results.folder, "--name", "2026/01", "--goods", more], spark)
     assert not ledger.restate("late", batch(spark, bills=late))
     assert_costing_of(ledger.results, tmp_path / "all", BILLS + late, GOODS + GOODS[:2])
+
+
+def test_new_files_are_a_batch_even_after_a_stop_and_a_new_lookup_opens_anew(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path / "in", freight_bills=BILLS[:4], lane_volumes=GOODS[:4], facilities=PLANTS)
+    store = Store(spark, tmp_path / "out")
+
+    def update() -> str:
+        return update_costing(store, Tables.in_folder(spark, folder), AS_OF).ledger.folder
+
+    first = update()
+    add_file(folder, "freight_bills", BILLS[4:])
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr(CostingLedger, "_prepare", lambda *_: 1 / 0)
+        update()
+    add_file(folder, "lane_volumes", GOODS[4:])
+    assert update() == update() == first
+    assert_costing_of(store, tmp_path / "all", BILLS, GOODS)
+    add_file(folder, "facilities", plants("X"))
+    assert update() != first and ("A-X",) in bag(store.open(WEEKLY), "ship_lane")
