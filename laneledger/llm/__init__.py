@@ -1,6 +1,6 @@
-"""Preparing text corpora for training language models: filtering, deduplication, packing and token files.
+"""Preparing text corpora for training language models: filtering, deduplication, search, tokens and shards.
 
-Operators take a DataFrame with ``doc_id`` and ``text`` (or ``url``, or ``html``) and return its rows with
+Most operators take a DataFrame with ``doc_id`` and ``text`` (or ``url``, or ``html``) and return its rows with
 their own columns added; a column of the same name is replaced. ``queries`` applies them to a folder of tables.
 """
 

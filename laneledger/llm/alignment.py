@@ -1,8 +1,8 @@
 """Aligning the tokens that two tokenizers make of the same text, as distilling one model into another needs.
 
-Each side's tokens end at cumulative byte offsets. Hashed dictionaries from end to token index give the ends that
-both sides have; in order, these slice the two id lists into *groups* that spell the same bytes. Each slice is then
-expanded into *links*, the pairs of its tokens that overlap.
+Each side's tokens end at cumulative byte offsets. The two sets of ends are intersected by hashing, through a dictionary
+from end to token index. In order, the common ends slice the two id lists into *groups* that spell the same bytes. Each
+slice is then expanded into *links*, the pairs of its tokens that overlap.
 
 ``align_tokens`` encodes the corpus once and stores the result. ``pair_counts`` counts the linked id pairs over
 it, and ``score_links`` tells each document how usual its links are. No text and no token list is shuffled.
@@ -25,7 +25,6 @@ from laneledger.llm import ragged
 from laneledger.llm.frames import text_slices
 from laneledger.llm.token_pairs import PairEncoder, Tokens
 from laneledger.llm.tokens import id_type_of
-from laneledger.llm.words import as_bytes
 from laneledger.session import materialize
 
 SLICE_BYTES = 512 * 1024
@@ -103,7 +102,7 @@ def align_tokens(docs: DataFrame, byte_bpe_file: str, sentencepiece_file: str) -
     Both encode the text after one space, without special tokens. A text has no tokens, groups or links if it is
     null or empty, or if either side's tokens do not spell it byte for byte. Every row is aligned, with a null or
     repeated ``doc_id`` too, and a long text in one piece. An empty table gives no rows. No other column is read
-    or passed on, so none can clash. Only the driver opens the two files.
+    or passed on, so none can clash. Executors need not have the two files.
     """
     files = Path(byte_bpe_file).read_text(encoding="utf-8"), Path(sentencepiece_file).read_bytes()
     id_limit = max(map(len, PairEncoder(*files).spellings))

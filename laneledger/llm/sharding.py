@@ -245,7 +245,7 @@ def assign_shards(
     and repeated rows get slots of their own. Neighbours too many for one shard are spread over several. Lots are
     drawn by ``doc_id`` and the keys, so the input's order does not matter. An empty table stays empty. The caller's
     columns are passed on, but for any named ``shard`` or ``slot``; they are stored once and shuffled once, so leave
-    out the text where only the assignment is needed. The driver holds a few sums for every two shards.
+    out the text where only the assignment is needed. Spark's driver holds a few sums for every two shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -38,7 +38,7 @@ def aligned(spark):
     return align_tokens(with_clashing_columns(documents(spark, DOCS)), *FILES)
 
 
-FRAGMENTS = st.sampled_from([" ", " ", "\n", " ", "　", "\x00", "▁", "'s", "the", "é", "7", ".", "x" * 23])
+FRAGMENTS = st.sampled_from([" ", " ", "\n", "\u00a0", "\u3000", "\x00", "▁", "'s", "the", "é", "7", ".", "x" * 23])
 
 
 @settings(max_examples=300, deadline=None)

@@ -1,12 +1,14 @@
 """The toxicity and quality classifiers: accuracy on held-out rows, and what they may and may not learn from."""
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from laneledger.llm import quality_vote, queries, toxicity
 from laneledger.llm.examples import labelled_texts
@@ -129,6 +131,23 @@ def test_the_vote_is_that_of_the_nearest_examples_by_brute_force(spark):
         assert score == pytest.approx(sum(cosine * label for cosine, label in votes) / sum(c for c, _ in votes))
 
 
+def test_term_weights_are_those_of_counting_word_by_word():
+    texts = [prose(1, 50), "So so so so SO, said 12 Men; so so so", *ODD_TEXTS[3:]]
+    for text, found in zip(texts, quality_vote.term_weights(pa.array(texts))):
+        words, counts = text.encode().split(), np.zeros(quality_vote.COLUMNS)
+        for place, word in enumerate(words):
+            shape = re.sub(rb"(?s)(.)\1+", rb"\1", word.translate(quality_vote.SHAPE_RULE))
+            counts[xxhash.xxh3_64_intdigest(word.lower()) % quality_vote.WORD_COLUMNS] += 1
+            counts[quality_vote.WORD_COLUMNS + xxhash.xxh3_64_intdigest(shape) % quality_vote.SHAPE_COLUMNS] += 1
+            if place and word == words[place - 1]:
+                counts[quality_vote.SAME_AS_LAST] += 1
+            elif any(words[start : start + 3] == words[place - 2 : place + 1] for start in range(place - 2)):
+                counts[quality_vote.IN_REPEATED_PHRASE] += 1
+            else:
+                counts[quality_vote.FRESH] += 1
+        assert found == pytest.approx(np.sqrt(counts / counts.sum()))
+
+
 def test_all_examples_that_tie_have_a_vote():
     text = pa.array(["one two"])
     model = QualityModel(quality_vote.term_weights(text).T, np.ones((4, 1)), np.array([1.0, 0, 0, 0]))
