@@ -2,7 +2,7 @@
 
 It is a least-squares fit with a constant per lane and per week. Lanes may be millions, so their constants are never
 estimated: each lane's means are taken out of its own rows instead, which gives the same effects (Frisch and Waugh,
-1933). What is left has one unknown per calendar week and measure, and only its sums of products reach the driver.
+1933). What is left has one unknown per calendar week and measure, and only its sums of products are gathered.
 """
 
 from collections.abc import Iterator
