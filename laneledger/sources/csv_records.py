@@ -2,18 +2,20 @@
 
 Files are read as lines, so Spark splits them at will, and a split cannot tell whether it begins inside quotes.
 
-1. Every split works out what it would do to the quote state in either case: four numbers.
-2. A prefix scan over these, file by file, finds the records that cross from one split into the next.
-3. Every split joins its own lines into records. One that crosses is completed from the first lines of the following
-   splits. Only those lines are shuffled, and the tasks that fetch them stop reading as soon as they have them.
+1. Every split works out what it would do to the quote state in either case: four numbers. If its first lines would
+   close a record, it keeps them as its *head*.
+2. A prefix scan over these numbers, file by file, finds the records that cross from one split into the next.
+3. Every split joins its own lines into records, and one that crosses is completed from the next split's head.
+
+So the files are read twice and only the heads are shuffled. A third reading is needed only to fetch the middle of a
+record that covers a whole split, or tens of thousands of its lines.
 """
 
-from collections import Counter
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,7 @@ SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A split's first ``skipped`` lines belong to the record that begins at line ``from_line`` of ``from_split``.
-SEAM = np.dtype(
-    [(name, np.int64) for name in ("split", "task", "skipped", "from_split", "from_line")] + [("ends_open", bool)]
-)
+SEAM = np.dtype([(name, np.int64) for name in ("split", "skipped", "from_split", "from_line")] + [("ends_open", bool)])
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,24 +40,27 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(str(path), lineSep="\n").select(*place, F.col("value").cast("binary").alias("line"))
 
 
-def _summaries(lines: DataFrame) -> pa.Table:
-    """The ``summary`` of every split, in file order. Spark's driver holds an entry per split anyway."""
+def _summaries(lines: DataFrame) -> DataFrame:
+    """The ``summary`` of every split, with its ``head`` if that lies within two batches."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = {"task": TaskContext.get().partitionId()}
         for split, pieces in by_split(batches):
-            yield pa.RecordBatch.from_pylist([split | task | summary(pieces)])
+            start = list(itertools.islice(pieces, 2))
+            found = summary(itertools.chain(start, pieces))
+            has_head = split["offset"] > 0 and 0 <= found["closed_at"] < sum(map(len, start))
+            head = pa.array([first_lines(start, found["closed_at"] + 1) if has_head else None], pa.binary())
+            yield pa.RecordBatch.from_pylist([split | found]).append_column("head", head)
 
-    if_quoted = F.when(F.contains("line", F.lit(b'"')), F.col("line"))
-    quotes = lines.select(F.xxhash64("file").alias("file"), "offset", "split", if_quoted.alias("line"))
-    schema = ", ".join(f"{name} long" for name in ("file", "offset", "split", "task", *summary([])))
-    return quotes.mapInArrow(summarise, schema).toArrow().sort_by([("file", "ascending"), ("offset", "ascending")])
+    if_needed = F.when((F.col("offset") > 0) | F.contains("line", F.lit(b'"')), F.col("line"))
+    needed = lines.select(F.xxhash64("file").alias("file"), "offset", "split", if_needed.alias("line"))
+    numbers = ", ".join(f"{name} long" for name in ("file", "offset", "split", *summary([])))
+    return materialize(needed.mapInArrow(summarise, f"{numbers}, head binary"))
 
 
 def find_seams(summaries: pa.Table) -> np.ndarray:
     """Carry the quote state through the splits in order, and return a ``SEAM`` for each."""
     seams = np.zeros(len(summaries), SEAM)
-    seams["split"], seams["task"], sizes = (summaries[name].to_numpy() for name in ("split", "task", "lines"))
+    seams["split"], sizes = summaries["split"].to_numpy(), summaries["lines"].to_numpy()
     steps = (summaries[name].to_pylist() for name in ("file", "opened_afresh", "closed_at", "opened_after"))
     last_file, origin, opened = None, 0, NO_LINE
     for place, (file, opened_afresh, closed_at, opened_after) in enumerate(zip(*steps)):
@@ -92,27 +95,26 @@ def _own_records(lines: DataFrame, seams: np.ndarray) -> DataFrame:
     return lines.mapInArrow(join_lines, schema)
 
 
-def _rests(lines: DataFrame, crossed: np.ndarray) -> DataFrame:
-    """The ``rest`` of each record that goes on beyond the ``split`` in which it begins at ``line_no``."""
-    heads = {split: place for split, *place in crossed[["split", "skipped", "from_split", "from_line"]].tolist()}
-    shared = lines.sparkSession.sparkContext.broadcast((heads, Counter(crossed["task"].tolist())))
+def _long_heads(lines: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """The ``head`` of each ``split`` that has a count of lines."""
 
     def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, per_task = shared.value
-        own = ((split, pieces) for split, pieces in by_split(batches) if split["split"] in wanted)
-        for _ in range(per_task[TaskContext.get().partitionId()]):
-            split, pieces = next(own)
-            count, from_split, from_line = wanted[split["split"]]
-            place = {"split": from_split, "line_no": from_line, "offset": split["offset"]}
-            yield pa.RecordBatch.from_pylist([place | {"text": first_lines(pieces, count)}])
-
-    in_order = F.sort_array(F.collect_list(F.struct("offset", F.col("text").cast("string").alias("text"))))
-    rests = materialize(
-        lines.drop("file")
-        .mapInArrow(read_heads, "split long, line_no long, offset long, text binary")
-        .groupBy("split", "line_no")
-        .agg(F.array_join(in_order["text"], "").alias("rest"))
-    )
+        for split, pieces in by_split(batches):
+            yield pa.RecordBatch.from_pylist([split | {"head": first_lines(pieces, counts[split["split"]])}])
+
+    wanted = lines.where(F.col("split").isin(list(counts))).select("split", "offset", "line")
+    return wanted.mapInArrow(read_heads, "split long, offset long, head binary")
+
+
+def _rests(lines: DataFrame, summaries: DataFrame, crossed: np.ndarray) -> DataFrame:
+    """The ``rest`` of each record that goes on beyond the ``split`` in which it begins at ``line_no``."""
+    seams = lines.sparkSession.createDataFrame(pa.table({name: crossed[name].copy() for name in SEAM.names}))
+    heads = summaries.where(F.isnotnull("head")).select("split", "offset", "head")
+    if lacking := dict(seams.join(heads, "split", "left_anti").select("split", "skipped").collect()):
+        heads = heads.union(_long_heads(lines, lacking))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", F.col("head").cast("string").alias("text"))))
+    by_record = heads.join(seams, "split").groupBy(*named(split="from_split", line_no="from_line"))
+    rests = materialize(by_record.agg(F.array_join(in_order["text"], "").alias("rest")))
     return F.broadcast(rests) if rests.agg(F.sum(F.octet_length("rest"))).first()[0] <= BROADCAST_BYTES else rests
 
 
@@ -128,10 +130,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     if spark.conf.get(SPLIT_COUNT_SETTING, None) is None:
         spark.conf.set(SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
     lines = _lines(spark, path)
-    seams = find_seams(_summaries(lines))
+    summaries = _summaries(lines)
+    # Spark's driver holds an entry for each split anyway.
+    seams = find_seams(summaries.drop("head").toArrow().sort_by([("file", "ascending"), ("offset", "ascending")]))
     records, record, broken = _own_records(lines, seams), F.col("record").cast("string"), F.col("broken")
     if seams["skipped"].any():
-        records = records.join(_rests(lines, seams[seams["skipped"] > 0]), ["split", "line_no"], "left")
+        records = records.join(_rests(lines, summaries, seams[seams["skipped"] > 0]), ["split", "line_no"], "left")
         record, broken = F.concat_ws("", record, "rest"), broken & F.isnull("rest")
     is_header = (F.col("offset") == 0) & (F.col("line_no") == 0)
     return records.select("file", *named(record=without_return(record), broken=broken, is_header=is_header))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laneledger.loading.status_files import load_spreadsheet_exports, quarantined_rows
+from laneledger.sources import csv_records
 from laneledger.sources.csv_files import read_extract, read_lane_files, split_lane_lines, write_extract
-from laneledger.sources.csv_records import find_seams
 from laneledger.sources.csv_splits import first_lines, records_of, summary
 from laneledger.sources.schemas import STATUS_EVENTS
 from laneledger.sources.store import Store
@@ -50,9 +50,9 @@ LINE = st.text('"",,a\r', max_size=5)
 @given(st.lists(st.lists(st.lists(LINE, min_size=1, max_size=3), min_size=1, max_size=3), min_size=1, max_size=6))
 def test_any_lines_in_any_splits_and_batches_give_the_records_of_one_pass(texts):
     splits = [[pa.array(batch, pa.binary()) for batch in split] for split in texts]
-    summaries = [{"file": 0, "split": number, "task": 0, **summary(split)} for number, split in enumerate(splits)]
+    summaries = [{"file": 0, "split": number, **summary(split)} for number, split in enumerate(splits)]
     found = []
-    for split, seam in zip(splits, find_seams(pa.Table.from_pylist(summaries))):
+    for split, seam in zip(splits, csv_records.find_seams(pa.Table.from_pylist(summaries))):
         if seam["skipped"]:
             found[-1] = found[-1][0] + first_lines(split, seam["skipped"]), False
         for records in records_of(split, int(seam["skipped"]), seam["ends_open"]):
@@ -97,7 +97,8 @@ def test_padded_and_short_lines_are_read_without_a_shuffle(spark, spark_settings
         rows.count()
 
 
-def test_a_spreadsheet_export_loses_and_splits_no_message(spark, spark_settings, tmp_path):
+def test_a_spreadsheet_export_loses_and_splits_no_message_in_two_readings(spark, spark_settings, tmp_path, monkeypatch):
+    monkeypatch.delattr(csv_records, "_long_heads")
     # The notes and the unclosed quote are made up for the test.
     records = [
         '1,7,AF,,,2025-03-04,"late\n2,7,AF,,,2025-03-04,,,\n""ok""",NS,01:15.1,,seen,',
