@@ -8,6 +8,7 @@ become the vocabulary; all others keep the zero vector, but still count in the a
 vocabulary's vectors and the softmax are trained together in NumPy. Scoring is one scan without a shuffle.
 """
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -106,6 +107,19 @@ def bags_of(words: Words, vocabulary: np.ndarray) -> Bags:
     return Bags(np.searchsorted(vocabulary, buckets).astype(np.int32), counts / totals[text_of], bounds)
 
 
+def _packed(bags: Bags) -> pa.BinaryArray:
+    """Each bag compressed for gathering. The gaps between its entries are small, and most of its shares are equal."""
+    entries, shares = (np.split(values, bags.bounds[1:-1]) for values in (bags.entries, bags.shares.astype(np.float32)))
+    gaps = (np.diff(own, prepend=0).astype(np.int32) for own in entries)
+    return pa.array([zlib.compress(b"".join(parts)) for parts in zip(gaps, shares)], pa.binary())
+
+
+def _unpacked(packed: pa.ChunkedArray) -> Bags:
+    gaps, shares = zip(*(np.split(np.frombuffer(zlib.decompress(bag), np.int32), 2) for bag in packed.to_pylist()))
+    entries = np.concatenate([own.cumsum(dtype=np.int32) for own in gaps])
+    return Bags(entries, np.concatenate(shares).view(np.float32), ragged.bounds_of(list(map(len, gaps))))
+
+
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's subwords by label. A word counts once per text, so that repeating it proves nothing."""
     counts = np.zeros((2, BUCKETS), np.int32)
@@ -201,21 +215,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     examples = materialize(labelled_texts(docs, labels, training.max_examples))
     vocabulary, contrast = _telling_subwords(examples, training)
-
-    def bag_lists(texts: pa.Array) -> pa.Array:
-        bags = bags_of(split_words(texts, WORD_RULE), vocabulary)
-        cells = pa.StructArray.from_arrays([bags.entries, bags.shares.astype(np.float32)], ["entry", "share"])
-        return ragged.to_lists(cells, bags.bounds)
-
-    bag = per_text(bag_lists, "array<struct<entry: int, share: float>>").alias("bag")
-    sample = examples.select("text_hash", "label", bag).toArrow().sort_by("text_hash")
-    toxic, lists = sample["label"].to_numpy(), sample["bag"].combine_chunks()
+    bag = per_text(lambda texts: _packed(bags_of(split_words(texts, WORD_RULE), vocabulary)), "binary")
+    sample = examples.select("text_hash", "label", bag.alias("bag")).toArrow().sort_by("text_hash")
+    toxic = sample["label"].to_numpy()
     per_label = np.bincount(toxic, minlength=2)
     if not per_label.all():
         return ToxicityModel(vocabulary[:0], np.zeros((0, 1)), np.zeros((1, 2)), np.log1p(per_label))
-    entries, shares = (field.to_numpy() for field in lists.flatten().flatten())
-    bags = Bags(entries, shares, ragged.bounds_of(lists.value_lengths().to_numpy()))
-    return ToxicityModel(vocabulary, *_train(bags, toxic, contrast, training))
+    return ToxicityModel(vocabulary, *_train(_unpacked(sample["bag"]), toxic, contrast, training))
 
 
 def toxic_probabilities(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
