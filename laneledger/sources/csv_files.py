@@ -22,20 +22,20 @@ HEADER_FORMAT = {"escape": '"', "multiLine": "true", "maxColumns": "1000000"}
 REGION_HEADINGS = {"state": "state_name", "origin_st": "state_code", "region": "region_name"}
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add each record's ``fields`` as written. Where a quote is not closed, the next comma ends the field."""
-    record = F.col("record")
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA))
-    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-    return records.select("*", evaluated_once(F.struct(fields.alias("fields"))))
+def _with_fields(records: DataFrame, keep_empty_text: bool = False) -> DataFrame:
+    """Add each record's ``fields``, unquoted and null if empty. Where a quote is not closed, a comma ends the field."""
 
+    def text(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.endswith('"')
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_null = field.isin([""] if keep_empty_text else ["", '""'])
+        return F.when(is_null, None).when(is_quoted, unquoted).otherwise(field)
 
-def _text(field: Column, keep_empty_text: bool = False) -> Column:
-    """What a field says, without its quotes; null if that is nothing."""
-    is_quoted = field.startswith('"') & field.endswith('"')
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_null = field.isin([""] if keep_empty_text else ["", '""'])
-    return F.when(is_null, None).when(is_quoted, unquoted).otherwise(field)
+    record = F.col("record")
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA)), text)
+    plain = F.transform(F.split(record, ","), lambda field: F.when(field != "", field))
+    fields = F.when(record.contains('"'), with_quotes).otherwise(plain)
+    return records.select("*", evaluated_once(F.struct(fields.alias("fields"))))
 
 
 def _refusal(fault: str) -> Column:
@@ -85,7 +85,7 @@ def read_extract(
         is_broken |= F.array_join(F.slice(fields, len(header) + 1, F.size(fields)), "") != ""
     if not keep_broken_lines:
         is_broken |= F.size(fields) <= max(places)
-    own_header = F.transform(F.lit(places), lambda place: F.lower(_text(F.get(fields, place))))
+    own_header = F.transform(F.lit(places), lambda place: F.lower(F.get(fields, place)))
     is_known_header = ~is_broken & (own_header == F.lit([header[place] for place in places]))
     is_row = (
         F.when(F.col("is_header"), F.when(is_known_header, False).otherwise(_refusal("has another header")))
@@ -93,11 +93,10 @@ def read_extract(
         .when(is_broken, True if keep_broken_lines else _refusal("has a broken line"))
         .otherwise(True)
     )
-    texts = (_text(F.get(fields, place), keep_empty_text) for place in places)
-    columns = {field.name: _typed(text, field) for field, text in zip(declared, texts)}
+    columns = {field.name: _typed(F.get(fields, place), field) for field, place in zip(declared, places)}
     if keep_broken_lines:
         columns["broken_line"] = F.when(is_broken, record)
-    return _with_fields(read_records(spark, path)).where(is_row).select(*named(**columns))
+    return _with_fields(read_records(spark, path), keep_empty_text).where(is_row).select(*named(**columns))
 
 
 def as_field(field: StructField) -> Column:
@@ -160,7 +159,7 @@ def read_period_alignment(spark: SparkSession, path: str) -> DataFrame:
 
 def _lane_fields(lines: DataFrame) -> DataFrame:
     records = lines.where(~F.col("line_text").isin("", "\r")).select(without_return("line_text").alias("record"))
-    texts = (_text(F.get("fields", place)).alias(name) for place, name in enumerate(schemas.LANE_FILE_FIELDS.names))
+    texts = (F.get("fields", place).alias(name) for place, name in enumerate(schemas.LANE_FILE_FIELDS.names))
     return _with_fields(records).select(*texts)
 
 

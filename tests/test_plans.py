@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from laneledger.operators import joins
 from laneledger.operators.master import MASTER_SOURCES, PER_LOAD_SOURCES
 from laneledger.plans.catalog import all_queries, queries_in
+from laneledger.sources.csv_files import read_bill_delivery
+from laneledger.sources.schemas import FREIGHT_BILLS
 from laneledger.sources.tables import Tables
 
 QUERIES = all_queries()
@@ -113,6 +115,13 @@ def test_the_bill_rules_stay_short_enough_for_the_jvm_to_compile(spark, spark_se
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_reading_a_bill_delivery_stays_short_enough_too(spark, spark_settings, tmp_path):
+    (tmp_path / "bills.csv").write_text(",".join(FREIGHT_BILLS.names))
+    with spark_settings({"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(read_bill_delivery(spark, tmp_path), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_each_task_keeps_only_its_own_top_moves(spark, tiny_dir):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_cost_moves"](spark, tiny_dir))
 
