@@ -7,8 +7,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from laneledger.sources.schemas import SCHEMAS
-
 # These are rounded to four decimals from doubles, so the last digit may differ.
 LOOSE_COLUMNS = ("mvl_util_impact", "waterfall_check", "waterfall_residual")
 
@@ -16,9 +14,8 @@ LOOSE_COLUMNS = ("mvl_util_impact", "waterfall_check", "waterfall_residual")
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
