@@ -2,13 +2,12 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 import pytest
 
 from laneledger.llm.lexical_search import Ranking, bags_of, rank_documents
 from laneledger.llm.queries import BEST_DOCUMENTS_SQL, best_documents
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, documents, in_order, prose, table, tuples, with_clashing_columns
 
@@ -52,9 +51,6 @@ def test_nothing_to_rank(spark, docs, items):
 
 
 def test_the_query_matches_its_sql(spark, small_dir):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(BEST_DOCUMENTS_SQL).to_arrow_table()
-    assert expected.num_rows
-    assert_same_rows(best_documents(spark, small_dir), expected)
+    found = best_documents(spark, small_dir).toArrow()
+    assert found.num_rows
+    assert_matches_sql(found, BEST_DOCUMENTS_SQL, small_dir)
