@@ -95,9 +95,10 @@ class StoredTable:
         schema = StructType.fromJson(current.schema)
         rows = self._full_copy(current)
         if current.upserts:
-            changes = self._changes(current, current.upserts)
-            all_rows = rows.unionByName(changes.where(~F.col(_REMOVED)), allowMissingColumns=True)
-            rows = _not_replaced(all_rows, changes, current.keys)
+            older, newest = (self._changes(current, part) for part in (current.upserts[:-1], current.upserts[-1:]))
+            rows = rows.unionByName(older.where(~F.col(_REMOVED)), allowMissingColumns=True)
+            # Nothing replaces the newest rows, so they go past the join.
+            rows = _not_replaced(rows, older.union(newest), current.keys).unionByName(newest.where(~F.col(_REMOVED)))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def folders(self) -> list[str]:
