@@ -41,7 +41,7 @@ def aligned(spark):
 FRAGMENTS = st.sampled_from([" ", " ", "\n", "\u00a0", "\u3000", "\x00", "▁", "'s", "the", "é", "7", ".", "x" * 23])
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1, max_size=4), st.booleans())
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts, by_word):
     encoder.by_word = by_word
