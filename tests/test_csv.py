@@ -46,7 +46,7 @@ def read_in_one_go(text: str):
 LINE = st.text('"",,a\r', max_size=5)
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.lists(LINE, min_size=1, max_size=3), min_size=1, max_size=3), min_size=1, max_size=6))
 def test_any_lines_in_any_splits_and_batches_give_the_records_of_one_pass(texts):
     splits = [[pa.array(batch, pa.binary()) for batch in split] for split in texts]
