@@ -10,9 +10,9 @@ from laneledger.functions.columns import evaluated_once, named
 from laneledger.functions.text import matches_whole, without_return
 from laneledger.functions.times import read_date, read_time
 from laneledger.sources import schemas
-from laneledger.sources.csv_records import lines_after_header, read_records
+from laneledger.sources.csv_records import QUOTED_FIELD, lines_after_header, read_records
 
-FIELD_AND_COMMA = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+FIELD_AND_COMMA = f"({QUOTED_FIELD}|[^,]*+),"
 BLANK_RECORD = '(?:"")?+(?:,(?:"")?+)*+'
 
 # Spreadsheets pad lines with empty fields; no amount of them may stop a load.

@@ -1,13 +1,16 @@
 """Finding the records of CSV files of any size in parallel, although a quoted field may hold any lines.
 
-Files are read as lines, so Spark splits them at will, and a split cannot tell whether it begins inside quotes.
+Files are read as lines, so Spark splits them at will. In most files every line is a whole record, be it padded, short
+or quoted. One scan finds these *plain* files, and they are then read with built-in functions and no shuffle.
+
+In the other files, a split cannot tell whether it begins inside quotes.
 
 1. Every split works out what it would do to the quote state in either case: four numbers. If its first lines would
    close a record, it keeps them as its *head*.
 2. A prefix scan over these numbers, file by file, finds the records that cross from one split into the next.
 3. Every split joins its own lines into records, and one that crosses is completed from the next split's head.
 
-So the files are read twice and only the heads are shuffled. A third reading is needed only to fetch the middle of a
+These steps read the files twice and shuffle only the heads. One more reading is needed only to fetch the middle of a
 record that covers a whole split, or tens of thousands of its lines.
 """
 
@@ -16,16 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
-from laneledger.functions.text import without_return
+from laneledger.functions.text import matches_whole, without_return
 from laneledger.session import materialize
 from laneledger.sources.csv_splits import EARLIER, NO_LINE, by_split, first_lines, records_of, summary
 
 SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
+# The possessive forms keep Java's matcher from running out of stack on a long field.
+QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f'(?:{QUOTED_FIELD}|[^",][^,]*+|)'
+WHOLE_RECORD = rf"(?:{_FIELD},)*+{_FIELD}\r?"
+
+# If one of so many first lines is no whole record, such lines are too common for a search for plain files to pay.
+FIRST_LINES = 1000
+
 # Up to this size, the ends of the records that cross splits are sent to the tasks. Beyond it all records are joined.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -118,6 +129,39 @@ def _rests(lines: DataFrame, summaries: DataFrame, crossed: np.ndarray) -> DataF
     return F.broadcast(rests) if rests.agg(F.sum(F.octet_length("rest"))).first()[0] <= BROADCAST_BYTES else rests
 
 
+def _joined_records(lines: DataFrame) -> DataFrame:
+    summaries = _summaries(lines)
+    # Spark's driver holds an entry for each split anyway.
+    seams = find_seams(summaries.drop("head").toArrow().sort_by([("file", "ascending"), ("offset", "ascending")]))
+    records, record, broken = _own_records(lines, seams), F.col("record").cast("string"), F.col("broken")
+    if seams["skipped"].any():
+        records = records.join(_rests(lines, summaries, seams[seams["skipped"] > 0]), ["split", "line_no"], "left")
+        record, broken = F.concat_ws("", record, "rest"), broken & F.isnull("rest")
+    return _as_records(records, record, broken, is_header=(F.col("offset") == 0) & (F.col("line_no") == 0))
+
+
+def _as_records(rows: DataFrame, record: Column, broken: Column, is_header: Column) -> DataFrame:
+    return rows.select("file", *named(record=without_return(record), broken=broken, is_header=is_header))
+
+
+def _is_fragment() -> Column:
+    text = F.col("line").cast("string")
+    return text.contains('"') & ~matches_whole(text, WHOLE_RECORD)
+
+
+def _irregular_files(lines: DataFrame, is_header: Column) -> list[str]:
+    """The files that are not plain. A plain file has no fragment, and its first line and no other ``is_header``."""
+    place = F.when(F.col("offset") == 0, F.monotonically_increasing_id())
+    marks = lines.select("file", *named(place=place, is_header=is_header, is_fragment=_is_fragment()))
+    has_one_header = (F.count_if("is_header") == 1) & F.min_by("is_header", "place").eqNullSafe(True)
+    files = (
+        marks.where(F.isnotnull("place") | F.col("is_header") | F.col("is_fragment"))
+        .groupBy("file")
+        .agg((has_one_header & ~F.bool_or("is_fragment")).alias("is_plain"))
+    )
+    return [row.file for row in files.where(~F.col("is_plain")).collect()]
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of the files as written, less its line end, with its ``file`` and whether it ``is_header``.
 
@@ -129,16 +173,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     if spark.conf.get(SPLIT_COUNT_SETTING, None) is None:
         spark.conf.set(SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    lines = _lines(spark, path)
-    summaries = _summaries(lines)
-    # Spark's driver holds an entry for each split anyway.
-    seams = find_seams(summaries.drop("head").toArrow().sort_by([("file", "ascending"), ("offset", "ascending")]))
-    records, record, broken = _own_records(lines, seams), F.col("record").cast("string"), F.col("broken")
-    if seams["skipped"].any():
-        records = records.join(_rests(lines, summaries, seams[seams["skipped"] > 0]), ["split", "line_no"], "left")
-        record, broken = F.concat_ws("", record, "rest"), broken & F.isnull("rest")
-    is_header = (F.col("offset") == 0) & (F.col("line_no") == 0)
-    return records.select("file", *named(record=without_return(record), broken=broken, is_header=is_header))
+    lines, line = _lines(spark, path), F.col("line")
+    if_first = F.when(F.monotonically_increasing_id() == 0, line)
+    first_seen = lines.select(*named(line=if_first, is_fragment=_is_fragment())).take(FIRST_LINES)
+    if not first_seen or any(row.is_fragment for row in first_seen):
+        return _joined_records(lines)
+    is_header = line.eqNullSafe(F.lit(first_seen[0].line))
+    irregular = _irregular_files(lines, is_header)
+    # Spark tests a file's name before it opens the file, so neither kind is read for the other's sake.
+    is_irregular = F.col("file").isin(irregular)
+    plain = _as_records(lines.where(~is_irregular), line.cast("string"), F.lit(False), is_header)
+    return plain.union(_joined_records(lines.where(is_irregular))) if irregular else plain
 
 
 def lines_after_header(spark: SparkSession, path: str) -> DataFrame:

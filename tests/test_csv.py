@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laneledger.functions.text import matches_whole
 from laneledger.loading.status_files import load_spreadsheet_exports, quarantined_rows
 from laneledger.sources import csv_records
 from laneledger.sources.csv_files import read_extract, read_lane_files, split_lane_lines, write_extract
@@ -87,16 +88,56 @@ def test_every_written_file_has_one_header(spark, tmp_path, count):
     assert file.read_text().split() == ["id", *map(str, range(count))]
 
 
-def test_padded_and_short_lines_are_read_without_a_shuffle(spark, spark_settings, tmp_path):
+def test_padded_and_short_lines_are_read_without_a_shuffle_or_python(spark, spark_settings, tmp_path):
     (tmp_path / "padded.csv").write_bytes(b"a,b,c,,\r\n" + b'1,"2",3,,,,\r\n4\r\n,,,,\r\n' * 500)
     with spark_settings(splits_of(2000)):
         rows = read_extract(spark, tmp_path, THREE_TEXTS, keep_broken_lines=True)
         assert bag(rows) == bag([("1", "2", "3", None), ("4", None, None, None)] * 500)
-        assert "Exchange" not in executed_plan(rows)
-    with pytest.raises(PySparkException, match="padded.csv is no longer split"):
+        assert not re.search("Exchange|Arrow|Python", executed_plan(rows))
+    assert rows.count() == 1000
+
+
+def test_records_of_several_lines_are_not_read_over_other_splits_than_were_scanned(spark, spark_settings, tmp_path):
+    (tmp_path / "wrapped.csv").write_bytes(b"a,b,c\n" + b'1,"2\n",3\n' * 500)
+    with spark_settings(splits_of(2000)):
+        rows = read_extract(spark, tmp_path, THREE_TEXTS)
+    with pytest.raises(PySparkException, match="wrapped.csv is no longer split"):
         rows.count()
 
 
+def test_every_short_line_is_a_whole_record_exactly_if_one_pass_says_so(spark):
+    lines = ["".join(line) for size in range(8) for line in itertools.product('",a\r', repeat=size)]
+    lines.append('"' + 'x""' * 50_000 + '",' + "y," * 50_000)
+    is_whole = matches_whole("line", csv_records.WHOLE_RECORD)
+    found = spark.createDataFrame(pa.table({"line": lines})).where(is_whole).toArrow()["line"].to_pylist()
+    assert set(found) == {line for line in lines if not next(read_in_one_go(f"{line}\n"))[1]}
+
+
+def test_only_the_irregular_files_of_a_delivery_leave_the_plain_path(spark, spark_settings, tmp_path, monkeypatch):
+    plain = {"largest.csv": "a,b,c\n" + '1,"2,",3\n' * 1500, "a [1] 5%.csv": 'a,b,c\n\n 12" ,\n', "b.csv": "a,b,c\n"}
+    irregular = {
+        "wrapped é [2] 5%.csv": "a,b,c\n" + '1,"2\na,b,c\n",3\n' * 300,
+        "unclosed.csv": 'a,b,c\n1,"2,3\n4,5,6\n',
+        "header twice.csv": "a,b,c\n" + "1,2,3\n" * 500 + "a,b,c\n",
+        "header second.csv": "1,2,3\na,b,c\n",
+        "other header.csv": "A,B,C,,\n1,2,3\n",
+    }
+    for name, text in (plain | irregular | {"empty.csv": ""}).items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = [
+        (name, record.decode(), broken, number == 0)
+        for name, text in (plain | irregular).items()
+        for number, (record, broken) in enumerate(read_in_one_go(text))
+    ]
+    joined, join_records = [], csv_records._joined_records
+    monkeypatch.setattr(csv_records, "_joined_records", lambda lines: joined.append(lines) or join_records(lines))
+    file_name = F.url_decode(F.substring_index("file", "/", -1))
+    with spark_settings(splits_of(2000)):
+        assert bag(csv_records.read_records(spark, tmp_path).withColumn("file", file_name)) == bag(expected)
+        (tmp_path / "largest.csv").unlink()
+        assert set(bag(joined[0].select(file_name))) == {(name,) for name in irregular}
+
+
 def test_a_spreadsheet_export_loses_and_splits_no_message_in_two_readings(spark, spark_settings, tmp_path, monkeypatch):
     monkeypatch.delattr(csv_records, "_long_heads")
     # The notes and the unclosed quote are made up for the test.
