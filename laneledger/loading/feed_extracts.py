@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
+from laneledger.functions.rules import fails
 from laneledger.loading.staging import CLOSED_FEEDS, CURRENT_FEEDS
 from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.operators.feeds import ACCRUAL, LINE_HAUL, STOCK_TRANSFER, Feed, feeds_of
@@ -66,7 +67,8 @@ def stage_extracts(
 
     ``extracts`` are named by their feeds. Feeds that are not delivered stay as they are. The rows of names that
     are no feed of these years replace ``set_aside``, as ``unknown_feed``. If any extract lacks a heading of its
-    layout, the error names all that are missing and nothing is written.
+    layout, the error names all that are missing and nothing is written. The feeds of both years are staged in one
+    step, so an unreadable value or a stop leaves all of them as they were.
     """
     known = {feed.name: feed for feed in feeds_of(years) if feed.name in extracts}
     layouts = {name: layout_of(known[name]) if name in known else _guessed_layout(extracts[name]) for name in extracts}
@@ -81,12 +83,15 @@ def stage_extracts(
         nothing = staging.spark.read.schema(FREIGHT_BILLS).parquet()
         return reduce(DataFrame.union, (as_staged(name, extracts[name], layouts[name]) for name in names), nothing)
 
+    parts = {}
     for part, year in zip((CLOSED_FEEDS, CURRENT_FEEDS), years):
         table, names = staging.table(part), [name for name, feed in known.items() if feed.year == year]
         if not table.exists():
-            table.replace(delivered(names))
+            parts[part] = delivered(names)
         elif names:
-            table.replace(table.read().where(~F.col("feed").isin(names)).union(delivered(names)))
+            parts[part] = table.read().where(fails(F.col("feed").isin(names))).union(delivered(names))
+    # These go first, so that a staged delivery has never lost its other rows.
     unknown = set_aside.replace(delivered([name for name in extracts if name not in known]))
+    staging.replace_together(parts)
     staged = staging.read_all().where(F.col("feed").isin(list(known)))
     return staged.withColumn("outcome", F.lit("staged")).union(unknown.withColumn("outcome", F.lit("unknown_feed")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import or_zero, total
+from laneledger.functions.rules import fails
 from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.operators.feeds import from_feeds
 from laneledger.sources.csv_files import read_bill_delivery
@@ -22,10 +23,9 @@ CLOSED_FEEDS, CURRENT_FEEDS = "closed_feeds", "current_feeds"
 
 
 def stage_bills(staging: Store, bills: DataFrame, years: YearPair = YEARS) -> None:
-    """Fill the staging store with ``bills``: for the first time, or anew when a year has closed."""
+    """Fill the staging store with ``bills`` in one step: for the first time, or anew when a year has closed."""
     is_current = from_feeds(years, year=years.current)
-    staging.table(CLOSED_FEEDS).replace(bills.where(~is_current))
-    staging.table(CURRENT_FEEDS).replace(bills.where(is_current))
+    staging.replace_together({CLOSED_FEEDS: bills.where(fails(is_current)), CURRENT_FEEDS: bills.where(is_current)})
 
 
 def open_staging(spark: SparkSession, data_dir: str, years: YearPair = YEARS) -> Store:
@@ -38,7 +38,7 @@ def open_staging(spark: SparkSession, data_dir: str, years: YearPair = YEARS) ->
     current = staging.table(CURRENT_FEEDS).read()
     closed = staging.table(CLOSED_FEEDS).read() if staging.table(CLOSED_FEEDS).exists() else current.limit(0)
     if not closed.where(is_current).union(current.where(~is_current)).isEmpty():
-        # A split that was stopped halfway has left the feeds of the past year in both tables.
+        # A feed that both tables hold is taken from the closed one alone.
         moved = [row.feed for row in closed.select("feed").distinct().collect()]
         stage_bills(staging, closed.union(current.where(~F.col("feed").isin(moved))), years)
     return staging

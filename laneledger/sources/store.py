@@ -10,20 +10,20 @@ import itertools
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laneledger.session import scratch_folder
+from laneledger.session import concurrently, scratch_folder
 from laneledger.sources.files import Folder
 from laneledger.sources.key_filter import KeyFilter
 from laneledger.sources.layout import Layout
 from laneledger.sources.schemas import PARTITION_COLUMNS
 
-_BATCH, _REMOVED = "_batch", "_removed"
+_BATCH, _REMOVED, _COMMITS = "_batch", "_removed", "_commits"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -31,6 +31,7 @@ class Manifest:
     """One state of a table: a full copy and the upserts since, oldest first, and the catalog views of it.
 
     Once single partitions have been rewritten, ``partitions`` names the folder of each, and ``full_copy`` the last.
+    A state with a ``commit`` counts only once the table's store has a mark of that name.
     """
 
     number: int
@@ -43,6 +44,7 @@ class Manifest:
     views: Sequence[str] = ()
     partitions: dict[str, str] | None = None
     file_layout: dict = dataclasses.field(default_factory=dict)
+    commit: str | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -175,10 +177,7 @@ class StoredTable:
         self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None, **file_layout
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back. Further arguments are those of ``Layout``."""
-        current = self._current()
-        number, views = (current.number + 1, current.views) if current else (1, ())
-        written, schema = self._write(rows, number, Layout(partition_by, **file_layout)), rows.schema.jsonValue()
-        self._publish(Manifest(number, stamp, schema, [*partition_by], written, views=views, file_layout=file_layout))
+        self._publish(self._new_copy(rows, partition_by, stamp, file_layout))
         return self.read()
 
     def upsert(
@@ -216,6 +215,12 @@ class StoredTable:
         finished = {f"{self.folder}/{name}" for name in written if int(name[:10]) <= current.number}
         return sorted(finished.difference(self.folders()).union(self.partition_paths(in_use=False)))
 
+    def _new_copy(self, rows: DataFrame, partition_by: Sequence[str], stamp: str | None, file_layout: dict) -> Manifest:
+        current = self._current()
+        number, views = self._last_seen + 1, current.views if current else ()
+        written, schema = self._write(rows, number, Layout(partition_by, **file_layout)), rows.schema.jsonValue()
+        return Manifest(number, stamp, schema, [*partition_by], written, views=views, file_layout=file_layout)
+
     def _full_copy(self, current: Manifest) -> DataFrame:
         def read(folder: str, kept: list[str] | None) -> DataFrame:
             rows = self.spark.read.schema(StructType.fromJson(current.schema)).parquet(f"{self.folder}/{folder}")
@@ -253,9 +258,11 @@ class StoredTable:
     def _current(self) -> Manifest | None:
         while self._manifests.has(f"{self._last_seen + 1:010d}.json"):
             self._last_seen += 1
-        if not self._last_seen:
-            return None
-        return Manifest(**json.loads(self._manifests.read_text(f"{self._last_seen:010d}.json")))
+        for number in range(self._last_seen, 0, -1):
+            state = Manifest(**json.loads(self._manifests.read_text(f"{number:010d}.json")))
+            if not state.commit or self._manifests.has(f"../../{_COMMITS}/{state.commit}"):
+                return dataclasses.replace(state, number=self._last_seen)
+        return None
 
     def _publish(self, manifest: Manifest) -> None:
         self._manifests.create_text(f"{manifest.number:010d}.json", json.dumps(dataclasses.asdict(manifest)))
@@ -320,6 +327,17 @@ class Store:
         stored = self.table(name).replace(rows, partition_by=PARTITION_COLUMNS.get(name, ()), stamp=stamp)
         return as_view(stored, name)
 
+    def replace_together(self, contents: Mapping[str, DataFrame]) -> None:
+        """Replace several tables so that, wherever it stops, either all of them have changed or none."""
+        tables, commit = {name: self.table(name) for name in contents}, uuid.uuid4().hex
+        copies = concurrently(self.spark, lambda name: tables[name]._new_copy(contents[name], (), None, {}), tables)
+        for table, copy in zip(tables.values(), copies):
+            table._publish(dataclasses.replace(copy, commit=commit))
+        Folder(self.spark, f"{self.folder}/{_COMMITS}").create_text(commit, "")
+        for table, copy in zip(tables.values(), copies):
+            for view in copy.views:
+                table._point(view)
+
     def publish_once(self, name: str, build: Callable[[], DataFrame], *, stamp: str) -> DataFrame:
         """Like ``publish``, but keep a table that a run with the same stamp has finished."""
         return self.open(name) if self.table(name).stamp() == stamp else self.publish(name, build(), stamp=stamp)
