@@ -8,7 +8,8 @@ agree in both are a *class* and score alike for every item, be they copies or no
 3. Each class is scored once, through an inverted index of the items, and a task keeps only its best per item.
 4. The winning classes alone are expanded into their members, by ascending ``doc_id``.
 
-The index is broadcast, so items are taken in blocks of bounded size. No text is shuffled or stored.
+The index is broadcast, so items are scored in blocks of bounded size. The other steps need only the items' vocabulary,
+which grows far more slowly: all blocks whose terms fit in one broadcast share them. No text is shuffled or stored.
 """
 
 import math
@@ -37,6 +38,9 @@ CLASS_KEY = ["bag_hash", "length_factor", "bag"]
 BLOCK_BYTES, BYTES_PER_ITEM = 8 * 1024 * 1024, 64
 CELLS_AT_ONCE = 500_000
 
+# Room for over a million different terms.
+VOCABULARY_BYTES = 16 * 1024 * 1024
+
 
 class Ranking(NamedTuple):
     """How many documents an item gets, and BM25's ``k1`` in tenths and ``b`` in hundredths."""
@@ -55,10 +59,18 @@ class ItemIndex(NamedTuple):
     item_count: int
 
 
+def _term_numbers(words: Words, vocabulary: pa.BinaryArray) -> np.ndarray:
+    """Each word's place in the vocabulary, or -1. The hash table is built of the words, which are a bounded few."""
+    spellings = pc.index_in(vocabulary, value_set=words.spellings).fill_null(-1).to_numpy()
+    numbers = np.full(len(words.spellings), -1, np.int32)
+    numbers[spellings[spellings >= 0]] = np.flatnonzero(spellings >= 0)
+    return numbers[words.codes]
+
+
 def bags_of(texts: pa.Array, vocabulary: pa.BinaryArray) -> pa.StructArray:
     """Each text's ``n_terms``, and its ``bag``: the bytes of a ``BAG_ENTRY`` per term of the vocabulary, in order."""
     words, width = split_words(texts, TERM_RULE), max(len(vocabulary), 1)
-    terms = pc.index_in(words.spellings, value_set=vocabulary).fill_null(-1).to_numpy()[words.codes]
+    terms = _term_numbers(words, vocabulary)
     cells, counts = np.unique((ragged.owners(words.bounds) * width + terms)[terms >= 0], return_counts=True)
     entries = np.empty(len(cells), BAG_ENTRY)
     entries["term"], entries["count"] = cells % width, counts
@@ -80,11 +92,18 @@ def _document_frequencies(bags: DataFrame, term_count: int) -> np.ndarray:
     return frequencies
 
 
-def _index_items(terms: Words, frequencies: np.ndarray, document_count: int) -> ItemIndex:
+def _term_weights(frequencies: np.ndarray, document_count: int) -> np.ndarray:
     rarities = ((2 * document_count + 2) / (2 * holders + 1) for holders in frequencies.tolist())
-    weights = np.array([math.floor(1000 * math.log(rarity)) for rarity in rarities], np.int64)
+    return np.array([math.floor(1000 * math.log(rarity)) for rarity in rarities], np.int64)
+
+
+def _terms_of(items: pa.Table) -> Words:
+    return split_words(items["text"].combine_chunks(), TERM_RULE)
+
+
+def _index_items(terms: Words, vocabulary: pa.BinaryArray, weights: np.ndarray) -> ItemIndex:
     item_count = max(len(terms.counts()), 1)
-    uses = terms.codes.astype(np.int64) * item_count + ragged.owners(terms.bounds)
+    uses = _term_numbers(terms, vocabulary).astype(np.int64) * item_count + ragged.owners(terms.bounds)
     cells, repeats = np.unique(uses, return_counts=True)
     term, item = np.divmod(cells, item_count)
     return ItemIndex(np.searchsorted(term, np.arange(len(weights) + 1)), item, repeats * weights[term], item_count)
@@ -147,10 +166,22 @@ def _members(bags: DataFrame, winners: DataFrame, count: int) -> DataFrame:
     return _first(members, count, "class_id").drop("rank")
 
 
-def _search_block(docs: DataFrame, items: pa.Table, ranking: Ranking) -> DataFrame:
-    spark, terms = docs.sparkSession, split_words(items["text"].combine_chunks(), TERM_RULE)
-    vocabulary = spark.sparkContext.broadcast(terms.spellings)
-    reduced = per_text(lambda texts: bags_of(texts, vocabulary.value), "n_terms long, bag binary").alias("reduced")
+def _winning_classes(classes: DataFrame, index: ItemIndex, item_ids: pa.ChunkedArray, ranking: Ranking) -> DataFrame:
+    """The best classes for each ``item`` of one block, with their ``score`` and its ``item_id``."""
+    shared = broadcast_record(classes.sparkSession, index)
+    leaders = classes.mapInArrow(
+        lambda batches: _leading_classes(batches, shared(), ranking),
+        f"item long, score long, doc_id {id_type_of(classes)}, class_id long",
+    )
+    names = classes.sparkSession.createDataFrame(pa.table({"item": np.arange(len(item_ids)), "item_id": item_ids}))
+    winners = look_up(_first(leaders, ranking.top, "item", F.desc("score")), names, "item", "inner")
+    return materialize(winners.select("item", "item_id", "score", "class_id"))
+
+
+def _search(docs: DataFrame, vocabulary: pa.BinaryArray, blocks: list[DataFrame], ranking: Ranking) -> DataFrame:
+    """The ranks for blocks of items whose terms are all in the vocabulary, from one scan of the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    reduced = per_text(lambda texts: bags_of(texts, shared.value), "n_terms long, bag binary").alias("reduced")
     # The numbers are fixed by being stored, so a repeated task cannot change them.
     row = F.monotonically_increasing_id().alias("row")
     bags = materialize(docs.select("doc_id", reduced).select("doc_id", "reduced.*", row), compression="zstd")
@@ -159,22 +190,22 @@ def _search_block(docs: DataFrame, items: pa.Table, ranking: Ranking) -> DataFra
     relative_length = F.expr(f"({ranking.b_percent} * n_terms * {document_count}L) div {all_terms or 1}L")
     bags = bags.where(F.length("bag") > 0).withColumn("length_factor", 100 - ranking.b_percent + relative_length)
     bags = bags.withColumn("bag_hash", F.xxhash64("length_factor", "bag"))
-    frequencies = _document_frequencies(bags, len(terms.spellings))
-    index = broadcast_record(spark, _index_items(terms, frequencies, document_count))
-
+    weights = _term_weights(_document_frequencies(bags, len(vocabulary)), document_count)
     classes = bags.groupBy(*CLASS_KEY).agg(*named(doc_id=F.min("doc_id"), class_id=F.min("row")))
-    leaders = classes.mapInArrow(
-        lambda batches: _leading_classes(batches, index(), ranking),
-        f"item long, score long, doc_id {id_type_of(docs)}, class_id long",
-    )
-    winners = materialize(_first(leaders, ranking.top, "item", F.desc("score")).select("item", "score", "class_id"))
+    if len(blocks) > 1:
+        classes = materialize(classes, compression="zstd")
+
+    def winners_of(number: int) -> DataFrame:
+        items = blocks[number].toArrow()
+        own = _winning_classes(classes, _index_items(_terms_of(items), vocabulary, weights), items["item_id"], ranking)
+        return own.withColumn("item", F.col("item") * len(blocks) + number)
+
+    winners = reduce(DataFrame.union, map(winners_of, range(len(blocks))))
     expanded = look_up(_members(bags, winners, ranking.top), winners, "class_id", "inner")
-    item_ids = spark.createDataFrame(pa.table({"item": np.arange(len(items)), "item_id": items["item_id"]}))
-    ranked = _first(expanded, ranking.top, "item", F.desc("score")).join(item_ids, "item")
-    return ranked.select("item_id", "rank", "doc_id", "score")
+    return _first(expanded, ranking.top, "item", F.desc("score")).select("item_id", "rank", "doc_id", "score")
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The different items, in as many blocks as it takes to keep each within ``block_bytes`` and one item."""
     items = materialize(items.select("item_id", F.col("text").cast("string")).distinct())
     size, count = F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_PER_ITEM, 1
@@ -183,12 +214,29 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         loads = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("load"))
         heaviest = loads.agg(F.max("load")).first()[0] or 0
         if heaviest <= block_bytes:
-            return (items.where(block == number).toArrow() for number in range(count))
+            return [items.where(block == number) for number in range(count)]
         count = math.ceil(count * 1.1 * heaviest / block_bytes)
 
 
+def _shared_scans(blocks: list[DataFrame], vocabulary_bytes: int) -> Iterator[tuple[pa.BinaryArray, list[DataFrame]]]:
+    """Runs of the blocks, each after its vocabulary. Only that of a single block can exceed ``vocabulary_bytes``."""
+    vocabulary, sharing = pa.array([], pa.binary()), []
+    for block in blocks:
+        own = _terms_of(block.select("text").toArrow()).spellings
+        joint = pa.concat_arrays([vocabulary, own]).unique()
+        if sharing and joint.nbytes > vocabulary_bytes:
+            yield vocabulary, sharing
+            joint, sharing = own, []
+        vocabulary, sharing = joint, [*sharing, block]
+    yield vocabulary, sharing
+
+
 def rank_documents(
-    docs: DataFrame, items: DataFrame, ranking: Ranking = Ranking(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    ranking: Ranking = Ranking(),
+    block_bytes: int = BLOCK_BYTES,
+    vocabulary_bytes: int = VOCABULARY_BYTES,
 ) -> DataFrame:
     """The best documents for each item (``item_id``, ``text``): ``item_id``, ``rank`` from 1, ``doc_id``, ``score``.
 
@@ -200,4 +248,5 @@ def rank_documents(
     gives no rows. Every row of ``docs`` is a document, a repeated one too. Items that repeat count once, and
     different texts under one id, or none, are ranked each by itself. No other column is read, so none can clash.
     """
-    return reduce(DataFrame.union, (_search_block(docs, block, ranking) for block in _item_blocks(items, block_bytes)))
+    scans = _shared_scans(_item_blocks(items, block_bytes), vocabulary_bytes)
+    return reduce(DataFrame.union, (_search(docs, vocabulary, blocks, ranking) for vocabulary, blocks in scans))

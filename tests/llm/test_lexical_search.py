@@ -38,6 +38,23 @@ def test_ranks_equal_those_of_scoring_everything(spark, block_bytes):
     assert tuples(found) == in_order(brute_force.best_documents(docs, items))
 
 
+@pytest.mark.parametrize("vocabulary_bytes, is_one_scan", [(10_000, True), (1, False)])
+def test_blocks_share_a_scan_while_their_terms_fit_together(spark, vocabulary_bytes, is_one_scan):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            texts_read.add(len(batch))
+            yield batch
+
+    docs, items = [(seed, prose(seed, 30)) for seed in range(40)], [(seed, prose(seed, 5)) for seed in range(4)]
+    corpus = documents(spark, docs, 1)
+    corpus = corpus.mapInArrow(counted, corpus.schema)
+    found = rank_documents(corpus, benchmark(spark, items), block_bytes=200, vocabulary_bytes=vocabulary_bytes)
+    assert tuples(found) == in_order(brute_force.best_documents(docs, items))
+    assert (texts_read.value == len(docs)) == is_one_scan
+
+
 def test_tied_classes_give_their_members_by_ascending_id(spark):
     docs = [(number, ["red x", "hen y", "other z"][number % 3]) for number in range(3000)]
     found = tuples(rank_documents(documents(spark, docs), benchmark(spark, [(1, "red hen")]), Ranking(top=5)))
