@@ -2,21 +2,28 @@
 
 A rule's key is its host followed by its path. A URL has one candidate key for each form that rules take (so
 many host labels, so many path characters), and the candidates of all pages are the cascade's universe. The
-pages are therefore read twice, and never shuffled. Only built-in functions are used.
+pages are therefore read twice, and not shuffled. Only built-in functions are used.
+
+A list that is too long for one cascade is taken in parts. All parts but the last see nothing of a page but its URL,
+and keep only the URLs that one of their rules fits.
 """
 
 import math
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.llm.bloom import build_cascade
 from laneledger.llm.frames import unpack_row, whole_row
+from laneledger.operators.joins import is_small, look_up
 from laneledger.session import checkpoint, materialize
+from laneledger.sources.key_filter import KeyFilter
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+URL_PARTS = ["host", "path"]
 
 # What DNS and browsers permit. These bound the forms that rules can take.
 MOST_LABELS, LONGEST_PATH = 127, 2083
@@ -67,6 +74,23 @@ def _best_fit(urls: DataFrame, url_count: int, listed: DataFrame) -> Column:
     return F.array_max(F.transform(F.filter(candidates, is_listed.contains), fit))
 
 
+def _with_earlier_fits(urls: DataFrame, url_count: int, parts: list[DataFrame]) -> DataFrame:
+    """Add the ``best`` fit among these parts of the list. Hardly any page without one is shuffled."""
+    unfitted = {"best": F.lit(None)}
+    if not parts:
+        return urls.withColumns(unfitted)
+
+    def fitted(part: DataFrame) -> DataFrame:
+        if_any = F.explode(F.array_compact(F.array(_best_fit(urls, url_count, part))))
+        return materialize(urls.select(*URL_PARTS, if_any.alias("best")))
+
+    fits = materialize(reduce(DataFrame.union, map(fitted, parts)).groupBy(URL_PARTS).agg(F.max("best").alias("best")))
+    if is_small(fits):
+        return look_up(urls, fits, URL_PARTS)
+    may_fit = KeyFilter(fits.select(URL_PARTS))
+    return may_fit(urls).join(fits, URL_PARTS, "left").unionByName(may_fit.others(urls).withColumns(unfitted))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, rules_per_pass: int = 2_000_000) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, ``rule`` and ``verdict`` under ``rules`` (host, path, verdict).
 
@@ -76,17 +100,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, rules_
     is null and the verdict is ``unlisted``. Every row is judged, and ``pages`` must give the same rows each time.
 
     Rules without host or verdict are ignored, a null path is empty, and malformed rules are refused. A list of
-    over ``rules_per_pass`` takes several passes over the pages, which bounds the filters that tasks are sent.
+    over ``rules_per_pass`` takes several passes over the URLs, which bounds the filters that tasks are sent.
 
     A URL may be of any length, an empty table stays empty, and an added column replaces the caller's of its name.
     """
     listed = checkpoint(_listed_keys(rules))
     passes, url_count = max(math.ceil(listed.count() / rules_per_pass), 1), pages.count()
     host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
-    urls = pages.select(whole_row(), _lower_ascii(host).alias("host"), path.alias("path"), F.lit(None).alias("best"))
-    for number in range(passes):
-        urls = materialize(urls) if number else urls
-        shard = listed.where(F.pmod(F.hash("key"), F.lit(passes)) == number)
-        urls = urls.withColumn("best", F.greatest("best", _best_fit(urls, url_count, shard)))
+    urls = pages.select(whole_row(), _lower_ascii(host).alias("host"), path.alias("path"))
+    *earlier, last = (listed.where(F.pmod(F.hash("key"), F.lit(passes)) == number) for number in range(passes))
+    best = F.greatest("best", _best_fit(urls, url_count, last))
+    urls = _with_earlier_fits(urls, url_count, earlier).withColumn("best", best)
     verdict = F.when(F.col("best.blocks"), BLOCK).when(~F.col("best.blocks"), ALLOW).otherwise(unlisted)
     return unpack_row(urls, "host", "path", F.col("best.key").alias("rule"), verdict.alias("verdict"))

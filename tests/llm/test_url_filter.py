@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from laneledger.llm import queries
+from laneledger.llm import queries, url_filter
 from laneledger.llm.bloom import build_cascade
 from laneledger.llm.url_filter import judge_urls
+from laneledger.operators import joins
+from laneledger.session import materialize
 from tests.llm import brute_force
 from tests.llm.builders import (
     ODD_TEXTS,
@@ -58,8 +60,11 @@ def test_the_longest_rule_of_a_host_or_its_parents_wins(spark):
     assert_own_columns_survive(judged, "host")
 
 
-def test_a_long_list_in_several_passes_matches_brute_force(spark):
-    chance = random.Random(5)
+@pytest.mark.parametrize("rules_per_pass, broadcast_limit", [(250, joins.BROADCAST_LIMIT_BYTES), (150, -1)])
+def test_a_long_list_matches_brute_force_and_no_page_is_copied(spark, monkeypatch, rules_per_pass, broadcast_limit):
+    chance, written = random.Random(5), set()
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(url_filter, "materialize", lambda rows: written.update(rows.columns) or materialize(rows))
 
     def host():
         return ".".join(chance.choices("abcdefghijkl", k=chance.randint(2, 4)))
@@ -69,8 +74,9 @@ def test_a_long_list_in_several_passes_matches_brute_force(spark):
 
     listed = [(host(), path(), chance.choice(["allow", "block"])) for _ in range(400)]
     urls = [f"http://{host()}{path()}" for _ in range(2000)]
-    judged = judge_urls(pages(spark, urls), rules(spark, listed), rules_per_pass=250)
+    judged = judge_urls(pages(spark, urls), rules(spark, listed), rules_per_pass=rules_per_pass)
     assert tuples(judged, *JUDGED) == in_order((url, *brute_force.url_verdict(url, listed)) for url in urls)
+    assert written == {"host", "path", "best"}
 
 
 def test_a_cascade_is_exact_where_its_first_level_is_not(spark):
