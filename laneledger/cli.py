@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +69,11 @@ def _list_queries() -> None:
 
 
 def _list_superseded(store: Store) -> None:
-    for name in store.names():
-        for folder in store.table(name).superseded():
-            print(folder)
+    folders = [folder for name in store.names() for folder in store.table(name).superseded()]
+    with suppress(FileNotFoundError):
+        folders += CostingLedger(store).superseded()
+    for folder in folders:
+        print(folder)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -148,6 +148,23 @@ class CostingLedger:
         self._apply(journal)
         return True
 
+    def superseded(self) -> list[str]:
+        """The folders that may be expired: earlier ledgers, this one's old totals, and the totals of finished batches.
+
+        A finished batch's marks are not among them, as they keep it from counting twice.
+        """
+
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in Folder(self.spark, folder).names()]
+
+        folders = [opening for opening in inside(f"{self.results.folder}/_ledgers") if opening < self.ledger.folder]
+        for table in self.ledger.names():
+            folders += self.ledger.table(table).superseded()
+        for journal in inside(f"{self.ledger.folder}/_batches"):
+            if Folder(self.spark, journal).has(DONE):
+                folders += inside(journal)
+        return folders
+
     def _read(self, table: str) -> DataFrame:
         return self.ledger.table(table).read()
 

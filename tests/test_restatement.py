@@ -46,6 +46,20 @@ def assert_costing_of(store: Store, folder, bills, lines) -> None:
         assert_matches_sql(store.table(name).read(), equivalent_sql(name), data_dir)
 
 
+def test_what_is_listed_for_expiry_holds_nothing_in_use(spark, ledger, tmp_path, capsys):
+    earlier = tmp_path / "out" / "_ledgers" / "0000000000"
+    earlier.mkdir()
+    ledger.restate("late", batch(spark, goods=[goods(5, week=30)]))
+    ledger.ledger.table("weekly_goods").compact()
+    main(["superseded", "--output", ledger.results.folder], spark)
+    listed = capsys.readouterr().out.split()
+    current = earlier.with_name("0000000001")
+    old_totals = sorted(current.glob("weekly_goods/000000000[12]-*"))
+    assert listed == [str(folder) for folder in (earlier, *old_totals, current / "_batches/batch-late/weekly_goods")]
+    tables = [store.table(name) for store in (ledger.results, ledger.ledger) for name in store.names()]
+    assert not any(folder in file for table in tables for file in table.read().inputFiles() for folder in listed)
+
+
 def test_a_row_counts_while_any_copy_supports_it(spark, ledger, tmp_path, monkeypatch):
     again = [BILLS[3], TRANSFER, bill("cancelled", 8, week=2), bill("odd week", 4, "X-B", week=54)]
     plans, write = [], DataFrame.write.fget
