@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
@@ -267,6 +267,19 @@ def assign_shards(
     return unpack_row(placed, F.col("shard").cast("int").alias("shard"), "slot")
 
 
+def shard_edges(sharded: DataFrame, links: Column | None = None) -> DataFrame:
+    """How well any assignment keeps neighbours together: each ``shard``'s ``inner_edges`` and ``cut_edges``.
+
+    Two rows have an edge for each of the ``links`` that they share, and a cut edge counts for both of its shards.
+    A shard without links is not listed. No pair is formed, and a link has at most one count per shard.
+    """
+    keys, holders = F.array_distinct(F.array_compact(equal_texts() if links is None else links)), F.col("count")
+    tallies = sharded.select("shard", F.explode(keys).alias("link")).groupBy("link", "shard").count()
+    tallies = tallies.withColumn("apart", F.sum(holders).over(Window.partitionBy("link")) - holders)
+    inner, cut = F.shiftright(holders * (holders - 1), 1), holders * F.col("apart")
+    return tallies.groupBy("shard").agg(*named(inner_edges=F.sum(inner), cut_edges=F.sum(cut)))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the rows of ``assign_shards`` to a new folder: a ``shard=N`` folder each, with files in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")

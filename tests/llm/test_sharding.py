@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from laneledger.llm.queries import shard_manifest
-from laneledger.llm.sharding import NO_SHARD, Applications, Propagation, admitted_shares, assign_shards, write_shards
+from laneledger.llm.sharding import (
+    NO_SHARD, Applications, Propagation, admitted_shares, assign_shards, shard_edges, write_shards,
+)
 from tests.llm.builders import (
     ODD_TEXTS, assert_own_columns_survive, documents, in_order, stored, table, tuples, with_clashing_columns,
 )
@@ -68,6 +70,17 @@ def test_full_shards_trade_the_documents_of_a_link_graph(spark):
     assert cut_edges((edge, shard) for edges, shard in tuples(result, "edges", "shard") for edge in edges) < 600
 
 
+def test_the_edges_of_each_shard_are_those_counted_pair_by_pair(spark):
+    chance, inner, cut = random.Random(4), Counter(), Counter()
+    rows = [(chance.randrange(4), chance.choices([None, *range(9)], k=chance.randrange(4))) for _ in range(90)]
+    for (one, own), (other, theirs) in itertools.combinations(rows, 2):
+        for shard in {one, other}:
+            (inner if one == other else cut)[shard] += len({*own} & {*theirs} - {None})
+    sharded = table(spark, [*rows, (7, None)], shard=pa.int32(), keys=pa.list_(pa.int64()))
+    found = shard_edges(with_clashing_columns(sharded), F.col("keys"))
+    assert tuples(found) == [(shard, inner[shard], cut[shard]) for shard in range(4)]
+
+
 def test_quotas_go_to_the_greatest_gains_and_count_leavers():
     # Both shards are full, so the first can send only the three that the second sends back.
     rows = [(0, 1, 3, 2), (0, 1, 0, 4), (0, NO_SHARD, 0, 4), (1, 0, 1, 3), (1, NO_SHARD, 0, 7)]
