@@ -131,7 +131,9 @@ def freshness(stored: StoredTable) -> DataFrame:
     session = stored.spark.newSession()
     settings = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
     for name, value in (stored.spark.conf.getAll | settings).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Spark's core settings cannot be changed in a running session; those of file systems can.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     # It finds a column's statistics by position, so it must be given all of the files' columns.
     files = session.read.parquet(*partitions, recursiveFileLookup=True)
     figures = named(last_updated=F.max(CLOCK), master_rows=F.count("*"), rows_with_order=F.count("order_number"))
