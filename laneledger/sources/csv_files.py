@@ -110,21 +110,30 @@ def as_field(field: StructField) -> Column:
     return F.when(value.isNull(), "").otherwise(text)
 
 
-def write_extract(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
-    """Write CSV files with headers to a new folder: text as it is, times in whole UTC seconds.
+def write_records(records: DataFrame, header: str, folder: str, line_end: str = "\n", one_file: bool = False) -> None:
+    """Write a column of finished records to a new folder, in files that each begin with the header.
 
-    Spark's CSV writer is not used, as it turns each line feed inside a field into ``line_end``.
+    For ``one_file``, the records are still made in parallel. Its writer only passes them on, and holds none.
     """
-    header, line = ",".join(rows.columns), F.concat_ws(",", *map(as_field, rows.schema))
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
     # Without the generator, Spark would number rows that are in memory before it deals them out to files.
-    lines = rows.select(evaluated_once(F.struct(line.alias("line"))))
+    lines = records.toDF("line").select(evaluated_once(F.struct("line")))
+    if one_file:
+        lines = lines.repartition(1)
     lines = lines.select(F.concat(F.when(opens_file, header + line_end).otherwise(""), "line"))
-    if rows.isEmpty():
-        lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    if records.isEmpty():
+        lines = records.sparkSession.range(1, numPartitions=1).select(F.lit(header))
     lines.write.option("maxRecordsPerFile", 0).text(str(folder), lineSep=line_end)
 
 
+def write_extract(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
+    """Write CSV files with headers to a new folder: text as it is, times in whole UTC seconds.
+
+    Spark's CSV writer is not used, as it turns each line feed inside a field into ``line_end``.
+    """
+    write_records(rows.select(F.concat_ws(",", *map(as_field, rows.schema))), ",".join(rows.columns), folder, line_end)
+
+
 def read_bill_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """A delivery of finance's extracts, with the columns of ``freight_bills``."""
     return read_extract(spark, folder, schemas.FREIGHT_BILLS, keep_empty_text=True)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from laneledger.functions.text import matches_whole
 from laneledger.loading.status_files import load_spreadsheet_exports, quarantined_rows
 from laneledger.sources import csv_records
-from laneledger.sources.csv_files import read_extract, read_lane_files, split_lane_lines, write_extract
+from laneledger.sources.csv_files import read_extract, read_lane_files, split_lane_lines, write_extract, write_records
 from laneledger.sources.csv_splits import first_lines, records_of, summary
 from laneledger.sources.schemas import STATUS_EVENTS
 from laneledger.sources.store import Store
@@ -172,3 +172,12 @@ def test_one_large_lane_file_is_read_by_many_tasks(spark, spark_settings, tmp_pa
         assert_same_rows(rows, split_lane_lines(landed(spark, lines).lane_file_lines))
         assert len(bag(rows.select(F.spark_partition_id()))) > 10
         assert "Exchange" not in executed_plan(rows)
+
+
+@pytest.mark.parametrize("count", [0, 1000])
+def test_records_from_many_tasks_go_into_one_file_under_one_header(spark, tmp_path, count):
+    records = spark.range(count, numPartitions=5).selectExpr("id || ',x'")
+    write_records(records, "a,b", tmp_path / "out", line_end="\r\n", one_file=True)
+    (written,) = (tmp_path / "out").glob("part-*")
+    header, *lines, rest = written.read_bytes().decode().split("\r\n")
+    assert (header, sorted(lines), rest) == ("a,b", sorted(f"{number},x" for number in range(count)), "")
