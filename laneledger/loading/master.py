@@ -19,7 +19,13 @@ from laneledger.functions.rules import first_label
 from laneledger.loading.arrivals import arrived_rows
 from laneledger.loading.upserts import swap_rows
 from laneledger.operators.joins import look_up, thin_out
-from laneledger.operators.master import MASTER_SOURCES, PER_LOAD_SOURCES, master_of, shipment_master
+from laneledger.operators.master import (
+    MASTER_SOURCES,
+    PER_LOAD_SOURCES,
+    master_of,
+    shipment_master,
+    with_current_messages,
+)
 from laneledger.session import materialize
 from laneledger.sources.files import Folder
 from laneledger.sources.layout import Layout
@@ -41,13 +47,20 @@ def store_master(stored: StoredTable, tables: Tables, stamp: str | None = None,
 
 
 def apply_changes(
-    stored: StoredTable, tables: Tables, new_loads: DataFrame, *new_rows: DataFrame, stamp: str | None = None
+    stored: StoredTable,
+    tables: Tables,
+    new_loads: DataFrame,
+    *new_rows: DataFrame,
+    stamp: str | None = None,
+    only_messages: bool = False,
 ) -> DataFrame:
     """Rebuild the loads that a batch touches, swap all their rows in one step, and return the stored rows.
 
     :param tables: the sources as they are now, with the batch in them.
     :param new_loads: the batch's rows of ``loads``.
     :param new_rows: its rows of any other table that names loads, such as status messages.
+    :param only_messages: no source but ``status_events`` has changed since the rows were stored. What the other
+        sources say of the loads is then read from these rows.
     """
     mentions = reduce(
         DataFrame.union,
@@ -56,7 +69,11 @@ def apply_changes(
     )
     change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
     touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
-    swap_rows(stored, look_up(master_of(tables, touched), touched, LOAD_ID, "inner"), [LOAD_ID], touched, stamp)
+    if only_messages:
+        rows = with_current_messages(stored.read(), tables.status_events, touched)
+    else:
+        rows = look_up(master_of(tables, touched), touched, LOAD_ID, "inner")
+    swap_rows(stored, rows, [LOAD_ID], touched, stamp)
     return stored.read()
 
 
@@ -83,5 +100,6 @@ def update_master(stored: StoredTable, tables: Tables, *, rebuild: bool = False)
         invoices = new["freight_bills"].select("invoice_number")
         charges = thin_out(tables.price_charges, invoices)
         new["freight_bills"] = look_up(charges, invoices, "invoice_number", "left_semi")
+    only_messages = new.keys() == {"status_events"}
     new_loads = new.pop("loads", tables.loads.limit(0))
-    return apply_changes(stored, tables, new_loads, *new.values(), stamp=stamp)
+    return apply_changes(stored, tables, new_loads, *new.values(), stamp=stamp, only_messages=only_messages)

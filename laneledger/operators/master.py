@@ -78,11 +78,9 @@ def shipment_master(tables: Tables) -> DataFrame:
     summarised = tables.loads.withColumns({"packages": loads.measured_packages(), "activity": loads.newest_activity()})
     summarised = summarised.select("*", "activity.*", *named(**loads.package_totals(F.col("packages"))))
     accounts = invoices.load_gl_account(tables.price_charges, tables.freight_bills)
-    reported = spread(_reported(tables), *LATE_REASONS)
-    rows = assemble(_load_rows(summarised, tables, *ONE_ROW_PARTS), reported, accounts)
+    rows = assemble(_load_rows(summarised, tables, *ONE_ROW_PARTS), _message_rows(tables.status_events), accounts)
 
-    fields = {name: f"{name}.status_reason_code" for name in LATE_REASONS}
-    fields |= {name: f"region.{name}" for name in addresses.NO_REGION}
+    fields = {name: f"region.{name}" for name in addresses.NO_REGION}
     fields |= {name: f"cost_center.{name}" for name in ("reporting_cc", "reporting_dc")}
     for end in SIDES:
         fields |= {f"{end}_{name}": f"{end}.{name}" for name in ADDRESS_FIELDS}
@@ -104,7 +102,7 @@ def counted_master(tables: Tables, *sources: str, **fields: Sequence[str]) -> Da
     the ``origin`` and ``dest`` fields that are asked for. Of the ``ONE_ROW_PARTS``, it has those in ``sources``.
     """
     tables.require("loads", "load_addresses", "status_events", "fiscal_days", "facilities", *sources)
-    rows = assemble(_load_rows(tables.loads, tables, *sources), _reported(tables))
+    rows = assemble(_load_rows(tables.loads, tables, *sources), _reported(tables.status_events))
     parts = address_parts.address_parts(tables, fields)
     rows = rows.join(address_parts.part_counts(parts, tables.facilities), LOAD_ID)
     for end, names in fields.items():
@@ -138,6 +136,21 @@ def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
     return shipment_master(narrowed.replace(freight_bills=thin_out(tables.freight_bills, invoice_numbers)))
 
 
+def with_current_messages(master: DataFrame, events: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that a new build would give the ``chosen`` loads, if only ``events`` differ from what ``master`` had.
+
+    ``chosen`` is a written table with one row per load, and its other columns are added. The master repeats all else
+    that it knows of a load for each pair of late reasons, so the rows of one pair stand for the other sources.
+    """
+    thin, reasons = thinning_by(chosen.select(LOAD_ID)), F.struct(*LATE_REASONS)
+    earlier, reported = thin(master), _message_rows(thin(events))
+    one_pair = earlier.groupBy(LOAD_ID).agg(F.min(reasons).alias("reasons")).join(chosen, LOAD_ID)
+    unchanged = F.struct(*(name for name in MASTER_COLUMNS if name not in reported.columns))
+    rows = earlier.select(LOAD_ID, *named(reasons=reasons, unchanged=unchanged))
+    rows = rows.join(assemble(one_pair, reported), [LOAD_ID, "reasons"])
+    return rows.select("*", "unchanged.*").select(*MASTER_COLUMNS, *chosen.drop(LOAD_ID).columns)
+
+
 def end_rows(endpoints: DataFrame, end: str) -> DataFrame:
     """The addresses at one end of loads, under the master's column names."""
     return endpoints.where(at_end(end)).select(LOAD_ID, *named(**{f"{end}_{name}": name for name in ADDRESS_FIELDS}))
@@ -163,10 +176,17 @@ def _load_rows(load_records: DataFrame, tables: Tables, *sources: str) -> DataFr
     return assemble(rows.hint("merge"), *(ONE_ROW_PARTS[source](getattr(tables, source)) for source in sources))
 
 
-def _reported(tables: Tables) -> DataFrame:
+def _reported(events: DataFrame) -> DataFrame:
     """Each load's milestones and, as lists, its different late reason codes, from one pass over the messages."""
     reasons = {
         name: F.collect_set(F.when(F.col("detail_code") == tracking.LATE_STAGES[stage], F.struct("status_reason_code")))
         for name, stage in LATE_REASONS.items()
     }
-    return tracking.reported_milestones(tables.status_events, *named(**reasons))
+    return tracking.reported_milestones(events, *named(**reasons))
+
+
+def _message_rows(events: DataFrame) -> DataFrame:
+    """All master columns that come from status messages, in a row per load and pair of late reasons."""
+    codes = {name: F.col(f"{name}.status_reason_code") for name in LATE_REASONS}
+    rows = spread(_reported(events).withColumns(codes), *LATE_REASONS)
+    return rows.select(*(name for name in rows.columns if name in MASTER_COLUMNS))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.times import utc_time
 from laneledger.loading import master_search
-from laneledger.loading.master import LAYOUT, apply_changes, store_master
+from laneledger.loading.master import LAYOUT, apply_changes, store_master, update_master
 from laneledger.operators import joins, reports
 from laneledger.operators.master import shipment_master
 from laneledger.operators.reports import REFERENCE_NUMBERS
 from laneledger.sources.store import StoredTable
 from laneledger.sources.tables import Tables
-from tests.builders import bag
+from tests.builders import add_file, address, bag, event, load, write_tables
 from tests.compare import assert_same_rows
 from tests.test_plans import plan_of
 
@@ -45,6 +45,19 @@ def stored(spark, tmp_path):
     return table
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all rows that go into stored tables during the test."""
+    plans, write = [], StoredTable._write
+
+    def noting_the_plan(table, rows, *rest):
+        plans.append(plan_of(rows, "formatted"))
+        return write(table, rows, *rest)
+
+    monkeypatch.setattr(StoredTable, "_write", noting_the_plan)
+    return plans
+
+
 def test_a_batch_too_large_to_broadcast_rewrites_only_its_own_periods(spark, small_dir, tmp_path, monkeypatch):
     tables, stored = Tables.in_folder(spark, small_dir), StoredTable(spark, tmp_path)
     loads, events, is_early = tables.loads, tables.status_events, F.col("last_updated") < utc_time("2025-12-01")
@@ -99,3 +112,29 @@ def test_freshness_comes_from_the_footers_of_the_current_partitions(spark, store
     stored.compact()
     assert is_from_footers()
     assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_new_messages_reach_the_master_without_reading_the_other_sources(
+    spark, tmp_path, monkeypatch, written_plans, broadcast_limit
+):
+    def late(load_id: str, code: str, *reasons: str | None) -> list[dict]:
+        return [event(load_id, code, f"2025-03-0{len(reasons)}", status_reason_code=reason) for reason in reasons]
+
+    folder = write_tables(
+        tmp_path / "in",
+        loads=[load(load_id, drop_earliest="2025-03-01") for load_id in "11234"],
+        load_addresses=[address(load_id, "shipper", state_province="AA") for load_id in "11234"],
+        status_events=late("1", "AF", None, "A") + late("1", "X1", "B", "C") + late("3", "AF", "A", "B"),
+    )
+    stored = StoredTable(spark, tmp_path / "master")
+    update_master(stored, Tables.in_folder(spark, folder))
+    written_plans.clear()
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    for messages in (late("1", "AF", "D") + late("2", "X1", "A") + late("9", "AF", "A"), late("2", "X1", None, "B")):
+        add_file(folder, "status_events", messages)
+        rows = update_master(stored, Tables.in_folder(spark, folder))
+    assert_same_rows(rows.drop("change_kind"), shipment_master(Tables.in_folder(spark, folder)))
+    kinds = {("1", "replaced"): 24, ("2", "replaced"): 3, ("3", "kept"): 2, ("4", "kept"): 1}
+    assert bag(rows, "master_bol_id", "change_kind") == kinds
+    assert written_plans and not any("load_addresses" in plan for plan in written_plans)
