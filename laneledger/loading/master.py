@@ -42,7 +42,7 @@ LAYOUT = Layout(("fiscal_year", "fiscal_period"), sorted_by=LOAD_ID, clock="last
 
 def store_master(stored: StoredTable, tables: Tables, stamp: str | None = None, layout: Layout = LAYOUT) -> DataFrame:
     """Build the master in full, in place of whatever was stored, and return the stored rows."""
-    rows = shipment_master(tables).withColumn("change_kind", F.lit("kept"))
+    rows = shipment_master(tables, count_first=True).withColumn("change_kind", F.lit("kept"))
     return stored.replace(rows, stamp=stamp, **layout._asdict())
 
 

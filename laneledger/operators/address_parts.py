@@ -3,6 +3,7 @@
 A load has a master row for every combination of six kinds of *parts*: shipper and consignee addresses, the sites
 at either end, and the states and cost centres delivered to. Reports only need to count them. The master needs the
 combinations, and gets them in *cells* of bounded size, so that a load with very many is spread over many tasks.
+Loads that are known not to be *crowded* need no cells: their few addresses are gathered in one shuffle.
 """
 
 import itertools
@@ -176,3 +177,55 @@ def with_addresses(rows: DataFrame, tables: Tables, fields: Sequence[str]) -> Da
     cells = F.expr(f"explode(sequence(0L, ifnull(strides[{len(KINDS)}] - 1, 0)))")
     joined = assemble(rows, grids).withColumn("cell", cells).repartition(tasks, *cell).join(combined, cell)
     return spread(joined.withColumns({kind: F.when(F.col("by_truckload"), F.col(kind)) for kind in SITES}), *SITES)
+
+
+def crowded_loads(load_addresses: DataFrame) -> DataFrame:
+    """The loads whose addresses would have more combinations than a cell holds, if they differed in all their parts."""
+    counts = (F.count_if(at_end(end)).alias(end) for end in SIDES)
+    most_parts = (at_least_one("origin" if kind.startswith("origin") else "dest").cast("double") for kind in KINDS)
+    counted = addresses.load_endpoints(load_addresses).groupBy(LOAD_ID).agg(*counts)
+    return counted.where(math.prod(most_parts) > ROWS_PER_CELL).select(LOAD_ID)
+
+
+def _gathered(tables: Tables, fields: Sequence[str]) -> DataFrame:
+    """One row per load, with a list of its parts of each kind. Sites and regions are not yet looked up."""
+    codes = tables.facilities.select(F.col("loc_code").alias("location_code")).dropna().distinct()
+    centers = addresses.with_cost_center(codes, tables.facilities).groupBy("location_code")
+    centers = centers.agg(F.collect_set("cost_center").alias("centers"))
+    endpoints = look_up(addresses.load_endpoints(tables.load_addresses), centers, "location_code")
+    lists = {end: F.collect_list(F.when(at_end(end), F.col("address"))) for end in SIDES}
+    lists["centers"] = F.collect_list(F.when(at_end("dest"), F.col("centers")))
+    parts = {f"{end}_site": F.arrays_zip(*named(site_name=f"{end}.site_name", zip=f"{end}.zip")) for end in SIDES}
+    parts |= {"region": F.col("dest.state"), "cost_center": F.flatten("centers")}
+    gathered = endpoints.withColumn("address", F.struct(*fields)).groupBy(LOAD_ID).agg(*named(**lists))
+    return gathered.select(LOAD_ID, *SIDES, *(F.array_distinct(values).alias(kind) for kind, values in parts.items()))
+
+
+def _combined(rows: DataFrame) -> DataFrame:
+    """``spread`` for the short lists of all kinds in one step: the digits of a combination's number pick its parts."""
+    lengths = [at_least_one(F.array_size(kind)).cast("long") for kind in KINDS]
+    *strides, count = itertools.accumulate(lengths, operator.mul, initial=F.lit(1))
+    picks = {
+        kind: F.get(kind, (F.call_function("div", F.col("number"), stride) % length).cast("int"))
+        for kind, stride, length in zip(KINDS, strides, lengths)
+    }
+    return rows.withColumn("number", F.explode(F.sequence(F.lit(0), count - 1))).withColumns(picks).drop("number")
+
+
+def with_few_addresses(rows: DataFrame, tables: Tables, fields: Sequence[str]) -> DataFrame:
+    """``with_addresses`` for tables without ``crowded_loads``. Rows that are dealt out by load stay where they are."""
+
+    def describe(rows: DataFrame, kind: str, key: str, lookup: DataFrame, unknown: dict, has_part: Column) -> DataFrame:
+        records = lookup.fillna(unknown).select("key", F.struct(*unknown).alias("record"))
+        record = F.coalesce("record", F.struct(*(F.lit(text).alias(name) for name, text in unknown.items())))
+        found = look_up(rows.withColumn("key", F.col(key)), records, "key")
+        return found.withColumn(kind, F.when(has_part, record)).drop("key", "record")
+
+    rows = rows.join(_gathered(tables, fields), LOAD_ID)
+    rows = rows.withColumns({kind: F.when(F.col("by_truckload"), F.col(kind)) for kind in SITES})
+    rows = _combined(rows).where("origin.state IS NOT NULL OR dest.state IS NOT NULL")
+    plants = addresses.plants_by_name(tables.facilities).withColumnRenamed("site_name", "key")
+    for kind in SITES:
+        rows = describe(rows, kind, f"{kind}.site_name", plants, addresses.NO_PLANT, F.isnotnull(kind))
+    regions = tables.state_regions.withColumnRenamed("state_code", "key")
+    return describe(rows, "region", "region", regions, addresses.NO_REGION, F.isnotnull("dest"))

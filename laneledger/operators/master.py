@@ -20,7 +20,7 @@ from laneledger.operators.address_parts import at_least_one
 from laneledger.operators.addresses import SIDES, at_end
 from laneledger.operators.calendar import with_fiscal_day
 from laneledger.operators.grouping import spread
-from laneledger.operators.joins import assemble, is_small, thin_out, thinning_by
+from laneledger.operators.joins import assemble, is_small, look_up, thin_out, thinning_by
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
 from laneledger.sources.tables import Tables
@@ -72,9 +72,24 @@ LATE_REASONS = {"p_late_reason": "pickup", "d_late_reason": "delivery"}
 ONE_ROW_PARTS = {"load_references": references.reference_pivot, "price_charges": invoices.latest_invoice}
 
 
-def shipment_master(tables: Tables) -> DataFrame:
-    """All columns of the master, for loads with a state at either end. It is one lazy plan at every size."""
+def shipment_master(tables: Tables, *, count_first: bool = False) -> DataFrame:
+    """All columns of the master, for loads with a state at either end. It is one lazy plan at every size.
+
+    :param count_first: count each load's addresses now, in a job of its own. Only the crowded loads are then cut
+        into cells, which spares all others several shuffles. The rows are the same.
+    """
     tables.require(*MASTER_SOURCES)
+    if not count_first:
+        return _master_rows(tables, few_addresses=False)
+    crowded = materialize(address_parts.crowded_loads(tables.load_addresses))
+    if crowded.isEmpty():
+        return _master_rows(tables, few_addresses=True)
+    # A load without addresses has no rows.
+    others = tables.replace(load_addresses=look_up(tables.load_addresses, crowded, LOAD_ID, "left_anti"))
+    return _master_rows(others, few_addresses=True).union(master_of(tables, crowded))
+
+
+def _master_rows(tables: Tables, few_addresses: bool) -> DataFrame:
     summarised = tables.loads.withColumns({"packages": loads.measured_packages(), "activity": loads.newest_activity()})
     summarised = summarised.select("*", "activity.*", *named(**loads.package_totals(F.col("packages"))))
     accounts = invoices.load_gl_account(tables.price_charges, tables.freight_bills)
@@ -91,7 +106,8 @@ def shipment_master(tables: Tables) -> DataFrame:
         "lane_description": F.concat(origin, F.lit(" to "), destination),
         "cost_per_mile": positive_ratio("total_invoice_amount", "distance_miles"),
     }
-    rows = address_parts.with_addresses(rows, tables, ADDRESS_FIELDS).withColumns(derived)
+    with_addresses = address_parts.with_few_addresses if few_addresses else address_parts.with_addresses
+    rows = with_addresses(rows, tables, ADDRESS_FIELDS).withColumns(derived)
     return rows.selectExpr(*(f"{fields[name]} AS {name}" if name in fields else name for name in MASTER_COLUMNS))
 
 

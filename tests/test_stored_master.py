@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from laneledger.functions.times import utc_time
 from laneledger.loading import master_search
 from laneledger.loading.master import LAYOUT, apply_changes, store_master, update_master
-from laneledger.operators import joins, reports
-from laneledger.operators.master import shipment_master
+from laneledger.operators import address_parts, joins, reports
+from laneledger.operators.master import core_view, shipment_master
 from laneledger.operators.reports import REFERENCE_NUMBERS
+from laneledger.plans.sql import equivalent_sql
 from laneledger.sources.store import StoredTable
 from laneledger.sources.tables import Tables
 from tests.builders import add_file, address, bag, event, load, write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_plans import plan_of
 
 LOADS = 60_000
@@ -138,3 +139,18 @@ def test_new_messages_reach_the_master_without_reading_the_other_sources(
     kinds = {("1", "replaced"): 24, ("2", "replaced"): 3, ("3", "kept"): 2, ("4", "kept"): 1}
     assert bag(rows, "master_bol_id", "change_kind") == kinds
     assert written_plans and not any("load_addresses" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("rows_per_cell, has_cells", [(10**12, False), (20, True)])
+def test_a_full_build_makes_cells_only_for_crowded_loads(
+    spark, hostile_dir, tmp_path, monkeypatch, written_plans, rows_per_cell, has_cells
+):
+    monkeypatch.setattr(address_parts, "ROWS_PER_CELL", rows_per_cell)
+    tables = Tables.in_folder(spark, hostile_dir)
+    assert_same_rows(store_master(StoredTable(spark, tmp_path), tables).drop("change_kind"), shipment_master(tables))
+    assert ["strides" in plan for plan in written_plans] == [has_cells]
+
+
+def test_some_columns_of_a_master_that_was_counted_first_can_be_read_alone(spark, hostile_dir):
+    counted = shipment_master(Tables.in_folder(spark, hostile_dir), count_first=True)
+    assert_matches_sql(core_view(counted), equivalent_sql("shipment_master"), hostile_dir)
