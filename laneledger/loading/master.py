@@ -72,7 +72,7 @@ def apply_changes(
     if only_messages:
         rows = with_current_messages(stored.read(), tables.status_events, touched)
     else:
-        rows = look_up(master_of(tables, touched), touched, LOAD_ID, "inner")
+        rows = look_up(master_of(tables, touched, count_first=True), touched, LOAD_ID, "inner")
     swap_rows(stored, rows, [LOAD_ID], touched, stamp)
     return stored.read()
 

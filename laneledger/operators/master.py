@@ -145,11 +145,12 @@ def sources_of(tables: Tables, chosen: DataFrame) -> Tables:
     return thinned if is_small(ids) else thinned.replace(loads=thinned.loads.join(ids, LOAD_ID, "left_semi"))
 
 
-def master_of(tables: Tables, chosen: DataFrame) -> DataFrame:
+def master_of(tables: Tables, chosen: DataFrame, *, count_first: bool = False) -> DataFrame:
     """The master rows of the ``chosen`` loads. The bills are thinned out too, by these loads' invoice numbers."""
     narrowed = sources_of(tables, chosen)
     invoice_numbers = materialize(narrowed.price_charges.select("invoice_number").dropna().distinct())
-    return shipment_master(narrowed.replace(freight_bills=thin_out(tables.freight_bills, invoice_numbers)))
+    bills = thin_out(tables.freight_bills, invoice_numbers)
+    return shipment_master(narrowed.replace(freight_bills=bills), count_first=count_first)
 
 
 def with_current_messages(master: DataFrame, events: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -154,3 +154,14 @@ def test_a_full_build_makes_cells_only_for_crowded_loads(
 def test_some_columns_of_a_master_that_was_counted_first_can_be_read_alone(spark, hostile_dir):
     counted = shipment_master(Tables.in_folder(spark, hostile_dir), count_first=True)
     assert_matches_sql(core_view(counted), equivalent_sql("shipment_master"), hostile_dir)
+
+
+def test_a_batch_makes_no_cells_for_a_crowded_load_that_it_leaves_alone(spark, tmp_path, written_plans):
+    stops = [address("1", "consignee", state_province="AA", city=str(number)) for number in range(15)]
+    stops += [address("2", "consignee", state_province=state) for state in ("AA", "AA", "BB", None)]
+    tables = Tables.in_folder(spark, write_tables(tmp_path / "in", loads=[load("1"), load("2")], load_addresses=stops))
+    stored, is_new = StoredTable(spark, tmp_path / "master"), F.col("master_bol_id") == "2"
+    store_master(stored, tables.replace(loads=tables.loads.where(~is_new)))
+    rows = apply_changes(stored, tables, tables.loads.where(is_new))
+    assert bag(rows, "master_bol_id", "change_kind") == {("1", "kept"): 15, ("2", "inserted"): 3 * 3}
+    assert ["strides" in plan for plan in written_plans] == [True, False]
