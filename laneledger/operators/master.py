@@ -92,22 +92,36 @@ def shipment_master(tables: Tables, *, count_first: bool = False) -> DataFrame:
 def _master_rows(tables: Tables, few_addresses: bool) -> DataFrame:
     summarised = tables.loads.withColumns({"packages": loads.measured_packages(), "activity": loads.newest_activity()})
     summarised = summarised.select("*", "activity.*", *named(**loads.package_totals(F.col("packages"))))
-    accounts = invoices.load_gl_account(tables.price_charges, tables.freight_bills)
-    rows = assemble(_load_rows(summarised, tables, *ONE_ROW_PARTS), _message_rows(tables.status_events), accounts)
+    parts = {
+        "load": _load_rows(summarised, tables),
+        **{source: part(getattr(tables, source)) for source, part in ONE_ROW_PARTS.items()},
+        "messages": _message_rows(tables.status_events),
+        "account": invoices.load_gl_account(tables.price_charges, tables.freight_bills),
+    }
 
     fields = {name: f"region.{name}" for name in addresses.NO_REGION}
     fields |= {name: f"cost_center.{name}" for name in ("reporting_cc", "reporting_dc")}
     for end in SIDES:
         fields |= {f"{end}_{name}": f"{end}.{name}" for name in ADDRESS_FIELDS}
         fields |= {f"{end}_{name}": f"{end}_site.{name}" for name in addresses.NO_PLANT}
+    if few_addresses:
+        # Every join copies the row. Packed into a record, a part is copied in one piece and not column by column.
+        for record, part in parts.items():
+            own = [name for name in part.columns if name in MASTER_COLUMNS and name != LOAD_ID]
+            fields |= {name: f"{record}.{name}" for name in own}
+            parts[record] = part.withColumn(record, F.struct(*own)).drop(*own)
+        rows = address_parts.with_few_addresses(assemble(*parts.values()), tables, ADDRESS_FIELDS)
+    else:
+        rows = address_parts.with_addresses(assemble(*parts.values()), tables, ADDRESS_FIELDS)
+
     origin, destination = (F.concat(f"{end}.city", F.lit(", "), f"{end}.state") for end in SIDES)
+    amount, miles = (fields.get(name, name) for name in ("total_invoice_amount", "distance_miles"))
     derived = {
         "lane_state_to_state": lane_name("origin.state", "dest.state"),
         "lane_description": F.concat(origin, F.lit(" to "), destination),
-        "cost_per_mile": positive_ratio("total_invoice_amount", "distance_miles"),
+        "cost_per_mile": positive_ratio(amount, miles),
     }
-    with_addresses = address_parts.with_few_addresses if few_addresses else address_parts.with_addresses
-    rows = with_addresses(rows, tables, ADDRESS_FIELDS).withColumns(derived)
+    rows = rows.withColumns(derived)
     return rows.selectExpr(*(f"{fields[name]} AS {name}" if name in fields else name for name in MASTER_COLUMNS))
 
 

@@ -1,5 +1,7 @@
 """The stored master: large updates that leave most files alone, and questions that leave most rows unread."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +167,11 @@ def test_a_batch_makes_no_cells_for_a_crowded_load_that_it_leaves_alone(spark, t
     rows = apply_changes(stored, tables, tables.loads.where(is_new))
     assert bag(rows, "master_bol_id", "change_kind") == {("1", "kept"): 15, ("2", "inserted"): 3 * 3}
     assert ["strides" in plan for plan in written_plans] == [True, False]
+
+
+def test_a_full_build_joins_a_few_records_and_spells_out_their_columns_once(spark, tmp_path, written_plans):
+    stops = [address("1", "shipper", state_province="AA")]
+    tables = Tables.in_folder(spark, write_tables(tmp_path / "in", loads=[load("1")], load_addresses=stops))
+    rows = store_master(StoredTable(spark, tmp_path / "master"), tables)
+    assert bag(rows, "master_bol_id", "origin_state") == bag([("1", "AA")])
+    assert max(map(int, re.findall(r"Input \[(\d+)\]", *written_plans))) < len(rows.columns) / 2
