@@ -32,6 +32,12 @@ INDEXED = ("bol_number", *REFERENCE_NUMBERS)
 GRAM = 3
 UPPER_CASE = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
+# One task sorts the grams of about so many master rows, however large the master is.
+ROWS_PER_INDEX_FILE = 50_000
+
+# A place in a text is found by counting from its start, so a long text is cut into pieces of so many grams.
+PIECE = 64
+
 # How many trigrams of a search are looked up, and up to how many searches and candidate loads the index is worth it.
 RAREST_GRAMS, MOST_SEARCHES, MOST_LOOKUPS = 4, 32, 1000
 
@@ -42,14 +48,19 @@ def find_load(stored: StoredTable, load_id: str) -> DataFrame:
 
 
 def _postings(master: DataFrame) -> DataFrame:
-    """Each ``gram`` of a load's reference numbers, in files by ranges of both, so that a common one is spread out.
+    """Each ``gram`` of a load's reference numbers. A file has those of some loads in order, so no gram is shuffled.
 
     The last two grams of a number are shorter, so any one or two characters begin some gram.
     """
-    every_start = F.lit(f"(?s)(?=(.{{1,{GRAM}}})).")
-    grams = F.array(*(F.regexp_extract_all(ascii_upper(name), every_start) for name in INDEXED))
-    postings = master.select(F.explode(F.array_distinct(F.flatten(F.array_compact(grams)))).alias("gram"), LOAD_ID)
-    return postings.repartitionByRange("gram", LOAD_ID).sortWithinPartitions("gram", LOAD_ID)
+    numbers = master.repartition(master.count() // ROWS_PER_INDEX_FILE + 1, LOAD_ID).distinct()
+    overlapping = F.lit(f"(?s)(?=(.{{1,{PIECE + GRAM - 1}}})).{{1,{PIECE}}}")
+    return (
+        numbers.select(LOAD_ID, F.explode(F.array(*INDEXED)).alias("number"))
+        .select(LOAD_ID, F.explode(F.regexp_extract_all(ascii_upper("number"), overlapping)).alias("piece"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.least(F.length("piece"), F.lit(PIECE)))).alias("start"))
+        .select(F.substring("piece", F.col("start"), GRAM).alias("gram"), LOAD_ID)
+        .sortWithinPartitions("gram")
+    )
 
 
 def index_references(stored: StoredTable) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +92,7 @@ def _grams(fragment: str) -> set[str]:
 def candidate_loads(stored: StoredTable, searches: Sequence[Sequence[str]]) -> DataFrame:
     """The loads that may have all the fragments of any one of the searches: all that do, and a few more.
 
-    Only a search's rarest trigrams are looked up, and only the index's row groups with these are read.
+    Only a search's rarest trigrams are looked up, and only the index's pages with these are read.
     """
     (postings, counts), gram = index_references(stored), F.col("gram")
     per_search = [set().union(*map(_grams, fragments)) for fragments in searches]

@@ -175,3 +175,20 @@ def test_a_full_build_joins_a_few_records_and_spells_out_their_columns_once(spar
     rows = store_master(StoredTable(spark, tmp_path / "master"), tables)
     assert bag(rows, "master_bol_id", "origin_state") == bag([("1", "AA")])
     assert max(map(int, re.findall(r"Input \[(\d+)\]", *written_plans))) < len(rows.columns) / 2
+
+
+def test_the_index_has_every_gram_in_files_of_bounded_size_and_shuffles_none(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr(master_search, "ROWS_PER_INDEX_FILE", 25)
+    stored = StoredTable(spark, tmp_path)
+    rows = stored.replace(numbered_loads(spark, 90, order="array_join(sequence(0, id), '😀')")).collect()
+    texts = [(row.master_bol_id, row[name] or "") for row in rows for name in master_search.INDEXED]
+    expected = {
+        (text[start : start + 3].translate(master_search.UPPER_CASE), load_id)
+        for load_id, text in texts
+        for start in range(len(text))
+    }
+    postings, _ = master_search.index_references(stored)
+    assert set(bag(postings)) == expected and len(postings.inputFiles()) == 4
+    assert not any("rangepartitioning" in plan for plan in written_plans)
