@@ -70,10 +70,11 @@ def apply_changes(
     change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
     touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
     if only_messages:
-        rows = with_current_messages(stored.read(), tables.status_events, touched)
+        # No message takes a load out of the master, so no key has to be cleared.
+        rows, clear = with_current_messages(stored.history(), tables.status_events, touched), None
     else:
-        rows = look_up(master_of(tables, touched, count_first=True), touched, LOAD_ID, "inner")
-    swap_rows(stored, rows, [LOAD_ID], touched, stamp)
+        rows, clear = look_up(master_of(tables, touched, count_first=True), touched, LOAD_ID, "inner"), touched
+    swap_rows(stored, rows, [LOAD_ID], clear, stamp)
     return stored.read()
 
 

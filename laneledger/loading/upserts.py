@@ -9,7 +9,7 @@ from laneledger.sources.store import StoredTable
 
 
 def swap_rows(
-    stored: StoredTable, rows: DataFrame, keys: Sequence[str], clear: DataFrame, stamp: str | None = None
+    stored: StoredTable, rows: DataFrame, keys: Sequence[str], clear: DataFrame | None, stamp: str | None = None
 ) -> None:
     """Upsert, and fold all changes into the partitions that they touch once their keys outgrow a broadcast.
 

@@ -23,6 +23,7 @@ from laneledger.operators.grouping import spread
 from laneledger.operators.joins import assemble, is_small, look_up, thin_out, thinning_by
 from laneledger.session import materialize
 from laneledger.sources.schemas import LOAD_ID
+from laneledger.sources.store import VERSION
 from laneledger.sources.tables import Tables
 
 PER_LOAD_SOURCES = ("loads", "load_addresses", "load_references", "status_events", "price_charges")
@@ -167,18 +168,19 @@ def master_of(tables: Tables, chosen: DataFrame, *, count_first: bool = False) -
     return shipment_master(narrowed.replace(freight_bills=bills), count_first=count_first)
 
 
-def with_current_messages(master: DataFrame, events: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows that a new build would give the ``chosen`` loads, if only ``events`` differ from what ``master`` had.
+def with_current_messages(history: DataFrame, events: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that a new build would give the ``chosen`` loads, if only ``events`` differ from what the master had.
 
     ``chosen`` is a written table with one row per load, and its other columns are added. The master repeats all else
     that it knows of a load for each pair of late reasons, so the rows of one pair stand for the other sources.
+    One join picks both that pair and the load's present version from the stored master's ``history``.
     """
-    thin, reasons = thinning_by(chosen.select(LOAD_ID)), F.struct(*LATE_REASONS)
-    earlier, reported = thin(master), _message_rows(thin(events))
-    one_pair = earlier.groupBy(LOAD_ID).agg(F.min(reasons).alias("reasons")).join(chosen, LOAD_ID)
+    thin, pair = thinning_by(chosen.select(LOAD_ID)), F.struct(VERSION, *LATE_REASONS)
+    earlier, reported = thin(history), _message_rows(thin(events))
+    one_pair = earlier.groupBy(LOAD_ID).agg(F.max(pair).alias("pair")).join(chosen, LOAD_ID)
     unchanged = F.struct(*(name for name in MASTER_COLUMNS if name not in reported.columns))
-    rows = earlier.select(LOAD_ID, *named(reasons=reasons, unchanged=unchanged))
-    rows = rows.join(assemble(one_pair, reported), [LOAD_ID, "reasons"])
+    rows = earlier.where(F.col(VERSION)["is_row"]).select(LOAD_ID, *named(pair=pair, unchanged=unchanged))
+    rows = rows.join(assemble(one_pair, reported), [LOAD_ID, "pair"])
     return rows.select("*", "unchanged.*").select(*MASTER_COLUMNS, *chosen.drop(LOAD_ID).columns)
 
 

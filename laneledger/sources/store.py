@@ -25,6 +25,9 @@ from laneledger.sources.schemas import PARTITION_COLUMNS
 
 _BATCH, _REMOVED, _COMMITS = "_batch", "_removed", "_commits"
 
+# The column of ``StoredTable.history`` that says which ``batch`` wrote a record, and whether it ``is_row``.
+VERSION = "_version"
+
 
 @dataclasses.dataclass(frozen=True)
 class Manifest:
@@ -103,6 +106,21 @@ class StoredTable:
             rows = _not_replaced(rows, older.union(newest), current.keys).unionByName(newest.where(~F.col(_REMOVED)))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def history(self) -> DataFrame:
+        """The present rows and those that they are laid over, each with its ``VERSION``, read without a join.
+
+        A key's present rows are those of its greatest version, unless that is no row but the mark of a cleared key.
+        It suits a reader that groups and joins by the key anyway, and can pick the version on the way.
+        """
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"No table has been published in {self.folder}")
+        rows = self._full_copy(current).withColumns({_REMOVED: F.lit(False), _BATCH: F.lit(0)})
+        if current.upserts:
+            rows = rows.unionByName(self._changes(current, current.upserts))
+        version = F.struct(F.col(_BATCH).alias("batch"), (~F.col(_REMOVED)).alias("is_row"))
+        return rows.withColumn(VERSION, version).drop(_REMOVED, _BATCH)
+
     def folders(self) -> list[str]:
         """The written folders that hold the present rows, beside any that have since been replaced."""
         current = self._current()

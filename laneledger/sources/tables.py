@@ -107,15 +107,19 @@ class Tables:
         return self
 
     def files(self, *tables: str) -> dict[str, dict[str, str]]:
-        """For each of the tables, the size and time of every file that it is read from."""
-
-        def files_of(table: str) -> dict[str, str]:
-            listing = list_files(self.spark, [unquote(path) for path in getattr(self, table).inputFiles()])
-            mark = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
-            return dict(sorted(listing.select("path", mark).collect()))
-
+        """For each of the tables, the size and time of every file that it is read from. One listing covers all."""
         self.require(*tables)
-        return dict(zip(tables, concurrently(self.spark, files_of, tables)))
+        readers = {}
+        for table in tables:
+            for uri in getattr(self, table).inputFiles():
+                # The input ``file:///a%20b`` is listed as ``file:/a b``.
+                readers.setdefault(unquote(uri).replace(":///", ":/", 1), []).append(table)
+        mark = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
+        files = {table: {} for table in tables}
+        for path, size_and_time in sorted(list_files(self.spark, list(readers)).select("path", mark).collect()):
+            for table in readers[path]:
+                files[table][path] = size_and_time
+        return files
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
