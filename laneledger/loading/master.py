@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.rules import first_label
 from laneledger.loading.arrivals import arrived_rows
+from laneledger.loading.status_files import undated_messages
 from laneledger.loading.upserts import swap_rows
 from laneledger.operators.joins import look_up, thin_out
 from laneledger.operators.master import (
     MASTER_SOURCES,
     PER_LOAD_SOURCES,
     master_of,
+    message_summary,
     shipment_master,
     with_current_messages,
 )
 from laneledger.session import materialize
 from laneledger.sources.files import Folder
 from laneledger.sources.layout import Layout
-from laneledger.sources.schemas import LOAD_ID
+from laneledger.sources.schemas import LOAD_ID, STATUS_EVENTS, conform, missing_columns
 from laneledger.sources.store import StoredTable
 from laneledger.sources.tables import Tables
 
@@ -59,20 +61,24 @@ def apply_changes(
     :param tables: the sources as they are now, with the batch in them.
     :param new_loads: the batch's rows of ``loads``.
     :param new_rows: its rows of any other table that names loads, such as status messages.
-    :param only_messages: no source but ``status_events`` has changed since the rows were stored. What the other
-        sources say of the loads is then read from these rows.
+    :param only_messages: the batch is whole rows that were added to ``status_events``. No other source has changed
+        since the rows were stored, and no message was withdrawn since the last full build. What the other sources
+        and the earlier messages say of the loads is then read from the stored rows.
     """
-    mentions = reduce(
-        DataFrame.union,
-        (rows.select(LOAD_ID, F.lit(False)) for rows in new_rows),
-        new_loads.select(LOAD_ID, F.lit(True).alias("is_new")),
-    )
-    change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
-    touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
     if only_messages:
+        messages = reduce(DataFrame.union, (conform(rows, "status_events") for rows in new_rows))
+        news = materialize(message_summary(messages))
+        rows = with_current_messages(stored.history(), news, undated_messages(tables.status_events))
         # No message takes a load out of the master, so no key has to be cleared.
-        rows, clear = with_current_messages(stored.history(), tables.status_events, touched), None
+        rows, clear = rows.withColumn("change_kind", F.lit("replaced")), None
     else:
+        mentions = reduce(
+            DataFrame.union,
+            (rows.select(LOAD_ID, F.lit(False)) for rows in new_rows),
+            new_loads.select(LOAD_ID, F.lit(True).alias("is_new")),
+        )
+        change_kind = first_label({"inserted": F.bool_or("is_new")}, default="replaced")
+        touched = materialize(mentions.groupBy(LOAD_ID).agg(change_kind.alias("change_kind")))
         rows, clear = look_up(master_of(tables, touched, count_first=True), touched, LOAD_ID, "inner"), touched
     swap_rows(stored, rows, [LOAD_ID], clear, stamp)
     return stored.read()
@@ -101,6 +107,9 @@ def update_master(stored: StoredTable, tables: Tables, *, rebuild: bool = False)
         invoices = new["freight_bills"].select("invoice_number")
         charges = thin_out(tables.price_charges, invoices)
         new["freight_bills"] = look_up(charges, invoices, "invoice_number", "left_semi")
-    only_messages = new.keys() == {"status_events"}
+    # The files of a partitioned table lack the columns that it is partitioned by.
+    only_messages = new.keys() == {"status_events"} and not any(
+        missing_columns(new["status_events"].schema, STATUS_EVENTS)
+    )
     new_loads = new.pop("loads", tables.loads.limit(0))
     return apply_changes(stored, tables, new_loads, *new.values(), stamp=stamp, only_messages=only_messages)

@@ -4,6 +4,7 @@ Each delivery is a table of its own in a store, written in one pass and partitio
 add up in any order, and one that is loaded again takes its own place.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from laneledger.sources.schemas import LOAD_ID, STATUS_EVENTS
 from laneledger.sources.store import Store
 from laneledger.sources.tables import files_fingerprint
 
+# Where a delivery's table keeps its accepted rows: the written folder, the partition and a file's name.
+_ACCEPTED_FILE = re.compile(rf".*/[0-9]{{10}}-[0-9a-f]{{12}}/outcome={ACCEPTED}/[^/]+")
+
 
 def _load(
     deliveries: Store, csv_dir: str, headings: Mapping[str, str] | None, delivery: str | None, ignore_extra_fields: bool
@@ -63,6 +67,13 @@ def quarantined_rows(deliveries: Store) -> DataFrame:
     return deliveries.read_all().where(F.col("outcome") != ACCEPTED).select("as_written.*", "outcome", "delivery")
 
 
+def undated_messages(events: DataFrame) -> DataFrame:
+    """The messages without a time. No delivery accepts one, so messages that all came in deliveries are not read."""
+    files = events.inputFiles()
+    all_accepted = files and all(map(_ACCEPTED_FILE.fullmatch, files))
+    return events.limit(0) if all_accepted else events.where(F.isnull("actual_date"))
+
+
 def with_delivery_counts(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add how many accepted ``status_rows`` each row's load has, and the ``delivery_count`` that brought them."""
     counts = {"status_rows": F.count("*"), "delivery_count": F.count_distinct("delivery")}

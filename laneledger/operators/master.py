@@ -69,6 +69,10 @@ ADDRESS_FIELDS = tuple(name for name in END_COLUMNS if name not in addresses.NO_
 # The master's column for the reasons of each stage.
 LATE_REASONS = {"p_late_reason": "pickup", "d_late_reason": "delivery"}
 
+# The milestones that the master holds, and those of them that come from the same messages as a late reason.
+MILESTONE_COLUMNS = tuple(name for name in tracking.MILESTONES if name in MASTER_COLUMNS)
+REASON_TIMES = {"p_late_reason": "actual_shipped", "d_late_reason": "drop_arrived"}
+
 # What two sources add to a load without ever multiplying it.
 ONE_ROW_PARTS = {"load_references": references.reference_pivot, "price_charges": invoices.latest_invoice}
 
@@ -168,20 +172,47 @@ def master_of(tables: Tables, chosen: DataFrame, *, count_first: bool = False) -
     return shipment_master(narrowed.replace(freight_bills=bills), count_first=count_first)
 
 
-def with_current_messages(history: DataFrame, events: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows that a new build would give the ``chosen`` loads, if only ``events`` differ from what the master had.
+def message_summary(events: DataFrame) -> DataFrame:
+    """The master's milestones and late reasons per load and reason code. A load that only sent pings has a row too.
 
-    ``chosen`` is a written table with one row per load, and its other columns are added. The master repeats all else
-    that it knows of a load for each pair of late reasons, so the rows of one pair stand for the other sources.
-    One join picks both that pair and the load's present version from the stored master's ``history``.
+    A reason is a record, so that a message without a code differs from no message. With the code in the key, the
+    messages are added up in a hash table, and need not be sorted.
     """
-    thin, pair = thinning_by(chosen.select(LOAD_ID)), F.struct(VERSION, *LATE_REASONS)
-    earlier, reported = thin(history), _message_rows(thin(events))
-    one_pair = earlier.groupBy(LOAD_ID).agg(F.max(pair).alias("pair")).join(chosen, LOAD_ID)
+    code, key = F.col("detail_code"), F.struct(LOAD_ID, "status_reason_code")
+    blank_if_ping = F.when(code != tracking.POSITION_PING, code).otherwise("")
+    keyed = events.withColumns({LOAD_ID: key, "detail_code": blank_if_ping})
+    is_given = {name: F.bool_or(code == tracking.LATE_STAGES[stage]) for name, stage in LATE_REASONS.items()}
+    rows = tracking.reported_milestones(keyed, *named(**is_given)).withColumnRenamed(LOAD_ID, "key")
+    reasons = {name: F.when(F.col(name), F.struct("key.status_reason_code")) for name in LATE_REASONS}
+    return rows.select(f"key.{LOAD_ID}", *MILESTONE_COLUMNS, *named(**reasons))
+
+
+def with_current_messages(history: DataFrame, news: DataFrame, undated: DataFrame) -> DataFrame:
+    """The rows that a new build would give the loads in ``news``, the written ``message_summary`` of added messages.
+
+    The stored master's ``history`` stands for the earlier messages, of which none may have been withdrawn. It only
+    fails to show one that has neither time nor reason, so the ``undated`` ones are needed again.
+
+    The master repeats all else that it knows of a load for each pair of late reasons, so the rows of one pair stand
+    for the other sources. One join picks both that pair and the load's present version.
+    """
+    thin, pair = thinning_by(news.select(LOAD_ID)), F.struct(VERSION, *LATE_REASONS)
+    earlier = thin(history)
+    stored_reasons = {
+        name: F.when(F.isnotnull(name) | F.isnotnull(time), F.struct(*named(status_reason_code=name)))
+        for name, time in REASON_TIMES.items()
+    }
+    parts = (
+        earlier.select(LOAD_ID, *MILESTONE_COLUMNS, *named(pair=pair, **stored_reasons))
+        .unionByName(news.withColumn("has_news", F.lit(True)), allowMissingColumns=True)
+        .unionByName(message_summary(thin(undated)), allowMissingColumns=True)
+    )
+    reasons = {name: F.collect_set(name)["status_reason_code"] for name in LATE_REASONS}
+    merged = tracking.merged_milestones(parts, *named(pair=F.max("pair"), has_news=F.bool_or("has_news"), **reasons))
+    reported = spread(merged.where("has_news"), *LATE_REASONS)
     unchanged = F.struct(*(name for name in MASTER_COLUMNS if name not in reported.columns))
     rows = earlier.where(F.col(VERSION)["is_row"]).select(LOAD_ID, *named(pair=pair, unchanged=unchanged))
-    rows = rows.join(assemble(one_pair, reported), [LOAD_ID, "pair"])
-    return rows.select("*", "unchanged.*").select(*MASTER_COLUMNS, *chosen.drop(LOAD_ID).columns)
+    return rows.join(reported, [LOAD_ID, "pair"]).select("*", "unchanged.*").select(*MASTER_COLUMNS)
 
 
 def end_rows(endpoints: DataFrame, end: str) -> DataFrame:

@@ -68,6 +68,17 @@ def reported_milestones(events: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def merged_milestones(parts: DataFrame, *more: Column) -> DataFrame:
+    """``reported_milestones`` of all of a load's messages, from rows that each hold the milestones of some of them."""
+    times = [pick(name).alias(name) for name, (_, pick) in MILESTONES.items() if name in parts.columns]
+    return (
+        parts.groupBy(LOAD_ID)
+        .agg(*times, *more)
+        .withColumn("actual_delivery", F.least("drop_arrived", "delivery_complete"))
+        .withColumn("transit_hrs", transit_hours("actual_shipped", "actual_delivery"))
+    )
+
+
 def of_known_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """The rows whose id is in ``loads``; messages also name loads that never reached the warehouse."""
     return rows.join(loads.select(LOAD_ID), LOAD_ID, "left_semi")

@@ -1,7 +1,9 @@
 import os
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from laneledger.session import build_session
 from tests.builders import write_tables
@@ -46,6 +48,25 @@ def spark_settings(spark):
     return changed
 
 
+@pytest.fixture
+def files_read(spark, monkeypatch):
+    """For each file, how many of the Parquet tables and checkpoints written during the test were computed from it."""
+    counts, frame = Counter(), type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame.checkpoint
+
+    def noted_write(writer, *arguments, **options):
+        counts.update(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    def noted_checkpoint(rows):
+        counts.update(rows.inputFiles())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(frame, "checkpoint", noted_checkpoint)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,5 +1,6 @@
 """The stored master: large updates that leave most files alone, and questions that leave most rows unread."""
 
+import itertools
 import re
 
 import pytest
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from laneledger.functions.times import utc_time
 from laneledger.loading import master_search
 from laneledger.loading.master import LAYOUT, apply_changes, store_master, update_master
+from laneledger.loading.status_files import load_status_files
 from laneledger.operators import address_parts, joins, reports
-from laneledger.operators.master import core_view, shipment_master
+from laneledger.operators.master import MASTER_COLUMNS, core_view, shipment_master
 from laneledger.operators.reports import REFERENCE_NUMBERS
 from laneledger.plans.sql import equivalent_sql
-from laneledger.sources.store import StoredTable
-from laneledger.sources.tables import Tables
-from tests.builders import add_file, address, bag, event, load, write_tables
+from laneledger.sources.csv_files import write_extract
+from laneledger.sources.store import Store, StoredTable
+from laneledger.sources.tables import Tables, accepted_rows
+from tests.builders import add_file, address, bag, event, load, make_tables, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_plans import plan_of
 
@@ -143,6 +146,59 @@ def test_new_messages_reach_the_master_without_reading_the_other_sources(
     assert written_plans and not any("load_addresses" in plan for plan in written_plans)
 
 
+def test_a_delivery_is_read_once_and_the_earlier_ones_not_again(spark, tmp_path, files_read):
+    stops = [address("1", "shipper", state_province="AA")]
+    sources = Tables.in_folder(spark, write_tables(tmp_path / "in", loads=[load("1")], load_addresses=stops))
+    deliveries, stored = Store(spark, tmp_path / "deliveries"), StoredTable(spark, tmp_path / "master")
+
+    def so_far() -> Tables:
+        return sources.replace(status_events=accepted_rows(deliveries, "status_events"))
+
+    update_master(stored, so_far())
+    for code, day in (("AF", "2025-03-01"), ("X1", "2025-03-02")):
+        write_extract(make_tables(spark, status_events=[event("1", code, day)]).status_events, tmp_path / day)
+        load_status_files(deliveries, tmp_path / day)
+        rows = update_master(stored, so_far())
+    assert bag(rows, "transit_hrs") == bag([(24,)])
+    assert [files_read[path] for path in so_far().status_events.inputFiles()] == [1, 1]
+
+
+def test_any_message_can_be_added_to_any_earlier_ones(spark, tmp_path):
+    days, reasons = (None, "2025-03-01", "2025-03-02"), (None, "", "A")
+    kinds = [None, ("X6", days[1], "A"), (None, None, None), *itertools.product(("AF", "X1"), days, reasons)]
+    kinds += itertools.product(("AA", "AB", "CD"), days[1:], [None])
+    sent = {str(number): three for number, three in enumerate(itertools.product(kinds, kinds, kinds[::5]))}
+
+    def batch(number: int) -> list[dict]:
+        own = [(load_id, *three[number]) for load_id, three in sent.items() if three[number]]
+        own += [own[-1], (None, "AF", days[1], "A"), ("unknown", "X1", None, None)]
+        return [event(load_id, code, day, status_reason_code=reason) for load_id, code, day, reason in own]
+
+    ids = [*sent, "100", None]
+    stops = [address(load_id, "shipper", state_province="AA") for load_id in ids]
+    folder = write_tables(tmp_path / "in", loads=[*map(load, ids)], load_addresses=stops, status_events=batch(0))
+    stored = StoredTable(spark, tmp_path / "master")
+    update_master(stored, Tables.in_folder(spark, folder))
+    for messages in (batch(1), [], batch(2)):
+        add_file(folder, "status_events", messages)
+        rows = update_master(stored, Tables.in_folder(spark, folder))
+    full_build = f"SELECT {', '.join(MASTER_COLUMNS)} FROM ({equivalent_sql('published_master')})"
+    assert_matches_sql(rows.drop("change_kind"), full_build, folder)
+    untouched = [(load_id,) for load_id, three in sent.items() if not any(three[1:])]
+    assert bag(rows.where("change_kind = 'kept'"), "master_bol_id") == bag(untouched)
+
+
+def test_new_messages_may_lie_in_partitions_by_their_code(spark, tmp_path):
+    stops = [address("1", "shipper", state_province="AA")]
+    sources = Tables.in_folder(spark, write_tables(tmp_path / "in", loads=[load("1")], load_addresses=stops))
+    messages, stored = str(tmp_path / "messages"), StoredTable(spark, tmp_path / "master")
+    for code, day in (("AF", "2025-03-01"), ("X1", "2025-03-02")):
+        sent = make_tables(spark, status_events=[event("1", code, day)]).status_events
+        sent.write.parquet(messages, mode="append", partitionBy="detail_code")
+        rows = update_master(stored, sources.replace(status_events=spark.read.parquet(messages)))
+    assert bag(rows, "transit_hrs", "change_kind") == bag([(24, "replaced")])
+
+
 @pytest.mark.parametrize("rows_per_cell, has_cells", [(10**12, False), (20, True)])
 def test_a_full_build_makes_cells_only_for_crowded_loads(
     spark, hostile_dir, tmp_path, monkeypatch, written_plans, rows_per_cell, has_cells
