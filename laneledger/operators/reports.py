@@ -200,10 +200,29 @@ def master_freshness(master: DataFrame) -> DataFrame:
     )
 
 
+def _plant_pair() -> Column:
+    return lane_name("origin_plant_id", "dest_plant_id")
+
+
+def has_plant_pair(fiscal_year: int, prefix: str) -> Column:
+    return (F.col("fiscal_year") == fiscal_year) & starts_with_any_case(_plant_pair(), prefix)
+
+
+def bol_number_tests(listed: str, wildcards: Sequence[str]) -> dict[str, Column]:
+    return {"list": matches_whole("bol_number", listed), "wildcard": matches_wildcard("bol_number", wildcards)}
+
+
+def has_fragment(columns: Sequence[str], text: str) -> Column:
+    return any_of(mentions(column, text) for column in columns)
+
+
+def is_load(load_id: str) -> Column:
+    return F.col(LOAD_ID) == load_id
+
+
 def dc_pair_extract(master: DataFrame, fiscal_year: int, prefix: str) -> DataFrame:
     """A fiscal year's rows whose plant pair, ``dc_to_dc``, starts with the prefix in any case."""
-    pairs = master.select(lane_name("origin_plant_id", "dest_plant_id").alias("dc_to_dc"), "*")
-    return pairs.where((F.col("fiscal_year") == fiscal_year) & starts_with_any_case("dc_to_dc", prefix))
+    return master.where(has_plant_pair(fiscal_year, prefix)).select(_plant_pair().alias("dc_to_dc"), "*")
 
 
 def direction_extract(master: DataFrame, directions: Sequence[str]) -> DataFrame:
@@ -212,18 +231,15 @@ def direction_extract(master: DataFrame, directions: Sequence[str]) -> DataFrame
 
 def bol_number_search(master: DataFrame, listed: str, wildcards: Sequence[str]) -> DataFrame:
     """The rows whose whole BOL number matches the regular expression ``listed`` or a wildcard."""
-    searches = {
-        "list": matches_whole("bol_number", listed),
-        "wildcard": matches_wildcard("bol_number", wildcards),
-    }
+    searches = bol_number_tests(listed, wildcards)
     found = master.where(searches["list"] | searches["wildcard"])
     return found.select(first_label(searches).alias("found_by"), "*")
 
 
 def fragment_search(master: DataFrame, columns: Sequence[str], text: str) -> DataFrame:
     """The rows in which any of the columns contains the literal text, in any case."""
-    return master.where(any_of(mentions(column, text) for column in columns))
+    return master.where(has_fragment(columns, text))
 
 
 def load_lookup(master: DataFrame, load_id: str) -> DataFrame:
-    return master.where(F.col(LOAD_ID) == load_id)
+    return master.where(is_load(load_id))

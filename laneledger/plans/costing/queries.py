@@ -6,12 +6,14 @@ Queries that write a table put it under ``output_dir``, or else in the cluster's
 rate of a lane with low confidence; at infinity the effects are the raw ones.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.operators import activity, feeds, lane_trends, lanes, mix, waterfall
 from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.operators.waterfall import Confidence
-from laneledger.session import checkpoint
+from laneledger.session import checkpoint, materialize
 from laneledger.sources.csv_files import read_period_alignment
 from laneledger.sources.store import Store, as_view
 from laneledger.sources.tables import Source, Tables, open_tables
@@ -23,6 +25,19 @@ RATE_CAP = Confidence().rate_cap
 
 COSTING_SOURCES = ("freight_bills", "facilities", "fiscal_days", "lane_volumes", "lane_rollouts")
 
+# What the two waterfalls read of the weekly lane facts.
+WATERFALL_INPUTS = (
+    *lanes.LANE_PERIOD, "year_week", "go_live_flag",
+    "total_trailers", "total_spend", "total_cogs", "lh_cogs", "sto_cogs", "total_cube", "total_weight",
+)
+
+
+class LaneFacts(NamedTuple):
+    """The counted expenses, and the weekly lane facts that follow from them."""
+
+    expenses: DataFrame
+    weekly: DataFrame
+
 
 def placed_bills(tables: Tables, years: YearPair) -> DataFrame:
     return activity.place_bills(tables.freight_bills, tables.facilities, years)
@@ -34,7 +49,20 @@ def weekly_facts(tables: Tables, classified_bills: DataFrame, as_of: str) -> Dat
     return lanes.interfacility_weekly(costs, volume, tables.lane_rollouts, as_of)
 
 
-def _weekly_from(spark: SparkSession, source: Source, as_of: str, years: YearPair) -> DataFrame:
+def _lane_facts(tables: Tables, as_of: str, years: YearPair) -> LaneFacts:
+    expenses = checkpoint(lanes.counted_expenses(placed_bills(tables.require(*COSTING_SOURCES), years)))
+    return LaneFacts(expenses, weekly_facts(tables, expenses, as_of))
+
+
+def waterfall_facts(tables: Tables, as_of: str, years: YearPair) -> LaneFacts:
+    """Cost the bills and goods once, as a ``source`` for both waterfalls with the same ``as_of`` and ``years``."""
+    expenses, weekly = _lane_facts(tables, as_of, years)
+    return LaneFacts(expenses, materialize(weekly.where(weekly.fiscal_year.isin(*years)).select(*WATERFALL_INPUTS)))
+
+
+def _weekly_from(spark: SparkSession, source: Source | LaneFacts, as_of: str, years: YearPair) -> DataFrame:
+    if isinstance(source, LaneFacts):
+        return source.weekly
     tables = open_tables(spark, source).require(*COSTING_SOURCES)
     return weekly_facts(tables, placed_bills(tables, years), as_of)
 
@@ -108,12 +136,13 @@ def lane_period_volume(
     return lanes.lane_period_volume(_weekly_from(spark, source, as_of, years), years)
 
 
-def cost_volume_match(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS) -> DataFrame:
+def cost_volume_match(
+    spark: SparkSession, source: Source | LaneFacts, *, as_of: str = AS_OF, years: YearPair = YEARS
+) -> DataFrame:
     """Freight cost against goods moved per lane and period, marking what only one side knows."""
-    tables = open_tables(spark, source).require(*COSTING_SOURCES)
-    expenses = checkpoint(lanes.counted_expenses(placed_bills(tables, years)))
-    volume = lanes.lane_period_volume(weekly_facts(tables, expenses, as_of), years)
-    return lanes.cost_volume_match(volume, lanes.counted_period_costs(expenses, years))
+    facts = source if isinstance(source, LaneFacts) else _lane_facts(open_tables(spark, source), as_of, years)
+    volume = lanes.lane_period_volume(facts.weekly, years)
+    return lanes.cost_volume_match(volume, lanes.counted_period_costs(facts.expenses, years))
 
 
 def lane_year_compare(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS) -> DataFrame:
@@ -123,7 +152,12 @@ def lane_year_compare(spark: SparkSession, source: Source, *, as_of: str = AS_OF
 
 
 def lane_cost_waterfall(
-    spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS, rate_cap: float = RATE_CAP
+    spark: SparkSession,
+    source: Source | LaneFacts,
+    *,
+    as_of: str = AS_OF,
+    years: YearPair = YEARS,
+    rate_cap: float = RATE_CAP,
 ) -> DataFrame:
     """Each lane and period's cost change by volume, leverage, trailer rate and fill; also a view."""
     year_pairs = waterfall.pair_years(cost_volume_match(spark, source, as_of=as_of, years=years), years)
@@ -145,7 +179,12 @@ def lane_mix(spark: SparkSession, source: Source, *, as_of: str = AS_OF, years:
 
 
 def lane_mix_waterfall(
-    spark: SparkSession, source: Source, *, as_of: str = AS_OF, years: YearPair = YEARS, rate_cap: float = RATE_CAP
+    spark: SparkSession,
+    source: Source | LaneFacts,
+    *,
+    as_of: str = AS_OF,
+    years: YearPair = YEARS,
+    rate_cap: float = RATE_CAP,
 ) -> DataFrame:
     """First-quarter cost changes of lanes run in both years by volume, rate and mix; also a view."""
     lane_shares = mix.lane_mix(_weekly_from(spark, source, as_of, years), years)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.columns import named
 from laneledger.functions.numbers import grand_total
+from laneledger.functions.rules import any_of
 from laneledger.operators import activity, lanes, master, mix, reports, waterfall
 from laneledger.operators.calendar import YEARS, YearPair
 from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, RATE_CAP, placed_bills, weekly_facts
 from laneledger.plans.reports.settings import ReportSettings
-from laneledger.session import concurrently
+from laneledger.session import concurrently, materialize
 from laneledger.sources.store import Store
 from laneledger.sources.tables import Tables, input_fingerprint
 
@@ -44,6 +45,42 @@ def _control_row(name: str, rows: DataFrame, **figures: Column) -> DataFrame:
     return rows.agg(*named(output_name=F.lit(name), row_count=F.count("*"), **figures))
 
 
+def _publish_reports(store: Store, stamp: str, rows: DataFrame, chosen: ReportSettings) -> dict[str, DataFrame]:
+    """The outputs that read the master themselves: each needs only a few of its columns, or a large share of it."""
+    return _publish_all(
+        store,
+        stamp,
+        top_lanes=lambda: reports.top_lanes(rows, chosen.fiscal_year, chosen.lane_count),
+        carrier_performance=lambda: reports.carrier_performance(rows, chosen.calendar_year),
+        monthly_spend=lambda: reports.monthly_spend(rows, chosen.calendar_year),
+        spot_usage=lambda: reports.spot_usage(rows, chosen.spot_since),
+        origin_monthly_shipments=lambda: reports.origin_monthly_shipments(rows, chosen.origin_cities),
+        linehaul_yearly_shipments=lambda: reports.linehaul_yearly_shipments(rows, chosen.linehaul_mode),
+        direction_extract=lambda: reports.direction_extract(rows, chosen.directions),
+        master_freshness=lambda: reports.master_freshness(rows),
+    )
+
+
+def _publish_searches(store: Store, stamp: str, rows: DataFrame, chosen: ReportSettings) -> dict[str, DataFrame]:
+    """The outputs that keep all columns of a few rows. If several are due, one pass finds the rows of them all."""
+    tests = {
+        "dc_pair_extract": reports.has_plant_pair(chosen.fiscal_year, chosen.plant_pair_prefix),
+        "bol_number_search": any_of(reports.bol_number_tests(chosen.bol_pattern, chosen.bol_wildcards).values()),
+        "reference_search": reports.has_fragment(reports.REFERENCE_NUMBERS, chosen.reference_fragment),
+        "load_lookup": reports.is_load(chosen.load_id),
+    }
+    due = [test for name, test in tests.items() if store.table(name).stamp() != stamp]
+    found = materialize(rows.where(any_of(due))) if len(due) > 1 else rows
+    return _publish_all(
+        store,
+        stamp,
+        dc_pair_extract=lambda: reports.dc_pair_extract(found, chosen.fiscal_year, chosen.plant_pair_prefix),
+        bol_number_search=lambda: reports.bol_number_search(found, chosen.bol_pattern, chosen.bol_wildcards),
+        reference_search=lambda: reports.fragment_search(found, reports.REFERENCE_NUMBERS, chosen.reference_fragment),
+        load_lookup=lambda: reports.load_lookup(found, chosen.load_id),
+    )
+
+
 def shipment_reports_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_id: str = "", **settings
 ) -> DataFrame:
@@ -56,25 +93,12 @@ def shipment_reports_run(
     stamp = f"{input_fingerprint(spark, data_dir, master.MASTER_SOURCES)} {run_id}"
     store = Store(spark, output_dir)
 
-    stored = _publish_all(store, stamp, shipment_master=lambda: master.shipment_master(tables))
-    rows = stored["shipment_master"]
-    stored |= _publish_all(
-        store,
-        f"{stamp} {chosen}",
-        top_lanes=lambda: reports.top_lanes(rows, chosen.fiscal_year, chosen.lane_count),
-        carrier_performance=lambda: reports.carrier_performance(rows, chosen.calendar_year),
-        monthly_spend=lambda: reports.monthly_spend(rows, chosen.calendar_year),
-        spot_usage=lambda: reports.spot_usage(rows, chosen.spot_since),
-        origin_monthly_shipments=lambda: reports.origin_monthly_shipments(rows, chosen.origin_cities),
-        linehaul_yearly_shipments=lambda: reports.linehaul_yearly_shipments(rows, chosen.linehaul_mode),
-        dc_pair_extract=lambda: reports.dc_pair_extract(rows, chosen.fiscal_year, chosen.plant_pair_prefix),
-        direction_extract=lambda: reports.direction_extract(rows, chosen.directions),
-        bol_number_search=lambda: reports.bol_number_search(rows, chosen.bol_pattern, chosen.bol_wildcards),
-        reference_search=lambda: reports.fragment_search(rows, reports.REFERENCE_NUMBERS, chosen.reference_fragment),
-        load_lookup=lambda: reports.load_lookup(rows, chosen.load_id),
-        master_freshness=lambda: reports.master_freshness(rows),
-    )
-    return reduce(DataFrame.union, (_control_row(name, stored[name]) for name in stored))
+    rows = store.publish_once("shipment_master", lambda: master.shipment_master(tables), stamp=stamp)
+    of_settings = f"{stamp} {chosen}"
+    stored = _publish_reports(store, of_settings, rows, chosen) | _publish_searches(store, of_settings, rows, chosen)
+    # The freshness report has already counted the master.
+    counted = stored["master_freshness"].select(*named(output_name=F.lit("shipment_master"), row_count="master_rows"))
+    return reduce(DataFrame.union, (_control_row(name, stored[name]) for name in stored), counted)
 
 
 def interfacility_refresh(

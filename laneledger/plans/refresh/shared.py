@@ -8,7 +8,13 @@ import hashlib
 
 from laneledger.loading.master import update_master
 from laneledger.operators.calendar import YEARS, YearPair
-from laneledger.plans.costing.queries import AS_OF, COSTING_SOURCES, lane_cost_waterfall, lane_mix_waterfall
+from laneledger.plans.costing.queries import (
+    AS_OF,
+    COSTING_SOURCES,
+    lane_cost_waterfall,
+    lane_mix_waterfall,
+    waterfall_facts,
+)
 from laneledger.session import concurrently
 from laneledger.sources.store import Store
 from laneledger.sources.tables import Tables
@@ -24,13 +30,17 @@ def update_shared_results(
     """
     stamp = hashlib.sha256(repr((tables.files(*COSTING_SOURCES), as_of, years)).encode()).hexdigest()
 
-    def update_waterfall(query) -> None:
-        if rebuild or store.table(query.__name__).stamp() != stamp:
-            store.publish(query.__name__, query(store.spark, tables, as_of=as_of, years=years), stamp=stamp)
+    def update_waterfalls() -> None:
+        waterfalls = {query.__name__: query for query in (lane_cost_waterfall, lane_mix_waterfall)}
+        stale = [name for name in waterfalls if rebuild or store.table(name).stamp() != stamp]
+        if not stale:
+            return
+        facts = waterfall_facts(tables, as_of, years)
 
-    steps = (
-        lambda: update_master(store.table("shipment_master"), tables, rebuild=rebuild),
-        lambda: update_waterfall(lane_cost_waterfall),
-        lambda: update_waterfall(lane_mix_waterfall),
-    )
+        def publish(name: str) -> None:
+            store.publish(name, waterfalls[name](store.spark, facts, as_of=as_of, years=years), stamp=stamp)
+
+        concurrently(store.spark, publish, stale)
+
+    steps = (lambda: update_master(store.table("shipment_master"), tables, rebuild=rebuild), update_waterfalls)
     concurrently(store.spark, lambda step: step(), steps)

@@ -7,6 +7,7 @@ from laneledger import cli
 from laneledger.operators.master import MASTER_COLUMNS, core_view
 from laneledger.plans.catalog import all_queries
 from laneledger.plans.refresh.queries import interfacility_refresh, shipment_reports_run
+from laneledger.plans.refresh.shared import update_shared_results
 from laneledger.plans.sql import equivalent_sql
 from laneledger.sources.csv_files import write_extract
 from laneledger.sources.schemas import SchemaError
@@ -23,6 +24,7 @@ from tests.builders import (
     load,
     make_tables,
     plants,
+    reference,
     write_tables,
 )
 from tests.compare import assert_matches_sql
@@ -81,6 +83,28 @@ def test_every_stored_output_holds_the_rows_of_the_query_of_its_name(spark, smal
         assert_matches_sql(core_view(rows) if is_extract else rows, equivalent_sql(name), small_dir)
 
 
+def test_the_searches_share_one_pass_and_the_master_is_not_counted_again(spark, tmp_path, files_read):
+    ids = ["1", "1", "2", "3", "4", "5", None]
+    numbers = [("1", "BOL", "LH7"), ("1", "PRO", "x9"), ("2", "PRO", "X9"), ("4", "BOL", ""), ("5", "BOL", None)]
+    data = write_tables(
+        tmp_path / "in",
+        loads=[*map(load, ids)],
+        load_addresses=[address(load_id, "shipper", state_province="AA") for load_id in ids],
+        load_references=[reference(*number) for number in [*numbers, (None, "BOL", "LH7")]],
+    )
+    counts = shipment_reports_run(spark, data, tmp_path, bol_pattern="LH7", reference_fragment="x9", load_id="3")
+    store, repeated = Store(spark, tmp_path), [("1",)] * 4
+    assert bag(store.open("bol_number_search"), "master_bol_id") == bag(repeated)
+    assert bag(store.open("reference_search"), "master_bol_id") == bag([*repeated, ("2",)])
+    assert bag(store.open("load_lookup"), "master_bol_id") == bag([("3",)])
+    assert {("shipment_master", 8), ("reference_search", 5), ("dc_pair_extract", 0)} <= set(bag(counts))
+
+    master_files = store.open("shipment_master").inputFiles()
+    # Seven summaries, the direction extract, and one pass for the four searches.
+    assert max(files_read[path] for path in master_files) == 7 + 1 + 1
+    assert not set(master_files) & set(counts.inputFiles())
+
+
 def test_new_input_or_another_day_rebuilds_what_depends_on_it(spark, tmp_path, published):
     folder = write_tables(tmp_path / "in", facilities=plants("A", "B"), freight_bills=[bill("1", 10)])
     interfacility_refresh(spark, folder, tmp_path / "out")
@@ -171,6 +195,16 @@ def test_shared_results_follow_late_rows_and_rebuild_only_what_has_changed(spark
     assert bag(Store(reader, output[1]).open("lane_mix_waterfall"), "cogs_2025") == bag([(5,)])
 
 
+@pytest.mark.parametrize("data", ["hostile_dir", "empty_dir"])
+def test_both_shared_waterfalls_come_from_one_reading_of_the_goods(spark, request, tmp_path, files_read, data):
+    data_dir, store = request.getfixturevalue(data), Store(spark, tmp_path)
+    tables = Tables.in_folder(spark, data_dir)
+    update_shared_results(store, tables)
+    for name in ("lane_cost_waterfall", "lane_mix_waterfall"):
+        assert_matches_sql(store.open(name), equivalent_sql(name), data_dir)
+    assert {files_read[path] for path in tables.lane_volumes.inputFiles()} == {1}
+
+
 def test_status_files_and_feed_extracts_are_loaded_from_the_command_line(spark, tmp_path, capsys):
     data, status, feeds = ["--data", write_tables(tmp_path / "in")], str(tmp_path / "status"), str(tmp_path / "feeds")
     tables = make_tables(spark, status_events=[event("1", "AF", "2025-03-01"), event("1", "AF", None)])
