Read the master less often in shipment_reports_run

Symptom: shipment_reports_run scanned the stored master nine times, twice for shipment counts that keep only a small share of its rows.
Evidence: At sf0.01, origin_monthly_shipments and linehaul_yearly_shipments read 2,810 and 2,726 master rows, while they and the four searches together need 382.
Fix: The pass that picks the rows for the searches now also picks those for the two counts; a row that is only counted keeps just the six columns they read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1370 -> 1408 s, shuffle 5.10 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.18 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 562 -> 562 MB; at 6 GB of input CPU 5268 -> 5335 s, shuffle 31.11 -> 31.11 GB, spill 2.57 -> 3.43 GB, read 19.50 -> 13.64 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1458 -> 1403 s, shuffle 6.70 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.15 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 684 -> 684 MB.

@@ -27,6 +27,9 @@ from laneledger.sources.schemas import LOAD_ID
 REFERENCE_NUMBERS = ("pro_number", "po_number", "sap_bol_number", "order_number")
 ORIGIN_IDENTIFIERS = ("origin_location_code", "origin_site_name", "origin_zip")
 
+# All that ``origin_monthly_shipments`` and ``linehaul_yearly_shipments`` read of the master.
+SHIPPED_COLUMNS = ("actual_shipped", "origin_city", "origin_site_name", "origin_state", "bol_number", "carrier_mode")
+
 # Settlements are added up exactly, as whole numbers of this part of a dollar.
 UNITS_PER_DOLLAR = 10**8
 
@@ -152,12 +155,21 @@ def spot_usage(master: DataFrame, since: str | date) -> DataFrame:
     )
 
 
+def is_shipped_from(cities: Sequence[str]) -> Column:
+    return F.col("actual_shipped").isNotNull() & mentions("origin_city", *cities)
+
+
+def is_shipped_linehaul(mode: str | None) -> Column:
+    is_in_mode = F.col("carrier_mode").eqNullSafe(mode)
+    return F.col("bol_number").contains("LH") & F.col("actual_shipped").isNotNull() & is_in_mode
+
+
 def origin_monthly_shipments(master: DataFrame, cities: Sequence[str]) -> DataFrame:
     """Shipments per month and shipper, for origins whose city contains one of the texts."""
     day = utc_day("actual_shipped")
     month = F.format_string("%04d/%02d", F.year(day), F.month(day))
     return (
-        master.where(F.col("actual_shipped").isNotNull() & mentions("origin_city", *cities))
+        master.where(is_shipped_from(cities))
         .groupBy(month.alias("month_year"), "origin_site_name")
         .agg(Tally(master).count().alias("shipments"))
         .orderBy("month_year", F.asc_nulls_last("origin_site_name"))
@@ -167,11 +179,7 @@ def origin_monthly_shipments(master: DataFrame, cities: Sequence[str]) -> DataFr
 def linehaul_yearly_shipments(master: DataFrame, mode: str | None) -> DataFrame:
     """Line-haul shipments of one mode per year and origin state. ``None`` finds those without a mode."""
     return (
-        master.where(
-            F.col("bol_number").contains("LH")
-            & F.col("actual_shipped").isNotNull()
-            & F.col("carrier_mode").eqNullSafe(mode)
-        )
+        master.where(is_shipped_linehaul(mode))
         .groupBy(F.year(utc_day("actual_shipped")).alias("shipped_year"), "origin_state", "carrier_mode")
         .agg(Tally(master).count().alias("shipments"))
         .orderBy("shipped_year")

@@ -46,7 +46,7 @@ def _control_row(name: str, rows: DataFrame, **figures: Column) -> DataFrame:
 
 
 def _publish_reports(store: Store, stamp: str, rows: DataFrame, chosen: ReportSettings) -> dict[str, DataFrame]:
-    """The outputs that read the master themselves: each needs only a few of its columns, or a large share of it."""
+    """The outputs that read the master themselves: each needs a large share of its rows."""
     return _publish_all(
         store,
         stamp,
@@ -54,23 +54,40 @@ def _publish_reports(store: Store, stamp: str, rows: DataFrame, chosen: ReportSe
         carrier_performance=lambda: reports.carrier_performance(rows, chosen.calendar_year),
         monthly_spend=lambda: reports.monthly_spend(rows, chosen.calendar_year),
         spot_usage=lambda: reports.spot_usage(rows, chosen.spot_since),
-        origin_monthly_shipments=lambda: reports.origin_monthly_shipments(rows, chosen.origin_cities),
-        linehaul_yearly_shipments=lambda: reports.linehaul_yearly_shipments(rows, chosen.linehaul_mode),
         direction_extract=lambda: reports.direction_extract(rows, chosen.directions),
         master_freshness=lambda: reports.master_freshness(rows),
     )
 
 
+def _pick_rows(rows: DataFrame, searches: list[Column], counts: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """From one pass, the rows for the searches and those for the counts.
+
+    A row that is only counted keeps just the columns that the counts read, so a broad count stays narrow.
+    """
+    is_found = F.col("is_found")
+    picked = rows.withColumn("is_found", any_of(searches)).where(is_found | any_of(counts))
+    details = {name: F.when(is_found, F.col(name)) for name in rows.columns if name not in reports.SHIPPED_COLUMNS}
+    written = materialize(picked.withColumns(details))
+    return written.where(is_found).drop("is_found"), written.select(*reports.SHIPPED_COLUMNS)
+
+
 def _publish_searches(store: Store, stamp: str, rows: DataFrame, chosen: ReportSettings) -> dict[str, DataFrame]:
-    """The outputs that keep all columns of a few rows. If several are due, one pass finds the rows of them all."""
-    tests = {
+    """The outputs that need only a few rows. If several are due, one pass finds the rows of them all."""
+    searches = {
         "dc_pair_extract": reports.has_plant_pair(chosen.fiscal_year, chosen.plant_pair_prefix),
         "bol_number_search": any_of(reports.bol_number_tests(chosen.bol_pattern, chosen.bol_wildcards).values()),
         "reference_search": reports.has_fragment(reports.REFERENCE_NUMBERS, chosen.reference_fragment),
         "load_lookup": reports.is_load(chosen.load_id),
     }
-    due = [test for name, test in tests.items() if store.table(name).stamp() != stamp]
-    found = materialize(rows.where(any_of(due))) if len(due) > 1 else rows
+    counts = {
+        "origin_monthly_shipments": reports.is_shipped_from(chosen.origin_cities),
+        "linehaul_yearly_shipments": reports.is_shipped_linehaul(chosen.linehaul_mode),
+    }
+    due_searches, due_counts = (
+        [test for name, test in tests.items() if store.table(name).stamp() != stamp] for tests in (searches, counts)
+    )
+    is_shared = len(due_searches) + len(due_counts) > 1
+    found, counted = _pick_rows(rows, due_searches, due_counts) if is_shared else (rows, rows)
     return _publish_all(
         store,
         stamp,
@@ -78,6 +95,8 @@ def _publish_searches(store: Store, stamp: str, rows: DataFrame, chosen: ReportS
         bol_number_search=lambda: reports.bol_number_search(found, chosen.bol_pattern, chosen.bol_wildcards),
         reference_search=lambda: reports.fragment_search(found, reports.REFERENCE_NUMBERS, chosen.reference_fragment),
         load_lookup=lambda: reports.load_lookup(found, chosen.load_id),
+        origin_monthly_shipments=lambda: reports.origin_monthly_shipments(counted, chosen.origin_cities),
+        linehaul_yearly_shipments=lambda: reports.linehaul_yearly_shipments(counted, chosen.linehaul_mode),
     )
 
 

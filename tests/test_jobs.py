@@ -100,11 +100,29 @@ def test_the_searches_share_one_pass_and_the_master_is_not_counted_again(spark,
     assert {("shipment_master", 8), ("reference_search", 5), ("dc_pair_extract", 0)} <= set(bag(counts))
 
     master_files = store.open("shipment_master").inputFiles()
-    # Seven summaries, the direction extract, and one pass for the four searches.
-    assert max(files_read[path] for path in master_files) == 7 + 1 + 1
+    # Five summaries, the direction extract, and one pass for the four searches and the two shipment counts.
+    assert max(files_read[path] for path in master_files) == 5 + 1 + 1
     assert not set(master_files) & set(counts.inputFiles())
 
 
+def test_a_row_that_is_both_found_and_counted_is_in_each_output_once(spark, tmp_path):
+    ids = ["1", "1", "2", "3", "4", None]
+    numbers = {"1": "LH7", "2": "LH8", "3": "LH7", "4": None, None: "LH7"}
+    cities = {"1": "Aby", "2": None, "3": "Aby", "4": "ABY", None: "Aby"}
+    data = write_tables(
+        tmp_path / "in",
+        loads=[*map(load, ids)],
+        load_addresses=[address(key, "shipper", state_province="AA", city=city) for key, city in cities.items()],
+        load_references=[reference(key, "BOL", number) for key, number in numbers.items()],
+        status_events=[event(key, "AF", "2025-03-04 10:00") for key in ("1", "2", "4", None)],
+    )
+    shipment_reports_run(spark, data, tmp_path, bol_pattern="LH7", origin_cities=["aby"])
+    store = Store(spark, tmp_path)
+    assert bag(store.open("bol_number_search"), "master_bol_id") == bag([("1",), ("1",), ("3",)])
+    assert bag(store.open("origin_monthly_shipments")) == bag([("2025/03", None, 3)])
+    assert bag(store.open("linehaul_yearly_shipments")) == bag([(2025, "AA", None, 3)])
+
+
 def test_new_input_or_another_day_rebuilds_what_depends_on_it(spark, tmp_path, published):
     folder = write_tables(tmp_path / "in", facilities=plants("A", "B"), freight_bills=[bill("1", 10)])
     interfacility_refresh(spark, folder, tmp_path / "out")
